@@ -1,0 +1,157 @@
+"""Streams whose results depend on the order of a vehicle's events: sessions and zone transitions.
+
+A delayed event can still change the newest results. Spark's session windows hold those back, and its
+per-key state functions send all of a vehicle's events to one task. Here the unsettled rows are instead a
+small table that each micro-batch combines with its events by ordinary, pre-aggregated batch plans.
+Settled results are appended once, and the unsettled ones lie in one partition that each batch replaces.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from roadledger.functions.times import from_epoch, seconds_between, to_epoch
+from roadledger.operators.intervals import activity_spans, sessions
+from roadledger.operators.ranking import resolve_conflicts
+from roadledger.operators.sequences import with_previous
+from roadledger.plans.tracks.points import MAX_GAP_SECONDS, track_order
+from roadledger.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
+from roadledger.sources import files
+from roadledger.sources.targets import Target, overwrite_table
+from roadledger.streaming.sinks import for_each_batch, replace_batch, write_batch
+from roadledger.streaming.timeliness import TOLERANCE_SECONDS
+
+UNSETTLED_BATCH = -1
+STILL_MOVING_KMPH = 20
+
+
+@dataclass(frozen=True)
+class Settling:
+    """A computation whose state passes from one micro-batch to the next.
+
+    `advance(state, events, frontier)` gives the next state; no later event is earlier than the frontier.
+    `results(state)` gives the rows that this step settled or left unsettled, told apart by `is_settled`.
+    """
+
+    state_schema: StructType
+    advance: Callable[[DataFrame, DataFrame, Column], DataFrame]
+    results: Callable[[DataFrame], DataFrame]
+
+
+def settling_sink(
+    events: DataFrame, settling: Settling, target: Target, checkpoint: str, disorder_seconds: int
+) -> DataStreamWriter:
+    """Keep a folder current with a `Settling` over a stream of timely events.
+
+    The state alternates between two folders in the checkpoint. A batch never writes the one that it
+    reads, so running it again after a stop gives the same result.
+    """
+    spark = events.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        old, new = (Target(files.join(checkpoint, f"carried-{turn % 2}")) for turn in (batch_id - 1, batch_id))
+        reached = int(files.read_marker(spark, files.join(old.path, "_FRONTIER")) or 0)
+        last_arrival = batch.agg(F.max(to_epoch("received_at"))).first()[0] or 0
+        frontier = max(reached, last_arrival - TOLERANCE_SECONDS - disorder_seconds)
+
+        # As under a watermark, an event that comes later than the stated disorder allows is ignored.
+        admitted = batch.where(to_epoch("event_ts") >= reached)
+        advanced = settling.advance(old.read(spark, settling.state_schema), admitted, from_epoch(F.lit(frontier)))
+        results = settling.results(overwrite_table(advanced, new))
+        files.write_marker(spark, files.join(new.path, "_FRONTIER"), str(frontier))
+        write_batch(results.where("is_settled").drop("is_settled"), target, batch_id)
+        replace_batch(results.where("NOT is_settled").drop("is_settled"), target, UNSETTLED_BATCH)
+
+    return for_each_batch(events, process)
+
+
+def _advance_sessions(state: DataFrame, events: DataFrame, frontier: Column) -> DataFrame:
+    speed = F.col("speed_kmph")
+    spans = activity_spans(
+        events,
+        "vin",
+        "event_ts",
+        MAX_GAP_SECONDS,
+        F.count("*").alias("event_count"),
+        F.max(speed).cast("int").alias("max_speed"),
+        F.max(F.when(speed > STILL_MOVING_KMPH, F.col("event_ts"))).alias("last_moving"),
+    )
+    merged = sessions(
+        state.where("NOT is_settled").drop("is_settled").unionByName(spans.drop("slot")),
+        "vin",
+        MAX_GAP_SECONDS,
+        F.sum("event_count").alias("event_count"),
+        F.max("max_speed").alias("max_speed"),
+        F.max("last_moving").alias("last_moving"),
+    )
+    return merged.withColumn("is_settled", seconds_between("end_ts", frontier) > MAX_GAP_SECONDS)
+
+
+def _session_results(state: DataFrame) -> DataFrame:
+    return state.withColumn("ended_moving", F.col("last_moving").eqNullSafe(F.col("end_ts"))).drop("last_moving")
+
+
+DRIVING_SESSIONS = Settling(
+    schema(
+        vin=STRING,
+        start_ts=TIMESTAMP,
+        end_ts=TIMESTAMP,
+        event_count=LONG,
+        max_speed=INT,
+        last_moving=TIMESTAMP,
+        is_settled=BOOLEAN,
+    ),
+    _advance_sessions,
+    _session_results,
+)
+
+
+def _advance_zones(state: DataFrame, events: DataFrame, frontier: Column) -> DataFrame:
+    point = ["vin", "event_ts", "message_id", "zone"]
+    # Of the settled past, all that matters is which zone a vehicle last entered and has not left.
+    last_change = resolve_conflicts(state.where("is_settled"), ["vin"], [F.desc("event_ts")])
+    inside = last_change.where(F.isnotnull("zone")).select(*point, F.lit(True).alias("is_reported"))
+
+    zone = F.when(F.col("is_restricted_zone"), F.struct("zone_order", "zone_name"))
+    recent = state.where("NOT is_settled").select(*point).union(events.withColumn("zone", zone).select(*point))
+    fresh = resolve_conflicts(recent, ["vin", "event_ts"], ["message_id"]).withColumn("is_reported", F.lit(False))
+    return (
+        with_previous(inside.unionByName(fresh), track_order(), ["zone"])
+        .select(*point, "is_reported", F.col("previous.zone").alias("left_zone"))
+        .withColumn("is_settled", F.col("event_ts") < frontier)
+        .where(~F.col("is_settled") | _changes_zone())
+    )
+
+
+def _changes_zone() -> Column:
+    return ~F.col("zone.zone_order").eqNullSafe(F.col("left_zone.zone_order"))
+
+
+def _zone_results(state: DataFrame) -> DataFrame:
+    both = F.create_map(F.lit("exit"), "left_zone", F.lit("enter"), "zone")
+    return (
+        state.where(_changes_zone() & ~F.col("is_reported"))
+        .select("vin", "event_ts", F.explode(both).alias("transition", "zone"), "is_settled")
+        .where(F.isnotnull("zone"))
+        .select("vin", "event_ts", "transition", "zone.*", "is_settled")
+    )
+
+
+_ZONE = schema(zone_order=LONG, zone_name=STRING)
+ZONE_TRANSITIONS = Settling(
+    schema(
+        vin=STRING,
+        event_ts=TIMESTAMP,
+        message_id=LONG,
+        zone=_ZONE,
+        is_reported=BOOLEAN,
+        left_zone=_ZONE,
+        is_settled=BOOLEAN,
+    ),
+    _advance_zones,
+    _zone_results,
+)
