@@ -1,5 +1,7 @@
 """Positions, distances and rectangles, in degrees of latitude and longitude."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ def valid_position(lat: Column, lon: Column) -> Column:
 
 def haversine_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The great-circle distance between two positions."""
-    north, east = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
-    squared = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
-    # Rounding can take the value just above 1 for antipodes. Adding 0 * value keeps a null null.
-    return F.asin(F.sqrt(F.least(squared, squared * 0 + 1))) * (2 * EARTH_RADIUS_KM)
+    north, east = (F.pow(F.sin(F.radians(change) / 2), 2) for change in (lat_b - lat_a, lon_b - lon_a))
+    half_angle = F.asin(F.sqrt(north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east))
+    # For antipodes, rounding can take the sine just above 1.
+    return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
 def globe_coordinates(lat: Column, lon: Column) -> dict[str, Column]:

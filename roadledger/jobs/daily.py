@@ -1,28 +1,27 @@
-"""The daily run, which advances the vehicle state and lands the day's files."""
+"""The daily run, which advances the vehicle state and lands the day's files.
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+When several dates are pending, one pass over the trip sheets computes all of them. Every date still gets
+its own folders and its own saved state, exactly as if the dates had been run one by one.
+"""
+
+from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.plans.assignments.feed import history_from_feed
-from roadledger.plans.fleet.maintenance import maintenance_calendar
+from roadledger.plans.fleet.maintenance import services
 from roadledger.plans.fleet.manifests import with_row_counts
 from roadledger.plans.fleet.reports import enrich_registry
-from roadledger.plans.fleet.state import current_state, running_odometer, swap_changes, upsert_state
+from roadledger.plans.fleet.state import current_state, running_odometer, states_by_day, swap_changes
 from roadledger.schemas import BOOLEAN, DATE, STRING, TABLES, schema
 from roadledger.sources import files, landing
 from roadledger.sources.landing import ASSIGNMENTS, FUEL, MAINTENANCE, REGISTRY
-from roadledger.sources.scratch import cached, materialize, scratch_folder
+from roadledger.sources.scratch import scratch_folder
 from roadledger.sources.snapshots import Snapshots
-from roadledger.sources.tables import distinct_days, local_table, read_table, read_tables
-
-ASSETS = tuple(landing.FILE_SCHEMAS)
+from roadledger.sources.tables import distinct_days, local_table, read_table
+from roadledger.sources.zone_files import write_zones
 
 
 def saved_states(spark: SparkSession, root: str) -> Snapshots:
@@ -30,37 +29,31 @@ def saved_states(spark: SparkSession, root: str) -> Snapshots:
     return Snapshots(spark, files.join(root, "state"), TABLES["vehicle_state"])
 
 
-def _state_after(states: Snapshots, day: date | None, data_dir: str) -> DataFrame:
-    """The state saved for a day; without a day, the `vehicle_state` table that the first run starts from."""
-    return states.read(day) if day else read_table(states.spark, data_dir, "vehicle_state")
-
-
 @dataclass(frozen=True)
-class _DailyInputs:
+class _Backlog:
+    """The dates already `done`, the `days` to run, the `state` before those and their trip `sheets`."""
+
+    done: list[date]
+    days: list[date]
+    state: DataFrame
     sheets: DataFrame
-    schedules: DataFrame
-    vehicles: DataFrame
-    force_maintenance: bool
-
-    def is_due(self, asset: str, day: date) -> bool:
-        """Whether an asset lands on a day even without rows."""
-        if asset == MAINTENANCE:
-            return self.force_maintenance or (day.month, day.day) == (1, 1)
-        return asset != ASSIGNMENTS
-
-    def sheets_of(self, days: Iterable[date]) -> DataFrame:
-        """The trip sheets that the runs of these days take."""
-        return self.sheets.where(F.col("run_date").isin(*days))
-
-    def assets(self, state: DataFrame, day: date) -> dict[str, DataFrame]:
-        """The rows of each asset on a day, given the state before it."""
-        sheets, calendar = self.sheets_of([day]), maintenance_calendar(self.schedules, day.year)
-        return {
-            REGISTRY: self.vehicles,
-            ASSIGNMENTS: swap_changes(state, sheets),
-            MAINTENANCE: calendar if self.is_due(MAINTENANCE, day) else calendar.limit(0),
-            FUEL: running_odometer(state, sheets),
-        }
+
+    @classmethod
+    def find(cls, states: Snapshots, data_dir: str, run_date: date | None = None) -> "_Backlog":
+        """The backlog up to and including `run_date`. The very first run starts from `vehicle_state`."""
+        sheets = read_table(states.spark, data_dir, "trip_sheets")
+        dates = distinct_days(sheets, "run_date")
+        if run_date:
+            dates = [day for day in dates if day < run_date] + [run_date]
+        saved = states.latest_day(before=run_date or date.max)
+        days = [day for day in dates if saved is None or day > saved]
+        state = states.read(saved) if saved else read_table(states.spark, data_dir, "vehicle_state")
+        return cls(dates[: len(dates) - len(days)], days, state, sheets.where(F.col("run_date").isin(days)))
+
+    def save_states(self, states: Snapshots) -> None:
+        """Save the state after each of the days, which marks them as done."""
+        if self.days:
+            states.save_each(self.days, states_by_day(self.state, self.sheets, self.days))
 
 
 def daily_landing(
@@ -69,81 +62,69 @@ def daily_landing(
     root: str | None = None,
     run_date: date | None = None,
     force_maintenance: bool = False,
+    with_zones: bool = False,
     dry_run: bool = False,
 ) -> DataFrame:
     """Run one date, or all dates of the trip sheets, and return the manifest of what landed.
 
-    Registry and fuel land on every run, assignments when a driver changed, and the maintenance calendar
-    on 1 January or when forced. Earlier dates that are still to do are run first. Each starts from the
-    state saved before it and saves its own last, so a rerun or restart never advances the state twice.
-    A dry run reports the dates still to do and writes nothing.
+    Registry and fuel land on every run, assignments when a driver changed, the maintenance calendar on
+    1 January or when forced, and the zone file on request. Earlier dates that are still to do are run
+    too. A run starts from the state saved before it and saves its own last, so a rerun or restart never
+    advances the state twice. A dry run reports the same manifest and writes nothing.
     """
     root = root or scratch_folder(spark, "landing")
     states = saved_states(spark, root)
-    tables = read_tables(spark, data_dir, "trip_sheets", "maintenance_schedules")
-    inputs = _DailyInputs(*tables, enrich_registry(spark, data_dir), force_maintenance)
+    backlog = _Backlog.find(states, data_dir, run_date)
+    reported = backlog.days if run_date else backlog.done + backlog.days
+    new_years = [day for day in reported if force_maintenance or (day.month, day.day) == (1, 1)]
+    due = {REGISTRY: reported, ASSIGNMENTS: [], MAINTENANCE: new_years, FUEL: reported}
+
+    def on_due_days(rows: DataFrame, asset: str) -> DataFrame:
+        days = [day for day in backlog.days if day in due[asset]]
+        return rows.withColumn("dt", F.explode(F.lit(days).cast("array<date>")))
+
+    calendar = on_due_days(services(read_table(spark, data_dir, "maintenance_schedules")), MAINTENANCE)
+    assets = {
+        REGISTRY: on_due_days(enrich_registry(spark, data_dir), REGISTRY),
+        ASSIGNMENTS: swap_changes(backlog.state, backlog.sheets),
+        MAINTENANCE: calendar.where(F.year("service_date") == F.year("dt")),
+        FUEL: running_odometer(backlog.state, backlog.sheets).withColumnRenamed("run_date", "dt"),
+    }
+    if dry_run:
+        earlier = set(reported).difference(backlog.days)
+        rows = {asset: _landed(spark, root, asset, earlier).union(new.select("dt")) for asset, new in assets.items()}
+        return _manifest(spark, reported, due, rows)
 
-    days = distinct_days(inputs.sheets, "run_date")
-    if run_date:
-        days = [day for day in days if day < run_date] + [run_date]
-    done = states.latest_day(before=run_date or date.max)
-    to_do = [day for day in days if done is None or day > done]
-    state = _state_after(states, done, data_dir)
+    for asset, new in assets.items():
+        # A folder left by an earlier run of a day is replaced even if there is nothing to put in it.
+        expected = {*due[asset], *landing.landed_days(spark, root, asset)}
+        landing.land_days(new, root, asset, even_if_empty=expected.intersection(backlog.days))
+    if with_zones:
+        write_zones(read_table(spark, data_dir, "restricted_zones"), landing.asset_folder(root, landing.ZONES))
+    backlog.save_states(states)
+    return _manifest(spark, reported, due, {asset: _landed(spark, root, asset, set(reported)) for asset in assets})
 
-    if dry_run:
-        return _manifest(inputs, to_do, _planned_rows(inputs, state, to_do))
-    inputs = replace(inputs, vehicles=materialize(inputs.vehicles))
-    for day in to_do:
-        assets = inputs.assets(state, day).items()
-        _concurrently(spark, [partial(_land, rows, root, a, day, inputs.is_due(a, day)) for a, rows in assets])
-        state = states.save(day, upsert_state(state, inputs.sheets_of([day])))
-    reported = to_do if run_date else days
-    landed = {asset: set(reported).intersection(landing.landed_days(spark, root, asset)) for asset in ASSETS}
-    return _manifest(inputs, reported, {a: landing.read_days(spark, root, a, landed[a]) for a in ASSETS})
-
-
-def _land(rows: DataFrame, root: str, asset: str, day: date, is_due: bool) -> None:
-    # A folder left by an earlier run of the day is replaced even if there is nothing to put in it.
-    if is_due or day in landing.landed_days(rows.sparkSession, root, asset):
-        landing.land_partition(rows, root, asset, day)
-        return
-    with cached(rows):
-        if not rows.isEmpty():
-            landing.land_partition(rows, root, asset, day)
-
-
-def _concurrently(spark: SparkSession, actions: list[Callable[[], None]]) -> None:
-    with ThreadPoolExecutor(len(actions)) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            future.result()
-
-
-def _planned_rows(inputs: _DailyInputs, state: DataFrame, days: list[date]) -> dict[str, DataFrame]:
-    """The `dt` of every row that running these days would land, per asset."""
-    planned = {asset: [inputs.sheets.select(F.col("run_date").alias("dt")).limit(0)] for asset in ASSETS}
-    for index, day in enumerate(days):
-        before = upsert_state(state, inputs.sheets_of(days[:index])) if index else state
-        for asset, rows in inputs.assets(before, day).items():
-            planned[asset].append(rows.select(F.lit(day)))
-    return {asset: reduce(DataFrame.union, parts) for asset, parts in planned.items()}
-
-
-def _manifest(inputs: _DailyInputs, days: list[date], assets: dict[str, DataFrame]) -> DataFrame:
-    entries = [(day, asset, inputs.is_due(asset, day)) for day in days for asset in ASSETS]
-    listed = local_table(inputs.sheets.sparkSession, entries, schema(dt=DATE, asset=STRING, is_due=BOOLEAN))
+
+def _landed(spark: SparkSession, root: str, asset: str, days: set[date]) -> DataFrame:
+    """The `dt` of every row that has landed on one of the days."""
+    return landing.read_days(spark, root, asset, days.intersection(landing.landed_days(spark, root, asset))).select("dt")
+
+
+def _manifest(
+    spark: SparkSession, days: list[date], due: dict[str, list[date]], rows: dict[str, DataFrame]
+) -> DataFrame:
+    entries = [(day, asset, day in due[asset]) for day in days for asset in due]
+    listed = local_table(spark, entries, schema(dt=DATE, asset=STRING, is_due=BOOLEAN))
     landed = F.col("is_due") | (F.col("row_count") > 0)
-    return with_row_counts(listed, assets).select("dt", "asset", "row_count", landed.alias("landed"))
+    return with_row_counts(listed, rows).select("dt", "asset", "row_count", landed.alias("landed"))
 
 
 def catch_up_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply each run date after the last saved one to the vehicle state, landing nothing, and return the state."""
+    """Save the vehicle state for each run date after the last saved one, landing nothing. Returns the newest."""
     states = saved_states(spark, root or scratch_folder(spark, "state"))
-    sheets = read_table(spark, data_dir, "trip_sheets")
-    done = states.latest_day()
-    state = _state_after(states, done, data_dir)
-    for day in distinct_days(sheets.where(F.col("run_date") > done) if done else sheets, "run_date"):
-        state = states.save(day, upsert_state(state, sheets.where(F.col("run_date") == day)))
-    return state
+    backlog = _Backlog.find(states, data_dir)
+    backlog.save_states(states)
+    return states.read(backlog.days[-1]) if backlog.days else backlog.state
 
 
 def rebuild_state(spark: SparkSession, root: str, day: date) -> DataFrame:

@@ -4,9 +4,11 @@ All run until they are done, with no limit on the number of steps, and store the
 storage as they go.
 """
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import sum_or_zero
@@ -14,7 +16,7 @@ from roadledger.operators.joins import broadcast_if_small, lookup
 from roadledger.operators.kernels import reduce_to_stars
 from roadledger.sources.scratch import materialize, materialize_counted, materialize_measured
 
-RANK_STEPS_PER_PASS = 12
+RANK_STEPS_PER_PASS = 9
 HOPS_PER_PASS = 6
 
 
@@ -61,26 +63,42 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     A walker at a dead end moves to any node. That only scales all scores alike, so the iteration leaves
     it out and normalises at the end. It stops once a step moves less than `tolerance` of the total.
+    Extrapolating after each pass halves the number of steps.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("_outgoing"))
     share = damping * F.col("weight") / F.col("_outgoing")
     links = _with_loops(lookup(edges, outgoing, ["source"], "inner").withColumn("weight", share))
 
-    score, is_loop = F.col("score"), F.col("source") == F.col("target")
+    # A node's trail lists its scores since the start of the pass.
+    score, is_loop = F.element_at("trail", -1), F.col("source") == F.col("target")
     leaves, arrives = F.col("node").eqNullSafe(F.col("source")), F.col("target").alias("node")
-    step = (F.sum(score * F.col("weight")) + (1 - damping)).alias("score")
-    before = F.max(F.when(is_loop, score)).alias("before")
-
-    scores = links.where(is_loop).groupBy(arrives).agg(F.lit(1.0).alias("score"))
-    scores = materialize(scores)
+    inflow = F.sum(score * F.col("weight")) + (1 - damping)
+    step = F.array_append(F.max(F.when(is_loop, F.col("trail"))), inflow).alias("trail")
+    moves = [f"(trail[{i + 1}] - trail[{i}])" for i in range(RANK_STEPS_PER_PASS)]
+    measures = {
+        "total": sum_or_zero(score),
+        "moved": sum_or_zero(F.abs(F.expr(moves[-1]))),
+        "products": F.expr(f"array({', '.join(f'sum({a} * {b})' for a in moves for b in moves)})"),
+    }
+
+    scores, least_moved = links.groupBy(arrives).agg(F.lit([1.0]).alias("trail")), math.inf
     while True:
-        for _ in range(RANK_STEPS_PER_PASS):
-            scores = scores.join(links, leaves).groupBy(arrives).agg(step, before)
-        scores, measured = materialize_measured(
-            scores, total=sum_or_zero(score), moved=sum_or_zero(F.abs(score - F.col("before")))
-        )
+        for _ in moves:
+            scores = scores.join(links, leaves).groupBy(arrives).agg(step)
+        scores, measured = materialize_measured(scores, **measures)
         if measured["moved"] <= tolerance * measured["total"]:
             return scores.select("node", F.try_divide(score, F.lit(measured["total"])).alias("score"))
+        # Plain steps always converge, so extrapolation is used only while it beats them.
+        if measured["moved"] < least_moved * damping ** len(moves):
+            least_moved = measured["moved"]
+            scores = scores.withColumn("trail", F.array(_extrapolated(measured["products"])))
+
+
+def _extrapolated(products: list[float]) -> Column:
+    """The mix of a trail's scores whose mixed moves cancel best (reduced rank extrapolation)."""
+    steps = math.isqrt(len(products))
+    weights = np.linalg.lstsq(np.reshape(products, (steps, steps)), np.ones(steps))[0]
+    return sum(F.col("trail")[i + 1] * weight for i, weight in enumerate((weights / weights.sum()).tolist()))
 
 
 def shortest_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -52,18 +52,26 @@ def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> Da
     return _with_neighbour(rows, ordering, columns, "next", F.lead, F.lag)
 
 
+def _in_slices(
+    rows: DataFrame, ordering: Ordering, columns: Sequence[str], toward: Callable, away: Callable
+) -> DataFrame:
+    """Add the `_slice`, the `_neighbour` within it, and whether the row is `_at_end` in the other direction."""
+    window = ordering.window("_slice")
+    # Packing the struct after the window keeps a second copy of the columns out of the shuffle.
+    values = F.struct(*(toward(name).over(window).alias(name) for name in columns))
+    present, behind = (shift(F.lit(True)).over(window) for shift in (toward, away))
+    sliced = rows.withColumn("_slice", ordering.slices)
+    return sliced.withColumns({"_neighbour": F.when(present, values), "_at_end": behind.isNull()})
+
+
 def _with_neighbour(
     rows: DataFrame, ordering: Ordering, columns: Sequence[str], name: str, toward: Callable, away: Callable
 ) -> DataFrame:
-    values, in_slice = F.struct(*columns), ordering.window("_slice")
-    sliced = rows.withColumn("_slice", ordering.slices).withColumns(
-        {"_near": toward(values).over(in_slice), "_far_end": away(F.lit(1)).over(in_slice).isNull()}
-    )
-    at_seam = F.col("_near").isNull()
-    inside = sliced.where(~at_seam).withColumn(name, F.col("_near"))
-    ends = sliced.where(at_seam | F.col("_far_end"))
-    seams = ends.withColumn(name, toward(values).over(ordering.window())).where(at_seam)
-    return inside.unionByName(seams).drop("_slice", "_near", "_far_end")
+    sliced, at_seam = _in_slices(rows, ordering, columns, toward, away), F.isnull("_neighbour")
+    inside = sliced.where(~at_seam).withColumn(name, F.col("_neighbour"))
+    ends = sliced.where(at_seam | F.col("_at_end"))
+    seams = ends.withColumn(name, toward(F.struct(*columns)).over(ordering.window())).where(at_seam)
+    return inside.unionByName(seams).drop("_slice", "_neighbour", "_at_end")
 
 
 def with_running_sum(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
@@ -114,12 +122,9 @@ def runs(
         **(measures or {}),
         **{name: (F.sum, F.lit(0.0)) for name in step_sums},
     }
-    before, after = F.col("_before"), F.col("first")
+    before, after, linked = F.col("_neighbour"), F.col("first"), F.col("_linked")
     adjoins = before.isNotNull() & continues(before, after)
-    steps = {
-        name: F.col(name) + F.when(F.col("_linked"), step(before, after)).otherwise(0.0)
-        for name, step in step_sums.items()
-    }
+    steps = {name: F.col(name) + F.when(linked, step(before, after)).otherwise(0.0) for name, step in step_sums.items()}
     totals = [
         F.min("first").alias("first"),
         F.max("last").alias("last"),
@@ -127,27 +132,24 @@ def runs(
         *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()),
     ]
 
-    def join_up(pieces: DataFrame, group: list[str], order: Sequence[str], linked: Column) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*order)
-        run = F.count_if(~F.col("_linked")).over(window.rowsBetween(Window.unboundedPreceding, 0))
-        neighbours = {"_before": F.lag("last").over(window), "_at_end": F.lead(F.lit(1)).over(window).isNull()}
-        marked = pieces.withColumns(neighbours).withColumn("_linked", F.coalesce(linked, F.lit(False)))
+    def join_up(pieces: DataFrame, group: list[str], window: WindowSpec, link: Column) -> DataFrame:
+        run = F.count_if(~linked).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        marked = pieces.withColumn("_linked", F.coalesce(link, F.lit(False)))
         return marked.withColumns({"_run": run, **steps}).groupBy(*group, "_run").agg(*totals)
 
-    row = F.struct(*ordering.order, *columns, "_slice")
-    singles = rows.withColumn("_slice", ordering.slices).withColumns(
+    fields = [*ordering.order, *columns]
+    row = F.struct(*fields)
+    singles = _in_slices(rows, ordering, fields, F.lag, F.lead).withColumns(
         {"first": row, "last": row, **{name: value for name, (_, value) in measures.items()}}
     )
-    pieces = join_up(singles, [*ordering.keys, "_slice"], ordering.order, adjoins)
+    pieces = join_up(singles, [*ordering.keys, "_slice"], ordering.window("_slice"), adjoins)
 
     # Only a slice's first and last piece can go on in another slice. The rest stay spread by slice.
     at_seam = (F.col("_run") == 1) | F.col("_at_end")
-    routed = pieces.withColumns({"_seam": at_seam, "_spread": F.when(~at_seam, F.col("_slice"))})
-    whole = join_up(
-        routed.withColumnRenamed("_run", "_piece"),
-        [*ordering.keys, "_seam", "_spread"],
-        ["_slice", "_piece"],
-        adjoins & ~before["_slice"].eqNullSafe(after["_slice"]),
-    )
-    ends = (F.col(end).dropFields("_slice").alias(end) for end in ("first", "last"))
-    return whole.select(*ordering.keys, *ends, *measures)
+    group = [*ordering.keys, "_seam", "_spread"]
+    across = Window.partitionBy(*group).orderBy("_slice", "_piece")
+    routed = pieces.withColumns(
+        {"_seam": at_seam, "_spread": F.when(~at_seam, F.col("_slice")), "_piece": F.col("_run")}
+    ).withColumn("_neighbour", F.lag("last").over(across))
+    whole = join_up(routed, group, across, (F.col("_piece") == 1) & adjoins)
+    return whole.select(*ordering.keys, "first", "last", *measures)

@@ -1,5 +1,7 @@
 """Each vehicle's saved assignment and odometer, and how trip sheets advance them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,23 +90,45 @@ def running_odometer(state: DataFrame, sheets: DataFrame) -> DataFrame:
     return opened.select(*LEG, _odometer_after("driven").alias("odometer_reading"))
 
 
+def _state_versions(state: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each vehicle's state from a `run_date`, null for the saved one, `until` that of its next version."""
+    held = F.struct(*ASSIGNMENT).alias("held")
+    saved = state.select("vin", held, "odometer_km")
+    swaps = _assignment_changes(state, sheets).where(F.isnotnull("run_date")).select("vin", "run_date", held)
+    distances = _legs(sheets).groupBy("vin", "run_date").agg(F.sum(_driven_tenths()).alias("driven"))
+
+    by_date = Window.partitionBy("vin").orderBy("run_date")
+    so_far = {
+        "held": F.last("held", ignorenulls=True).over(by_date),
+        "odometer_km": F.first("odometer_km").over(by_date),
+        "driven": F.sum("driven").over(by_date),
+        "until": F.lead("run_date").over(by_date),
+    }
+    odometer = F.coalesce(_odometer_after("driven"), "odometer_km").alias("odometer_km")
+    return (
+        saved.unionByName(swaps, allowMissingColumns=True)
+        .unionByName(distances, allowMissingColumns=True)
+        .withColumns(so_far)
+        .select("vin", "held.*", odometer, "run_date", "until")
+    )
+
+
 def upsert_state(state: DataFrame, sheets: DataFrame) -> DataFrame:
     """The state after the given sheets, with a row added for each vehicle that had none.
 
     A new driver replaces the whole assignment; a sheet of the current one changes not even the rate.
     """
-    assignments = (
-        _assignment_changes(state, sheets)
-        .groupBy("vin")
-        .agg(F.max_by(F.struct(*ASSIGNMENT), "run_date").alias("swapped"))
-    )
-    distances = _legs(sheets).groupBy("vin").agg(F.sum(_driven_tenths()).alias("driven"))
-    odometer = F.coalesce(_odometer_after("driven"), "odometer_km")
-    return (
-        state.join(distances.join(assignments, "vin", "left"), "vin", "full")
-        .withColumn("held", F.coalesce("swapped", F.struct(*ASSIGNMENT)))
-        .select("vin", "held.*", odometer.alias("odometer_km"))
-    )
+    return _state_versions(state, sheets).where(F.isnull("until")).drop("run_date", "until")
+
+
+def states_by_day(state: DataFrame, sheets: DataFrame, days: list[date]) -> DataFrame:
+    """What `upsert_state` gives `as_of` each of the days, from a single pass over the sheets."""
+
+    def in_force(day: Column) -> Column:
+        return ~F.coalesce((day < F.col("run_date")) | (day >= F.col("until")), F.lit(False))
+
+    as_of = F.explode(F.filter(F.lit(days).cast("array<date>"), in_force))
+    return _state_versions(state, sheets).withColumn("as_of", as_of).drop("run_date", "until")
 
 
 def _latest_odometers(fuel: DataFrame) -> DataFrame:

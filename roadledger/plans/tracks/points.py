@@ -46,15 +46,17 @@ def km_between(a: Column, b: Column) -> Column:
 
 def is_jump(km: Column, seconds: Column) -> Column:
     """Whether a step is too long and too fast to have been driven."""
-    return (km > MIN_JUMP_KM) & (km / seconds * HOUR > MAX_PLAUSIBLE_KMPH)
+    return km > F.greatest(F.lit(MIN_JUMP_KM), seconds * MAX_PLAUSIBLE_KMPH / HOUR)
 
 
 def first_readings(pings: DataFrame) -> DataFrame:
     """The `READINGS` of the ping with the lowest id, per `vin` and `event_ts`."""
+    # The time leads the key because it settles most comparisons when Spark has to sort to aggregate.
     return (
         pings.where("vehicle_id IS NOT NULL AND event_ts IS NOT NULL")
-        .groupBy(F.col("vehicle_id").alias("vin"), "event_ts")
+        .groupBy("event_ts", F.col("vehicle_id").alias("vin"))
         .agg(*(F.min_by(name, "ping_id").alias(name) for name in READINGS))
+        .select("vin", "event_ts", *READINGS)
     )
 
 

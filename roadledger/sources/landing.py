@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger import schemas
@@ -18,6 +18,7 @@ REGISTRY = "vehicle_registry"
 ASSIGNMENTS = "vehicle_assignment"
 MAINTENANCE = "maintenance_schedules"
 FUEL = "fuel_transactions"
+ZONES = "restricted_zones"
 
 FILE_SCHEMAS = {
     REGISTRY: schemas.REGISTRY_FILE,
@@ -54,10 +55,14 @@ def land_partition(rows: DataFrame, root: str, asset: str, day: date) -> None:
     csv_writer(format_for_landing(rows, asset)).save(asset_folder(root, asset, day))
 
 
-def land_days(rows: DataFrame, root: str, asset: str) -> None:
-    """Land each row under its own `dt` in a single write, replacing those days and no others."""
-    writer = csv_writer(in_few_files(format_for_landing(rows, asset, "dt"), "dt")).partitionBy("dt")
-    writer.option("partitionOverwriteMode", "dynamic").save(asset_folder(root, asset))
+def land_days(rows: DataFrame, root: str, asset: str, even_if_empty: Iterable[date] = ()) -> None:
+    """Land each row under its own `dt` in a single write, replacing those days and the listed ones."""
+    written = Observation()
+    arranged = in_few_files(format_for_landing(rows, asset, "dt"), "dt").observe(written, F.collect_set("dt").alias("days"))
+    writer = csv_writer(arranged).partitionBy("dt").option("partitionOverwriteMode", "dynamic")
+    writer.save(asset_folder(root, asset))
+    for day in set(even_if_empty).difference(written.get["days"]):
+        land_partition(rows.limit(0), root, asset, day)
 
 
 def read_days(spark: SparkSession, root: str, asset: str, days: Iterable[date]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that are saved whole once per day, as `<path>/as_of=<date>/`."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadledger.sources import files
+from roadledger.sources.targets import Target, overwrite_partitions
 
 
 @dataclass(frozen=True)
@@ -41,3 +43,12 @@ class Snapshots:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(day))
         files.write_marker(self.spark, self._marker(day))
         return self.read(day)
+
+    def save_each(self, days: Sequence[date], rows: DataFrame) -> None:
+        """Write the copies of several days, told apart by `as_of`, and complete them in order."""
+        if len(days) == 1:
+            self.save(days[0], rows)
+            return
+        overwrite_partitions(rows.select(*self.schema.names, "as_of"), Target(self.path), ["as_of"])
+        for day in sorted(days):
+            files.write_marker(self.spark, self._marker(day))
