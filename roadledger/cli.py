@@ -13,10 +13,14 @@ from pyspark.sql import SparkSession
 from roadledger.catalog import JOBS, REPORTS
 from roadledger.session import build_session
 from roadledger.sources.targets import Target, overwrite_table, preview
+from roadledger.streaming.jobs import telemetry_monitor
 from roadledger.streaming.topics import Source
 
 _PLACE_HELP = "a Parquet folder, or format=NAME followed by path=PATH and OPTION=VALUE words"
 
+# From Python a job may write to a scratch folder, but that would be gone when the command ends.
+_OUTPUTS = ("target", "quarantine", "output", "root")
+
 
 class _Place(argparse.Action):
     """Reads a `Target` or `Source`, whichever `const` is, from the words of one option."""
@@ -52,7 +56,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     parser.add_argument(f"--{name.replace('_', '-')}", **settings)
 
 
-def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
+def _add_command(commands, function: Callable, required: Sequence[str] = ()) -> argparse.ArgumentParser:
     description = inspect.getdoc(function)
     parser = commands.add_parser(
         function.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
@@ -60,7 +64,8 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     parser.set_defaults(function=function)
     _spark, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
-        _add_option(parser, parameter.name, parameter.annotation, parameter.default)
+        default = parameter.empty if parameter.name in required else parameter.default
+        _add_option(parser, parameter.name, parameter.annotation, default)
     return parser
 
 
@@ -70,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     kinds = parser.add_subparsers(dest="kind", required=True)
     jobs = kinds.add_parser("run", help="run a batch or streaming job").add_subparsers(metavar="JOB", required=True)
     for job in JOBS:
-        _add_command(jobs, job)
+        _add_command(jobs, job, required=() if job is telemetry_monitor else _OUTPUTS)
     reports = kinds.add_parser("report", help="print or save a report").add_subparsers(metavar="REPORT", required=True)
     for report in REPORTS:
         _add_option(_add_command(reports, report), "save", Target, None)

@@ -95,8 +95,9 @@ def style_profiles(pings: DataFrame) -> DataFrame:
 def with_style(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
     """Add a `style_id` by k-means on the standardised features, taking the best of several starts."""
     moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in STYLE_FEATURES}
-    stored, measured = materialize_measured(profiles, drivers=F.count("*"), **moments)
-    if not measured.pop("drivers"):
+    stored, measured = materialize_measured(profiles, **moments)
+    # K-means needs at least two different points.
+    if not any(spread for _, spread in measured.values()):
         return stored.withColumn("style_id", F.lit(0))
 
     scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in measured.items()]

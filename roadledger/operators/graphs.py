@@ -6,6 +6,7 @@ storage as they go.
 
 import math
 from functools import reduce
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,7 @@ def _with_loops(edges: DataFrame) -> DataFrame:
     return broadcast_if_small(edges.select("source", "target", "weight").union(loops))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank `score` of each `node` of directed edges (`source`, `target`, positive `weight`).
 
     A walker at a dead end moves to any node. That only scales all scores alike, so the iteration leaves
@@ -69,36 +70,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     share = damping * F.col("weight") / F.col("_outgoing")
     links = _with_loops(lookup(edges, outgoing, ["source"], "inner").withColumn("weight", share))
 
-    # A node's trail lists its scores since the start of the pass.
-    score, is_loop = F.element_at("trail", -1), F.col("source") == F.col("target")
-    leaves, arrives = F.col("node").eqNullSafe(F.col("source")), F.col("target").alias("node")
-    inflow = F.sum(score * F.col("weight")) + (1 - damping)
-    step = F.array_append(F.max(F.when(is_loop, F.col("trail"))), inflow).alias("trail")
-    moves = [f"(trail[{i + 1}] - trail[{i}])" for i in range(RANK_STEPS_PER_PASS)]
+    # Within a pass, each node keeps its score after every step in a column of its own.
+    trail = [f"score_{step}" for step in range(RANK_STEPS_PER_PASS + 1)]
+    leaves, arrives = F.expr("node <=> source"), F.col("target").alias("node")
+    kept = [F.expr(f"max(if(source = target, {name}, NULL)) AS {name}") for name in trail]
+    steps = [F.expr(f"sum({old} * weight) + {1 - damping}D AS {new}") for old, new in pairwise(trail)]
+    moves = [f"({new} - {old})" for old, new in pairwise(trail)]
+    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(moves, 2))
     measures = {
-        "total": sum_or_zero(score),
+        "total": sum_or_zero(trail[-1]),
         "moved": sum_or_zero(F.abs(F.expr(moves[-1]))),
-        "products": F.expr(f"array({', '.join(f'sum({a} * {b})' for a in moves for b in moves)})"),
+        "products": F.expr(f"array({products})"),
     }
 
-    scores, least_moved = links.groupBy(arrives).agg(F.lit([1.0]).alias("trail")), math.inf
+    scores, least_moved = links.groupBy(arrives).agg(F.lit(1.0).alias(trail[0])), math.inf
     while True:
-        for _ in moves:
-            scores = scores.join(links, leaves).groupBy(arrives).agg(step)
+        for done, step in enumerate(steps):
+            scores = scores.join(links, leaves).groupBy(arrives).agg(*kept[: done + 1], step)
         scores, measured = materialize_measured(scores, **measures)
+        score = F.col(trail[-1])
         if measured["moved"] <= tolerance * measured["total"]:
             return scores.select("node", F.try_divide(score, F.lit(measured["total"])).alias("score"))
         # Plain steps always converge, so extrapolation is used only while it beats them.
-        if measured["moved"] < least_moved * damping ** len(moves):
-            least_moved = measured["moved"]
-            scores = scores.withColumn("trail", F.array(_extrapolated(measured["products"])))
-
-
-def _extrapolated(products: list[float]) -> Column:
-    """The mix of a trail's scores whose mixed moves cancel best (reduced rank extrapolation)."""
-    steps = math.isqrt(len(products))
-    weights = np.linalg.lstsq(np.reshape(products, (steps, steps)), np.ones(steps))[0]
-    return sum(F.col("trail")[i + 1] * weight for i, weight in enumerate((weights / weights.sum()).tolist()))
+        if measured["moved"] < least_moved * damping ** len(steps):
+            least_moved, weights = measured["moved"], _extrapolation_weights(measured["products"], len(steps))
+            score = sum(F.col(name) * weight for name, weight in zip(trail[1:], weights, strict=True))
+        scores = scores.select("node", score.alias(trail[0]))
+
+
+def _extrapolation_weights(products: list[float], steps: int) -> list[float]:
+    """The mix of steps whose moves cancel best (reduced rank extrapolation), from the moves' dot products."""
+    gram, upper = np.zeros((steps, steps)), np.triu_indices(steps)
+    gram[upper] = gram.T[upper] = products
+    weights = np.linalg.lstsq(gram, np.ones(steps))[0]
+    return (weights / weights.sum()).tolist()
 
 
 def shortest_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:

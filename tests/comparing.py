@@ -1,7 +1,9 @@
 """Comparing Spark results with the SQL definitions, or with each other, regardless of row order."""
 
+import io
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,4 +58,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_as_defined(actual: DataFrame, name: str, data_dir: str, ignoring: Sequence[str] = ()) -> None:
     """The rows are those of the named SQL definition over the folder's tables."""
-    assert_same_rows(actual.drop(*ignoring), run_sql(definition(name), data_dir))
+    expected = run_sql(definition(name), data_dir)
+    assert expected.num_rows, f"The tables give no {name} to compare."
+    assert_same_rows(actual.drop(*ignoring), expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
