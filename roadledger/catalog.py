@@ -62,15 +62,19 @@ REPORTS = (
     assignments.driver_double_booking,
     assignments.driver_vehicle_pools,
     events.approx_heavy_senders,
+    events.unit_calibration,
     fleet.enrich_registry,
     fleet.orphan_vins,
     fleet.landing_manifest,
+    fleet.landing_delays,
     fleet.bootstrap_state,
     fleet.swap_changes,
     fleet.running_odometer,
+    fleet.current_state,
     fleet.state_drift_audit,
     fleet.maintenance_due,
     fleet.service_effect,
+    fleet.vehicle_utilisation,
     fleet_jobs.registry_as_of,
     fuel.fuel_efficiency,
     fuel.fuel_outliers,
@@ -81,6 +85,7 @@ REPORTS = (
     fuel.gps_odometer_check,
     fuel.fuel_price_outliers,
     fuel.vehicle_operating_cost,
+    safety.safety_violations,
     safety.tag_zones,
     safety.zone_visits,
     safety.zone_crossings,
@@ -101,6 +106,8 @@ REPORTS = (
     tracks.track_simplify,
     tracks.idle_stops,
     tracks.driver_daily_hours,
+    tracks.driver_shifts,
+    tracks.shared_driver_ids,
     tracks.origin_destination_flows,
     tracks.hub_rank,
     tracks.travel_time_from_hubs,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
 _DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
-_DATE_AND_TIME = _DATE + r"[T ]\d{1,2}:\d{1,2}"
+_DATE_AND_TIME = _DATE + r"[T ]\d{1,2}:\d{1,2}:[\d.]+"
 
 
 def parse_date(text: Column) -> Column:
@@ -17,8 +17,8 @@ def parse_date(text: Column) -> Column:
 def parse_event_time(text: Column) -> Column:
     """Read an ISO-8601 time, taken as UTC unless it has an offset; null if unreadable."""
     zoned = (
-        F.when(text.rlike(_DATE_AND_TIME + r"[\d:.]* *$"), F.concat(F.rtrim(text), F.lit("Z")))
-        .when(text.rlike(_DATE_AND_TIME), text)
+        F.when(text.rlike(_DATE_AND_TIME + r" *[A-Z+-]"), text)
+        .when(text.rlike(_DATE_AND_TIME), F.concat(F.rtrim(text), F.lit("Z")))
         .when(text.rlike(_DATE + " *$"), F.concat(F.rtrim(text), F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp")
@@ -57,6 +57,11 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
     return F.floor(to_epoch(instant) / seconds)
 
 
+def slot_start(instant: Column | str, seconds: int) -> Column:
+    """The start of an instant's `time_slot`."""
+    return from_epoch(time_slot(instant, seconds) * seconds)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The day that holds an instant."""
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))

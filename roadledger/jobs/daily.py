@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.plans.assignments.feed import history_from_feed
 from roadledger.plans.fleet.maintenance import services
-from roadledger.plans.fleet.manifests import with_row_counts
+from roadledger.plans.fleet.manifests import daily_counts, with_row_counts
 from roadledger.plans.fleet.reports import enrich_registry
 from roadledger.plans.fleet.state import current_state, running_odometer, states_by_day, swap_changes
 from roadledger.schemas import BOOLEAN, DATE, STRING, TABLES, schema
@@ -107,7 +107,8 @@ def daily_landing(
 
 def _landed(spark: SparkSession, root: str, asset: str, days: set[date]) -> DataFrame:
     """The `dt` of every row that has landed on one of the days."""
-    return landing.read_days(spark, root, asset, days.intersection(landing.landed_days(spark, root, asset))).select("dt")
+    present = days.intersection(landing.landed_days(spark, root, asset))
+    return landing.read_days(spark, root, asset, present).select("dt")
 
 
 def _manifest(
@@ -116,7 +117,7 @@ def _manifest(
     entries = [(day, asset, day in due[asset]) for day in days for asset in due]
     listed = local_table(spark, entries, schema(dt=DATE, asset=STRING, is_due=BOOLEAN))
     landed = F.col("is_due") | (F.col("row_count") > 0)
-    return with_row_counts(listed, rows).select("dt", "asset", "row_count", landed.alias("landed"))
+    return with_row_counts(listed, daily_counts(rows)).select("dt", "asset", "row_count", landed.alias("landed"))
 
 
 def catch_up_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import utc_date
 from roadledger.plans.events.codecs import TELEMETRY_TOPIC, conform_events, decode_telemetry
-from roadledger.plans.tracks.points import screen_pings
+from roadledger.plans.tracks.points import kept_pings, rejected_pings
 from roadledger.schemas import TABLES, TOPIC_RECORD
 from roadledger.sources.tables import read_table, table_path
 from roadledger.sources.targets import Target, or_scratch, overwrite_table
@@ -37,8 +37,9 @@ def clean_tracks(
     spark: SparkSession, data_dir: str, target: Target | None = None, quarantine: Target | None = None
 ) -> DataFrame:
     """Store the track points by event day and quarantine all other pings. Returns each ping's verdict."""
-    screened = screen_pings(read_table(spark, data_dir, "gps_pings"))
-    points = screened.where("verdict = 'kept'").withColumn("event_date", utc_date("event_ts"))
-    kept = overwrite_table(points, or_scratch(spark, target), ["event_date"])
-    rejected = overwrite_table(screened.where("verdict <> 'kept'"), or_scratch(spark, quarantine))
-    return kept.drop("event_date").unionByName(rejected).select("ping_id", "vin", "event_ts", "verdict")
+    pings = read_table(spark, data_dir, "gps_pings")
+    points = kept_pings(pings).withColumnRenamed("vehicle_id", "vin").withColumn("event_date", utc_date("event_ts"))
+    kept = overwrite_table(points, or_scratch(spark, target), ["event_date"]).drop("event_date")
+    rejected = rejected_pings(pings, kept).withColumnRenamed("vehicle_id", "vin")
+    quarantined = overwrite_table(rejected, or_scratch(spark, quarantine))
+    return kept.unionByName(quarantined).select("ping_id", "vin", "event_ts", "verdict")

@@ -15,7 +15,9 @@ from roadledger.sources.tables import read_table
 from roadledger.sources.targets import Target, overwrite_table
 
 
-def unite_fuel(spark: SparkSession, card_csv: str, receipt_csv: str, target: Target, multiline: bool = False) -> DataFrame:
+def unite_fuel(
+    spark: SparkSession, card_csv: str, receipt_csv: str, target: Target, multiline: bool = False
+) -> DataFrame:
     """Replace the united fuel table by the card transactions and the older receipts."""
     cards = read_csv(spark, card_csv, FUEL_FILE, multiline=multiline).withColumnRenamed("timestamp", "fill_time")
     receipts = read_csv(spark, receipt_csv, RECEIPT_FILE, multiline=multiline)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import days_from_to, utc_date
@@ -25,9 +25,7 @@ def forecast_odometers(odometers: DataFrame, first_day: date, last_day: date) ->
     The slope is the median of the slopes between readings half the series apart (Theil's abbreviated
     method), and the line goes through the median of the last readings. Mistyped ones sway neither.
     """
-    readings = odometers.where(F.col("reading_date") < first_day).select(
-        "vin", F.struct(F.datediff("reading_date", F.lit(first_day)).alias("day"), F.col("highest_km").alias("km")).alias("reading")
-    )
+    reading = F.struct(F.datediff("reading_date", F.lit(first_day)).alias("day"), F.col("highest_km").alias("km"))
     series, size = F.col("series"), F.size("series")
     half = (size / 2).cast("int")
     slopes = F.zip_with(
@@ -38,8 +36,9 @@ def forecast_odometers(odometers: DataFrame, first_day: date, last_day: date) ->
     )
     predicted = F.col("opening_km") + F.col("km_per_day") * F.datediff("forecast_date", F.lit(first_day))
     return (
-        readings.groupBy("vin")
-        .agg(F.sort_array(F.collect_list("reading")).alias("series"))
+        odometers.where(F.col("reading_date") < first_day)
+        .groupBy("vin")
+        .agg(F.sort_array(F.collect_list(reading)).alias("series"))
         .where(size >= ANCHOR_READINGS)
         .withColumn("km_per_day", F.greatest(_middle(slopes), F.lit(0.0)))
         .select("vin", "km_per_day", _middle(anchors).alias("opening_km"))

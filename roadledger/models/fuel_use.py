@@ -41,14 +41,15 @@ def predict(model: DataFrame, fills: DataFrame) -> DataFrame:
     """Add `predicted_liters`, which is 0 only if the model has learnt nothing at all."""
     fleet_rate = model.where(F.isnull("vin")).select("liters_per_km").scalar()
     rate = F.coalesce("liters_per_km", fleet_rate, F.lit(0.0))
-    return lookup(fills, model, ["vin"]).withColumn("predicted_liters", rate * F.col("distance_km")).drop("liters_per_km")
+    return lookup(fills, model, ["vin"]).select(*fills.columns, (rate * F.col("distance_km")).alias("predicted_liters"))
 
 
 def fuel_use_model(
     spark: SparkSession, data_dir: str, model: Target | None = None, cutoff: date = FUEL_CUTOFF
 ) -> DataFrame:
     """Learn fuel use from the fills before the cut-off, save the model, and predict the later fills with it."""
-    fills = materialize(fuel_efficiency(spark, data_dir).where((F.col("kmpl") > 0) & (F.col("distance_km") <= MAX_FILL_KM)))
+    usable = fuel_efficiency(spark, data_dir).where((F.col("kmpl") > 0) & (F.col("distance_km") <= MAX_FILL_KM))
+    fills = materialize(usable.select("transaction_id", "vin", "fill_time", "distance_km", "fuel_liters"))
     is_training = utc_date("fill_time") < cutoff
     saved = overwrite_table(fit(fills.where(is_training), enrich_registry(spark, data_dir)), or_scratch(spark, model))
-    return predict(saved, fills.where(~is_training).select("transaction_id", "vin", "fill_time", "distance_km", "fuel_liters"))
+    return predict(saved, fills.where(~is_training))

@@ -9,7 +9,7 @@ There are four signals, each a plain quantity that an investigator can check:
 
 A signal's evidence is its surprise: minus the decimal logarithm of the share of the fleet's vehicle-days
 that are at least as bad. So no weights need tuning, and everyday faults count for little. The score adds
-the evidence up, and a score of 4 is about as rare as one vehicle-day in 10,000.
+the evidence up: a signal as bad as only one vehicle-day in 1,000 adds 3.
 """
 
 from functools import reduce
@@ -21,12 +21,12 @@ from roadledger.functions.numbers import sum_or_zero
 from roadledger.functions.times import utc_date
 from roadledger.operators.joins import lookup
 from roadledger.plans.events.codecs import GPS_TOPIC, TELEMETRY_TOPIC, conform_events
+from roadledger.plans.events.timeliness import TOLERANCE_SECONDS, timely
+from roadledger.plans.events.units import topic_comparison
 from roadledger.plans.fuel.mileage import POOR_MILEAGE_RATIO, fuel_efficiency
 from roadledger.plans.tracks.points import MAX_GAP_SECONDS, MIN_JUMP_KM, track_points, track_steps
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_tables
-from roadledger.streaming.aggregates import topic_comparison
-from roadledger.streaming.timeliness import TOLERANCE_SECONDS, timely
 
 SIGNALS = ("untracked_km", "jumps", "disagreeing_minutes", "excess_liters")
 KEY = ["vin", "event_date"]
@@ -48,7 +48,8 @@ def _track_signals(pings: DataFrame) -> DataFrame:
     delay = F.unix_seconds("received_at") - F.unix_seconds("event_ts")
     steps = track_steps(track_points(pings.where(delay.between(-TOLERANCE_SECONDS, MAX_BUFFER_SECONDS))))
     unseen = (F.col("step_seconds") > MAX_GAP_SECONDS) & (F.col("step_km") > MIN_JUMP_KM) & ~F.col("is_jump")
-    return _per_day(steps, "to_ts", untracked_km=sum_or_zero(F.when(unseen, F.col("step_km"))), jumps=F.count_if("is_jump"))
+    untracked_km = sum_or_zero(F.when(unseen, F.col("step_km")))
+    return _per_day(steps, "to_ts", untracked_km=untracked_km, jumps=F.count_if("is_jump"))
 
 
 def _unit_signals(gps: DataFrame, telemetry: DataFrame) -> DataFrame:

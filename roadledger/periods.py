@@ -5,6 +5,10 @@ from datetime import date
 QUARTER_START = date(2024, 10, 1)
 QUARTER_END = date(2024, 12, 31)
 
+# The days that the ping archive covers in full.
+TRACKING_START = date(2024, 12, 16)
+TRACKING_END = date(2024, 12, 29)
+
 # Models learn from the days before their cut-off and are scored on the days from it on.
 FUEL_CUTOFF = date(2024, 12, 1)
 DEMAND_CUTOFF = date(2024, 12, 18)

@@ -26,45 +26,51 @@ def flatten_struct(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != column), F.inline(F.array(column)))
 
 
-def _decode(messages: DataFrame, schema: StructType) -> DataFrame:
+def _payload_as(schema: StructType) -> Column:
     text = F.col("payload").cast("string")
     # The parser stops after the first object and would overlook junk behind it.
-    ends_as_object = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    event = F.when(ends_as_object, F.from_json(text, schema, {"allowSingleQuotes": "false"}))
-    return flatten_struct(messages.withColumn("_event", event), "_event")
+    ends_as_object = text.endswith("}") | text.rlike(r"\}\s+$")
+    return F.when(ends_as_object, F.from_json(text, schema, {"allowSingleQuotes": "false"}))
+
+
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    return flatten_struct(rows.withColumn("_fields", struct), "_fields")
 
 
 def decode_gps(messages: DataFrame) -> DataFrame:
     """Add the GPS event's fields. A missing or mistyped field is null, as are all of a broken payload."""
-    return _decode(messages, GPS_EVENT)
+    return _with_fields(messages, _payload_as(GPS_EVENT))
 
 
 def decode_telemetry(messages: DataFrame) -> DataFrame:
     """Add the telemetry event's fields, by the same rules as `decode_gps`."""
-    return _decode(messages, TELEMETRY_EVENT)
+    return _with_fields(messages, _payload_as(TELEMETRY_EVENT))
 
 
-def _typed(decoded: DataFrame, envelope: list[str]) -> DataFrame:
-    time = F.struct(parse_event_time(F.col("timestamp")).alias("event_ts"))
-    return flatten_struct(conform(decoded, "events", *envelope).withColumn("timestamp", time), "timestamp")
+def _with_event_time(events: DataFrame) -> DataFrame:
+    return _with_fields(events, F.struct(parse_event_time(F.col("timestamp")).alias("event_ts"))).drop("timestamp")
 
 
 def gps_events(messages: DataFrame) -> DataFrame:
     """GPS messages with the common event columns added, the time being read into `event_ts`."""
-    return _typed(decode_gps(messages), messages.columns)
+    return _with_event_time(decode_gps(messages))
 
 
 def telemetry_events(messages: DataFrame) -> DataFrame:
     """Telemetry messages with the same columns as `gps_events`."""
-    return _typed(decode_telemetry(messages), messages.columns)
+    return _with_event_time(conform(decode_telemetry(messages), "events", *messages.columns))
 
 
 def conform_events(
     messages: DataFrame, gps_topic: str = GPS_TOPIC, telemetry_topic: str = TELEMETRY_TOPIC
 ) -> DataFrame:
-    """The messages of both topics as one set of events, each decoded with its own topic's schema."""
-    gps = gps_events(messages.where(F.col("topic") == gps_topic))
-    return gps.unionByName(telemetry_events(messages.where(F.col("topic") == telemetry_topic)))
+    """The messages of both topics as one set of events, in one pass. Each has its own topic's schema."""
+    topic = F.col("topic")
+    known = messages.where(topic.isin(gps_topic, telemetry_topic))
+    decoded = _with_fields(known, F.when(topic == telemetry_topic, _payload_as(TELEMETRY_EVENT)))
+    event = F.when(topic == gps_topic, _payload_as(GPS_EVENT)).otherwise(F.struct(*GPS_EVENT.names))
+    either = conform(decoded, "events", *messages.columns).select(*messages.columns, event.alias("event"))
+    return _with_event_time(flatten_struct(either, "event"))
 
 
 def _coordinate(name: str) -> Column:

@@ -1,11 +1,26 @@
 """Event reports over a folder of fleet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadledger.plans.events import codecs, units
 from roadledger.plans.events.senders import heavy_senders
+from roadledger.plans.events.timeliness import timely
 from roadledger.sources.tables import read_table
 
 
+def archived_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """The archived messages of one topic."""
+    return read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+
+
 def approx_heavy_senders(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Trackers that flood a topic."""
     return heavy_senders(read_table(spark, data_dir, "topic_messages"), share)
+
+
+def unit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vehicle's telemetry speed is off its GPS speed."""
+    gps = codecs.gps_events(archived_topic(spark, data_dir, codecs.GPS_TOPIC))
+    telemetry = codecs.telemetry_events(archived_topic(spark, data_dir, codecs.TELEMETRY_TOPIC))
+    return units.unit_calibration(units.topic_comparison(timely(gps), timely(telemetry)))

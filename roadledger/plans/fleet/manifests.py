@@ -1,4 +1,4 @@
-"""Row counts of the landed assets, day by day."""
+"""What landed on which day, and how late."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,14 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import days_from_to
+from roadledger.functions.times import days_from_to, from_epoch, parse_date, utc_date
 from roadledger.sources.landing import FUEL, MAINTENANCE, REGISTRY
+from roadledger.sources.scratch import materialize
 
 
-def with_row_counts(entries: DataFrame, assets: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to each entry the `row_count` that its `asset` has on its `dt`, which may be 0."""
+def daily_counts(assets: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` of each `asset` on each `dt` on which it has rows."""
     tagged = (rows.select(F.lit(asset).alias("asset"), "dt") for asset, rows in assets.items())
-    counts = reduce(DataFrame.union, tagged).groupBy("asset", "dt").agg(F.count("*").alias("row_count"))
+    return reduce(DataFrame.union, tagged).groupBy("asset", "dt").agg(F.count("*").alias("row_count"))
+
+
+def with_row_counts(entries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each entry the `row_count` that its `asset` has on its `dt`, which may be 0."""
     return entries.join(counts, ["asset", "dt"], "left").fillna({"row_count": 0})
 
 
@@ -23,11 +28,36 @@ def landing_manifest(assets: Mapping[str, DataFrame]) -> DataFrame:
     Registry and fuel are due daily once they have begun, and maintenance on 1 January. Assignments land
     only when a driver changes, so they are never missed.
     """
-    landings = reduce(DataFrame.union, (rows.select("dt") for rows in assets.values()))
-    calendar = landings.agg(days_from_to(F.min("dt"), F.max("dt")).alias("days"))
+    counts = materialize(daily_counts(assets))
+    calendar = counts.agg(days_from_to(F.min("dt"), F.max("dt")).alias("days"))
     entries = calendar.select(F.explode("days").alias("dt")).withColumn("asset", F.explode(F.lit(list(assets))))
 
     has_begun = F.max("row_count").over(Window.partitionBy("asset").orderBy("dt")) > 0
     asset = F.col("asset")
     is_due = (asset.isin(REGISTRY, FUEL) & has_begun) | ((asset == MAINTENANCE) & (F.dayofyear("dt") == 1))
-    return with_row_counts(entries, assets).withColumn("is_missing", is_due & (F.col("row_count") == 0))
+    return with_row_counts(entries, counts).withColumn("is_missing", is_due & (F.col("row_count") == 0))
+
+
+def landing_delays(assignments: DataFrame, feed: DataFrame, fuel: DataFrame) -> DataFrame:
+    """Each table's rows by the days from their own date to their landing, with the share landed by then.
+
+    It tells how many days a report must wait, or be rerun for, to be complete. Undated rows are left out.
+    """
+    own_dates = {
+        "vehicle_assignments": (assignments, parse_date(F.col("assignment_date"))),
+        "assignment_feed": (feed, utc_date(from_epoch(F.coalesce("end_timestamp", "start_timestamp")))),
+        "fuel_transactions": (fuel, utc_date("fill_time")),
+    }
+    delays = (
+        rows.select(F.lit(name).alias("source_table"), F.datediff("dt", day).alias("days_late"))
+        for name, (rows, day) in own_dates.items()
+    )
+    table = Window.partitionBy("source_table")
+    share = F.sum("row_count").over(table.orderBy("days_late")) / F.sum("row_count").over(table)
+    return (
+        reduce(DataFrame.union, delays)
+        .where(F.isnotnull("days_late"))
+        .groupBy("source_table", "days_late")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_landed", share)
+    )

@@ -1,9 +1,12 @@
 """Reports on vehicles, state and landed files over a folder of fleet tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.plans.assignments.reports import feed_history
-from roadledger.plans.fleet import maintenance, manifests, registry, state
+from roadledger.periods import TRACKING_END, TRACKING_START
+from roadledger.plans.assignments.reports import daily_roster, feed_history
+from roadledger.plans.fleet import maintenance, manifests, registry, state, summary
 from roadledger.plans.fuel import mileage, purchases
 from roadledger.sources.landing import ASSIGNMENTS, FUEL, MAINTENANCE, REGISTRY
 from roadledger.sources.tables import read_table, read_tables
@@ -46,6 +49,12 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.landing_manifest(assets)
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the fact assignments, feed rows and fills land."""
+    tables = read_tables(spark, data_dir, "vehicle_assignments", "assignment_feed", "fuel_transactions")
+    return manifests.landing_delays(*tables)
+
+
 def bootstrap_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved state plus a first row for each working vehicle without one."""
     return state.bootstrap_state(*read_tables(spark, data_dir, "vehicle_state", "trip_sheets"))
@@ -61,6 +70,11 @@ def running_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.running_odometer(*read_tables(spark, data_dir, "vehicle_state", "trip_sheets"))
 
 
+def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's open assignment and latest odometer, according to everything that has landed."""
+    return state.current_state(feed_history(spark, data_dir), read_table(spark, data_dir, "fuel_transactions"))
+
+
 def state_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles whose saved state disagrees with the landed files."""
     saved, fuel = read_tables(spark, data_dir, "vehicle_state", "fuel_transactions")
@@ -78,3 +92,11 @@ def service_effect(spark: SparkSession, data_dir: str, days: int = maintenance.E
     """How each kind of service changes mileage."""
     schedules, fuel = read_tables(spark, data_dir, "maintenance_schedules", "fuel_transactions")
     return maintenance.service_effect(schedules, mileage.fuel_efficiency(fuel), days)
+
+
+def vehicle_utilisation(
+    spark: SparkSession, data_dir: str, first_day: date = TRACKING_START, last_day: date = TRACKING_END
+) -> DataFrame:
+    """How many of its staffed days each vehicle drove on, and what the idle ones cost."""
+    roster = daily_roster(spark, data_dir, first_day, last_day)
+    return summary.vehicle_utilisation(roster, read_table(spark, data_dir, "gps_pings"))

@@ -1,14 +1,15 @@
-"""The daily reporting table, which brings every subject together per vehicle and day."""
+"""Reports that bring several subjects together per vehicle."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadledger.functions.numbers import sum_or_zero
 from roadledger.functions.times import utc_date
 from roadledger.plans.assignments.history import dated_history
 from roadledger.plans.fleet.maintenance import services
 from roadledger.plans.fuel.mileage import distinct_fills
 from roadledger.plans.safety.violations import flag_events
-from roadledger.plans.tracks.points import track_points, track_steps
+from roadledger.plans.tracks.points import MOVING_KMPH, has_speed, track_points, track_steps
 
 KEY = ["vin", "event_date"]
 
@@ -49,3 +50,20 @@ def vehicle_daily_summary(
         .where(F.isnotnull("pings"))
         .select(*KEY, "holder.*", "pings", "violations", "distance_km", "fuel_liters", "service_planned")
     )
+
+
+def vehicle_utilisation(roster: DataFrame, pings: DataFrame) -> DataFrame:
+    """Per vehicle, the share of its staffed roster days on which it moved, and the pay for the others."""
+    moving = pings.where(has_speed(MOVING_KMPH)).select("vehicle_id", utc_date("event_ts")).distinct()
+    driven = moving.toDF("vin", "roster_date").withColumn("moved", F.lit(True))
+    return (
+        roster.where(F.isnotnull("driver_id"))
+        .join(driven, ["vin", "roster_date"], "left")
+        .groupBy("vin")
+        .agg(
+            F.count("*").alias("staffed_days"),
+            F.count("moved").alias("driven_days"),
+            sum_or_zero(F.when(F.isnull("moved"), F.col("daily_rate"))).alias("idle_pay"),
+        )
+        .withColumn("utilisation", F.col("driven_days") / F.col("staffed_days"))
+    )

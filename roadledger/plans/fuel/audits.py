@@ -70,9 +70,9 @@ def gps_odometer_check(efficiency: DataFrame, steps: DataFrame) -> DataFrame:
     """
     time, *tie_breaks = fill_order().order
     fills = efficiency.where("vin IS NOT NULL AND fill_time IS NOT NULL").withColumn("is_fill", F.lit(True))
-    driven = steps.where("is_driven").select("vin", F.col("to_ts").alias(time), "step_km", F.lit(False).alias("is_fill"))
+    driven = steps.where("is_driven").select("vin", F.col("to_ts").alias(time), "step_km")
     intervals = runs(
-        driven.unionByName(fills, allowMissingColumns=True),
+        driven.withColumn("is_fill", F.lit(False)).unionByName(fills, allowMissingColumns=True),
         Ordering.by_time("vin", time, "is_fill", *tie_breaks),
         ["distance_km"],
         continues=lambda earlier, _: ~earlier["is_fill"],

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.plans.assignments.reports import feed_history
+from roadledger.plans.events.codecs import GPS_TOPIC
+from roadledger.plans.events.reports import archived_topic
 from roadledger.plans.fleet.registry import current_vehicles
-from roadledger.plans.safety import conduct, dashboards, speeding, zones
-from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, flag_events
+from roadledger.plans.safety import conduct, dashboards, speeding, violations, zones
+from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH
 from roadledger.plans.tracks.points import track_points, track_steps
 from roadledger.sources.tables import read_table, read_tables
 
@@ -15,7 +17,13 @@ def _pings_and_zones(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _flagged(spark: SparkSession, data_dir: str, limit: float) -> DataFrame:
-    return flag_events(*_pings_and_zones(spark, data_dir), limit)
+    return violations.flag_events(*_pings_and_zones(spark, data_dir), limit)
+
+
+def safety_violations(spark: SparkSession, data_dir: str, limit: float = SPEED_LIMIT_KMPH) -> DataFrame:
+    """The facts that the live job would write for the archived GPS messages, to try a new limit or zone list."""
+    messages = archived_topic(spark, data_dir, GPS_TOPIC)
+    return violations.safety_violations(messages, read_table(spark, data_dir, "restricted_zones"), limit)
 
 
 def tag_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,5 +61,5 @@ def safety_violations(
 
 
 def without_copies(facts: DataFrame) -> DataFrame:
-    """One fact per reading: that with the lowest `ping_id`, or the first ingested if there are no ids."""
-    return resolve_conflicts(facts, FACT_READING, [c for c in ("ping_id", "ingestion_time") if c in facts.columns])
+    """One fact per reading: that with the lowest `ping_id`."""
+    return resolve_conflicts(facts, FACT_READING, ["ping_id"])

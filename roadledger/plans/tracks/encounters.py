@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import MINUTE, from_epoch, time_slot, utc_date
+from roadledger.functions.times import MINUTE, slot_start, utc_date
 from roadledger.operators.joins import lookup
 from roadledger.operators.proximity import near_pairs, with_cluster
 from roadledger.plans.tracks.points import has_position, has_speed
@@ -19,9 +19,8 @@ def convoy_pairs(pings: DataFrame, km: float = CONVOY_KM, min_minutes: int = CON
     A vehicle's position in a minute is that of its first ping at driving speed.
     """
     driving = pings.where(F.isnotnull("vehicle_id") & F.isnotnull("event_ts") & has_position() & has_speed(CONVOY_KMPH))
-    minute = from_epoch(time_slot("event_ts", MINUTE) * MINUTE).alias("minute")
     positions = (
-        driving.groupBy(F.col("vehicle_id").alias("vin"), minute)
+        driving.groupBy(F.col("vehicle_id").alias("vin"), slot_start("event_ts", MINUTE).alias("minute"))
         .agg(F.min(F.struct("event_ts", "ping_id", "latitude", "longitude")).alias("first"))
         .select("vin", "minute", "first.latitude", "first.longitude")
     )

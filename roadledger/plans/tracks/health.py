@@ -8,10 +8,9 @@ from roadledger.functions.times import seconds_between
 from roadledger.operators.joins import lookup
 from roadledger.operators.medians import aggregate_with_median
 from roadledger.operators.sequences import Ordering, with_running_max
+from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
 from roadledger.plans.tracks.points import has_position
 
-LATE_SECONDS = 900
-
 
 def tracker_health(pings: DataFrame) -> DataFrame:
     """Per vehicle, null included: missing values, repeats, delays, and pings overtaken by later ones."""
@@ -25,7 +24,7 @@ def tracker_health(pings: DataFrame) -> DataFrame:
         F.count("*").alias("pings"),
         (F.count("*") - F.count_if(has_position())).alias("bad_positions"),
         F.count_if(F.isnull("event_ts")).alias("missing_times"),
-        F.count_if(delay > LATE_SECONDS).alias("late_pings"),
+        F.count_if(delay > TOLERANCE_SECONDS).alias("late_pings"),
         F.count_if(delay < 0).alias("early_pings"),
     )
 

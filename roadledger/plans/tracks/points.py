@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import haversine_km, valid_position
 from roadledger.functions.times import HOUR, MINUTE, seconds_between
-from roadledger.operators.joins import lookup
+from roadledger.operators.ranking import resolve_conflicts
 from roadledger.operators.sequences import Ordering, with_previous
-from roadledger.sources.scratch import materialize
 
 # A longer silence means that the engine was off or the signal lost.
 MAX_GAP_SECONDS = 600
@@ -65,25 +64,21 @@ def track_points(pings: DataFrame) -> DataFrame:
     return first_readings(pings.where(has_position()))
 
 
-def screen_pings(pings: DataFrame) -> DataFrame:
-    """Give each ping a `verdict`: 'kept' for the track points, else the first reason against it."""
+def kept_pings(pings: DataFrame) -> DataFrame:
+    """The whole pings that the track points come from, with the `verdict` 'kept'."""
+    sound = pings.where(F.isnotnull("vehicle_id") & F.isnotnull("event_ts") & has_position())
+    return resolve_conflicts(sound, ["event_ts", "vehicle_id"], ["ping_id"]).withColumn("verdict", F.lit("kept"))
+
+
+def rejected_pings(pings: DataFrame, kept: DataFrame) -> DataFrame:
+    """The pings that are not among the `kept_pings`, with the first reason against each as its `verdict`."""
     verdict = (
-        F.when(F.isnull("vin"), "no_vehicle")
+        F.when(F.isnull("vehicle_id"), "no_vehicle")
         .when(F.isnull("event_ts"), "no_time")
-        .when(has_position(), "kept")
+        .when(has_position(), "repeat")
         .otherwise("bad_position")
     )
-    screened = pings.withColumnRenamed("vehicle_id", "vin").withColumn("verdict", verdict)
-    is_sound = F.col("verdict") == "kept"
-    resent = (
-        screened.where(is_sound)
-        .groupBy("vin", "event_ts")
-        .agg(F.min("ping_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    final = F.when(is_sound & (F.col("ping_id") > F.col("original")), "repeat").otherwise(F.col("verdict"))
-    return lookup(screened, materialize(resent), ["vin", "event_ts"]).withColumn("verdict", final).drop("original")
+    return pings.join(kept.select("ping_id"), "ping_id", "left_anti").withColumn("verdict", verdict)
 
 
 def track_steps(points: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.plans.tracks import encounters, health, network, points, trips
+from roadledger.plans.tracks import encounters, health, network, points, trips, working_time
 from roadledger.sources.tables import read_table
 
 
@@ -38,7 +38,17 @@ def idle_stops(spark: SparkSession, data_dir: str, min_seconds: int = trips.MIN_
 
 def driver_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's time at the wheel per day."""
-    return trips.driver_daily_hours(read_table(spark, data_dir, "gps_pings"))
+    return working_time.driver_daily_hours(read_table(spark, data_dir, "gps_pings"))
+
+
+def driver_shifts(spark: SparkSession, data_dir: str, min_rest_hours: float = working_time.MIN_REST_HOURS) -> DataFrame:
+    """Each driver's shifts, marking those that began after too little rest."""
+    return working_time.driver_shifts(read_table(spark, data_dir, "gps_pings"), min_rest_hours)
+
+
+def shared_driver_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver ids that were in use in several moving vehicles at once."""
+    return working_time.shared_driver_ids(read_table(spark, data_dir, "gps_pings"))
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,16 @@
-"""Trips, stops and working hours."""
+"""Trips and stops."""
 
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import days_from_to, seconds_between, time_slot, utc_date, utc_midnight
-from roadledger.operators.intervals import activity_spans, sessions, with_session_start
+from roadledger.functions.times import seconds_between, time_slot
+from roadledger.operators.intervals import activity_spans, with_session_start
 from roadledger.operators.joins import lookup
 from roadledger.operators.kernels import simplify_lines
 from roadledger.operators.sequences import runs
-from roadledger.plans.tracks.points import (
-    MAX_GAP_SECONDS,
-    MOVING_KMPH,
-    has_speed,
-    is_jump,
-    km_between,
-    track_order,
-    unbroken,
-)
+from roadledger.plans.tracks.points import MAX_GAP_SECONDS, MOVING_KMPH, is_jump, km_between, track_order, unbroken
 
 MIN_IDLE_SECONDS = 300
 SIMPLIFY_DEGREES = 0.001
@@ -110,26 +102,3 @@ def idle_stops(points: DataFrame, min_seconds: int = MIN_IDLE_SECONDS) -> DataFr
         "first.longitude",
         F.col("length").alias("points"),
     )
-
-
-def driver_daily_hours(pings: DataFrame) -> DataFrame:
-    """Each driver's time on the move per day, in any vehicle, and the longest stretch without a break."""
-    moving = pings.where(F.isnotnull("driver_id") & F.isnotnull("event_ts") & has_speed(MOVING_KMPH))
-    spans = activity_spans(moving, "driver_id", "event_ts", MAX_GAP_SECONDS)
-    seconds = seconds_between(
-        F.greatest("start_ts", utc_midnight("work_date")),
-        F.least("end_ts", utc_midnight(F.date_add("work_date", 1))),
-    )
-    return (
-        sessions(spans, "driver_id", MAX_GAP_SECONDS)
-        .withColumn("work_date", F.explode(days_from_to(utc_date("start_ts"), utc_date("end_ts"))))
-        .withColumn("seconds", seconds)
-        .where("seconds > 0")
-        .groupBy("driver_id", "work_date")
-        .agg(
-            F.count("*").alias("stretches"),
-            # Rounding to the microsecond removes the error of adding fractions in floating point.
-            F.round(F.sum("seconds"), 6).alias("driving_seconds"),
-            F.max("seconds").alias("longest_seconds"),
-        )
-    )

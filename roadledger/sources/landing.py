@@ -58,9 +58,9 @@ def land_partition(rows: DataFrame, root: str, asset: str, day: date) -> None:
 def land_days(rows: DataFrame, root: str, asset: str, even_if_empty: Iterable[date] = ()) -> None:
     """Land each row under its own `dt` in a single write, replacing those days and the listed ones."""
     written = Observation()
-    arranged = in_few_files(format_for_landing(rows, asset, "dt"), "dt").observe(written, F.collect_set("dt").alias("days"))
-    writer = csv_writer(arranged).partitionBy("dt").option("partitionOverwriteMode", "dynamic")
-    writer.save(asset_folder(root, asset))
+    arranged = in_few_files(format_for_landing(rows, asset, "dt"), "dt")
+    writer = csv_writer(arranged.observe(written, F.collect_set("dt").alias("days"))).partitionBy("dt")
+    writer.option("partitionOverwriteMode", "dynamic").save(asset_folder(root, asset))
     for day in set(even_if_empty).difference(written.get["days"]):
         land_partition(rows.limit(0), root, asset, day)
 

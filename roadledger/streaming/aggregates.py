@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import seconds_between
 from roadledger.operators.ranking import resolve_conflicts
+from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
 from roadledger.plans.safety.violations import flag_events
 from roadledger.plans.safety.zones import tag_zones
-from roadledger.plans.tracks.points import has_position, has_speed
-from roadledger.streaming.timeliness import TOLERANCE_SECONDS
+from roadledger.plans.tracks.points import has_position
 
 VIOLATION_WINDOW = "15 minutes"
 OCCUPANCY_WINDOW, OCCUPANCY_STEP = "30 minutes", "10 minutes"
-DISAGREEMENT_KMPH = 10
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Each reading once, however often it was sent."""
-    # The state store compares bytes, and adding 0.0 turns -0.0 into 0.0.
-    numbers = ((F.col(name) + 0.0).alias(name) for name in ("latitude", "longitude", "speed_kmph"))
-    readings = events.where(F.isnotnull("vehicle_id")).select("vehicle_id", "event_ts", "driver_id", *numbers)
-    return readings.dropDuplicates()
+    """Each reading once, however often it was sent. A stream of them must be written in update mode.
+
+    `dropDuplicates` would send every copy from a stuck tracker to the same task, whereas an aggregation
+    combines them first. A reading is new if all its copies so far bear the time of the same micro-batch.
+    """
+    return (
+        events.where(F.isnotnull("vehicle_id"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("vehicle_id", "event_ts", "driver_id", "latitude", "longitude", "speed_kmph")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def violation_windows(events: DataFrame, zones: DataFrame, limit: float) -> DataFrame:
@@ -62,29 +69,6 @@ def zone_occupancy(presence: DataFrame) -> DataFrame:
     )
 
 
-def topic_comparison(gps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Each unit's events and top speed per vehicle and minute, and whether the two disagree.
-
-    A union and one aggregation give the full outer match at once and keep one row of state per minute;
-    a join of the streams would hold every event and report a silent unit only after the watermark.
-    """
-    units = {"gps": gps, "telemetry": telemetry}
-    first, second = (events.withColumn("unit", F.lit(unit)) for unit, events in units.items())
-    speeds = {unit: F.when(F.col("unit") == unit, F.col("speed_kmph")) for unit in units}
-    return (
-        first.unionByName(second)
-        .where(F.isnotnull("vehicle_id") & has_speed())
-        .groupBy("vehicle_id", F.window("event_ts", "1 minute"))
-        .agg(
-            *(F.count(speed).alias(f"{unit}_events") for unit, speed in speeds.items()),
-            *(F.max(speed).alias(f"{unit}_speed") for unit, speed in speeds.items()),
-        )
-        .select(F.col("vehicle_id").alias("vin"), F.col("window.start").alias("minute_ts"), "*")
-        .drop("vehicle_id", "window")
-        .withColumn("disagrees", F.abs(F.col("gps_speed") - F.col("telemetry_speed")) > DISAGREEMENT_KMPH)
-    )
-
-
 def position_reports(events: DataFrame) -> DataFrame:
     """The events that can place a vehicle on the map: late ones can, those from the future cannot."""
     is_past = seconds_between("received_at", "event_ts") <= TOLERANCE_SECONDS

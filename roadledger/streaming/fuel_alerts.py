@@ -1,5 +1,7 @@
 """Poor-mileage alerts that follow the fuel files as they land."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from roadledger.schemas import DATE, DOUBLE, FUEL_FILE, STRING, TIMESTAMP, schem
 from roadledger.sources import files, landing
 from roadledger.sources.csv_files import DIALECT
 from roadledger.sources.partitioned import PartitionedTable
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import cached, materialize
 from roadledger.sources.targets import Target
 from roadledger.streaming.sinks import for_each_batch, run_stream, write_batch
 
@@ -53,10 +55,11 @@ def watch_fuel(
         months = [m for m in files.partition_values(spark, seen.path, "fill_month") if m >= first_month]
         changed = batch.groupBy("vin").agg(F.min("fill_time").alias("since"))
 
-        efficiency = mileage.fuel_efficiency(_fills_to_judge(seen.read(spark, fills.schema), changed))
-        raised = _by_month(mileage.flag_fuel_outliers(efficiency, vehicles, min_ratio).where("is_outlier"))
         kept = lookup(alerts.read(months), changed, ["vin"]).where("since IS NULL OR fill_time < since")
-        alerts.replace(months, kept.select(*ALERT.names).union(raised.select(*ALERT.names)))
+        with cached(_fills_to_judge(seen.read(spark, fills.schema), changed, first_month)) as affected:
+            flagged = mileage.flag_fuel_outliers(mileage.fuel_efficiency(affected), vehicles, min_ratio)
+            raised = _by_month(flagged.where("is_outlier"))
+            alerts.replace(months, kept.select(*ALERT.names).union(raised.select(*ALERT.names)))
 
     run_stream(for_each_batch(fills, revise), checkpoint, once)
     return alerts.read().drop("fill_month")
@@ -66,9 +69,13 @@ def _by_month(fills: DataFrame) -> DataFrame:
     return fills.withColumn("fill_month", F.trunc(utc_date("fill_time"), "month"))
 
 
-def _fills_to_judge(fills: DataFrame, changed: DataFrame) -> DataFrame:
+def _fills_to_judge(fills: DataFrame, changed: DataFrame, first_month: str) -> DataFrame:
     """Each changed vehicle's fills from `since` on, and the last one before to measure the first from."""
-    affected = lookup(fills, changed, ["vin"], "inner")
-    newest_first = [F.desc(name) for name in mileage.fill_order().order]
-    predecessors = resolve_conflicts(affected.where("fill_time < since"), ["vin"], newest_first)
-    return predecessors.union(affected.where("fill_time >= since"))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return resolve_conflicts(rows, ["vin"], [F.desc(name) for name in mileage.fill_order().order])
+
+    # The months before the batch's first are cut down to a row per vehicle before anything is shuffled.
+    is_recent = F.col("fill_month") >= date.fromisoformat(first_month)
+    affected = lookup(newest(fills.where(~is_recent)).union(fills.where(is_recent)), changed, ["vin"], "inner")
+    return newest(affected.where("fill_time < since")).union(affected.where("fill_time >= since"))

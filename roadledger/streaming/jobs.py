@@ -12,6 +12,8 @@ from roadledger.plans.assignments.feed import with_assignment
 from roadledger.plans.assignments.reports import feed_history
 from roadledger.plans.events import codecs
 from roadledger.plans.events.codecs import GPS_TOPIC, TELEMETRY_TOPIC
+from roadledger.plans.events.timeliness import DISORDER_SECONDS, timely, watermarked, with_outcome
+from roadledger.plans.events.units import topic_comparison
 from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, safety_violations
 from roadledger.plans.safety.zones import tag_zones
 from roadledger.plans.tracks.points import has_position
@@ -25,7 +27,6 @@ from roadledger.sources.zone_files import load_zones
 from roadledger.streaming import aggregates, sinks
 from roadledger.streaming.settling import DRIVING_SESSIONS, ZONE_TRANSITIONS, Settling, settling_sink
 from roadledger.streaming.sinks import require_own_output, run_stream, write_batch
-from roadledger.streaming.timeliness import DISORDER_SECONDS, timely, watermarked, with_outcome
 from roadledger.streaming.topics import LATEST, Source, read_event_stream, skip_backlog
 
 POSITION_BUCKETS = 16
@@ -181,7 +182,7 @@ def compare_topics(
     """Keep a minute-by-minute comparison of each vehicle's two units current."""
     gps = watermarked(_gps(spark, source, gps_topic), disorder_seconds)
     telemetry = watermarked(_telemetry(spark, source, telemetry_topic), disorder_seconds)
-    minutes = _by_hour(aggregates.topic_comparison(gps, telemetry), "minute_ts")
+    minutes = _by_hour(topic_comparison(gps, telemetry), "minute_ts")
     table = PartitionedTable.open(spark, output, minutes.schema, "epoch_hour")
     run_stream(sinks.upsert_sink(minutes, table, ["vin", "minute_ts"]), checkpoint, once)
     return table.read().drop("epoch_hour")

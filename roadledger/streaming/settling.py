@@ -18,12 +18,12 @@ from roadledger.functions.times import from_epoch, seconds_between, to_epoch
 from roadledger.operators.intervals import activity_spans, sessions
 from roadledger.operators.ranking import resolve_conflicts
 from roadledger.operators.sequences import with_previous
+from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
 from roadledger.plans.tracks.points import MAX_GAP_SECONDS, track_order
 from roadledger.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
 from roadledger.sources import files
 from roadledger.sources.targets import Target, overwrite_table
 from roadledger.streaming.sinks import for_each_batch, replace_batch, write_batch
-from roadledger.streaming.timeliness import TOLERANCE_SECONDS
 
 UNSETTLED_BATCH = -1
 STILL_MOVING_KMPH = 20

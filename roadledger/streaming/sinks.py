@@ -81,8 +81,8 @@ def replace_batch(rows: DataFrame, target: Target, batch_id: int) -> None:
 
 
 def batch_sink(stream: DataFrame, target: Target) -> DataStreamWriter:
-    """Append every micro-batch to a table with `write_batch`."""
-    return for_each_batch(stream, lambda batch, batch_id: write_batch(batch, target, batch_id))
+    """Append the rows that each micro-batch adds or updates to a table, with `write_batch`."""
+    return for_each_batch(stream, lambda batch, batch_id: write_batch(batch, target, batch_id)).outputMode("update")
 
 
 def upsert_sink(

@@ -60,11 +60,15 @@ def test_ingest_splits_the_file_and_a_wrong_header_changes_nothing(spark, tmp_pa
 
 
 def test_merging_changes_only_what_the_new_rows_affect():
-    old = [("V1", "D1", 10, f"2024-03-{day:02}", march(1)) for day in (1, 5, 9)] + [("V2", "D1", 10, "2024-03-01", march(1))]
+    old = [("V1", "D1", 10, f"2024-03-{day:02}", march(1)) for day in (1, 5, 9)]
+    old += [("V2", "D1", 10, "2024-03-01", march(1))]
     new = [("V1", "D2", 5, "2024-03-07", march(2)), ("V1", "D2", 5, "2024-03-09", march(2))]
     added = table("vehicle_assignments", new)
     changes = history_changes(asset_history(table("vehicle_assignments", old)), added)
-    assert rows_of(changes, "driver_id", "start_date", "end_date") == [("D1", march(5), march(7)), ("D2", march(7), march(9))]
+    assert rows_of(changes, "driver_id", "start_date", "end_date") == [
+        ("D1", march(5), march(7)),
+        ("D2", march(7), march(9)),
+    ]
     assert history_changes(asset_history(table("vehicle_assignments", old + new)), added).isEmpty()
 
 
@@ -79,7 +83,8 @@ def test_a_stopped_merge_resumes_with_the_unmerged_day(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "data", vehicle_assignments=rows), str(tmp_path / "out")
     with stopped_at(PartitionedTable, "_publish", call=2):
         jobs.merge_asset_history(spark, data_dir, output, march(1))
-    assert rows_of(jobs.merge_asset_history(spark, data_dir, output, march(1)), "driver_id", "end_date", "change_kind") == [
+    merged = jobs.merge_asset_history(spark, data_dir, output, march(1))
+    assert rows_of(merged, "driver_id", "end_date", "change_kind") == [
         ("D1", None, "unchanged"),
         ("D2", None, "inserted"),
         ("D3", march(2), "updated"),
@@ -113,7 +118,9 @@ def test_the_feed_folds_closes_conflicts_and_lost_rows():
 def test_the_feed_history_is_built_from_dated_folders(spark, tmp_path):
     folder = tmp_path / "raw" / "vehicle_assignment"
     write_file(folder / "dt=2024-03-01" / "a.csv", FEED_HEADER, "V1,D1,100,,5.5,North", ",D2,100,,1,")
-    write_file(folder / "dt=2024-03-02" / "a.csv", FEED_HEADER, "V1,D1,100,200,5.5,North", "V1,D2,200,,6,", "V2,D3,,,1,")
+    write_file(
+        folder / "dt=2024-03-02" / "a.csv", FEED_HEADER, "V1,D1,100,200,5.5,North", "V1,D2,200,,6,", "V2,D3,,,1,"
+    )
     target, quarantine = Target(str(tmp_path / "history")), Target(str(tmp_path / "quarantine"))
     stored = jobs.build_feed_history(spark, str(tmp_path), target, quarantine)
     assert rows_of(stored, "driver_id", "end_timestamp", "region") == [("D1", 200, "North"), ("D2", None, None)]

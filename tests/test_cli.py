@@ -27,13 +27,17 @@ def test_brokers_and_warehouse_tables_are_given_as_words():
         " --zones zones.json --target format=bigquery table=fleet.violations --checkpoint state --limit 90"
     )
     options = build_parser().parse_args(command.split())
-    assert options.source == Source(format="kafka", options={"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092"})
+    assert options.source == Source(
+        format="kafka", options={"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092"}
+    )
     assert options.target == Target(format="bigquery", options={"table": "fleet.violations"})
     assert (options.limit, options.topic, options.once) == (90.0, "gps", False)
 
 
 def test_dates_and_flags_are_typed():
-    options = build_parser().parse_args("run daily-landing --data-dir d --root r --run-date 2025-01-02 --dry-run".split())
+    options = build_parser().parse_args(
+        "run daily-landing --data-dir d --root r --run-date 2025-01-02 --dry-run".split()
+    )
     assert (options.run_date, options.dry_run, options.force_maintenance) == (date(2025, 1, 2), True, False)
 
 

@@ -17,7 +17,9 @@ MIDNIGHT = 1_735_776_000
 
 
 def sheet(day, number, vin, driver, km):
-    return f"T{number}", vin, driver, 200.125, "North", km, 10.005, datetime(2025, 1, day.day, 8, 0, 0, 900_000, UTC), day
+    return f"T{number}", vin, driver, 200.125, "North", km, 10.005, datetime(
+        2025, 1, day.day, 8, 0, 0, 900_000, UTC
+    ), day
 
 
 TABLES = {
@@ -38,7 +40,9 @@ TABLES = {
 def landed_lines(root):
     """The sorted lines in each dated folder."""
     return {
-        f"{folder.parent.name}/{folder.name}": sorted(line for f in folder.glob("*.csv") for line in f.read_text().splitlines())
+        f"{folder.parent.name}/{folder.name}": sorted(
+            line for f in folder.glob("*.csv") for line in f.read_text().splitlines()
+        )
         for folder in Path(root).glob("raw/*/dt=*")
     }
 
@@ -59,7 +63,10 @@ def test_landed_files_have_the_agreed_layout_and_rounding(spark, caught_up):
     lines = landed_lines(caught_up)
     assert len(lines) == 3 + 3 + 1 + 1
     assert lines["vehicle_registry/dt=2025-01-03"] == ["V1,Van,2020,Diesel", "vin,model,mfg_year,fuel_type"]
-    assert lines["maintenance_schedules/dt=2025-01-01"] == ['V1,2025-06-01,"Oil, ""full"""', "vin,service_date,service_type"]
+    assert lines["maintenance_schedules/dt=2025-01-01"] == [
+        'V1,2025-06-01,"Oil, ""full"""',
+        "vin,service_date,service_type",
+    ]
     assert lines["fuel_transactions/dt=2025-01-02"] == [
         "T2,V1,10.01,12345678.2,2025-01-02 08:00:00",
         "T3,new,10.01,7.0,2025-01-02 08:00:00",
@@ -116,5 +123,7 @@ def test_a_dry_run_reports_the_manifest_and_writes_nothing(spark, inputs, tmp_pa
 
 def test_state_is_recovered_from_the_files_landed_up_to_a_day(spark, caught_up, tmp_path):
     (tmp_path / "raw").symlink_to(Path(caught_up, "raw"))
-    assert rows_of(rebuild_state(spark, str(tmp_path), SECOND)) == [("V1", "D2", 200.13, "North", MIDNIGHT, 12_345_678.2)]
+    assert rows_of(rebuild_state(spark, str(tmp_path), SECOND)) == [
+        ("V1", "D2", 200.13, "North", MIDNIGHT, 12_345_678.2)
+    ]
     assert saved_states(spark, str(tmp_path)).latest_day() == SECOND

@@ -30,14 +30,18 @@ def test_event_times_are_utc_unless_they_have_an_offset():
         "2024-12-30 08:30:00-03:30": noon,
         "2024-12-30T12:00:00.1234567": noon.replace(microsecond=123_456),
         "2024-12-30": noon.replace(hour=0),
-        **dict.fromkeys(["", "now", "12:00:00", "30/12/2024 12:00", "2024-02-30T12:00:00Z", "2024-12-30T25:00:00", None]),
+        **dict.fromkeys(
+            ["", "now", "12:00:00", "30/12/2024 12:00", "2024-02-30T12:00:00Z", "2024-12-30T25:00:00", None]
+        ),
     }
     assert applied(parse_event_time, "string", expected) == expected
 
 
 def test_dates_ignore_padding_and_any_time():
     expected = {
-        **dict.fromkeys(["2024-10-05", " 2024-10-05 ", "2024-10-05T23:45:10", "2024-10-05 06:30:00"], date(2024, 10, 5)),
+        **dict.fromkeys(
+            ["2024-10-05", " 2024-10-05 ", "2024-10-05T23:45:10", "2024-10-05 06:30:00"], date(2024, 10, 5)
+        ),
         **dict.fromkeys(["pending", "05/10/2024", "2024-13-01", "2024", "", None]),
     }
     assert applied(parse_date, "string", expected) == expected
@@ -81,7 +85,10 @@ def test_encoding_rounds_halves_up_and_writes_nulls_out():
         (2, None, "b", "d", float("nan"), float("inf"), 3e9, None, at(1)),
         (3, None, None, "d", 1.0, 1.0, 1.0, at(0), at(1)),
     ]
-    records = {key.decode(): json.loads(value) for key, value in rows_of(encode_events(table("gps_pings", rows)), "key", "value")}
+    records = {
+        key.decode(): json.loads(value)
+        for key, value in rows_of(encode_events(table("gps_pings", rows)), "key", "value")
+    }
     blank = dict.fromkeys(TELEMETRY_EVENT.names)
     numbers = {"speed": 111, "lat": 1.000001, "long": -2.000001}
     assert records == {
@@ -106,8 +113,10 @@ def test_older_layouts_get_the_common_names():
 
 
 def test_heavy_senders_stand_out_from_more_keys_than_the_sketch_holds(spark):
-    key = F.expr("CASE WHEN id % 3 = 0 THEN 'flood' WHEN id % 300 IN (1, 2, 4) THEN 'at the share' "
-                 "WHEN id % 300 IN (5, 7) THEN 'below' ELSE string(id) END")
+    key = F.expr("""
+        CASE WHEN id % 3 = 0 THEN 'flood' WHEN id % 300 IN (1, 2, 4) THEN 'at the share'
+             WHEN id % 300 IN (5, 7) THEN 'below' ELSE string(id) END
+    """)
     keyed = spark.range(300_000).select(F.lit("gps").alias("topic"), key.alias("message_key"))
     found = rows_of(heavy_senders(keyed.union(frame("topic string, message_key string", [("gps", None)] * 9_000))))
     assert [(key, total) for _, key, _, total in found] == [("at the share", 300_000), ("flood", 300_000)]

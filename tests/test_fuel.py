@@ -19,14 +19,32 @@ MONDAY, TUESDAY = date(2024, 12, 16), date(2024, 12, 17)
 
 def test_mileage_is_poor_only_beyond_twelve_percent():
     fills = [(1_000, 40), (1_250, 50), (1_470, 50), (1_670, 50), (1_800, 0), (1_700, 30)]
-    fuel = table("fuel_transactions", [(f"T{n}", "V", liters, km, at(n * 2_000), MONDAY) for n, (km, liters) in enumerate(fills)])
+    fuel = table(
+        "fuel_transactions", [(f"T{n}", "V", liters, km, at(n * 2_000), MONDAY) for n, (km, liters) in enumerate(fills)]
+    )
     vehicles = frame("vin string, model string, baseline_kmpl double", [("V", "Van", 5)])
     flagged = rows_of(flag_fuel_outliers(fuel_efficiency(fuel), vehicles), "transaction_id", "kmpl", "is_outlier")
-    assert [row[1:] for row in flagged] == [(None, None), (5.0, False), (4.4, False), (4.0, True), (None, None), (None, None)]
+    assert [row[1:] for row in flagged] == [
+        (None, None),
+        (5.0, False),
+        (4.4, False),
+        (4.0, True),
+        (None, None),
+        (None, None),
+    ]
 
 
 def test_a_twin_is_found_behind_copies_of_the_same_id(spark, tmp_path):
-    charges = [("A", 590), ("B", 580), ("A", 1_180), ("A", 1_181), ("A", 5_000), ("A", 5_001), ("B", 5_601), (None, 5_000)]
+    charges = [
+        ("A", 590),
+        ("B", 580),
+        ("A", 1_180),
+        ("A", 1_181),
+        ("A", 5_000),
+        ("A", 5_001),
+        ("B", 5_601),
+        (None, 5_000),
+    ]
     rows = [(name, "V", 20, second, at(second), MONDAY) for name, second in charges]
     twins = double_charges(table("fuel_transactions", rows))
     assert rows_of(twins, "odometer_reading") == [(580,), (590,), (1_180,), (5_001,), (5_601,)]
@@ -49,10 +67,11 @@ def test_fill_keys_are_unique_and_do_not_depend_on_other_rows(spark, rough_dir):
 
 
 def test_both_csv_layouts_are_united(spark, tmp_path):
-    cards = write_file(
-        tmp_path / "cards.csv", "transaction_id,vin,fuel_liters,odometer_reading,timestamp", "T1,V,1.5,10,2024-12-16 08:00:00"
+    header = "transaction_id,vin,fuel_liters,odometer_reading,timestamp"
+    cards = write_file(tmp_path / "cards.csv", header, "T1,V,1.5,10,2024-12-16 08:00:00")
+    receipts = write_file(
+        tmp_path / "old.csv", "vin,transaction_date,fuel_qty_l,fuel_cost,odometer_km", "V,2024-12-16,2,3.5,20"
     )
-    receipts = write_file(tmp_path / "old.csv", "vin,transaction_date,fuel_qty_l,fuel_cost,odometer_km", "V,2024-12-16,2,3.5,20")
     assert rows_of(unite_fuel(spark, cards, receipts, Target(str(tmp_path / "out"))).drop("fill_key")) == [
         ("card", "T1", "V", 1.5, 10, datetime(2024, 12, 16, 8, tzinfo=UTC), None),
         ("receipt", None, "V", 2, 20, at(0), 3.5),
@@ -61,7 +80,11 @@ def test_both_csv_layouts_are_united(spark, tmp_path):
 
 def test_landing_a_day_again_leaves_the_others_alone(spark, tmp_path):
     awkward = ' a,"b"\\\nü '
-    rows = [(awkward, "#V", 2.675, -0.05, at(0.9), MONDAY), (None, None, None, None, None, MONDAY), ("T", "V", 1, 1, at(0), TUESDAY)]
+    rows = [
+        (awkward, "#V", 2.675, -0.05, at(0.9), MONDAY),
+        (None, None, None, None, None, MONDAY),
+        ("T", "V", 1, 1, at(0), TUESDAY),
+    ]
     root = str(tmp_path / "root")
     land_fuel_files(spark, write_tables(tmp_path / "all", fuel_transactions=rows), root)
     assert rows_of(land_fuel_files(spark, write_tables(tmp_path / "none"), root, TUESDAY)) == [

@@ -64,7 +64,9 @@ def test_with_version_finds_the_covering_version():
     )
 
     def covering(key, second):
-        hits = (s for k, s, e in versions if k == key and second is not None and s <= second and (e is None or second < e))
+        hits = (
+            s for k, s, e in versions if k == key and second is not None and s <= second and (e is None or second < e)
+        )
         return next(hits, None)
 
     expected = frame("k string, t long, s long", [(*event, covering(*event)) for event in events])

@@ -32,15 +32,21 @@ def test_fuel_use_beats_the_fleets_median_mileage(spark, large_dir):
     usable = f"FROM ({definition('fuel_efficiency')}) WHERE kmpl > 0 AND distance_km <= 2000"
     typical = scalar(f"SELECT median(kmpl) {usable} AND fill_time < '2024-12-01'", large_dir)
     assert len(fills) == scalar(f"SELECT count(*) {usable} AND fill_time >= '2024-12-01'", large_dir)
-    error, yardstick = ((guess - fills.fuel_liters).abs().median() for guess in (fills.predicted_liters, fills.distance_km / typical))
+    error, yardstick = (
+        (guess - fills.fuel_liters).abs().median() for guess in (fills.predicted_liters, fills.distance_km / typical)
+    )
     assert error <= 0.35 * yardstick
 
 
 def test_fuel_use_falls_back_from_vehicle_to_model_to_fleet():
     ddl = "vin string, distance_km double, fuel_liters double"
-    vehicles = frame("vin string, model string, baseline_kmpl double", [("A", "Van", 5), ("B", "Van", 5), ("C", "Bus", 2)])
+    vehicles = frame(
+        "vin string, model string, baseline_kmpl double", [("A", "Van", 5), ("B", "Van", 5), ("C", "Bus", 2)]
+    )
     model = fuel_use.fit(frame(ddl, [("A", 100, 10), ("X", 100, 30), ("X", 100, 30)]), vehicles)
-    predicted = rows_of(fuel_use.predict(model, frame(ddl, [(vin, 10, 99) for vin in "ABCZ"])), "vin", "predicted_liters")
+    predicted = rows_of(
+        fuel_use.predict(model, frame(ddl, [(vin, 10, 99) for vin in "ABCZ"])), "vin", "predicted_liters"
+    )
     assert dict(predicted) == pytest.approx({"A": 1, "B": 1, "C": 5, "Z": 3})
 
 
@@ -62,7 +68,9 @@ def test_risk_features_know_nothing_of_their_own_day():
 def test_trip_durations_beat_the_median_duration(spark, large_dir):
     trips = pandas_of(trip_duration_model(spark, large_dir))
     sql = f"SELECT median(epoch(end_ts - start_ts)) FROM ({definition('trip_segments')}) WHERE end_ts < '2024-12-25'"
-    error, yardstick = ((guess - trips.actual_seconds).abs().median() for guess in (trips.predicted_seconds, scalar(sql, large_dir)))
+    error, yardstick = (
+        (guess - trips.actual_seconds).abs().median() for guess in (trips.predicted_seconds, scalar(sql, large_dir))
+    )
     assert error <= 0.8 * yardstick
     assert np.isfinite(trips.predicted_seconds).all() and (trips.predicted_seconds > 0).all()
 
@@ -107,7 +115,12 @@ def test_a_mistyped_or_later_reading_does_not_bend_the_odometer_forecast():
     readings += [("too few", date(2024, 11, day), day) for day in range(1, 5)]
     odometers = frame("vin string, reading_date date, highest_km double", readings)
     forecast = forecasts.forecast_odometers(odometers, date(2024, 12, 1), date(2024, 12, 2))
-    assert rows_of(forecast, "vin", "predicted_km") == [("falling", 97), ("falling", 97), ("steady", 1_310), ("steady", 1_320)]
+    assert rows_of(forecast, "vin", "predicted_km") == [
+        ("falling", 97),
+        ("falling", 97),
+        ("steady", 1_310),
+        ("steady", 1_320),
+    ]
 
 
 def test_fuel_demand_beats_the_four_week_mean(spark, large_dir):
@@ -130,10 +143,13 @@ def test_fuel_demand_follows_the_week_and_ignores_later_days():
 
 def test_only_a_trip_off_all_usual_routes_is_a_detour():
     def trip(vin, day, bulge, east=1.0):
-        return [(vin, day * DAY + 120 * n, 1.005 + bulge * min(n, 10 - n), east + 0.005 + 0.02 * n, 60) for n in range(11)]
+        return [
+            (vin, day * DAY + 120 * n, 1.005 + bulge * min(n, 10 - n), east + 0.005 + 0.02 * n, 60) for n in range(11)
+        ]
 
     past = [ping for day in range(6) for ping in trip("regular", day, bulge=0.01 * (day % 2))]
-    later = trip("straight", 10, 0) + trip("north", 10, 0.01) + trip("south", 10, -0.02) + trip("elsewhere", 10, 0, east=9)
+    later = trip("straight", 10, 0) + trip("north", 10, 0.01) + trip("south", 10, -0.02)
+    later += trip("elsewhere", 10, 0, east=9)
     glitch = [ping if n != 5 else (*ping[:2], 30, 30, 60) for n, ping in enumerate(trip("glitch", 10, 0))]
     judged = find_detours(track_points(pings(past + later + glitch)), date(2024, 12, 25))
     assert dict(rows_of(judged, "vin", "is_detour")) == {
@@ -151,7 +167,12 @@ def test_tampering_scores_rank_combined_signals_above_single_ones():
     readings, messages, fills = [], [], []
     for vin in fleet:
         moved, spoofed = (0.5 * (vin in (name, "everything")) for name in ("dark", "spoofed"))
-        readings += [(vin, 0, 1, 1, 50), (vin, 60, 1 + spoofed, 1, 50), (vin, 120, 1, 1, 0), (vin, 9_000, 1 + moved, 1, 0)]
+        readings += [
+            (vin, 0, 1, 1, 50),
+            (vin, 60, 1 + spoofed, 1, 50),
+            (vin, 120, 1, 1, 0),
+            (vin, 9_000, 1 + moved, 1, 0),
+        ]
         time, other_speed = at(500).isoformat(), 90 if vin in ("two speeds", "everything") else 50
         messages.append(message(len(messages), "gps", 501, vehicle_id=vin, speed_kmph=50, timestamp=time))
         messages.append(message(len(messages), "telemetry", 501, vin=vin, speed=other_speed, event_timestamp=time))

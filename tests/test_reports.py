@@ -9,9 +9,10 @@ from roadledger.jobs import fleet as fleet_jobs
 from roadledger.jobs import fuel as fuel_jobs
 from roadledger.plans.assignments import feed, history
 from roadledger.plans.assignments import reports as assignments
+from roadledger.plans.events import reports as events
 from roadledger.plans.fleet import reports as fleet
 from roadledger.plans.fleet.maintenance import services
-from roadledger.plans.fleet.state import current_state, upsert_state
+from roadledger.plans.fleet.state import upsert_state
 from roadledger.plans.fuel import reports as fuel
 from roadledger.plans.safety import reports as safety
 from roadledger.plans.tracks import reports as tracks
@@ -67,6 +68,12 @@ REPORTS = {
     "convoy_pairs": tracks.convoy_pairs,
     "stop_places": tracks.stop_places,
     "tracker_health": tracks.tracker_health,
+    "current_state": fleet.current_state,
+    "landing_delays": fleet.landing_delays,
+    "vehicle_utilisation": fleet.vehicle_utilisation,
+    "unit_calibration": events.unit_calibration,
+    "driver_shifts": tracks.driver_shifts,
+    "shared_driver_ids": tracks.shared_driver_ids,
     "merged_asset_history": assignment_jobs.merge_asset_history,
     "refreshed_feed_history": assignment_jobs.refresh_feed_history,
     "daily_run_manifest": daily.daily_landing,
@@ -84,10 +91,6 @@ PLANS = {
     "timed_feed_history": (lambda rows: feed.with_validity_times(feed.history_from_feed(rows)), ["assignment_feed"]),
     "services": (services, ["maintenance_schedules"]),
     "advanced_state": (upsert_state, ["vehicle_state", "trip_sheets"]),
-    "current_state": (
-        lambda rows, fills: current_state(feed.history_from_feed(rows), fills),
-        ["assignment_feed", "fuel_transactions"],
-    ),
 }
 
 

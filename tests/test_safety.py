@@ -38,9 +38,17 @@ def many_zones_dir(tmp_path_factory):
         lat, lon = round(draw.uniform(-3, 3), 2), round(draw.uniform(-3, 3), 2)
         height, width = (draw.choices([-0.01, 0, 0.01, 0.125, 0.5, 9], [5, 5, 300, 60, 10, 1])[0] for _ in "ab")
         rectangles.append((order * 2, draw.choice(["a", "b", None]), lat, lat + height, lon, lon + width))
-    rectangles += [(9_000, "half", 0, 90, -180, 180), (9_001, "beyond", -1e9, -2, -500, 500), (9_002, "open", None, 1, 0, 1)]
+    rectangles += [
+        (9_000, "half", 0, 90, -180, 180),
+        (9_001, "beyond", -1e9, -2, -500, 500),
+        (9_002, "open", None, 1, 0, 1),
+    ]
     positions = [(zone[lat], zone[lon]) for zone in rectangles for lat, lon in ((2, 4), (3, 5))]
-    positions += [(draw.uniform(-4, 4), draw.uniform(-4, 4)) for _ in range(3_000)] + [(NAN, 1), (-300, 400), (-300, 501)]
+    positions += [(draw.uniform(-4, 4), draw.uniform(-4, 4)) for _ in range(3_000)] + [
+        (NAN, 1),
+        (-300, 400),
+        (-300, 501),
+    ]
     rows = [(n, None, "v", "d", lat, lon, 50, at(n), at(n)) for n, (lat, lon) in enumerate(positions)]
     return write_tables(tmp_path_factory.mktemp("zones"), restricted_zones=rectangles, gps_pings=rows)
 
@@ -81,6 +89,10 @@ def test_violation_rules_at_their_edges():
     ]
 
 
+def test_archived_messages_give_the_facts_of_the_live_job(spark, rough_dir):
+    assert_as_defined(reports.safety_violations(spark, rough_dir), "live_violations", rough_dir, ["ingestion_time"])
+
+
 def test_violations_need_no_python_no_shuffle_and_one_parse(spark, small_dir):
     plan = plan_of(safety_violations(*read_tables(spark, small_dir, "topic_messages", "restricted_zones")))
     assert not any(word in plan for word in ("Python", "hashpartitioning", "NestedLoop", "Cartesian"))
@@ -109,7 +121,11 @@ def test_grazing_a_zone_is_not_crossing_it():
 def test_an_episode_ends_at_the_limit_or_after_five_silent_minutes():
     speeds = {3_400: 120, 3_700: 130, 4_001: 125, 4_010: 110, 4_020: 111, 4_030: 655, 4_040: 112}
     episodes = speeding_episodes(pings(("v", second, None, None, speed) for second, speed in speeds.items()))
-    assert rows_of(episodes, "start_ts", "pings", "max_speed") == [(at(3_400), 2, 130), (at(4_001), 1, 125), (at(4_020), 2, 112)]
+    assert rows_of(episodes, "start_ts", "pings", "max_speed") == [
+        (at(3_400), 2, 130),
+        (at(4_001), 1, 125),
+        (at(4_020), 2, 112),
+    ]
 
 
 def test_a_violation_exactly_a_day_old_no_longer_counts():

@@ -106,7 +106,10 @@ def test_a_rewrite_that_stops_with_a_partition_gone_is_completed_on_opening(spar
     with stopped_at(PartitionedTable, "_overwrite"):
         stored.upsert(frame(KEYED, [("b", 2, 1)]), ["k"])
     first.drop("part").limit(0).write.mode("overwrite").parquet(str(tmp_path / "part=1"))
-    assert rows_of(PartitionedTable.open(spark, str(tmp_path), first.schema, "part").read()) == [("a", 1, 1), ("b", 2, 1)]
+    assert rows_of(PartitionedTable.open(spark, str(tmp_path), first.schema, "part").read()) == [
+        ("a", 1, 1),
+        ("b", 2, 1),
+    ]
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):

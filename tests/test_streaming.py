@@ -112,7 +112,9 @@ def test_the_monitor_reads_lines_of_text_and_needs_no_target(spark, tmp_path):
     source = Source(str(tmp_path / "lines"), "text")
     assert jobs.telemetry_monitor(spark, source, str(tmp_path / "shown"), start="earliest", once=True) is None
     assert (tmp_path / "shown" / "commits" / "0").exists()
-    kept = jobs.telemetry_monitor(spark, source, str(tmp_path / "kept"), Target(str(tmp_path / "t")), start="earliest", once=True)
+    kept = jobs.telemetry_monitor(
+        spark, source, str(tmp_path / "kept"), Target(str(tmp_path / "t")), start="earliest", once=True
+    )
     assert rows_of(kept, "vin", "speed") == [(None, None), ("V", 7)]
 
 
@@ -156,7 +158,9 @@ def test_late_fuel_files_add_correct_and_withdraw_alerts(spark, tmp_path):
         header = "transaction_id,vin,fuel_liters,odometer_reading,timestamp"
         lines = (f"{name},{name[0]},{liters},{km},2024-{when} 08:00:00" for name, liters, km, when in fills)
         write_file(tmp_path / "raw" / "fuel_transactions" / f"dt=2024-{day}" / "fuel.csv", header, *lines)
-        alerts = watch_fuel(spark, str(tmp_path), data_dir, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), once=True)
+        alerts = watch_fuel(
+            spark, str(tmp_path), data_dir, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), once=True
+        )
         return rows_of(alerts, "transaction_id", "kmpl")
 
     opening = ("A1", 10, 100, "01-20"), ("A3", 10, 150, "03-01"), ("B1", 10, 0, "01-20"), ("B3", 10, 80, "02-20")
@@ -167,11 +171,18 @@ def test_late_fuel_files_add_correct_and_withdraw_alerts(spark, tmp_path):
 
 
 def test_fuel_alerts_over_several_batches_equal_the_outlier_report(spark, rough_dir, tmp_path):
-    fills = pq.read_table(table_path(rough_dir, "fuel_transactions")).to_pandas().rename(columns={"fill_time": "timestamp"})
+    fills = pq.read_table(table_path(rough_dir, "fuel_transactions")).to_pandas().rename(
+        columns={"fill_time": "timestamp"}
+    )
     for month, rows in fills.groupby(fills["dt"].map(lambda day: day.replace(day=1))):
-        write_file(tmp_path / "raw" / "fuel_transactions" / f"dt={month}" / "fuel.csv", rows.drop(columns="dt").to_csv(index=False))
+        write_file(
+            tmp_path / "raw" / "fuel_transactions" / f"dt={month}" / "fuel.csv",
+            rows.drop(columns="dt").to_csv(index=False),
+        )
     paths = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
-    assert_as_defined(watch_fuel(spark, str(tmp_path), rough_dir, *paths, files_per_batch=1, once=True), "fuel_alerts", rough_dir)
+    assert_as_defined(
+        watch_fuel(spark, str(tmp_path), rough_dir, *paths, files_per_batch=1, once=True), "fuel_alerts", rough_dir
+    )
 
 
 def test_a_stream_of_pings_can_be_published_and_consumed(spark, rough_dir, tmp_path):

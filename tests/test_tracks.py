@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from roadledger.operators.kernels import simplify_lines
 from roadledger.plans.tracks import reports
 from roadledger.plans.tracks.points import track_points, track_resample
-from roadledger.plans.tracks.trips import driver_daily_hours, idle_stops, track_simplify, trip_segments
+from roadledger.plans.tracks.trips import idle_stops, track_simplify, trip_segments
+from roadledger.plans.tracks.working_time import driver_daily_hours
 from tests.building import at, pings, rows_of
 from tests.comparing import plan_of
 
@@ -93,7 +94,9 @@ def test_any_batch_of_lines_is_simplified_within_the_tolerance(lines):
 
 def test_simplified_trips_keep_their_shape_with_few_points(spark, data_dir):
     tracks, kept = defaultdict(dict), defaultdict(set)
-    for vin, time, *position in rows_of(reports.track_points(spark, data_dir), "vin", "event_ts", "latitude", "longitude"):
+    for vin, time, *position in rows_of(
+        reports.track_points(spark, data_dir), "vin", "event_ts", "latitude", "longitude"
+    ):
         tracks[vin][time] = position
     for vin, time, start, *position in rows_of(reports.track_simplify(spark, data_dir)):
         assert tracks[vin][time] == position
