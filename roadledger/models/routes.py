@@ -15,10 +15,10 @@ from roadledger.functions.times import time_slot, utc_date
 from roadledger.operators.joins import lookup
 from roadledger.periods import TRACKING_CUTOFF
 from roadledger.plans.tracks.network import LANE, with_lane
-from roadledger.plans.tracks.points import MAX_GAP_SECONDS, track_steps
-from roadledger.plans.tracks.reports import track_points
+from roadledger.plans.tracks.points import MAX_GAP_SECONDS, track_points, track_steps
 from roadledger.plans.tracks.trips import trip_segments
 from roadledger.sources.scratch import materialize
+from roadledger.sources.tables import read_table
 
 TRIP, CELL = ["vin", "start_ts"], ["cell_lat", "cell_lon"]
 PIECE_KM = 0.5
@@ -99,4 +99,4 @@ def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
 
 def route_detours(spark: SparkSession, data_dir: str, cutoff: date = TRACKING_CUTOFF) -> DataFrame:
     """Learn the usual routes from the trips before the cut-off, and flag later trips that leave them."""
-    return find_detours(materialize(track_points(spark, data_dir).drop("speed_kmph")), cutoff)
+    return find_detours(track_points(read_table(spark, data_dir, "gps_pings")), cutoff)

@@ -23,20 +23,18 @@ def activity_spans(rows: DataFrame, key: str, time: str, gap_seconds: int, *aggr
     return rows.groupBy(key, time_slot(time, gap_seconds).alias("slot")).agg(*bounds, *aggregates)
 
 
-def with_session_start(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Add `session_start` to spans, which may overlap. A silence longer than the gap starts a session."""
+def sessions(spans: DataFrame, key: str, gap_seconds: int, *aggregates: Column) -> DataFrame:
+    """Merge spans, which may overlap, into sessions with a `start_ts`, an `end_ts` and the given aggregates.
+
+    A silence longer than the gap starts a session.
+    """
     in_order = Window.partitionBy(key).orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(seconds_between(reached, "start_ts") > gap_seconds, F.lit(True))
-    marked = spans.withColumn("session_start", F.when(opens, F.col("start_ts")))
-    return marked.withColumn("session_start", F.max("session_start").over(in_order))
-
-
-def sessions(spans: DataFrame, key: str, gap_seconds: int, *aggregates: Column) -> DataFrame:
-    """Merge spans into sessions, each with its `start_ts`, `end_ts` and the given aggregates."""
     return (
-        with_session_start(spans, key, gap_seconds)
-        .groupBy(key, F.col("session_start").alias("start_ts"))
+        spans.withColumn("_opened", F.when(opens, F.col("start_ts")))
+        .withColumn("_opened", F.max("_opened").over(in_order))
+        .groupBy(key, F.col("_opened").alias("start_ts"))
         .agg(F.max("end_ts").alias("end_ts"), *aggregates)
     )
 

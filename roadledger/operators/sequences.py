@@ -1,155 +1,129 @@
-"""Neighbours, runs and running totals along each key's rows, without giving a key to one task.
+"""Neighbours, runs and running totals along each key's rows, without giving a hot key to one task.
 
-A window partitioned by vehicle sorts all of a vehicle's rows in one task. These operators partition by
-key and slice, such as an hour, do the work inside each slice, and then mend the seams from a row or two
-per slice. The results are exactly those of the plain window, whatever the slices.
+The rows must come from `slices.in_slices` or `slices.distinct_in_slices`. The operators work inside each
+slice and then mend the seams from a row or two per slice. The results are exactly those of the plain window
+over the key, whatever the slices, and where no key is hot the plain window is all that runs.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import HOUR, time_slot
+from roadledger.operators.joins import broadcast_if_small, lookup
+from roadledger.operators.slices import Ordering, is_sliced
 
 Aggregate = Callable[[Column | str], Column]
 PairRule = Callable[[Column, Column], Column]
 
 
-@dataclass(frozen=True)
-class Ordering:
-    """How rows line up: per `keys`, ascending by `order` with nulls first.
-
-    `slices` must never decrease along that order. Narrower slices spread a hot key over more tasks and
-    leave more seams, which do meet in one task per key.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    slices: Column
-
-    @classmethod
-    def by_time(cls, key: str, time: str, *tie_breaks: str, slice_seconds: int = HOUR) -> "Ordering":
-        """Order a key's rows by a timestamp column, in slices of equal length."""
-        return cls([key], [time, *tie_breaks], time_slot(time, slice_seconds))
-
-    def window(self, *within: str) -> WindowSpec:
-        """The ordered window over the rows that share the keys and the given columns."""
-        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
-
-
 def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`: a struct of the preceding row's columns, null on a key's first row.
-
-    The order must tell all of a key's rows apart.
-    """
-    return _with_neighbour(rows, ordering, columns, "previous", F.lag, F.lead)
+    """Add `previous`: a struct of the preceding row's columns, null on a key's first row."""
+    placed = F.struct(*ordering.order, F.struct(*columns).alias("_row"))
+    joined, last_before = _carry(rows, ordering, F.max, placed)
+    previous = F.coalesce(_neighbour(F.lag, columns, ordering.window(rows)), last_before["_row"])
+    return joined.select(*rows.columns, previous.alias("previous"))
 
 
 def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add `next`, the counterpart of `with_previous`."""
-    return _with_neighbour(rows, ordering, columns, "next", F.lead, F.lag)
-
-
-def _in_slices(
-    rows: DataFrame, ordering: Ordering, columns: Sequence[str], toward: Callable, away: Callable
-) -> DataFrame:
-    """Add the `_slice`, the `_neighbour` within it, and whether the row is `_at_end` in the other direction."""
-    window = ordering.window("_slice")
-    # Packing the struct after the window keeps a second copy of the columns out of the shuffle.
-    values = F.struct(*(toward(name).over(window).alias(name) for name in columns))
-    present, behind = (shift(F.lit(True)).over(window) for shift in (toward, away))
-    sliced = rows.withColumn("_slice", ordering.slices)
-    return sliced.withColumns({"_neighbour": F.when(present, values), "_at_end": behind.isNull()})
-
-
-def _with_neighbour(
-    rows: DataFrame, ordering: Ordering, columns: Sequence[str], name: str, toward: Callable, away: Callable
-) -> DataFrame:
-    sliced, at_seam = _in_slices(rows, ordering, columns, toward, away), F.isnull("_neighbour")
-    inside = sliced.where(~at_seam).withColumn(name, F.col("_neighbour"))
-    ends = sliced.where(at_seam | F.col("_at_end"))
-    seams = ends.withColumn(name, toward(F.struct(*columns)).over(ordering.window())).where(at_seam)
-    return inside.unionByName(seams).drop("_slice", "_neighbour", "_at_end")
+    placed = F.struct(*ordering.order, F.struct(*columns).alias("_row"))
+    joined, first_after = _carry(rows, ordering, F.min, placed, backwards=True)
+    following = F.coalesce(_neighbour(F.lead, columns, ordering.window(rows)), first_after["_row"])
+    return joined.select(*rows.columns, following.alias("next"))
 
 
 def with_running_sum(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the sum of a non-null value over a key's rows up to and including each row."""
-    return _with_running(rows, ordering, name, value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b)
+    joined, opening = _carry(rows, ordering, F.sum, value)
+    total = F.coalesce(opening, F.lit(0)) + F.sum(value).over(_so_far(ordering.window(rows)))
+    return joined.select(*rows.columns, total.alias(name))
 
 
 def with_running_max(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the greatest value among a key's rows up to and including each row."""
-    return _with_running(rows, ordering, name, value, F.max, F.greatest)
-
-
-def _with_running(
-    rows: DataFrame, ordering: Ordering, name: str, value: Column, aggregate: Aggregate, combine: PairRule
-) -> DataFrame:
-    # As one struct, null keys match in the join, and the window can reuse the join's partitioning.
-    sliced = rows.withColumn("_part", F.struct(*ordering.keys, ordering.slices.alias("_slice")))
-    earlier_slices = (
-        Window.partitionBy(*(f"_part.{key}" for key in ordering.keys))
-        .orderBy("_part._slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    totals = sliced.groupBy("_part").agg(aggregate(value).alias("_total"))
-    openings = totals.select("_part", aggregate("_total").over(earlier_slices).alias("_opening"))
-    so_far = Window.partitionBy("_part").orderBy(*ordering.order).rowsBetween(Window.unboundedPreceding, 0)
-    running = combine(F.col("_opening"), aggregate(value).over(so_far))
-    return sliced.join(openings, "_part").withColumn(name, running).drop("_part", "_opening")
+    joined, opening = _carry(rows, ordering, F.max, value)
+    peak = F.greatest(opening, F.max(value).over(_so_far(ordering.window(rows))))
+    return joined.select(*rows.columns, peak.alias(name))
 
 
 def runs(
     rows: DataFrame,
     ordering: Ordering,
-    columns: Sequence[str],
-    continues: PairRule,
+    columns: Sequence[str] = (),
+    *,
+    of: Column | None = None,
+    continues: PairRule | None = None,
     measures: Mapping[str, tuple[Aggregate, Column]] | None = None,
     step_sums: Mapping[str, PairRule] | None = None,
 ) -> DataFrame:
-    """Collapse each longest run of consecutive rows, whose neighbours satisfy `continues`, into one row.
+    """Collapse each longest run of consecutive rows into one row.
 
-    The rules receive two neighbours as structs of the order columns and `columns`; the order must tell
-    all of a key's rows apart. The result has the keys, the run's `first` and `last` struct, its `length`
-    and a column for each entry of `measures` (`F.sum`, `F.min` or `F.max` of a value of each row) and of
-    `step_sums` (the sum of a value of each pair of neighbours, 0 for a single row).
+    A run consists of rows for which `of` is true, and its neighbours satisfy `continues`. The rules
+    receive two neighbours as structs of the order columns and `columns`. The result has the keys, the
+    run's `first` and `last` struct, its `length` and a column for each entry of `measures` (`F.sum`,
+    `F.min` or `F.max` of a value of each row) and of `step_sums` (the sum of a value of each pair of
+    neighbours, 0 for a single row).
     """
     step_sums = step_sums or {}
-    measures = {
-        "length": (F.sum, F.lit(1)),
-        **(measures or {}),
-        **{name: (F.sum, F.lit(0.0)) for name in step_sums},
-    }
-    before, after, linked = F.col("_neighbour"), F.col("first"), F.col("_linked")
-    adjoins = before.isNotNull() & continues(before, after)
+    measures = {"length": (F.sum, F.lit(1)), **(measures or {}), **{name: (F.sum, F.lit(0.0)) for name in step_sums}}
+    before, after, linked = F.col("_before"), F.col("first"), F.col("_linked")
+    adjoins = before["_belongs"] & after["_belongs"] & (continues(before, after) if continues else True)
     steps = {name: F.col(name) + F.when(linked, step(before, after)).otherwise(0.0) for name, step in step_sums.items()}
     totals = [
         F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("_at_end").alias("_at_end"),
+        *(F.max(name).alias(name) for name in ("last", "_at_start", "_at_end")),
         *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()),
     ]
 
     def join_up(pieces: DataFrame, group: list[str], window: WindowSpec, link: Column) -> DataFrame:
-        run = F.count_if(~linked).over(window.rowsBetween(Window.unboundedPreceding, 0))
         marked = pieces.withColumn("_linked", F.coalesce(link, F.lit(False)))
-        return marked.withColumns({"_run": run, **steps}).groupBy(*group, "_run").agg(*totals)
-
-    fields = [*ordering.order, *columns]
-    row = F.struct(*fields)
-    singles = _in_slices(rows, ordering, fields, F.lag, F.lead).withColumns(
-        {"first": row, "last": row, **{name: value for name, (_, value) in measures.items()}}
+        numbered = marked.withColumns({"_run": F.count_if(~linked).over(_so_far(window)), **steps})
+        return numbered.groupBy(*group, "_run").agg(*totals)
+
+    # Each row starts as a piece of its own. A slice's last row stays in any case, so that no run skips it.
+    fields, within = [*ordering.order, *columns, "_belongs"], ordering.window(rows)
+    at_end = F.lead(F.lit(True)).over(within).isNull()
+    singles = (
+        rows.withColumn("_belongs", F.lit(True) if of is None else of)
+        .withColumns({"_before": _neighbour(F.lag, fields, within), "_at_end": at_end})
+        .where("_belongs OR _at_end")
+        .withColumns({"first": F.struct(*fields), "last": F.struct(*fields), "_at_start": before.isNull()})
+        .withColumns({name: value for name, (_, value) in measures.items()})
     )
-    pieces = join_up(singles, [*ordering.keys, "_slice"], ordering.window("_slice"), adjoins)
-
-    # Only a slice's first and last piece can go on in another slice. The rest stay spread by slice.
-    at_seam = (F.col("_run") == 1) | F.col("_at_end")
-    group = [*ordering.keys, "_seam", "_spread"]
-    across = Window.partitionBy(*group).orderBy("_slice", "_piece")
-    routed = pieces.withColumns(
-        {"_seam": at_seam, "_spread": F.when(~at_seam, F.col("_slice")), "_piece": F.col("_run")}
-    ).withColumn("_neighbour", F.lag("last").over(across))
-    whole = join_up(routed, group, across, (F.col("_piece") == 1) & adjoins)
-    return whole.select(*ordering.keys, "first", "last", *measures)
+    pieces = join_up(singles, ordering.parts(rows), within, adjoins)
+
+    if is_sliced(rows):
+        # Only the pieces at the ends of a slice can go on in another one. The rest stay spread by slice.
+        group = [*ordering.keys, "_spread"]
+        across = Window.partitionBy(*group).orderBy("slice", "_piece")
+        spread = F.when(~F.col("_at_start") & ~F.col("_at_end"), F.col("slice"))
+        routed = pieces.withColumns({"_spread": spread, "_piece": F.col("_run")})
+        neighbours = routed.withColumn("_before", F.lag("last").over(across))
+        pieces = join_up(neighbours, group, across, F.col("_at_start") & adjoins)
+    return pieces.where("first._belongs").select(*ordering.keys, "first", "last", *measures)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _neighbour(shift: Callable[..., Column], columns: Sequence[str], window: WindowSpec) -> Column:
+    """A struct of the next row in one direction, or null at the end of the window."""
+    # Packing the struct after the window keeps a second copy of the columns out of the shuffle.
+    values = F.struct(*(shift(name).over(window).alias(name) for name in columns))
+    return F.when(shift(F.lit(True)).over(window), values)
+
+
+def _carry(
+    rows: DataFrame, ordering: Ordering, aggregate: Aggregate, value: Column, backwards: bool = False
+) -> tuple[DataFrame, Column]:
+    """The rows, and a column of them that aggregates a value over the key's earlier or, `backwards`, later slices."""
+    if not is_sliced(rows):
+        return rows, F.when(F.lit(False), value)
+    parts = ordering.parts(rows)
+    in_turn = Window.partitionBy(*ordering.keys).orderBy(F.desc("slice") if backwards else F.asc("slice"))
+    passed = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.where(F.isnotnull("slice")).groupBy(*parts).agg(aggregate(value).alias("_carried"))
+    carried = totals.withColumn("_carried", aggregate("_carried").over(passed))
+    return lookup(rows, broadcast_if_small(carried), parts, nulls_match=True), F.col("_carried")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from roadledger.functions.times import DAY, from_epoch, to_epoch
 from roadledger.operators.intervals import with_version
 from roadledger.operators.joins import lookup
-from roadledger.operators.ranking import resolve_conflicts
-from roadledger.operators.sequences import Ordering, with_next
+from roadledger.operators.sequences import with_next
+from roadledger.operators.slices import Ordering, distinct_in_slices
 from roadledger.plans.assignments.history import best_claim_first, label_status
 
 
@@ -18,18 +18,16 @@ def is_usable() -> Column:
 
 def _versions(feed: DataFrame) -> DataFrame:
     """One row per vehicle and start, with its `stated_end` and the vehicle's `next_start`."""
+    usable = feed.where(is_usable())
     # An assignment appears once when it opens and again, with its end, when it closes.
-    merged = (
-        feed.where(is_usable())
-        .groupBy("vin", "start_timestamp", "driver_id", "daily_rate", "region")
-        .agg(F.max("end_timestamp").alias("stated_end"))
-    )
+    assignments = usable.groupBy("vin", "start_timestamp", "driver_id", "daily_rate", "region")
+    merged = assignments.agg(F.max("end_timestamp").alias("stated_end"))
     # An assignment of no length must not beat the one that replaced it in the same second.
     lasting = merged.where("stated_end IS NULL OR stated_end > start_timestamp")
-    winners = resolve_conflicts(lasting, ["vin", "start_timestamp"], best_claim_first("region"))
-    by_start = Ordering(["vin"], ["start_timestamp"], F.floor(F.col("start_timestamp") / DAY))
+    by_start, day = Ordering(["vin"], ["start_timestamp"]), F.floor(F.col("start_timestamp") / DAY)
+    winners = distinct_in_slices(lasting, by_start, day, prefer=best_claim_first("region"), like=usable)
     followed = with_next(winners, by_start, ["start_timestamp"])
-    return followed.withColumn("next_start", F.col("next.start_timestamp")).drop("next")
+    return followed.withColumn("next_start", F.col("next.start_timestamp")).drop("next", "slice")
 
 
 def history_from_feed(feed: DataFrame) -> DataFrame:

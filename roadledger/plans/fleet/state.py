@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import tenths
-from roadledger.functions.times import MINUTE, midnight_epoch, time_slot
+from roadledger.functions.times import midnight_epoch
 from roadledger.operators.joins import lookup
 from roadledger.operators.ranking import resolve_conflicts
-from roadledger.operators.sequences import Ordering, with_running_sum
+from roadledger.operators.sequences import with_running_sum
+from roadledger.operators.slices import Ordering, distinct_in_slices
 from roadledger.plans.assignments.history import best_claim_first
 
 ASSIGNMENT = ("driver_id", "daily_rate", "region", "start_timestamp")
 LEG = ("transaction_id", "vin", "run_date", "fill_time", "distance_km", "fuel_liters")
+LEG_ORDER = Ordering(["vin"], ["run_date", "fill_time", "transaction_id", "distance_km", "fuel_liters"])
 ODOMETER_TOLERANCE_KM = 0.05
 
 
@@ -37,7 +39,7 @@ def _assignment_changes(state: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def _legs(sheets: DataFrame) -> DataFrame:
-    return sheets.where(F.isnotnull("vin")).select(*LEG).distinct()
+    return sheets.where(F.isnotnull("vin")).select(*LEG)
 
 
 def _driven_tenths() -> Column:
@@ -80,12 +82,8 @@ def running_odometer(state: DataFrame, sheets: DataFrame) -> DataFrame:
 
     Readings have one decimal and never fall: a missing or negative distance adds nothing.
     """
-    in_order = Ordering(
-        keys=["vin"],
-        order=["run_date", "fill_time", "transaction_id", "distance_km", "fuel_liters"],
-        slices=F.struct("run_date", time_slot("fill_time", MINUTE).alias("minute")),
-    )
-    driven = with_running_sum(_legs(sheets), in_order, "driven", _driven_tenths())
+    legs = distinct_in_slices(_legs(sheets), LEG_ORDER, F.unix_date("run_date"))
+    driven = with_running_sum(legs, LEG_ORDER, "driven", _driven_tenths())
     opened = lookup(driven, state.select("vin", "odometer_km"), ["vin"])
     return opened.select(*LEG, _odometer_after("driven").alias("odometer_reading"))
 
@@ -95,7 +93,7 @@ def _state_versions(state: DataFrame, sheets: DataFrame) -> DataFrame:
     held = F.struct(*ASSIGNMENT).alias("held")
     saved = state.select("vin", held, "odometer_km")
     swaps = _assignment_changes(state, sheets).where(F.isnotnull("run_date")).select("vin", "run_date", held)
-    distances = _legs(sheets).groupBy("vin", "run_date").agg(F.sum(_driven_tenths()).alias("driven"))
+    distances = _legs(sheets).distinct().groupBy("vin", "run_date").agg(F.sum(_driven_tenths()).alias("driven"))
 
     by_date = Window.partitionBy("vin").orderBy("run_date")
     so_far = {

@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import seconds_between, time_slot
+from roadledger.functions.times import HOUR, seconds_between, time_slot
 from roadledger.operators.joins import lookup
 from roadledger.operators.ranking import top_per_key
-from roadledger.operators.sequences import Ordering, runs
-from roadledger.plans.fuel.mileage import FILL, distinct_fills, fill_order, fuel_efficiency
+from roadledger.operators.sequences import runs
+from roadledger.operators.slices import Ordering, in_slices
+from roadledger.plans.fuel.mileage import FILL, FILL_ORDER, distinct_fills, fuel_efficiency
+from roadledger.sources.scratch import materialize
 
 DOUBLE_CHARGE_SECONDS = 600
 
@@ -68,12 +70,14 @@ def gps_odometer_check(efficiency: DataFrame, steps: DataFrame) -> DataFrame:
     Steps and fills go on one time line, steps first at equal times. Each run of steps up to a fill is
     then that fill's interval, without any range join.
     """
-    time, *tie_breaks = fill_order().order
+    time, *tie_breaks = FILL_ORDER.order
+    in_order = Ordering(["vin"], [time, "is_fill", *tie_breaks])
     fills = efficiency.where("vin IS NOT NULL AND fill_time IS NOT NULL").withColumn("is_fill", F.lit(True))
     driven = steps.where("is_driven").select("vin", F.col("to_ts").alias(time), "step_km")
+    time_line = driven.withColumn("is_fill", F.lit(False)).unionByName(fills, allowMissingColumns=True)
     intervals = runs(
-        driven.withColumn("is_fill", F.lit(False)).unionByName(fills, allowMissingColumns=True),
-        Ordering.by_time("vin", time, "is_fill", *tie_breaks),
+        in_slices(materialize(time_line), in_order, time_slot(time, HOUR)),
+        in_order,
         ["distance_km"],
         continues=lambda earlier, _: ~earlier["is_fill"],
         measures={"gps_km": (F.sum, F.col("step_km"))},

@@ -4,25 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import sum_or_zero
-from roadledger.functions.times import utc_date
+from roadledger.functions.times import DAY, time_slot, utc_date
 from roadledger.operators.joins import lookup
 from roadledger.operators.medians import aggregate_with_median
-from roadledger.operators.sequences import Ordering, runs, with_previous
+from roadledger.operators.sequences import runs, with_previous
+from roadledger.operators.slices import Ordering, distinct_in_slices
 from roadledger.plans.assignments.feed import with_assignment
 from roadledger.sources.scratch import materialize
 
 FILL = ("transaction_id", "vin", "fill_time", "fuel_liters", "odometer_reading")
+FILL_ORDER = Ordering(["vin"], ["fill_time", "transaction_id", "odometer_reading", "fuel_liters"])
 
 # A fill is poor if its mileage is more than 12% below the baseline.
 POOR_MILEAGE_RATIO = 0.88
 STREAK_FILLS = 3
 
 
-def fill_order() -> Ordering:
-    """The order of a vehicle's fills. It tells any two distinct fills apart."""
-    return Ordering.by_time("vin", "fill_time", "transaction_id", "odometer_reading", "fuel_liters")
-
-
 def distinct_fills(fuel: DataFrame) -> DataFrame:
     """The card transactions, with those that were sent several times counted once."""
     return fuel.select(*FILL).distinct()
@@ -32,12 +29,14 @@ def fuel_efficiency(fuel: DataFrame) -> DataFrame:
     """Each fill with the `distance_km` since the vehicle's previous one, and its `kmpl`.
 
     The litres of a fill are those used to reach it. No fill is dropped: the mileage is null for a first
-    fill, one without vehicle, time or positive litres, and one whose odometer went back.
+    fill, one without vehicle, time or positive litres, and one whose odometer went back. Fills with a
+    vehicle and a time are in slices of the `FILL_ORDER`.
     """
     placed = F.isnotnull("vin") & F.isnotnull("fill_time")
     measurable = (F.col("distance_km") >= 0) & (F.col("fuel_liters") > 0)
+    fills = distinct_in_slices(fuel.select(*FILL).where(placed), FILL_ORDER, time_slot("fill_time", DAY))
     measured = (
-        with_previous(distinct_fills(fuel.where(placed)), fill_order(), ["odometer_reading"])
+        with_previous(fills, FILL_ORDER, ["odometer_reading"])
         .withColumn("distance_km", F.col("odometer_reading") - F.col("previous.odometer_reading"))
         .withColumn("kmpl", F.when(measurable, F.col("distance_km") / F.col("fuel_liters")))
         .drop("previous")
@@ -57,12 +56,11 @@ def fuel_outlier_streaks(flagged: DataFrame, min_fills: int = STREAK_FILLS) -> D
     """Runs of poor fills in a row. Fills that cannot be judged neither count nor break a run."""
     streaks = runs(
         flagged.where(F.isnotnull("is_outlier")),
-        fill_order(),
-        ["is_outlier"],
-        continues=lambda a, b: a["is_outlier"] == b["is_outlier"],
+        FILL_ORDER,
+        of=F.col("is_outlier"),
         measures={"worst_ratio": (F.min, F.try_divide("kmpl", "baseline_kmpl"))},
     )
-    return streaks.where(F.col("first.is_outlier") & (F.col("length") >= min_fills)).select(
+    return streaks.where(F.col("length") >= min_fills).select(
         "vin",
         F.col("first.fill_time").alias("first_fill"),
         F.col("last.fill_time").alias("last_fill"),

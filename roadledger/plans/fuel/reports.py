@@ -15,11 +15,12 @@ from roadledger.sources.tables import read_table
 
 def fuel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance since the previous fill and km per litre, for every fill."""
-    return mileage.fuel_efficiency(read_table(spark, data_dir, "fuel_transactions"))
+    return mileage.fuel_efficiency(read_table(spark, data_dir, "fuel_transactions")).drop("slice")
 
 
 def _flagged(spark: SparkSession, data_dir: str, min_ratio: float) -> DataFrame:
-    return mileage.flag_fuel_outliers(fuel_efficiency(spark, data_dir), enrich_registry(spark, data_dir), min_ratio)
+    efficiency = mileage.fuel_efficiency(read_table(spark, data_dir, "fuel_transactions"))
+    return mileage.flag_fuel_outliers(efficiency, enrich_registry(spark, data_dir), min_ratio)
 
 
 def fuel_outliers(spark: SparkSession, data_dir: str, min_ratio: float = POOR_MILEAGE_RATIO) -> DataFrame:

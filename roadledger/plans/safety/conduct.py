@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import DAY, utc_date
+from roadledger.functions.times import DAY, HOUR, time_slot, utc_date
 from roadledger.operators.joins import lookup
 from roadledger.operators.ranking import top_per_key
-from roadledger.operators.sequences import Ordering, with_running_sum
+from roadledger.operators.sequences import with_running_sum
+from roadledger.operators.slices import Ordering, distinct_in_slices, in_slices
 from roadledger.plans.assignments.feed import with_assignment
 from roadledger.plans.safety.violations import keep_violations
 from roadledger.sources.scratch import materialize
@@ -46,8 +47,9 @@ def driver_safety_scorecard(flagged: DataFrame) -> DataFrame:
     # A rank over the week would sort all drivers in one task. Counting them per rate, in slices, does not.
     tie = ["week_start", "violation_rate"]
     rates = weekly.groupBy(*tie).count().withColumn("merit", -F.col("violation_rate"))
-    worst_first = Ordering(["week_start"], ["merit"], F.floor(F.col("merit") * RATE_SLICES))
-    ranks = with_running_sum(rates, worst_first, "no_better", F.col("count")).select(
+    worst_first = Ordering(["week_start"], ["merit"])
+    sliced = in_slices(rates, worst_first, F.floor(F.col("merit") * RATE_SLICES))
+    ranks = with_running_sum(sliced, worst_first, "no_better", F.col("count")).select(
         *tie, (F.col("no_better") - F.col("count") + 1).alias("week_rank")
     )
     return lookup(weekly, ranks, tie, "inner")
@@ -59,15 +61,14 @@ def repeat_offenders(flagged: DataFrame, min_load: int = OFFENDER_LOAD, period_s
     Each violation adds one to the load and takes it away a period later, so a running sum gives the
     load without looking back over a sliding frame. Violations at the same instant count once.
     """
-    instants = (
-        keep_violations(flagged.where("driver_id IS NOT NULL AND event_ts IS NOT NULL"))
-        .select("driver_id", "event_ts")
-        .distinct()
-    )
+    violations = keep_violations(flagged.where("driver_id IS NOT NULL AND event_ts IS NOT NULL"))
+    instants = materialize(violations.select("driver_id", "event_ts"))
     expiry = F.timestamp_micros(F.unix_micros("event_ts") + period_seconds * 1_000_000)
     both = F.create_map(F.lit(1), "event_ts", F.lit(-1), expiry)
     changes = instants.select("driver_id", F.explode(both).alias("change", "at"))
-    loads = with_running_sum(changes, Ordering.by_time("driver_id", "at", "change"), "load", F.col("change"))
+    in_order = Ordering(["driver_id"], ["at", "change"])
+    distinct = distinct_in_slices(changes, in_order, time_slot("at", HOUR))
+    loads = with_running_sum(distinct, in_order, "load", F.col("change"))
     return (
         loads.where("change = 1")
         .groupBy("driver_id")

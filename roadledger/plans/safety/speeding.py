@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import map_cell
 from roadledger.operators.sequences import runs
-from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, flag_overspeed, is_overspeeding
+from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, is_overspeeding
 from roadledger.plans.safety.zones import tag_zones
-from roadledger.plans.tracks.points import MOVING_KMPH, first_readings, has_position, has_speed, track_order, unbroken
+from roadledger.plans.tracks.points import MOVING_KMPH, TRACK_ORDER, first_readings, has_position, has_speed, unbroken
 
 EPISODE_GAP_SECONDS = 300
 HOTSPOTS = 100
@@ -16,14 +16,15 @@ PERCENTILES = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
 
 def speeding_episodes(pings: DataFrame, limit: float = SPEED_LIMIT_KMPH) -> DataFrame:
     """One row per unbroken run of a vehicle's pings above the limit."""
-    spells = runs(
-        flag_overspeed(first_readings(pings.where(has_speed())), limit),
-        track_order(),
-        ["is_overspeeding", "driver_id"],
-        lambda a, b: (a["is_overspeeding"] == b["is_overspeeding"]) & unbroken(a, b, EPISODE_GAP_SECONDS),
+    episodes = runs(
+        first_readings(pings, has_speed()),
+        TRACK_ORDER,
+        ["driver_id"],
+        of=is_overspeeding(limit),
+        continues=lambda a, b: unbroken(a, b, EPISODE_GAP_SECONDS),
         measures={"max_speed": (F.max, F.col("speed_kmph"))},
     )
-    return spells.where("first.is_overspeeding").select(
+    return episodes.select(
         "vin",
         F.col("first.event_ts").alias("start_ts"),
         F.col("last.event_ts").alias("end_ts"),

@@ -10,7 +10,7 @@ from roadledger.functions.times import seconds_between
 from roadledger.operators.grid import Grid
 from roadledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_within, total_bytes
 from roadledger.operators.sequences import runs
-from roadledger.plans.tracks.points import track_order, unbroken
+from roadledger.plans.tracks.points import TRACK_ORDER, unbroken
 from roadledger.sources.scratch import materialize_measured
 
 # A track must get this far inside a zone to cross it, so that running along an edge does not count.
@@ -88,11 +88,12 @@ def zone_visits(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken run of a vehicle's track points in one zone, with its dwell time."""
     stays = runs(
         tag_zones(points, zones),
-        track_order(),
+        TRACK_ORDER,
         ["zone_order", "zone_name"],
-        lambda a, b: a["zone_order"].eqNullSafe(b["zone_order"]) & unbroken(a, b),
+        of=F.col("is_restricted_zone"),
+        continues=lambda a, b: (a["zone_order"] == b["zone_order"]) & unbroken(a, b),
     )
-    return stays.where(F.isnotnull("first.zone_order")).select(
+    return stays.select(
         "vin",
         "first.zone_order",
         "first.zone_name",

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.numbers import sum_or_zero
-from roadledger.functions.times import seconds_between
+from roadledger.functions.times import HOUR, seconds_between, time_slot
 from roadledger.operators.joins import lookup
 from roadledger.operators.medians import aggregate_with_median
-from roadledger.operators.sequences import Ordering, with_running_max
+from roadledger.operators.sequences import with_running_max
+from roadledger.operators.slices import Ordering, in_slices
 from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
 from roadledger.plans.tracks.points import has_position
 
@@ -29,15 +29,15 @@ def tracker_health(pings: DataFrame) -> DataFrame:
     )
 
     # Pings that arrive together stand in event order, so only an earlier arrival can be ahead of one.
-    arrivals = pings.where(F.isnotnull("event_ts")).groupBy("vin", "received_at", "event_ts").count()
-    by_arrival = Ordering.by_time("vin", "received_at", "event_ts")
-    overtaken = F.when(F.col("newest") > F.col("event_ts"), F.col("count"))
+    by_arrival = Ordering(["vin"], ["received_at", "event_ts", "ping_id"])
+    timed = pings.where(F.isnotnull("event_ts")).select(*by_arrival.columns)
+    arrivals = in_slices(timed, by_arrival, time_slot("received_at", HOUR))
     order = (
         with_running_max(arrivals, by_arrival, "newest", F.col("event_ts"))
         .groupBy("vin")
         .agg(
-            (F.sum("count") - F.count_distinct("event_ts")).alias("repeats"),
-            sum_or_zero(overtaken).alias("out_of_order"),
+            (F.count("*") - F.count_distinct("event_ts")).alias("repeats"),
+            F.count_if(F.col("newest") > F.col("event_ts")).alias("out_of_order"),
         )
     )
     counts = "pings", "bad_positions", "missing_times", "repeats", "late_pings", "early_pings", "out_of_order"

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import haversine_km, valid_position
-from roadledger.functions.times import HOUR, MINUTE, seconds_between
+from roadledger.functions.times import HOUR, MINUTE, seconds_between, time_slot
 from roadledger.operators.ranking import resolve_conflicts
-from roadledger.operators.sequences import Ordering, with_previous
+from roadledger.operators.sequences import with_previous
+from roadledger.operators.slices import Ordering, distinct_in_slices
 
 # A longer silence means that the engine was off or the signal lost.
 MAX_GAP_SECONDS = 600
@@ -16,6 +17,7 @@ MOVING_KMPH, MAX_PLAUSIBLE_KMPH = 3, 250
 MIN_JUMP_KM = 1
 
 READINGS = ("driver_id", "latitude", "longitude", "speed_kmph")
+TRACK_ORDER = Ordering(["vin"], ["event_ts"])
 
 
 def has_position() -> Column:
@@ -28,11 +30,6 @@ def has_speed(at_least: float = 0) -> Column:
     return F.col("speed_kmph").between(at_least, MAX_PLAUSIBLE_KMPH)
 
 
-def track_order() -> Ordering:
-    """The order of a vehicle's track points."""
-    return Ordering.by_time("vin", "event_ts")
-
-
 def unbroken(a: Column, b: Column, max_gap_seconds: int = MAX_GAP_SECONDS) -> Column:
     """Whether point `b` follows point `a` without a gap."""
     return seconds_between(a["event_ts"], b["event_ts"]) <= max_gap_seconds
@@ -48,20 +45,17 @@ def is_jump(km: Column, seconds: Column) -> Column:
     return km > F.greatest(F.lit(MIN_JUMP_KM), seconds * MAX_PLAUSIBLE_KMPH / HOUR)
 
 
-def first_readings(pings: DataFrame) -> DataFrame:
-    """The `READINGS` of the ping with the lowest id, per `vin` and `event_ts`."""
-    # The time leads the key because it settles most comparisons when Spark has to sort to aggregate.
-    return (
-        pings.where("vehicle_id IS NOT NULL AND event_ts IS NOT NULL")
-        .groupBy("event_ts", F.col("vehicle_id").alias("vin"))
-        .agg(*(F.min_by(name, "ping_id").alias(name) for name in READINGS))
-        .select("vin", "event_ts", *READINGS)
-    )
+def first_readings(pings: DataFrame, usable: Column) -> DataFrame:
+    """The `READINGS` of the usable ping with the lowest id per `vin` and `event_ts`, in slices of `TRACK_ORDER`."""
+    timed = pings.withColumnRenamed("vehicle_id", "vin").where("vin IS NOT NULL AND event_ts IS NOT NULL")
+    readings = timed.where(usable).select("vin", "event_ts", "ping_id", *READINGS)
+    hour = time_slot("event_ts", HOUR)
+    return distinct_in_slices(readings, TRACK_ORDER, hour, prefer=["ping_id"], like=timed).drop("ping_id")
 
 
 def track_points(pings: DataFrame) -> DataFrame:
-    """One valid position per vehicle and instant."""
-    return first_readings(pings.where(has_position()))
+    """One valid position per vehicle and instant, as `first_readings` gives them."""
+    return first_readings(pings, has_position())
 
 
 def kept_pings(pings: DataFrame) -> DataFrame:
@@ -84,7 +78,7 @@ def rejected_pings(pings: DataFrame, kept: DataFrame) -> DataFrame:
 def track_steps(points: DataFrame) -> DataFrame:
     """The step to each point from the vehicle's previous one, with both ends, its length and its kind."""
     ends = (
-        with_previous(points, track_order(), ["event_ts", "latitude", "longitude"])
+        with_previous(points, TRACK_ORDER, ["event_ts", "latitude", "longitude"])
         .where(F.isnotnull("previous"))
         .select("vin", "previous.*", "event_ts", "latitude", "longitude")
         .toDF("vin", "from_ts", "from_lat", "from_lon", "to_ts", "to_lat", "to_lon")
@@ -112,7 +106,7 @@ def track_resample(points: DataFrame) -> DataFrame:
         return F.when(tick == now, end).otherwise(start + (end - start) * ((tick - then) / (now - then))).alias(name)
 
     return (
-        with_previous(points, track_order(), ["event_ts", "latitude", "longitude"])
+        with_previous(points, TRACK_ORDER, ["event_ts", "latitude", "longitude"])
         .withColumn("tick", F.explode(ticks))
         .select(
             "vin",

@@ -6,34 +6,38 @@ from roadledger.plans.tracks import encounters, health, network, points, trips,
 from roadledger.sources.tables import read_table
 
 
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.track_points(read_table(spark, data_dir, "gps_pings"))
+
+
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid position per vehicle and instant."""
-    return points.track_points(read_table(spark, data_dir, "gps_pings"))
+    return _points(spark, data_dir).drop("slice")
 
 
 def track_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and distance between consecutive positions, telling driving from gaps and jumps."""
-    return points.track_steps(track_points(spark, data_dir)).drop("from_lat", "from_lon", "to_lat", "to_lon")
+    return points.track_steps(_points(spark, data_dir)).drop("from_lat", "from_lon", "to_lat", "to_lon")
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks on a common one-minute grid."""
-    return points.track_resample(track_points(spark, data_dir))
+    return points.track_resample(_points(spark, data_dir))
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, with its times, ends and distance."""
-    return trips.trip_segments(track_points(spark, data_dir))
+    return trips.trip_segments(_points(spark, data_dir))
 
 
 def track_simplify(spark: SparkSession, data_dir: str, tolerance: float = trips.SIMPLIFY_DEGREES) -> DataFrame:
     """The few points of each trip that keep its shape on a map."""
-    return trips.track_simplify(track_points(spark, data_dir), tolerance)
+    return trips.track_simplify(_points(spark, data_dir), tolerance)
 
 
 def idle_stops(spark: SparkSession, data_dir: str, min_seconds: int = trips.MIN_IDLE_SECONDS) -> DataFrame:
     """Where and how long vehicles stood with the tracker running."""
-    return trips.idle_stops(track_points(spark, data_dir), min_seconds)
+    return trips.idle_stops(_points(spark, data_dir), min_seconds)
 
 
 def driver_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:

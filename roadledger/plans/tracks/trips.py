@@ -2,15 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import seconds_between, time_slot
-from roadledger.operators.intervals import activity_spans, with_session_start
-from roadledger.operators.joins import lookup
+from roadledger.functions.times import seconds_between
 from roadledger.operators.kernels import simplify_lines
-from roadledger.operators.sequences import runs
-from roadledger.plans.tracks.points import MAX_GAP_SECONDS, MOVING_KMPH, is_jump, km_between, track_order, unbroken
+from roadledger.operators.sequences import runs, with_previous, with_running_max, with_running_sum
+from roadledger.plans.tracks.points import MOVING_KMPH, TRACK_ORDER, is_jump, km_between, unbroken
 
 MIN_IDLE_SECONDS = 300
 SIMPLIFY_DEGREES = 0.001
@@ -25,7 +23,7 @@ def trip_segments(points: DataFrame) -> DataFrame:
         return F.when(is_jump(km, seconds_between(a["event_ts"], b["event_ts"])), 0.0).otherwise(km)
 
     columns = ["driver_id", "latitude", "longitude"]
-    trips = runs(points, track_order(), columns, unbroken, step_sums={"distance_km": driven_km})
+    trips = runs(points, TRACK_ORDER, columns, continues=unbroken, step_sums={"distance_km": driven_km})
     return trips.where("length > 1").select(
         "vin",
         F.col("first.event_ts").alias("start_ts"),
@@ -40,23 +38,14 @@ def trip_segments(points: DataFrame) -> DataFrame:
     )
 
 
-def trip_points(points: DataFrame) -> DataFrame:
-    """The points that belong to a trip, with its `trip_start`.
-
-    `points_before` counts the trip's points in earlier time slots, by which a long trip can be divided.
-    """
-    spans = activity_spans(points, "vin", "event_ts", MAX_GAP_SECONDS, F.count("*").alias("points"))
-    trip = Window.partitionBy("vin", "trip_start")
-    slots = (
-        with_session_start(spans, "vin", MAX_GAP_SECONDS)
-        .withColumnRenamed("session_start", "trip_start")
-        .withColumn("points_before", F.sum("points").over(trip.orderBy("slot")) - F.col("points"))
-        .withColumn("is_trip", F.sum("points").over(trip) > 1)
-        .where("is_trip")
-        .select("vin", "slot", "trip_start", "points_before")
-    )
-    slotted = points.withColumn("slot", time_slot("event_ts", MAX_GAP_SECONDS))
-    return lookup(slotted, slots, ["vin", "slot"], "inner").drop("slot")
+def with_trip(points: DataFrame) -> DataFrame:
+    """Add each point's `trip_start` and its `position` in that trip, from 0. A lone point starts a trip too."""
+    linked = with_previous(points, TRACK_ORDER, ["event_ts"])
+    numbered = with_running_sum(linked, TRACK_ORDER, "number", F.lit(1))
+    departs = F.isnull("previous") | ~unbroken(F.col("previous"), F.struct("event_ts"))
+    started = with_running_max(numbered, TRACK_ORDER, "departure", F.when(departs, F.struct("number", "event_ts")))
+    position = F.col("number") - F.col("departure.number")
+    return started.select(*points.columns, F.col("departure.event_ts").alias("trip_start"), position.alias("position"))
 
 
 def track_simplify(
@@ -66,15 +55,12 @@ def track_simplify(
 
     A trip of more than `points_per_line` points is thinned in parts, whose ends are all kept.
     """
-    part = ["vin", "trip_start", "part"]
-    position = F.row_number().over(Window.partitionBy(*part).orderBy("event_ts")) - 1
     lines = (
-        trip_points(points)
-        .withColumn("part", F.floor(F.col("points_before") / points_per_line))
-        .withColumn("line", F.floor(position / (2 * points_per_line)))
-        .groupBy(*part, "line")
+        with_trip(points)
+        .groupBy("vin", "trip_start", F.floor(F.col("position") / points_per_line).alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("event_ts", "latitude", "longitude"))).alias("points"))
-        .select("vin", "trip_start", "points")
+        .where("part > 0 OR size(points) > 1")
+        .drop("part")
     )
     return (
         lines.mapInArrow(partial(simplify_lines, tolerance=tolerance), lines.schema)
@@ -86,15 +72,9 @@ def track_simplify(
 def idle_stops(points: DataFrame, min_seconds: int = MIN_IDLE_SECONDS) -> DataFrame:
     """Where a vehicle stood still with its tracker running for at least `min_seconds`."""
     speed = F.col("speed_kmph")
-    still = F.coalesce((speed >= 0) & (speed < MOVING_KMPH), F.lit(False))
-    spells = runs(
-        points.withColumn("still", still),
-        track_order(),
-        ["still", "latitude", "longitude"],
-        lambda a, b: (a["still"] == b["still"]) & unbroken(a, b),
-    )
-    long_enough = seconds_between("first.event_ts", "last.event_ts") >= min_seconds
-    return spells.where(F.col("first.still") & long_enough).select(
+    still = (speed >= 0) & (speed < MOVING_KMPH)
+    stops = runs(points, TRACK_ORDER, ["latitude", "longitude"], of=still, continues=unbroken)
+    return stops.where(seconds_between("first.event_ts", "last.event_ts") >= min_seconds).select(
         "vin",
         F.col("first.event_ts").alias("start_ts"),
         F.col("last.event_ts").alias("end_ts"),

@@ -73,7 +73,7 @@ def _fills_to_judge(fills: DataFrame, changed: DataFrame, first_month: str) -> D
     """Each changed vehicle's fills from `since` on, and the last one before to measure the first from."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        return resolve_conflicts(rows, ["vin"], [F.desc(name) for name in mileage.fill_order().order])
+        return resolve_conflicts(rows, ["vin"], [F.desc(name) for name in mileage.FILL_ORDER.order])
 
     # The months before the batch's first are cut down to a row per vehicle before anything is shuffled.
     is_recent = F.col("fill_month") >= date.fromisoformat(first_month)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from roadledger.functions.times import from_epoch, seconds_between, to_epoch
+from roadledger.functions.times import MINUTE, from_epoch, seconds_between, time_slot, to_epoch
 from roadledger.operators.intervals import activity_spans, sessions
 from roadledger.operators.ranking import resolve_conflicts
 from roadledger.operators.sequences import with_previous
+from roadledger.operators.slices import distinct_in_slices
 from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
-from roadledger.plans.tracks.points import MAX_GAP_SECONDS, track_order
+from roadledger.plans.tracks.points import MAX_GAP_SECONDS, TRACK_ORDER
 from roadledger.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
 from roadledger.sources import files
 from roadledger.sources.targets import Target, overwrite_table
@@ -118,9 +119,10 @@ def _advance_zones(state: DataFrame, events: DataFrame, frontier: Column) -> Dat
 
     zone = F.when(F.col("is_restricted_zone"), F.struct("zone_order", "zone_name"))
     recent = state.where("NOT is_settled").select(*point).union(events.withColumn("zone", zone).select(*point))
-    fresh = resolve_conflicts(recent, ["vin", "event_ts"], ["message_id"]).withColumn("is_reported", F.lit(False))
+    known = inside.union(recent.withColumn("is_reported", F.lit(False)))
+    points = distinct_in_slices(known, TRACK_ORDER, time_slot("event_ts", MINUTE), prefer=["message_id"], like=recent)
     return (
-        with_previous(inside.unionByName(fresh), track_order(), ["zone"])
+        with_previous(points, TRACK_ORDER, ["zone"])
         .select(*point, "is_reported", F.col("previous.zone").alias("left_zone"))
         .withColumn("is_settled", F.col("event_ts") < frontier)
         .where(~F.col("is_settled") | _changes_zone())

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from roadledger.operators import slices
 from roadledger.session import build_session
 from tests.building import roughen
 
@@ -27,6 +28,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def small_keys_can_be_hot(monkeypatch):
+    """Have the busy vehicle of the small tables cut into slices, as it would be in large ones."""
+    monkeypatch.setattr(slices, "SMALL_GROUP_ROWS", 100)
+    monkeypatch.setattr(slices, "MEASURED_SHARE", 1.0)
+
+
 def _sample(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 

@@ -6,16 +6,13 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.operators.sequences import (
-    Ordering,
-    runs,
-    with_next,
-    with_previous,
-    with_running_max,
-    with_running_sum,
-)
+from roadledger.operators import slices
+from roadledger.operators.sequences import runs, with_next, with_previous, with_running_max, with_running_sum
+from roadledger.operators.slices import Ordering, distinct_in_slices, in_slices
 from tests.building import frame, rows_of
 
+ORDER = Ordering(["key"], ["t"])
+
 
 @pytest.fixture(scope="module")
 def series():
@@ -28,30 +25,36 @@ def series():
 
 
 @pytest.fixture(scope="module")
-def rows(series):
+def whole(series):
     return frame("key string, t long, v long", [(key, *row) for key, own in series.items() for row in own])
 
 
-@pytest.fixture(params=[1, 7, 10_000], ids="slices of {}".format)
-def ordering(request):
-    return Ordering(["key"], ["t"], F.floor(F.col("t") / request.param))
+@pytest.fixture(params=["whole keys", 1, 7, 10_000, "measured"], ids="slices: {}".format)
+def rows(request, whole, monkeypatch, settings):
+    if request.param == "whole keys":
+        return whole
+    if request.param == "measured":
+        monkeypatch.setattr(slices, "SMALL_GROUP_ROWS", 10)
+        settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "10"})
+        return in_slices(whole, ORDER, F.floor(F.col("t") / 150))
+    return whole.withColumn("slice", F.coalesce(F.floor(F.col("t") / request.param), F.lit(-1_000)))
 
 
-def test_neighbours_reach_across_slices(series, rows, ordering):
+def test_neighbours_reach_across_slices(series, rows):
     links = {(key, *a, *b) for key, own in series.items() for a, b in pairwise(own)}
     firsts = {(key, None, None, *own[0]) for key, own in series.items()}
     lasts = {(key, *own[-1], None, None) for key, own in series.items()}
 
-    back = with_previous(rows, ordering, ["t", "v"]).select("key", "previous.*", "t", "v").collect()
-    ahead = with_next(rows, ordering, ["t", "v"]).select("key", "t", "v", "next.*").collect()
+    back = with_previous(rows, ORDER, ["t", "v"]).select("key", "previous.*", "t", "v").collect()
+    ahead = with_next(rows, ORDER, ["t", "v"]).select("key", "t", "v", "next.*").collect()
     assert len(back) == len(ahead) == len(links) + len(series)
     assert set(map(tuple, back)) == links | firsts
     assert set(map(tuple, ahead)) == links | lasts
 
 
-def test_running_totals_carry_across_slices(series, rows, ordering):
-    summed = with_running_sum(rows, ordering, "total", F.col("v"))
-    result = with_running_max(summed, ordering, "peak", F.col("total"))
+def test_running_totals_carry_across_slices(series, rows):
+    summed = with_running_sum(rows, ORDER, "total", F.col("v"))
+    result = with_running_max(summed, ORDER, "peak", F.col("total"))
     expected = set()
     for key, own in series.items():
         totals = list(accumulate(v for _, v in own))
@@ -59,10 +62,10 @@ def test_running_totals_carry_across_slices(series, rows, ordering):
     assert set(rows_of(result, "key", "t", "total", "peak")) == expected
 
 
-def test_runs_are_joined_at_the_seams(series, rows, ordering):
+def test_runs_are_joined_at_the_seams(series, rows):
     result = runs(
         rows,
-        ordering,
+        ORDER,
         ["v"],
         continues=lambda a, b: (a["v"] > 0) == (b["v"] > 0),
         measures={"top": (F.max, F.col("v"))},
@@ -79,9 +82,38 @@ def test_runs_are_joined_at_the_seams(series, rows, ordering):
     assert set(map(tuple, found)) == set(expected)
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_runs_of_some_rows_end_at_any_other_row(series, rows):
+    # A value of 1 gives a null, which must count as false.
+    result = runs(rows, ORDER, of=F.when(F.col("v") != 1, F.col("v") > 1))
+    expected = []
+    for key, own in series.items():
+        groups = [list(group) for belongs, group in groupby(own, key=lambda row: row[1] > 1) if belongs]
+        expected += [(key, group[0][0], group[-1][0], len(group)) for group in groups]
+    found = result.select("key", "first.t", "last.t", "length").collect()
+    assert len(found) == len(expected)
+    assert set(map(tuple, found)) == set(expected)
+
+
+@pytest.mark.parametrize("period", [100, 1_000_000], ids=["over many periods", "in one burst"])
+def test_a_hot_key_is_spread_over_all_tasks(spark, settings, period):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     hot = spark.range(40_000).select(F.lit("hot").alias("key"), F.col("id").alias("t"))
-    linked = with_previous(hot, Ordering(["key"], ["t"], F.floor(F.col("t") / 100)), ["t"])
-    loads = linked.groupBy(F.spark_partition_id()).agg(F.count("previous").alias("rows"))
-    assert max(rows_of(loads, "rows"))[0] < 40_000 / 5
+    linked = with_previous(in_slices(hot, ORDER, F.floor(F.col("t") / period)), ORDER, ["t"])
+    loads = linked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("previous.t") == F.col("t") - 1).alias("rows"))
+    counts = [count for (count,) in rows_of(loads, "rows")]
+    assert sum(counts) == 40_000 - 1 and max(counts) < 40_000 / 5
+
+
+def test_ordinary_keys_stay_whole(spark):
+    even = spark.range(40_000).select((F.col("id") % 100).alias("key"), F.col("id").alias("t"))
+    assert not slices.is_sliced(in_slices(even, ORDER, F.col("t")))
+    skewed = in_slices(even.withColumn("key", F.greatest("key", F.lit(33))), ORDER, F.col("t"))
+    assert rows_of(skewed.where("slice IS NOT NULL").select("key").distinct()) == [(33,)]
+
+
+def test_a_flood_of_copies_leaves_the_preferred_one(spark):
+    time = F.when(F.col("id") < 20, F.floor(F.col("id") / 2))
+    flood = spark.range(30_000).select(F.lit("stuck").alias("key"), time.alias("t"), "id")
+    preferred = distinct_in_slices(flood, ORDER, F.col("t"), prefer=[F.desc("id")])
+    assert rows_of(preferred, "t", "id") == [(None, 29_999), *((t, 2 * t + 1) for t in range(10))]
+    assert distinct_in_slices(flood.drop("id"), ORDER, F.col("t")).count() == 11

@@ -74,11 +74,9 @@ def test_resampling_fills_short_steps_only():
     ]
 
 
-def test_steps_scan_the_archive_once_and_only_the_needed_columns(spark, small_dir):
-    steps = reports.track_steps(spark, small_dir)
-    steps.collect()
-    plan = plan_of(steps)
-    assert "ReusedExchange" in plan
+def test_steps_scan_and_shuffle_the_archive_once_and_only_the_needed_columns(spark, small_dir):
+    plan = plan_of(reports.track_steps(spark, small_dir))
+    assert plan.count("gps_pings.parquet") == plan.count("hashpartitioning") == 1
     assert "IsNotNull(vehicle_id)" in plan
     assert "driver_id" not in plan and "event_type" not in plan
 
