@@ -13,7 +13,7 @@ from roadledger.plans.fleet import reports as fleet
 from roadledger.plans.fuel import reports as fuel
 from roadledger.plans.safety import reports as safety
 from roadledger.plans.tracks import reports as tracks
-from roadledger.streaming import fuel_alerts
+from roadledger.streaming import folding, fuel_alerts
 from roadledger.streaming import jobs as streams
 
 JOBS = (
@@ -36,6 +36,7 @@ JOBS = (
     safety_jobs.backfill_violations,
     safety_jobs.compact_violations,
     streams.watch_violations,
+    folding.fold_live_violations,
     streams.telemetry_monitor,
     streams.archive_events,
     streams.deduplicate_events,
@@ -62,6 +63,8 @@ REPORTS = (
     assignments.driver_double_booking,
     assignments.driver_vehicle_pools,
     events.approx_heavy_senders,
+    events.payload_faults,
+    events.recovered_events,
     events.unit_calibration,
     fleet.enrich_registry,
     fleet.orphan_vins,

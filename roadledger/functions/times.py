@@ -1,5 +1,10 @@
 """Times and dates. All of them are UTC, whatever the session's time zone."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +39,8 @@ def format_utc(instant: Column | str) -> Column:
 def format_iso(instant: Column | str) -> Column:
     """ISO-8601 with six fraction digits, as in `2024-12-16T08:05:09.000000+00:00`."""
     fraction = F.lpad(F.pmod(F.unix_micros(instant), F.lit(1_000_000)).cast("string"), 6, "0")
-    return F.concat(F.translate(format_utc(instant), " ", "T"), F.lit("."), fraction, F.lit("+00:00"))
+    whole_seconds = F.replace(format_utc(instant), F.lit(" "), F.lit("T"))
+    return F.concat(whole_seconds, F.lit("."), fraction, F.lit("+00:00"))
 
 
 def to_epoch(instant: Column | str) -> Column:
@@ -77,6 +83,17 @@ def utc_midnight(day: Column | str) -> Column:
     return from_epoch(midnight_epoch(day))
 
 
+def on_days(instant: str, days: Sequence[date] | None, lead_in_seconds: int = 0) -> Column:
+    """Whether a time lies in one of the days, or just before it; always true if no days are given.
+
+    The time itself is compared, so Parquet readers can skip the files of other days.
+    """
+    if not days:
+        return F.lit(True)
+    time, starts = F.col(instant), [midnight_epoch(F.lit(day)) for day in days]
+    return reduce(or_, ((time >= from_epoch(s - lead_in_seconds)) & (time < from_epoch(s + DAY)) for s in starts))
+
+
 def days_from_to(first: Column | str, last: Column | str) -> Column:
     """The array of days from `first` to `last`, both included; null if there are none."""
     first, last = F.unix_date(first), F.unix_date(last)

@@ -4,18 +4,20 @@ When several dates are pending, one pass over the trip sheets computes all of th
 its own folders and its own saved state, exactly as if the dates had been run one by one.
 """
 
+import json
+import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.concurrency import side_by_side
 from roadledger.plans.assignments.feed import history_from_feed
 from roadledger.plans.fleet.maintenance import services
-from roadledger.plans.fleet.manifests import daily_counts, with_row_counts
 from roadledger.plans.fleet.reports import enrich_registry
 from roadledger.plans.fleet.state import current_state, running_odometer, states_by_day, swap_changes
-from roadledger.schemas import BOOLEAN, DATE, STRING, TABLES, schema
+from roadledger.schemas import BOOLEAN, DATE, LONG, STRING, TABLES, schema
 from roadledger.sources import files, landing
 from roadledger.sources.landing import ASSIGNMENTS, FUEL, MAINTENANCE, REGISTRY
 from roadledger.sources.scratch import scratch_folder
@@ -23,6 +25,10 @@ from roadledger.sources.snapshots import Snapshots
 from roadledger.sources.tables import distinct_days, local_table, read_table
 from roadledger.sources.zone_files import write_zones
 
+MANIFEST = schema(dt=DATE, asset=STRING, row_count=LONG, landed=BOOLEAN)
+
+log = logging.getLogger(__name__)
+
 
 def saved_states(spark: SparkSession, root: str) -> Snapshots:
     """The vehicle state after each run, kept beside the landing area."""
@@ -75,49 +81,54 @@ def daily_landing(
     root = root or scratch_folder(spark, "landing")
     states = saved_states(spark, root)
     backlog = _Backlog.find(states, data_dir, run_date)
-    reported = backlog.days if run_date else backlog.done + backlog.days
-    new_years = [day for day in reported if force_maintenance or (day.month, day.day) == (1, 1)]
-    due = {REGISTRY: reported, ASSIGNMENTS: [], MAINTENANCE: new_years, FUEL: reported}
+    new_years = [day for day in backlog.days if force_maintenance or (day.month, day.day) == (1, 1)]
+    due = {REGISTRY: backlog.days, ASSIGNMENTS: [], MAINTENANCE: new_years, FUEL: backlog.days}
+    rows = _rows_to_land(spark, data_dir, backlog, due)
+
+    def land(asset: str) -> dict[date, int]:
+        if dry_run:
+            return dict.fromkeys(due[asset], 0) | dict(rows[asset].groupBy("dt").count().collect())
+        return landing.land_days(rows[asset], root, asset, backlog.days, due[asset])
+
+    counts = dict(zip(due, side_by_side(spark, land, due), strict=True))
+    manifests = {day: {asset: landed[day] for asset, landed in counts.items() if day in landed} for day in backlog.days}
+    if not dry_run:
+        if with_zones:
+            write_zones(read_table(spark, data_dir, "restricted_zones"), landing.asset_folder(root, landing.ZONES))
+        for day, manifest in manifests.items():
+            files.write_marker(spark, _manifest_path(root, day), json.dumps(manifest))
+        backlog.save_states(states)
+    for day, manifest in manifests.items():
+        log.info("run_date=%s dry_run=%s rows=%s", day, dry_run, manifest)
+
+    if not run_date:
+        for day in backlog.done:
+            manifests[day] = json.loads(files.read_marker(spark, _manifest_path(root, day)) or "{}")
+    lines = [(day, asset, landed.get(asset, 0), asset in landed) for day, landed in manifests.items() for asset in due]
+    return local_table(spark, sorted(lines), MANIFEST)
+
+
+def _rows_to_land(
+    spark: SparkSession, data_dir: str, backlog: _Backlog, due: dict[str, list[date]]
+) -> dict[str, DataFrame]:
+    """Each asset's rows for all days of the backlog, told apart by `dt`."""
 
     def on_due_days(rows: DataFrame, asset: str) -> DataFrame:
-        days = [day for day in backlog.days if day in due[asset]]
-        return rows.withColumn("dt", F.explode(F.lit(days).cast("array<date>")))
+        days = F.lit(due[asset]).cast("array<date>")
+        return (rows if due[asset] else rows.limit(0)).withColumn("dt", F.explode(days))
 
     calendar = on_due_days(services(read_table(spark, data_dir, "maintenance_schedules")), MAINTENANCE)
-    assets = {
+    return {
         REGISTRY: on_due_days(enrich_registry(spark, data_dir), REGISTRY),
         ASSIGNMENTS: swap_changes(backlog.state, backlog.sheets),
         MAINTENANCE: calendar.where(F.year("service_date") == F.year("dt")),
         FUEL: running_odometer(backlog.state, backlog.sheets).withColumnRenamed("run_date", "dt"),
     }
-    if dry_run:
-        earlier = set(reported).difference(backlog.days)
-        rows = {asset: _landed(spark, root, asset, earlier).union(new.select("dt")) for asset, new in assets.items()}
-        return _manifest(spark, reported, due, rows)
-
-    for asset, new in assets.items():
-        # A folder left by an earlier run of a day is replaced even if there is nothing to put in it.
-        expected = {*due[asset], *landing.landed_days(spark, root, asset)}
-        landing.land_days(new, root, asset, even_if_empty=expected.intersection(backlog.days))
-    if with_zones:
-        write_zones(read_table(spark, data_dir, "restricted_zones"), landing.asset_folder(root, landing.ZONES))
-    backlog.save_states(states)
-    return _manifest(spark, reported, due, {asset: _landed(spark, root, asset, set(reported)) for asset in assets})
 
 
-def _landed(spark: SparkSession, root: str, asset: str, days: set[date]) -> DataFrame:
-    """The `dt` of every row that has landed on one of the days."""
-    present = days.intersection(landing.landed_days(spark, root, asset))
-    return landing.read_days(spark, root, asset, present).select("dt")
-
-
-def _manifest(
-    spark: SparkSession, days: list[date], due: dict[str, list[date]], rows: dict[str, DataFrame]
-) -> DataFrame:
-    entries = [(day, asset, day in due[asset]) for day in days for asset in due]
-    listed = local_table(spark, entries, schema(dt=DATE, asset=STRING, is_due=BOOLEAN))
-    landed = F.col("is_due") | (F.col("row_count") > 0)
-    return with_row_counts(listed, daily_counts(rows)).select("dt", "asset", "row_count", landed.alias("landed"))
+def _manifest_path(root: str, day: date) -> str:
+    """The JSON file that gives the row count of each asset that landed on a day."""
+    return files.join(root, "manifests", f"{day}.json")
 
 
 def catch_up_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

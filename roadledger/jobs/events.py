@@ -1,12 +1,15 @@
 """Jobs on archived messages and pings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import utc_date
+from roadledger.functions.times import on_days, utc_date
 from roadledger.plans.events.codecs import TELEMETRY_TOPIC, conform_events, decode_telemetry
 from roadledger.plans.tracks.points import kept_pings, rejected_pings
 from roadledger.schemas import TABLES, TOPIC_RECORD
+from roadledger.sources.partitioned import replace_event_days
 from roadledger.sources.tables import read_table, table_path
 from roadledger.sources.targets import Target, or_scratch, overwrite_table
 from roadledger.streaming.topics import as_messages, publish_events
@@ -34,12 +37,22 @@ def replay_pings(spark: SparkSession, data_dir: str, folder: Target | None = Non
 
 
 def clean_tracks(
-    spark: SparkSession, data_dir: str, target: Target | None = None, quarantine: Target | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: Target | None = None,
+    quarantine: Target | None = None,
+    days: list[date] | None = None,
 ) -> DataFrame:
-    """Store the track points by event day and quarantine all other pings. Returns each ping's verdict."""
-    pings = read_table(spark, data_dir, "gps_pings")
-    points = kept_pings(pings).withColumnRenamed("vehicle_id", "vin").withColumn("event_date", utc_date("event_ts"))
-    kept = overwrite_table(points, or_scratch(spark, target), ["event_date"]).drop("event_date")
-    rejected = rejected_pings(pings, kept).withColumnRenamed("vehicle_id", "vin")
-    quarantined = overwrite_table(rejected, or_scratch(spark, quarantine))
+    """Store the track points and quarantine all other pings, both by event day. Returns each ping's verdict.
+
+    With `days`, only those event days are read and replaced.
+    """
+    pings = read_table(spark, data_dir, "gps_pings").where(on_days("event_ts", days))
+    pings = pings.withColumn("event_date", utc_date("event_ts"))
+
+    def store(rows: DataFrame, table: Target | None) -> DataFrame:
+        return replace_event_days(rows.withColumnRenamed("vehicle_id", "vin"), or_scratch(spark, table), days)
+
+    kept = store(kept_pings(pings), target)
+    quarantined = store(rejected_pings(pings, kept), quarantine)
     return kept.unionByName(quarantined).select("ping_id", "vin", "event_ts", "verdict")

@@ -5,12 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.functions.times import on_days
 from roadledger.plans.fleet.maintenance import maintenance_calendar
 from roadledger.plans.fleet.registry import registry_history
 from roadledger.plans.fleet.summary import vehicle_daily_summary
+from roadledger.plans.tracks.points import MAX_GAP_SECONDS
 from roadledger.schemas import DATE, MAINTENANCE_FILE, OLD_MAINTENANCE_HEADER, REGISTRY_FILE, schema
 from roadledger.sources import files, landing
 from roadledger.sources.csv_files import read_csv
+from roadledger.sources.partitioned import finish_rewrite, replace_event_days
 from roadledger.sources.tables import local_table, read_table, read_tables
 from roadledger.sources.targets import Target, or_scratch, overwrite_partitions, overwrite_table
 
@@ -49,9 +52,21 @@ def publish_calendar(spark: SparkSession, csv_path: str, year: int, target: Targ
     return overwrite_table(maintenance_calendar(schedules, year), target)
 
 
-def build_daily_summary(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Write the per-vehicle daily summary, replacing the days that the pings cover, and return the table."""
+def build_daily_summary(
+    spark: SparkSession, data_dir: str, target: Target | None = None, days: list[date] | None = None
+) -> DataFrame:
+    """Write the per-vehicle daily summary, and return the table.
+
+    The given days are replaced, or else all that the pings cover.
+    """
     target = or_scratch(spark, target)
-    summary = vehicle_daily_summary(*read_tables(spark, data_dir, *SUMMARY_INPUTS))
-    overwrite_partitions(summary, target, ["event_date"])
+    pings, zones, assignments, fuel, schedules = read_tables(spark, data_dir, *SUMMARY_INPUTS)
+    # A day's first step may start shortly before midnight.
+    pings = pings.where(on_days("event_ts", days, lead_in_seconds=MAX_GAP_SECONDS))
+    summary = vehicle_daily_summary(pings, zones, assignments, fuel.where(on_days("fill_time", days)), schedules)
+    if days:
+        replace_event_days(summary, target, days)
+    else:
+        finish_rewrite(summary, target)
+        overwrite_partitions(summary, target, ["event_date"])
     return target.read(spark, summary.schema)

@@ -31,7 +31,7 @@ def land_fuel_files(spark: SparkSession, data_dir: str, root: str | None = None,
     if day:
         landing.land_partition(fuel.where(F.col("dt") == day), root, landing.FUEL, day)
     else:
-        landing.land_days(fuel, root, landing.FUEL)
+        landing.land_by_day(fuel, root, landing.FUEL)
     return landing.read_landed(spark, root, landing.FUEL).select(
         "dt", "transaction_id", "vin", "fuel_liters", "odometer_reading", format_utc("fill_time").alias("time_text")
     )

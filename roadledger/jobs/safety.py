@@ -1,9 +1,11 @@
 """Batch jobs on zones and on the violation fact table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import utc_date
+from roadledger.functions.times import on_days, utc_date
 from roadledger.operators.joins import lookup
 from roadledger.plans.safety import dashboards
 from roadledger.plans.safety.violations import (
@@ -15,10 +17,10 @@ from roadledger.plans.safety.violations import (
 )
 from roadledger.plans.safety.zones import audit_zones
 from roadledger.schemas import ARCHIVED_FACT, TABLES
-from roadledger.sources.partitioned import PartitionedTable
+from roadledger.sources.partitioned import PartitionedTable, finish_rewrite, replace_event_days
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_tables, table_path
-from roadledger.sources.targets import Target, append_table, or_scratch, overwrite_partitions, overwrite_table
+from roadledger.sources.targets import Target, append_table, or_scratch, overwrite_partitions
 from roadledger.sources.zone_files import load_zones, read_zones
 
 SMALL_FILE_BYTES = 8 * 2**20
@@ -41,11 +43,20 @@ def backfill_violations(
     zones: str,
     target: Target,
     limit: float = SPEED_LIMIT_KMPH,
+    days: list[date] | None = None,
     append: bool = False,
 ) -> DataFrame:
-    """Replace the fact table by the violations in a Parquet archive of pings, or append them to it."""
-    facts = dated_facts(spark.read.schema(TABLES["gps_pings"]).parquet(archive), load_zones(spark, zones), limit)
-    (append_table if append else overwrite_table)(facts, target, ["event_date"])
+    """Replace the fact table by the violations in a Parquet archive of pings, or append them to it.
+
+    With `days`, only the pings and facts of those event days are read and written.
+    """
+    pings = spark.read.schema(TABLES["gps_pings"]).parquet(archive).where(on_days("event_ts", days))
+    facts = dated_facts(pings, load_zones(spark, zones), limit)
+    if append:
+        finish_rewrite(facts, target)
+        append_table(facts, target, ["event_date"])
+    else:
+        replace_event_days(facts, target, days)
     return target.read(spark, ARCHIVED_FACT).drop("event_date")
 
 
@@ -71,12 +82,16 @@ def compact_violations(spark: SparkSession, table: str) -> DataFrame:
     return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
-def count_zone_vehicles(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+def count_zone_vehicles(
+    spark: SparkSession, data_dir: str, target: Target | None = None, days: list[date] | None = None
+) -> DataFrame:
     """Store a sketch of the vehicles per zone and day, then estimate daily and weekly counts from the store.
 
-    Days that earlier runs stored stay, and count towards the weeks that follow them.
+    With `days`, only their pings are read. Days that earlier runs stored stay, and count towards the weeks
+    that follow them.
     """
     target = or_scratch(spark, target)
-    sketches = dashboards.zone_day_sketches(*read_tables(spark, data_dir, "gps_pings", "restricted_zones"))
+    pings, zones = read_tables(spark, data_dir, "gps_pings", "restricted_zones")
+    sketches = dashboards.zone_day_sketches(pings.where(on_days("event_ts", days)), zones)
     overwrite_partitions(sketches, target, ["event_date"])
     return dashboards.zone_vehicle_estimates(target.read(spark, sketches.schema))

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadledger.concurrency import side_by_side
 from roadledger.functions.times import utc_date
 from roadledger.models.store import save_and_load
 from roadledger.periods import TRACKING_CUTOFF
@@ -102,8 +103,9 @@ def with_style(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
 
     scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in measured.items()]
     with cached(stored.withColumn("features", array_to_vector(F.array(*scaled)))) as points:
-        starts = (KMeans(k=styles, seed=seed, maxIter=200, tol=0.005) for seed in range(CLUSTERING_STARTS))
-        best = min((start.fit(points) for start in starts), key=lambda model: model.summary.trainingCost)
+        starts = [KMeans(k=styles, seed=seed, maxIter=200, tol=0.005) for seed in range(CLUSTERING_STARTS)]
+        models = side_by_side(points.sparkSession, lambda start: start.fit(points), starts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*stored.columns, F.col("prediction").alias("style_id"))
 
 

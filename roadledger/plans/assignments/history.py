@@ -42,8 +42,8 @@ def _dated_claims(assignments: DataFrame) -> DataFrame:
     return _claims(assignments).where("vin IS NOT NULL AND start_date IS NOT NULL")
 
 
-def _history_of(claims: DataFrame) -> DataFrame:
-    winners = resolve_conflicts(claims, VERSION_KEY, best_claim_first())
+def _history_of(claims: DataFrame, *tie_breaks: str) -> DataFrame:
+    winners = resolve_conflicts(claims, VERSION_KEY, best_claim_first(*tie_breaks))
     return label_status(validity_intervals(winners, ["vin"], "start_date", "end_date"), "end_date")
 
 
@@ -72,10 +72,12 @@ def history_changes(history: DataFrame, added: DataFrame) -> DataFrame:
     affected = (
         lookup(history, claims.groupBy("vin").agg(since), ["vin"], "inner", nulls_match=True)
         .where(F.coalesce(F.col("end_date") > F.col("since"), F.lit(True)))
-        .select(*claims.columns, "end_date")
+        .select(*claims.columns, F.struct("end_date").alias("stored"))
     )
-    revised = _history_of(affected.drop("end_date").unionByName(claims))
-    return lookup(revised, affected, affected.columns, "left_anti", nulls_match=True)
+    # A stored version beats its own copy, and counts as changed only if its end moves.
+    rivals = affected.unionByName(claims, allowMissingColumns=True)
+    revised = _history_of(rivals, "stored")
+    return revised.where(~F.col("stored").eqNullSafe(F.struct("end_date"))).drop("stored")
 
 
 def label_changes(history: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from a stream or from the archive.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from roadledger.functions.numbers import finite
 from roadledger.functions.times import format_iso, parse_event_time
 from roadledger.plans.layouts import conform
-from roadledger.schemas import GPS_EVENT, TELEMETRY_EVENT
+from roadledger.schemas import GPS_EVENT, STRING, TELEMETRY_EVENT
 
 GPS_TOPIC, TELEMETRY_TOPIC = "gps", "telemetry"
 COORDINATE_PLACES = 6
@@ -26,7 +26,7 @@ def flatten_struct(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != column), F.inline(F.array(column)))
 
 
-def _payload_as(schema: StructType) -> Column:
+def _payload_as(schema: StructType | MapType) -> Column:
     text = F.col("payload").cast("string")
     # The parser stops after the first object and would overlook junk behind it.
     ends_as_object = text.endswith("}") | text.rlike(r"\}\s+$")
@@ -47,6 +47,11 @@ def decode_telemetry(messages: DataFrame) -> DataFrame:
     return _with_fields(messages, _payload_as(TELEMETRY_EVENT))
 
 
+def with_raw_fields(messages: DataFrame) -> DataFrame:
+    """Add `raw`: a map of the payload's top-level fields to their text, or null for a broken payload."""
+    return _with_fields(messages, F.struct(_payload_as(MapType(STRING, STRING)).alias("raw")))
+
+
 def _with_event_time(events: DataFrame) -> DataFrame:
     return _with_fields(events, F.struct(parse_event_time(F.col("timestamp")).alias("event_ts"))).drop("timestamp")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.plans.events import codecs, units
+from roadledger.plans.events import codecs, faults, units
 from roadledger.plans.events.senders import heavy_senders
 from roadledger.plans.events.timeliness import timely
 from roadledger.sources.tables import read_table
@@ -19,6 +19,16 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str, share: float = 0.01
     return heavy_senders(read_table(spark, data_dir, "topic_messages"), share)
 
 
+def payload_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that trackers leave out, mistype or add, and since when."""
+    return faults.payload_faults(read_table(spark, data_dir, "topic_messages"))
+
+
+def recovered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose lost values can be got back from the raw message."""
+    return faults.recovered_events(read_table(spark, data_dir, "topic_messages"))
+
+
 def unit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vehicle's telemetry speed is off its GPS speed."""
     gps = codecs.gps_events(archived_topic(spark, data_dir, codecs.GPS_TOPIC))

@@ -11,31 +11,22 @@ from roadledger.sources.landing import FUEL, MAINTENANCE, REGISTRY
 from roadledger.sources.scratch import materialize
 
 
-def daily_counts(assets: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_count` of each `asset` on each `dt` on which it has rows."""
-    tagged = (rows.select(F.lit(asset).alias("asset"), "dt") for asset, rows in assets.items())
-    return reduce(DataFrame.union, tagged).groupBy("asset", "dt").agg(F.count("*").alias("row_count"))
-
-
-def with_row_counts(entries: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each entry the `row_count` that its `asset` has on its `dt`, which may be 0."""
-    return entries.join(counts, ["asset", "dt"], "left").fillna({"row_count": 0})
-
-
 def landing_manifest(assets: Mapping[str, DataFrame]) -> DataFrame:
     """Each asset's row count on every day from the first landing to the last, and whether a file is missing.
 
     Registry and fuel are due daily once they have begun, and maintenance on 1 January. Assignments land
     only when a driver changes, so they are never missed.
     """
-    counts = materialize(daily_counts(assets))
+    tagged = (rows.select(F.lit(asset).alias("asset"), "dt") for asset, rows in assets.items())
+    counts = materialize(reduce(DataFrame.union, tagged).groupBy("asset", "dt").agg(F.count("*").alias("row_count")))
     calendar = counts.agg(days_from_to(F.min("dt"), F.max("dt")).alias("days"))
     entries = calendar.select(F.explode("days").alias("dt")).withColumn("asset", F.explode(F.lit(list(assets))))
 
     has_begun = F.max("row_count").over(Window.partitionBy("asset").orderBy("dt")) > 0
     asset = F.col("asset")
     is_due = (asset.isin(REGISTRY, FUEL) & has_begun) | ((asset == MAINTENANCE) & (F.dayofyear("dt") == 1))
-    return with_row_counts(entries, counts).withColumn("is_missing", is_due & (F.col("row_count") == 0))
+    counted = entries.join(counts, ["asset", "dt"], "left").fillna({"row_count": 0})
+    return counted.withColumn("is_missing", is_due & (F.col("row_count") == 0))
 
 
 def landing_delays(assignments: DataFrame, feed: DataFrame, fuel: DataFrame) -> DataFrame:

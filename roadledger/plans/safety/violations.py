@@ -60,6 +60,6 @@ def safety_violations(
     return violation_facts(flag_events(gps_events(messages), zones, limit), now=now)
 
 
-def without_copies(facts: DataFrame) -> DataFrame:
-    """One fact per reading: that with the lowest `ping_id`."""
-    return resolve_conflicts(facts, FACT_READING, ["ping_id"])
+def without_copies(facts: DataFrame, first_by: str = "ping_id") -> DataFrame:
+    """One fact per reading: the first by the given column."""
+    return resolve_conflicts(facts, FACT_READING, [first_by])

@@ -46,8 +46,7 @@ OLD_MAINTENANCE_HEADER = ("vin", "maintenance_date", "maintenance_type")
 
 # Parquet
 TOPIC_RECORD = schema(key=BINARY, value=BINARY, topic=STRING, offset=LONG, timestamp=TIMESTAMP)
-ARCHIVED_FACT = schema(
-    ping_id=LONG,
+FACT = schema(
     vin=STRING,
     driver_id=STRING,
     speed_kmph=DOUBLE,
@@ -59,8 +58,8 @@ ARCHIVED_FACT = schema(
     zone_name=STRING,
     is_violation=BOOLEAN,
     ingestion_time=TIMESTAMP,
-    event_date=DATE,
 )
+ARCHIVED_FACT = T.StructType([T.StructField("ping_id", LONG), *schema(FACT, event_date=DATE)])
 TABLES = {
     "topic_messages": schema(
         message_id=LONG, topic=STRING, message_key=STRING, payload=BINARY, received_at=TIMESTAMP

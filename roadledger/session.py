@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs the same plans again for each day, pass or micro-batch; the default cache holds too few.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream writes its updates at once, so a batch without data would have nothing to add.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,6 +1,6 @@
 """The landing area: daily CSV files under `<root>/raw/<asset>/dt=<date>/`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,14 +55,27 @@ def land_partition(rows: DataFrame, root: str, asset: str, day: date) -> None:
     csv_writer(format_for_landing(rows, asset)).save(asset_folder(root, asset, day))
 
 
-def land_days(rows: DataFrame, root: str, asset: str, even_if_empty: Iterable[date] = ()) -> None:
-    """Land each row under its own `dt` in a single write, replacing those days and the listed ones."""
+def land_by_day(rows: DataFrame, root: str, asset: str, count_days: Sequence[date] = ()) -> dict[date, int]:
+    """Replace the day of each row's `dt` in a single write, and return the rows written for the `count_days`."""
     written = Observation()
-    arranged = in_few_files(format_for_landing(rows, asset, "dt"), "dt")
-    writer = csv_writer(arranged.observe(written, F.collect_set("dt").alias("days"))).partitionBy("dt")
-    writer.option("partitionOverwriteMode", "dynamic").save(asset_folder(root, asset))
-    for day in set(even_if_empty).difference(written.get["days"]):
-        land_partition(rows.limit(0), root, asset, day)
+    counts = F.array(*(F.count_if(F.col("dt") == day) for day in count_days)).alias("counts")
+    arranged = in_few_files(format_for_landing(rows, asset, "dt"), "dt").observe(written, counts)
+    csv_writer(arranged).partitionBy("dt").option("partitionOverwriteMode", "dynamic").save(asset_folder(root, asset))
+    return dict(zip(count_days, written.get["counts"], strict=True))
+
+
+def land_days(rows: DataFrame, root: str, asset: str, days: Sequence[date], due: Sequence[date]) -> dict[date, int]:
+    """Replace the given days by their rows, and return the row count of each day that landed.
+
+    A day without rows lands as a bare header if it is `due`. If not, it lands nothing, and what an earlier
+    run left in its folder is cleared.
+    """
+    stale = landed_days(rows.sparkSession, root, asset)
+    counts = land_by_day(rows, root, asset, days)
+    for day, count in counts.items():
+        if not count and (day in due or day in stale):
+            land_partition(rows.limit(0), root, asset, day)
+    return {day: count for day, count in counts.items() if count or day in due}
 
 
 def read_days(spark: SparkSession, root: str, asset: str, days: Iterable[date]) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from roadledger.operators.joins import lookup
 from roadledger.sources import files
 from roadledger.sources.tables import empty_table
-from roadledger.sources.targets import in_few_files
+from roadledger.sources.targets import Target, in_few_files, overwrite_table
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -108,3 +109,23 @@ class PartitionedTable:
             nothing = empty_table(self.spark, self.schema).drop(self.column)
             nothing.write.mode("overwrite").parquet(self._folder(emptied))
         files.write_marker(self.spark, self._marker)
+
+
+def finish_rewrite(rows: DataFrame, target: Target) -> None:
+    """Complete a stopped rewrite of a table by `event_date`, which would later undo a plain write of the rows."""
+    if target.format == "parquet":
+        PartitionedTable.open(rows.sparkSession, target.path, rows.schema, "event_date")
+
+
+def replace_event_days(rows: DataFrame, target: Target, days: Sequence[date] | None) -> DataFrame:
+    """Replace the given days of a table by `event_date`, even by no rows, or else the whole table.
+
+    Returns the stored rows of what was replaced.
+    """
+    if not days:
+        return overwrite_table(rows, target, ["event_date"])
+    if target.format != "parquet":
+        raise ValueError(f"Single days can be replaced in a Parquet folder, but not in {target.format}.")
+    table, names = PartitionedTable.open(rows.sparkSession, target.path, rows.schema, "event_date"), set(map(str, days))
+    table.replace(names, rows.where(F.col("event_date").isin(list(days))))
+    return table.read(names)

@@ -16,7 +16,7 @@ from roadledger.sources.csv_files import DIALECT
 from roadledger.sources.partitioned import PartitionedTable
 from roadledger.sources.scratch import cached, materialize
 from roadledger.sources.targets import Target
-from roadledger.streaming.sinks import for_each_batch, run_stream, write_batch
+from roadledger.streaming.sinks import WITHOUT_PAUSE, for_each_batch, run_stream, write_batch
 
 ALERT = schema(
     transaction_id=STRING, vin=STRING, fill_time=TIMESTAMP, kmpl=DOUBLE, baseline_kmpl=DOUBLE, fill_month=DATE
@@ -31,7 +31,7 @@ def watch_fuel(
     checkpoint: str,
     min_ratio: float = mileage.POOR_MILEAGE_RATIO,
     files_per_batch: int | None = None,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep the table of poor-mileage alerts right as new and late fuel files land.
 
@@ -61,7 +61,7 @@ def watch_fuel(
             raised = _by_month(flagged.where("is_outlier"))
             alerts.replace(months, kept.select(*ALERT.names).union(raised.select(*ALERT.names)))
 
-    run_stream(for_each_batch(fills, revise), checkpoint, once)
+    run_stream(for_each_batch(fills, revise), checkpoint, trigger)
     return alerts.read().drop("fill_month")
 
 

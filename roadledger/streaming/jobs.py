@@ -1,7 +1,8 @@
 """The streaming jobs on the GPS and telemetry topics.
 
-Each runs until it is stopped or, with `once`, until it has caught up. It then returns the rows of its
-table. Started again with the same checkpoint, it goes on without losing or doubling a row.
+Each starts a batch every `trigger` interval until it is stopped or, with the trigger 'catch-up', until it
+has caught up. It then returns the rows of its table. Started again with the same checkpoint, it goes on
+without losing or doubling a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from roadledger.sources.targets import Target, overwrite_partitions, preview
 from roadledger.sources.zone_files import load_zones
 from roadledger.streaming import aggregates, sinks
 from roadledger.streaming.settling import DRIVING_SESSIONS, ZONE_TRANSITIONS, Settling, settling_sink
-from roadledger.streaming.sinks import require_own_output, run_stream, write_batch
+from roadledger.streaming.sinks import WITHOUT_PAUSE, require_own_output, run_stream, write_batch
 from roadledger.streaming.topics import LATEST, Source, read_event_stream, skip_backlog
 
 POSITION_BUCKETS = 16
@@ -40,12 +41,12 @@ def watch_violations(
     checkpoint: str,
     topic: str = GPS_TOPIC,
     limit: float = SPEED_LIMIT_KMPH,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Append every speeding or restricted-zone event to the fact table. Zones are read once per start."""
     require_own_output(spark, checkpoint, target)
     facts = safety_violations(read_event_stream(spark, source, topic), load_zones(spark, zones), limit)
-    run_stream(sinks.batch_sink(facts, target), checkpoint, once)
+    run_stream(sinks.batch_sink(facts, target), checkpoint, trigger)
     return target.read(spark, facts.schema)
 
 
@@ -56,7 +57,7 @@ def telemetry_monitor(
     target: Target | None = None,
     topic: str = TELEMETRY_TOPIC,
     start: str = LATEST,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame | None:
     """Show the first decoded telemetry events of each batch, and keep all of them if there is a target.
 
@@ -73,7 +74,8 @@ def telemetry_monitor(
         if write_batch(batch, target, batch_id):
             preview(batch, sinks.CONSOLE_ROWS)
 
-    run_stream(sinks.for_each_batch(events, show_and_keep) if target else sinks.console_sink(events), checkpoint, once)
+    sink = sinks.for_each_batch(events, show_and_keep) if target else sinks.console_sink(events)
+    run_stream(sink, checkpoint, trigger)
     return target.read(spark, TELEMETRY_EVENT) if target else None
 
 
@@ -85,7 +87,7 @@ def archive_events(
     checkpoint: str,
     gps_topic: str = GPS_TOPIC,
     telemetry_topic: str = TELEMETRY_TOPIC,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Archive sound events by day, and keep the others with their payload. Returns each message's outcome."""
     require_own_output(spark, checkpoint, target, dead_letters)
@@ -99,7 +101,7 @@ def archive_events(
         write_batch(sound(batch), target, batch_id, ["event_date"])
         write_batch(batch.where(~is_sound), dead_letters, batch_id)
 
-    run_stream(sinks.for_each_batch(events, route), checkpoint, once)
+    run_stream(sinks.for_each_batch(events, route), checkpoint, trigger)
     archived = target.read(spark, sound(events).schema)
     everything = archived.unionByName(dead_letters.read(spark, events.schema), allowMissingColumns=True)
     return everything.select("message_id", "topic", "vehicle_id", "event_ts", "outcome")
@@ -112,12 +114,12 @@ def deduplicate_events(
     checkpoint: str,
     topic: str = GPS_TOPIC,
     disorder_seconds: int = DISORDER_SECONDS,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Append each timely GPS reading once, however often it is resent."""
     require_own_output(spark, checkpoint, target)
     readings = aggregates.distinct_events(watermarked(_gps(spark, source, topic), disorder_seconds))
-    run_stream(sinks.batch_sink(readings, target), checkpoint, once)
+    run_stream(sinks.batch_sink(readings, target), checkpoint, trigger)
     return target.read(spark, readings.schema)
 
 
@@ -130,13 +132,13 @@ def count_violations(
     topic: str = GPS_TOPIC,
     limit: float = SPEED_LIMIT_KMPH,
     disorder_seconds: int = DISORDER_SECONDS,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep 15-minute violation counts per driver current."""
     events = watermarked(_gps(spark, source, topic), disorder_seconds)
     counts = _by_hour(aggregates.violation_windows(events, load_zones(spark, zones), limit), "window_start")
     table = PartitionedTable.open(spark, output, counts.schema, "epoch_hour")
-    run_stream(sinks.upsert_sink(counts, table, ["window_start", "driver_id"]), checkpoint, once)
+    run_stream(sinks.upsert_sink(counts, table, ["window_start", "driver_id"]), checkpoint, trigger)
     return table.read().drop("epoch_hour")
 
 
@@ -148,7 +150,7 @@ def count_zone_occupancy(
     checkpoint: str,
     topic: str = GPS_TOPIC,
     disorder_seconds: int = DISORDER_SECONDS,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep the exact number of vehicles per zone and sliding half hour current."""
     events = watermarked(_gps(spark, source, topic), disorder_seconds)
@@ -165,7 +167,7 @@ def count_zone_occupancy(
         overwrite_partitions(occupancy(hours), Target(output), ["epoch_hour"])
 
     keys = ["step_start", "zone_order", "zone_name", "vehicle_id"]
-    run_stream(sinks.upsert_sink(sightings, presence, keys, then=recount), checkpoint, once)
+    run_stream(sinks.upsert_sink(sightings, presence, keys, then=recount), checkpoint, trigger)
     return Target(output).read(spark, occupancy(set()).schema).drop("epoch_hour")
 
 
@@ -177,14 +179,14 @@ def compare_topics(
     gps_topic: str = GPS_TOPIC,
     telemetry_topic: str = TELEMETRY_TOPIC,
     disorder_seconds: int = DISORDER_SECONDS,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep a minute-by-minute comparison of each vehicle's two units current."""
     gps = watermarked(_gps(spark, source, gps_topic), disorder_seconds)
     telemetry = watermarked(_telemetry(spark, source, telemetry_topic), disorder_seconds)
     minutes = _by_hour(topic_comparison(gps, telemetry), "minute_ts")
     table = PartitionedTable.open(spark, output, minutes.schema, "epoch_hour")
-    run_stream(sinks.upsert_sink(minutes, table, ["vin", "minute_ts"]), checkpoint, once)
+    run_stream(sinks.upsert_sink(minutes, table, ["vin", "minute_ts"]), checkpoint, trigger)
     return table.read().drop("epoch_hour")
 
 
@@ -195,7 +197,7 @@ def track_positions(
     checkpoint: str,
     gps_topic: str = GPS_TOPIC,
     telemetry_topic: str = TELEMETRY_TOPIC,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep each vehicle's last known position, from either topic, current."""
     reports = aggregates.position_reports(_both_topics(spark, source, gps_topic, telemetry_topic))
@@ -206,7 +208,7 @@ def track_positions(
         buckets = table.partitions_of(batch)
         table.replace(buckets, aggregates.latest_positions(table.read(buckets).unionByName(batch)))
 
-    run_stream(sinks.for_each_batch(reports, upsert), checkpoint, once)
+    run_stream(sinks.for_each_batch(reports, upsert), checkpoint, trigger)
     return table.read().drop("bucket")
 
 
@@ -217,11 +219,11 @@ def track_sessions(
     checkpoint: str,
     topic: str = TELEMETRY_TOPIC,
     disorder_seconds: int = DISORDER_SECONDS,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep a table of driving sessions, open ones included, and mark those that ended on the move."""
     events = _of_vehicles(_telemetry(spark, source, topic)).select("vin", "event_ts", "speed_kmph", "received_at")
-    return _settle(events, DRIVING_SESSIONS, output, checkpoint, disorder_seconds, once)
+    return _settle(events, DRIVING_SESSIONS, output, checkpoint, disorder_seconds, trigger)
 
 
 def watch_geofences(
@@ -232,13 +234,13 @@ def watch_geofences(
     checkpoint: str,
     topic: str = GPS_TOPIC,
     disorder_seconds: int = DISORDER_SECONDS,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Raise one alert when a vehicle enters a restricted zone and one when it leaves."""
     placed = _of_vehicles(_gps(spark, source, topic)).where(has_position())
     points = placed.select("vin", "event_ts", "message_id", "latitude", "longitude", "received_at")
     events = tag_zones(points, load_zones(spark, zones))
-    return _settle(events, ZONE_TRANSITIONS, output, checkpoint, disorder_seconds, once)
+    return _settle(events, ZONE_TRANSITIONS, output, checkpoint, disorder_seconds, trigger)
 
 
 def watch_drivers(
@@ -248,7 +250,7 @@ def watch_drivers(
     target: Target,
     checkpoint: str,
     topic: str = TELEMETRY_TOPIC,
-    once: bool = False,
+    trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Alert on telemetry from a driver other than the assigned one. The feed is read once per start."""
     require_own_output(spark, checkpoint, target)
@@ -267,7 +269,7 @@ def watch_drivers(
         with cached(alerts(batch)) as found:
             write_batch(found, target, batch_id)
 
-    run_stream(sinks.for_each_batch(events, append), checkpoint, once)
+    run_stream(sinks.for_each_batch(events, append), checkpoint, trigger)
     return target.read(spark, alerts(empty_table(spark, events.schema)).schema)
 
 
@@ -293,9 +295,9 @@ def _by_hour(rows: DataFrame, time: str) -> DataFrame:
 
 
 def _settle(
-    events: DataFrame, settling: Settling, output: str, checkpoint: str, disorder_seconds: int, once: bool
+    events: DataFrame, settling: Settling, output: str, checkpoint: str, disorder_seconds: int, trigger: str
 ) -> DataFrame:
     spark, target = events.sparkSession, Target(output)
     require_own_output(spark, checkpoint, target)
-    run_stream(settling_sink(events, settling, target, checkpoint, disorder_seconds), checkpoint, once)
+    run_stream(settling_sink(events, settling, target, checkpoint, disorder_seconds), checkpoint, trigger)
     return target.read(spark, settling.results(empty_table(spark, settling.state_schema)).drop("is_settled").schema)

@@ -24,7 +24,7 @@ from roadledger.plans.tracks.points import MAX_GAP_SECONDS, TRACK_ORDER
 from roadledger.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
 from roadledger.sources import files
 from roadledger.sources.targets import Target, overwrite_table
-from roadledger.streaming.sinks import for_each_batch, replace_batch, write_batch
+from roadledger.streaming.sinks import for_each_batch, replace_batch, warn_if_dropped, write_batch
 
 UNSETTLED_BATCH = -1
 STILL_MOVING_KMPH = 20
@@ -56,12 +56,14 @@ def settling_sink(
     def process(batch: DataFrame, batch_id: int) -> None:
         old, new = (Target(files.join(checkpoint, f"carried-{turn % 2}")) for turn in (batch_id - 1, batch_id))
         reached = int(files.read_marker(spark, files.join(old.path, "_FRONTIER")) or 0)
-        last_arrival = batch.agg(F.max(to_epoch("received_at"))).first()[0] or 0
-        frontier = max(reached, last_arrival - TOLERANCE_SECONDS - disorder_seconds)
-
         # As under a watermark, an event that comes later than the stated disorder allows is ignored.
-        admitted = batch.where(to_epoch("event_ts") >= reached)
-        advanced = settling.advance(old.read(spark, settling.state_schema), admitted, from_epoch(F.lit(frontier)))
+        in_time = to_epoch("event_ts") >= reached
+        last_arrival, dropped = batch.agg(F.max(to_epoch("received_at")), F.count_if(~in_time)).first()
+        warn_if_dropped(batch_id, dropped)
+        frontier = max(reached, (last_arrival or 0) - TOLERANCE_SECONDS - disorder_seconds)
+
+        state = old.read(spark, settling.state_schema)
+        advanced = settling.advance(state, batch.where(in_time), from_epoch(F.lit(frontier)))
         results = settling.results(overwrite_table(advanced, new))
         files.write_marker(spark, files.join(new.path, "_FRONTIER"), str(frontier))
         write_batch(results.where("is_settled").drop("is_settled"), target, batch_id)

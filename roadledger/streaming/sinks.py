@@ -14,6 +14,8 @@ from roadledger.sources.targets import Target, append_table, count_rows, overwri
 from roadledger.streaming.topics import has_started
 
 CONSOLE_ROWS = 20
+WITHOUT_PAUSE, CATCH_UP = "0 seconds", "catch-up"
+CHECK_SECONDS = 10
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +25,32 @@ def checkpointed(writer: DataStreamWriter, checkpoint: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", checkpoint)
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Run a stream until it is stopped or, with `once`, until it has caught up with its source."""
-    writer = checkpointed(writer, checkpoint)
-    query = (writer.trigger(availableNow=True) if once else writer).start()
+def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: str = WITHOUT_PAUSE) -> StreamingQuery:
+    """Run a stream until it is stopped, starting a batch every `trigger` interval, such as '30 seconds'.
+
+    With the trigger `CATCH_UP` it ends once it has read what the source held at its start.
+    """
+    timing = {"availableNow": True} if trigger == CATCH_UP else {"processingTime": trigger}
+    query = checkpointed(writer, checkpoint).trigger(**timing).start()
+    has_ended, last_checked = False, -1
     try:
-        query.awaitTermination()
+        while not has_ended:
+            has_ended = query.awaitTermination(CHECK_SECONDS)
+            for progress in query.recentProgress:
+                if progress.numInputRows and progress.batchId > last_checked:
+                    last_checked, states = progress.batchId, progress.stateOperators
+                    warn_if_dropped(last_checked, sum(state.numRowsDroppedByWatermark for state in states))
     finally:
         query.stop()
     return query
 
 
+def warn_if_dropped(batch_id: int, rows: int) -> None:
+    """Report timely events that came too far out of arrival order to be used. None should."""
+    if rows:
+        log.warning("batch_id=%d dropped=%d: messages are further out of order than disorder_seconds", batch_id, rows)
+
+
 def require_own_output(spark: SparkSession, checkpoint: str, *targets: Target) -> None:
     """Refuse to pair a new checkpoint with earlier output: its batch numbers would overwrite that output."""
     for target in targets:
@@ -75,9 +92,14 @@ def write_batch(rows: DataFrame, target: Target, batch_id: int, partition_by: Se
     return written
 
 
+def batch_folder(table: str, batch_id: int) -> str:
+    """The partition of a table that one micro-batch owns."""
+    return files.join(table, f"batch_id={batch_id}")
+
+
 def replace_batch(rows: DataFrame, target: Target, batch_id: int) -> None:
     """Replace one `batch_id=` partition of a folder, even by no rows."""
-    target.writer(rows).mode("overwrite").save(files.join(target.path, f"batch_id={batch_id}"))
+    target.writer(rows).mode("overwrite").save(batch_folder(target.path, batch_id))
 
 
 def batch_sink(stream: DataFrame, target: Target) -> DataStreamWriter:

@@ -31,7 +31,7 @@ def test_brokers_and_warehouse_tables_are_given_as_words():
         format="kafka", options={"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092"}
     )
     assert options.target == Target(format="bigquery", options={"table": "fleet.violations"})
-    assert (options.limit, options.topic, options.once) == (90.0, "gps", False)
+    assert (options.limit, options.topic, options.trigger) == (90.0, "gps", "0 seconds")
 
 
 def test_dates_and_flags_are_typed():

@@ -88,12 +88,13 @@ def test_each_run_date_gets_its_own_state(spark, caught_up):
     ]
 
 
-def test_single_days_stops_and_reruns_give_the_same_as_one_catch_up(spark, inputs, caught_up, tmp_path):
+@pytest.mark.parametrize(("marker", "saved"), [(2, FIRST), (4, SECOND)], ids=["between manifests", "between states"])
+def test_single_days_stops_and_reruns_give_the_same_as_one_catch_up(spark, inputs, caught_up, tmp_path, marker, saved):
     root = str(tmp_path)
     daily_landing(spark, inputs, root, FIRST)
-    with stopped_at(files, "write_marker", call=2):
+    with stopped_at(files, "write_marker", call=marker):
         daily_landing(spark, inputs, root)
-    assert saved_states(spark, root).latest_day() == SECOND
+    assert saved_states(spark, root).latest_day() == saved
     daily_landing(spark, inputs, root, SECOND)
 
     assert_as_defined(daily_landing(spark, inputs, root), "daily_run_manifest", inputs)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from roadledger.functions.times import format_iso, format_utc, parse_date, parse_event_time, utc_date
 from roadledger.jobs.events import replay_pings
 from roadledger.plans.events.codecs import decode_gps, decode_telemetry, encode_events
+from roadledger.plans.events.faults import payload_faults, recovered_events
 from roadledger.plans.events.senders import heavy_senders
 from roadledger.plans.layouts import conform
 from roadledger.schemas import TELEMETRY_EVENT
-from tests.building import at, frame, rows_of, table
+from tests.building import at, frame, message, rows_of, table
 from tests.comparing import assert_as_defined
 
 
@@ -79,6 +80,31 @@ def test_a_broken_payload_decodes_to_nulls():
     assert rows_of(decoded, *TELEMETRY_EVENT.names) == [(None,) * 6] * len(payloads)
 
 
+def test_faults_are_named_and_what_they_hide_is_recovered():
+    sound = {"vin": "V", "driver_id": "D", "speed": 5, "lat": 1, "long": 2, "event_timestamp": at(0).isoformat()}
+    misnamed = {name: value for name, value in sound.items() if name != "lat"} | {"latitude": 1.5, "driver_id": None}
+    # All but the first message are corrupted on purpose.
+    messages = [
+        message(1, "telemetry", 0, **sound),
+        message(2, "telemetry", 1, **sound | {"speed": "120.5", "event_timestamp": "soon"}),
+        message(3, "telemetry", 2, **misnamed),
+        (4, "telemetry", "V", b'{"vin": "V", "unit": {"id": 1}', at(3)),
+    ]
+    assert rows_of(payload_faults(table("topic_messages", messages)), "field", "fault", "messages", "first_seen") == [
+        (None, "broken", 1, at(3)),
+        ("driver_id", "null", 1, at(2)),
+        ("event_timestamp", "unreadable", 1, at(1)),
+        ("lat", "missing", 1, at(2)),
+        ("latitude", "undeclared", 1, at(2)),
+        ("speed", "unreadable", 1, at(1)),
+    ]
+    recovered = recovered_events(table("topic_messages", messages))
+    assert rows_of(recovered, "message_id", "latitude", "speed_kmph", "recovered") == [
+        (2, 1.0, 120.5, "speed_kmph"),
+        (3, 1.5, 5.0, "latitude"),
+    ]
+
+
 def test_encoding_rounds_halves_up_and_writes_nulls_out():
     rows = [
         (1, None, 'Ø "1"\n', None, 1.0000005, -2.0000005, 110.5, at(0.25), at(1)),

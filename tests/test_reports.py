@@ -71,6 +71,8 @@ REPORTS = {
     "current_state": fleet.current_state,
     "landing_delays": fleet.landing_delays,
     "vehicle_utilisation": fleet.vehicle_utilisation,
+    "payload_faults": events.payload_faults,
+    "recovered_events": events.recovered_events,
     "unit_calibration": events.unit_calibration,
     "driver_shifts": tracks.driver_shifts,
     "shared_driver_ids": tracks.shared_driver_ids,

@@ -13,8 +13,9 @@ from roadledger.schemas import TABLES
 from roadledger.sources.tables import table_path
 from roadledger.sources.targets import Target
 from roadledger.streaming import jobs
+from roadledger.streaming.folding import fold_live_violations
 from roadledger.streaming.fuel_alerts import watch_fuel
-from roadledger.streaming.sinks import write_batch
+from roadledger.streaming.sinks import CATCH_UP, write_batch
 from roadledger.streaming.topics import Source, as_messages, publish_events, reader_options
 from tests.building import at, deliver, frame, message, rows_of, write_file, write_tables
 from tests.comparing import assert_as_defined
@@ -44,7 +45,7 @@ def feed(spark, tmp_path):
         if len(messages):
             deliver(messages, tmp_path / "topics")
         source, checkpoint = Source(str(tmp_path / "topics")), str(tmp_path / "checkpoint")
-        return job(spark, source=source, checkpoint=checkpoint, once=True, **arguments)
+        return job(spark, source=source, checkpoint=checkpoint, trigger=CATCH_UP, **arguments)
 
     return deliver_and_run
 
@@ -99,6 +100,25 @@ def test_only_batches_with_violations_are_written_and_reported(spark, feed, zone
         jobs.watch_violations(spark, Source(str(tmp_path / "topics")), checkpoint=str(tmp_path / "other"), **arguments)
 
 
+def test_live_facts_are_folded_by_day_as_the_stream_goes_on(spark, feed, rough_dir, tmp_path):
+    live, folded = tmp_path / "live", tmp_path / "folded"
+    arguments = {"zones": table_path(rough_dir, "restricted_zones"), "target": Target(str(live))}
+    assert fold_live_violations(spark, str(live), str(folded)).isEmpty()
+
+    messages = pq.read_table(table_path(rough_dir, "topic_messages"))
+    third = len(messages) // 3
+    feed(jobs.watch_violations, messages[:third], **arguments)
+    feed(jobs.watch_violations, messages[third:-third], **arguments)
+    fold_live_violations(spark, str(live), str(folded))
+    # A folded batch is never opened again, or this made-up junk would fail the read.
+    write_file(live / "batch_id=0" / "junk.parquet", "junk")
+    feed(jobs.watch_violations, messages[third:], **arguments)
+
+    facts = fold_live_violations(spark, str(live), str(folded))
+    assert_as_defined(facts, "folded_violations", rough_dir, ignoring=["ingestion_time"])
+    assert all(len(list(day.glob("*.parquet"))) == 1 for day in folded.glob("event_date=*"))
+
+
 def test_the_monitor_can_start_with_new_records_only(feed, tmp_path, capsys):
     target = Target(str(tmp_path / "seen"))
     assert feed(jobs.telemetry_monitor, [telemetry(0, 0, 0, vin="backlog")], target=target).isEmpty()
@@ -110,10 +130,10 @@ def test_the_monitor_can_start_with_new_records_only(feed, tmp_path, capsys):
 def test_the_monitor_reads_lines_of_text_and_needs_no_target(spark, tmp_path):
     write_file(tmp_path / "lines" / "a.txt", '{"vin": "V", "speed": 7}', "no JSON")
     source = Source(str(tmp_path / "lines"), "text")
-    assert jobs.telemetry_monitor(spark, source, str(tmp_path / "shown"), start="earliest", once=True) is None
+    assert jobs.telemetry_monitor(spark, source, str(tmp_path / "shown"), start="earliest", trigger=CATCH_UP) is None
     assert (tmp_path / "shown" / "commits" / "0").exists()
     kept = jobs.telemetry_monitor(
-        spark, source, str(tmp_path / "kept"), Target(str(tmp_path / "t")), start="earliest", once=True
+        spark, source, str(tmp_path / "kept"), Target(str(tmp_path / "t")), start="earliest", trigger=CATCH_UP
     )
     assert rows_of(kept, "vin", "speed") == [(None, None), ("V", 7)]
 
@@ -125,6 +145,15 @@ def test_a_wrong_clock_does_not_make_the_watermark_drop_timely_events(feed, tmp_
     assert rows_of(readings, "event_ts") == [(at(100),), (at(500),), (at(1_900),)]
 
 
+@pytest.mark.parametrize("job", [jobs.compare_topics, jobs.track_sessions])
+def test_messages_beyond_the_stated_disorder_are_reported(feed, tmp_path, caplog, job):
+    for number, second in enumerate([50_000, 50_001]):
+        feed(job, [gps(-number, second, second), telemetry(number, second, second)], output=str(tmp_path / "t"))
+    assert not caplog.messages
+    feed(job, [telemetry(2, 0, 0)], output=str(tmp_path / "t"))
+    assert "dropped=1" in caplog.text
+
+
 def test_a_delayed_event_joins_two_sessions(feed, tmp_path):
     def sessions_after(*messages):
         table = feed(jobs.track_sessions, list(messages), output=str(tmp_path / "t"), disorder_seconds=0)
@@ -159,7 +188,7 @@ def test_late_fuel_files_add_correct_and_withdraw_alerts(spark, tmp_path):
         lines = (f"{name},{name[0]},{liters},{km},2024-{when} 08:00:00" for name, liters, km, when in fills)
         write_file(tmp_path / "raw" / "fuel_transactions" / f"dt=2024-{day}" / "fuel.csv", header, *lines)
         alerts = watch_fuel(
-            spark, str(tmp_path), data_dir, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), once=True
+            spark, str(tmp_path), data_dir, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), trigger=CATCH_UP
         )
         return rows_of(alerts, "transaction_id", "kmpl")
 
@@ -181,7 +210,7 @@ def test_fuel_alerts_over_several_batches_equal_the_outlier_report(spark, rough_
         )
     paths = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
     assert_as_defined(
-        watch_fuel(spark, str(tmp_path), rough_dir, *paths, files_per_batch=1, once=True), "fuel_alerts", rough_dir
+        watch_fuel(spark, str(tmp_path), rough_dir, *paths, files_per_batch=1, trigger=CATCH_UP), "fuel_alerts", rough_dir
     )
 
 
@@ -192,7 +221,7 @@ def test_a_stream_of_pings_can_be_published_and_consumed(spark, rough_dir, tmp_p
     query.processAllAvailable()
     query.stop()
     target = Target(str(tmp_path / "seen"))
-    seen = jobs.telemetry_monitor(spark, Source(topic), str(tmp_path / "consumed"), target, start="earliest", once=True)
+    seen = jobs.telemetry_monitor(spark, Source(topic), str(tmp_path / "consumed"), target, start="earliest", trigger=CATCH_UP)
     assert seen.where("vin IS NOT NULL").count() == len(pq.read_table(Path(archive))["vehicle_id"].drop_null())
 
 
