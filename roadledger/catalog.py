@@ -1,7 +1,7 @@
 """Everything that the command line offers."""
 
 from roadledger.jobs import assignments as assignment_jobs
-from roadledger.jobs import daily
+from roadledger.jobs import daily, loading
 from roadledger.jobs import events as event_jobs
 from roadledger.jobs import fleet as fleet_jobs
 from roadledger.jobs import fuel as fuel_jobs
@@ -17,6 +17,8 @@ from roadledger.streaming import folding, fuel_alerts
 from roadledger.streaming import jobs as streams
 
 JOBS = (
+    loading.load_landed_files,
+    loading.load_table,
     assignment_jobs.build_asset_history,
     assignment_jobs.merge_asset_history,
     assignment_jobs.ingest_assignments,
@@ -38,6 +40,7 @@ JOBS = (
     streams.watch_violations,
     folding.fold_live_violations,
     streams.telemetry_monitor,
+    streams.record_topics,
     streams.archive_events,
     streams.deduplicate_events,
     streams.count_violations,

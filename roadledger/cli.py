@@ -18,6 +18,25 @@ from roadledger.streaming.topics import Source
 
 _PLACE_HELP = "a Parquet folder, or format=NAME followed by path=PATH and OPTION=VALUE words"
 
+# What the options mean that many commands share.
+_HELP = {
+    "archive": "Parquet files with the columns of gps_pings",
+    "checkpoint": "the folder in which the stream keeps its progress",
+    "cutoff": "learn from the days before this one, and score the others",
+    "data_dir": "the folder of fleet tables, each called NAME.parquet",
+    "days": "dates, as yyyy-MM-dd",
+    "disorder_seconds": "how far out of arrival order messages may be read",
+    "limit": "the speed limit in km/h",
+    "min_ratio": "a fill is poor below this share of the baseline mileage",
+    "model_dir": "the folder that keeps the trained versions",
+    "multiline": "allow line breaks inside quotes, at the price of one task per file",
+    "output": "the Parquet folder that the job keeps up",
+    "root": "the landing area, which holds raw/ASSET/dt=DATE/",
+    "score_only": "use the current version in --model-dir instead of training",
+    "trigger": "the time between batches, as in '30 seconds', or 'catch-up' to stop at the end of the backlog",
+    "zones": "the zone file, or a .parquet table of zones",
+}
+
 # From Python a job may write to a scratch folder, but that would be gone when the command ends.
 _OUTPUTS = ("target", "quarantine", "output", "root")
 
@@ -43,6 +62,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     settings = {"required": True} if default is inspect.Parameter.empty else {"default": default}
+    settings["help"] = _HELP.get(name, "")
     if kind is bool:
         settings["action"] = "store_true"
     elif kind in (Target, Source):
@@ -52,7 +72,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
             kind, settings["nargs"] = typing.get_args(kind)[0], "+"
         settings["type"] = date.fromisoformat if kind is date else kind
         if settings.get("default") is not None:
-            settings["help"] = "default: %(default)s"
+            settings["help"] = f"{settings['help']} (default: %(default)s)".strip()
     parser.add_argument(f"--{name.replace('_', '-')}", **settings)
 
 

@@ -74,14 +74,15 @@ def daily_landing(
     """Run one date, or all dates of the trip sheets, and return the manifest of what landed.
 
     Registry and fuel land on every run, assignments when a driver changed, the maintenance calendar on
-    1 January or when forced, and the zone file on request. Earlier dates that are still to do are run
-    too. A run starts from the state saved before it and saves its own last, so a rerun or restart never
-    advances the state twice. A dry run reports the same manifest and writes nothing.
+    1 January or, when forced, on the last date run, and the zone file on request. Earlier dates that are
+    still to do are run too. A run starts from the state saved before it and saves its own last, so a rerun
+    or restart never advances the state twice. A dry run reports the same manifest and writes nothing.
     """
     root = root or scratch_folder(spark, "landing")
     states = saved_states(spark, root)
     backlog = _Backlog.find(states, data_dir, run_date)
-    new_years = [day for day in backlog.days if force_maintenance or (day.month, day.day) == (1, 1)]
+    forced = backlog.days[-1:] if force_maintenance else []
+    new_years = [day for day in backlog.days if day in forced or (day.month, day.day) == (1, 1)]
     due = {REGISTRY: backlog.days, ASSIGNMENTS: [], MAINTENANCE: new_years, FUEL: backlog.days}
     rows = _rows_to_land(spark, data_dir, backlog, due)
 

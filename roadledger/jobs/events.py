@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from roadledger.functions.times import on_days, utc_date
 from roadledger.plans.events.codecs import TELEMETRY_TOPIC, conform_events, decode_telemetry
 from roadledger.plans.tracks.points import kept_pings, rejected_pings
-from roadledger.schemas import TABLES, TOPIC_RECORD
+from roadledger.schemas import TOPIC_RECORD
 from roadledger.sources.partitioned import replace_event_days
-from roadledger.sources.tables import read_table, table_path
+from roadledger.sources.tables import read_table, read_table_at, table_path
 from roadledger.sources.targets import Target, or_scratch, overwrite_table
 from roadledger.streaming.topics import as_messages, publish_events
 
@@ -23,7 +23,7 @@ def build_event_table(spark: SparkSession, data_dir: str, target: Target | None
 
 def publish_pings(spark: SparkSession, archive: str, target: Target, topic: str = TELEMETRY_TOPIC) -> None:
     """Publish a Parquet archive of pings as telemetry records, to a broker or a topic folder."""
-    publish_events(spark.read.schema(TABLES["gps_pings"]).parquet(archive), target, topic)
+    publish_events(read_table_at(spark, archive, "gps_pings"), target, topic)
 
 
 def replay_pings(spark: SparkSession, data_dir: str, folder: Target | None = None) -> DataFrame:

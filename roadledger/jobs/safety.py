@@ -16,10 +16,10 @@ from roadledger.plans.safety.violations import (
     without_copies,
 )
 from roadledger.plans.safety.zones import audit_zones
-from roadledger.schemas import ARCHIVED_FACT, TABLES
+from roadledger.schemas import ARCHIVED_FACT
 from roadledger.sources.partitioned import PartitionedTable, finish_rewrite, replace_event_days
 from roadledger.sources.scratch import materialize
-from roadledger.sources.tables import read_tables, table_path
+from roadledger.sources.tables import read_table_at, read_tables, table_path
 from roadledger.sources.targets import Target, append_table, or_scratch, overwrite_partitions
 from roadledger.sources.zone_files import load_zones, read_zones
 
@@ -50,7 +50,7 @@ def backfill_violations(
 
     With `days`, only the pings and facts of those event days are read and written.
     """
-    pings = spark.read.schema(TABLES["gps_pings"]).parquet(archive).where(on_days("event_ts", days))
+    pings = read_table_at(spark, archive, "gps_pings").where(on_days("event_ts", days))
     facts = dated_facts(pings, load_zones(spark, zones), limit)
     if append:
         finish_rewrite(facts, target)

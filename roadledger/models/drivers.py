@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.concurrency import side_by_side
 from roadledger.functions.times import utc_date
-from roadledger.models.store import save_and_load
+from roadledger.models.store import current_version
 from roadledger.periods import TRACKING_CUTOFF
 from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, is_overspeeding
 from roadledger.plans.tracks.points import MOVING_KMPH, has_speed
@@ -66,11 +66,19 @@ def fit_risk(days: DataFrame) -> PipelineModel:
 
 
 def driver_risk_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: date = TRACKING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = TRACKING_CUTOFF,
+    score_only: bool = False,
 ) -> DataFrame:
     """Learn from the days before the cut-off, save the model, and give each later driver-day its risk of speeding."""
     days = materialize(driver_days(read_table(spark, data_dir, "gps_pings")))
-    model = save_and_load(spark, fit_risk(days.where(F.col("event_date") < cutoff)), model_path)
+
+    def train(path: str) -> None:
+        fit_risk(days.where(F.col("event_date") < cutoff)).save(path)
+
+    model = PipelineModel.load(current_version(spark, model_dir, train, score_only))
     scored = model.transform(days.where(F.col("event_date") >= cutoff))
     return scored.select("driver_id", "event_date", "sped", vector_to_array(F.col("probability"))[1].alias("risk"))
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import utc_date
+from roadledger.models.store import current_version
 from roadledger.operators.joins import lookup
 from roadledger.periods import FUEL_CUTOFF
 from roadledger.plans.fleet.reports import enrich_registry
 from roadledger.plans.fuel.reports import fuel_efficiency
 from roadledger.sources.scratch import materialize
-from roadledger.sources.targets import Target, or_scratch, overwrite_table
 
 # A longer distance between two fills is a mistyped odometer.
 MAX_FILL_KM = 2_000
@@ -45,11 +45,19 @@ def predict(model: DataFrame, fills: DataFrame) -> DataFrame:
 
 
 def fuel_use_model(
-    spark: SparkSession, data_dir: str, model: Target | None = None, cutoff: date = FUEL_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = FUEL_CUTOFF,
+    score_only: bool = False,
 ) -> DataFrame:
     """Learn fuel use from the fills before the cut-off, save the model, and predict the later fills with it."""
     usable = fuel_efficiency(spark, data_dir).where((F.col("kmpl") > 0) & (F.col("distance_km") <= MAX_FILL_KM))
     fills = materialize(usable.select("transaction_id", "vin", "fill_time", "distance_km", "fuel_liters"))
     is_training = utc_date("fill_time") < cutoff
-    saved = overwrite_table(fit(fills.where(is_training), enrich_registry(spark, data_dir)), or_scratch(spark, model))
+
+    def train(path: str) -> None:
+        fit(fills.where(is_training), enrich_registry(spark, data_dir)).write.parquet(path)
+
+    saved = spark.read.parquet(current_version(spark, model_dir, train, score_only))
     return predict(saved, fills.where(~is_training))

@@ -1,14 +1,27 @@
-"""Saving fitted Spark ML models."""
+"""A folder of model versions. Training adds one and then makes it current, so a failed run harms no other."""
+
+import logging
+from collections.abc import Callable
+from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from roadledger.sources import files
 from roadledger.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
-def save_and_load(spark: SparkSession, model: PipelineModel, path: str | None) -> PipelineModel:
-    """Save a model to a new path and load it back, so that scores come from what was really saved."""
-    path = path or files.join(scratch_folder(spark, "model"), "model")
-    model.save(path)
-    return PipelineModel.load(path)
+def current_version(spark: SparkSession, folder: str | None, train: Callable[[str], None], score_only: bool) -> str:
+    """The path to load a model from. Unless `score_only`, `train` first saves a new version to the path it is given."""
+    folder = folder or scratch_folder(spark, "model")
+    marker = files.join(folder, "_CURRENT")
+    if not score_only:
+        version = f"trained-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+        train(files.join(folder, version))
+        files.write_marker(spark, marker, version)
+    version = files.read_marker(spark, marker)
+    if not version:
+        raise ValueError(f"{folder} holds no trained model to score with.")
+    log.info("model=%s version=%s", folder, version)
+    return files.join(folder, version)

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import haversine_km
 from roadledger.functions.times import DAY, seconds_between, to_epoch, utc_date
-from roadledger.models.store import save_and_load
+from roadledger.models.store import current_version
 from roadledger.operators.joins import lookup
 from roadledger.periods import TRACKING_CUTOFF
 from roadledger.plans.tracks.reports import trip_segments
 from roadledger.sources import files
-from roadledger.sources.scratch import materialize, scratch_folder
-from roadledger.sources.targets import Target, overwrite_table
+from roadledger.sources.scratch import materialize
 
 FEATURES = ("log_km", "log_km_squared", "clock_sin", "clock_cos")
 
@@ -60,15 +59,23 @@ def predict(regression: PipelineModel, paces: DataFrame, trips: DataFrame) -> Da
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: date = TRACKING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = TRACKING_CUTOFF,
+    score_only: bool = False,
 ) -> DataFrame:
     """Learn from the trips that end before the cut-off, save the model, and predict those that start after."""
-    model_path = model_path or scratch_folder(spark, "model")
     timed = trip_segments(spark, data_dir).withColumn("actual_seconds", seconds_between("start_ts", "end_ts"))
     trips = materialize(with_features(timed.drop("points", "distance_km")))
 
-    regression, paces = fit(trips.where(utc_date("end_ts") < cutoff))
-    regression = save_and_load(spark, regression, files.join(model_path, "regression"))
-    paces = overwrite_table(paces, Target(files.join(model_path, "paces")))
+    def train(path: str) -> None:
+        regression, paces = fit(trips.where(utc_date("end_ts") < cutoff))
+        regression.save(files.join(path, "regression"))
+        paces.write.parquet(files.join(path, "paces"))
+
+    saved = current_version(spark, model_dir, train, score_only)
+    regression = PipelineModel.load(files.join(saved, "regression"))
+    paces = spark.read.parquet(files.join(saved, "paces"))
     predicted = predict(regression, paces, trips.where(utc_date("start_ts") >= cutoff))
     return predicted.select("vin", "start_ts", "actual_seconds", "predicted_seconds")

@@ -8,7 +8,7 @@ from roadledger.periods import TRACKING_END, TRACKING_START
 from roadledger.plans.assignments.reports import daily_roster, feed_history
 from roadledger.plans.fleet import maintenance, manifests, registry, state, summary
 from roadledger.plans.fuel import mileage, purchases
-from roadledger.sources.landing import ASSIGNMENTS, FUEL, MAINTENANCE, REGISTRY
+from roadledger.sources.landing import TABLE_NAMES
 from roadledger.sources.tables import read_table, read_tables
 
 TABLES_WITH_VEHICLES = (
@@ -21,12 +21,6 @@ TABLES_WITH_VEHICLES = (
     "vehicle_state",
     "trip_sheets",
 )
-ASSET_TABLES = {
-    REGISTRY: "vehicle_registry",
-    ASSIGNMENTS: "assignment_feed",
-    MAINTENANCE: "maintenance_schedules",
-    FUEL: "fuel_transactions",
-}
 
 
 def enrich_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +39,7 @@ def orphan_vins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows per asset and day, and the due files that are missing."""
-    assets = {asset: read_table(spark, data_dir, table) for asset, table in ASSET_TABLES.items()}
+    assets = {asset: read_table(spark, data_dir, table) for asset, table in TABLE_NAMES.items()}
     return manifests.landing_manifest(assets)
 
 

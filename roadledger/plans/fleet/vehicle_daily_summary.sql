@@ -16,4 +16,4 @@ SELECT d.vin, event_date, driver_id, daily_rate, pings, violations,
        EXISTS (FROM maintenance_schedules m WHERE m.vin = d.vin AND service_date = event_date) AS service_planned
 FROM days d
 LEFT JOIN asset_history h
-  ON h.vin = d.vin AND start_date <= event_date AND event_date < coalesce(end_date, DATE '9999-12-31')
+  ON h.vin = d.vin AND start_date <= event_date AND (end_date IS NULL OR event_date < end_date)

@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of the names that are in a folder, found without listing it."""
+    system, located = locate(spark, folder)
+    return [name for name in names if system.exists(located.suffix(f"/{name}"))]
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     system, located = locate(spark, folder)

@@ -26,6 +26,13 @@ FILE_SCHEMAS = {
     MAINTENANCE: schemas.MAINTENANCE_FILE,
     FUEL: schemas.FUEL_FILE,
 }
+# The Parquet table that holds each asset once it is loaded.
+TABLE_NAMES = {
+    REGISTRY: "vehicle_registry",
+    ASSIGNMENTS: "assignment_feed",
+    MAINTENANCE: "maintenance_schedules",
+    FUEL: "fuel_transactions",
+}
 OLDER_HEADERS = {REGISTRY: schemas.OLD_REGISTRY_HEADER, MAINTENANCE: schemas.OLD_MAINTENANCE_HEADER}
 
 # Decimal places of the numbers in landed files.

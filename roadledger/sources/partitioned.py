@@ -45,9 +45,12 @@ class PartitionedTable:
     def _marker(self) -> str:
         return files.join(self.path, "_PENDING_REWRITE")
 
-    def partitions(self) -> list[str]:
-        """The stored partitions."""
-        return files.partition_values(self.spark, self.path, self.column)
+    def partitions(self, among: Collection[str] | None = None) -> list[str]:
+        """The stored partitions. Asking about some of them takes no longer as the table grows."""
+        if among is None:
+            return files.partition_values(self.spark, self.path, self.column)
+        folders = {f"{self.column}={name}": name for name in sorted(among)}
+        return [folders[folder] for folder in files.existing(self.spark, self.path, folders)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in."""
@@ -63,7 +66,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        names = [name for name in self.partitions() if partitions is None or name in partitions]
+        names = self.partitions(partitions)
         if not names:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -84,7 +87,7 @@ class PartitionedTable:
         if not partitions:
             return
         rows = in_few_files(rows.select(*self.schema.names), self.column)
-        if set(partitions).isdisjoint(self.partitions()):
+        if not self.partitions(partitions):
             self._overwrite(rows)
             return
         staging = f"_staging-{uuid.uuid4().hex}"
@@ -105,7 +108,7 @@ class PartitionedTable:
     def _publish(self, staging: str, partitions: list[str]) -> None:
         staged = PartitionedTable(self.spark, files.join(self.path, staging), self.schema, self.column)
         self._overwrite(staged.read())
-        for emptied in set(partitions).intersection(self.partitions()).difference(staged.partitions()):
+        for emptied in self.partitions(set(partitions).difference(staged.partitions())):
             nothing = empty_table(self.spark, self.schema).drop(self.column)
             nothing.write.mode("overwrite").parquet(self._folder(emptied))
         files.write_marker(self.spark, self._marker)

@@ -20,7 +20,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of `schemas.TABLES` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_table_at(spark, table_path(data_dir, name), name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read such a table from any path, leaving out partition columns that are not its own."""
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return rows.drop(*set(rows.columns).difference(TABLES[name].names))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -30,7 +36,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(1).where("false").select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 """Places that results are written to: folders of files, or tables behind a connector."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,8 @@ from roadledger.sources.tables import empty_table
 FILE_FORMATS = frozenset({"avro", "csv", "json", "orc", "parquet"})
 PREVIEW_ROWS = 50
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Target:
@@ -31,6 +34,10 @@ class Target:
         if self.is_folder and not self.path:
             raise ValueError(f"A {self.format} target needs a path.")
 
+    def __str__(self) -> str:
+        """A name for logs. It leaves the options out, as they may hold credentials."""
+        return self.path or self.options.get("table", self.format)
+
     @property
     def is_folder(self) -> bool:
         """Whether the target is a plain folder of files."""
@@ -70,6 +77,7 @@ def overwrite_table(rows: DataFrame, target: Target, partition_by: Sequence[str]
     if target.is_folder:
         writer = writer.option("partitionOverwriteMode", "static")
     writer.save(target.path)
+    log.info("replaced=%s", target)
     return target.read(rows.sparkSession, rows.schema)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from roadledger.schemas import TABLES, ZONE
+from roadledger.schemas import ZONE
+from roadledger.sources.tables import read_table_at
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +25,7 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 def load_zones(spark: SparkSession, path: str) -> DataFrame:
     """The zones of a `.parquet` table that has their `zone_order`, or else of a zone file."""
     if str(path).rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLES["restricted_zones"]).parquet(path)
+        return read_table_at(spark, path, "restricted_zones")
     return read_zones(spark, path)
 
 

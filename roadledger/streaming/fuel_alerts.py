@@ -1,7 +1,5 @@
 """Poor-mileage alerts that follow the fuel files as they land."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +74,6 @@ def _fills_to_judge(fills: DataFrame, changed: DataFrame, first_month: str) -> D
         return resolve_conflicts(rows, ["vin"], [F.desc(name) for name in mileage.FILL_ORDER.order])
 
     # The months before the batch's first are cut down to a row per vehicle before anything is shuffled.
-    is_recent = F.col("fill_month") >= date.fromisoformat(first_month)
+    is_recent = F.col("fill_month") >= F.lit(first_month).cast("date")
     affected = lookup(newest(fills.where(~is_recent)).union(fills.where(is_recent)), changed, ["vin"], "inner")
     return newest(affected.where("fill_time < since")).union(affected.where("fill_time >= since"))

@@ -18,11 +18,11 @@ from roadledger.plans.events.units import topic_comparison
 from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, safety_violations
 from roadledger.plans.safety.zones import tag_zones
 from roadledger.plans.tracks.points import has_position
-from roadledger.schemas import TELEMETRY_EVENT
+from roadledger.schemas import TABLES, TELEMETRY_EVENT
 from roadledger.sources import files
 from roadledger.sources.partitioned import PartitionedTable
 from roadledger.sources.scratch import cached, materialize
-from roadledger.sources.tables import empty_table
+from roadledger.sources.tables import empty_table, table_path
 from roadledger.sources.targets import Target, overwrite_partitions, preview
 from roadledger.sources.zone_files import load_zones
 from roadledger.streaming import aggregates, sinks
@@ -79,6 +79,30 @@ def telemetry_monitor(
     return target.read(spark, TELEMETRY_EVENT) if target else None
 
 
+def record_topics(
+    spark: SparkSession,
+    source: Source,
+    data_dir: str,
+    checkpoint: str,
+    gps_topic: str = GPS_TOPIC,
+    telemetry_topic: str = TELEMETRY_TOPIC,
+    trigger: str = WITHOUT_PAUSE,
+) -> DataFrame:
+    """Fill the tables `topic_messages` and `gps_pings`, unfiltered, for the batch reports. Returns the pings."""
+    raw, pings = (Target(table_path(data_dir, name)) for name in ("topic_messages", "gps_pings"))
+    require_own_output(spark, checkpoint, raw, pings)
+    topic = F.when(F.col("topic") == gps_topic, GPS_TOPIC).otherwise(TELEMETRY_TOPIC)
+    messages = read_event_stream(spark, source, gps_topic, telemetry_topic).withColumn("topic", topic)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, raw, batch_id)
+        events = codecs.gps_events(batch.where(F.col("topic") == GPS_TOPIC)).withColumnRenamed("message_id", "ping_id")
+        write_batch(events.select(*TABLES["gps_pings"].names), pings, batch_id)
+
+    run_stream(sinks.for_each_batch(messages, record), checkpoint, trigger)
+    return pings.read(spark, TABLES["gps_pings"])
+
+
 def archive_events(
     spark: SparkSession,
     source: Source,

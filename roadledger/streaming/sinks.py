@@ -88,7 +88,7 @@ def write_batch(rows: DataFrame, target: Target, batch_id: int, partition_by: Se
         overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), target, [*partition_by, "batch_id"])
     else:
         replace_batch(rows, target, batch_id)
-    log.info("batch_id=%d rows=%d target=%s", batch_id, written, target.path or target.format)
+    log.info("batch_id=%d rows=%d target=%s", batch_id, written, target)
     return written
 
 

@@ -1,5 +1,6 @@
 """Accuracy on held-out days, independence from them, and planted anomalies."""
 
+import os
 from datetime import date
 
 import numpy as np
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from roadledger.definitions import definition
 from roadledger.models import drivers, forecasts, fuel_use
 from roadledger.models.routes import find_detours
+from roadledger.models.store import current_version
 from roadledger.models.tampering import score_vehicle_days
 from roadledger.models.trip_duration import trip_duration_model
 from roadledger.plans.tracks.points import track_points
 from tests.building import at, frame, message, pings, rows_of, table
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 DAY = 86_400
 
@@ -55,7 +57,27 @@ def test_speeding_risk_ranks_held_out_days(spark, large_dir, tmp_path):
     sped, clean = days.sped.sum(), (~days.sped).sum()
     area_under_curve = (days.risk.rank()[days.sped].sum() - sped * (sped + 1) / 2) / (sped * clean)
     assert area_under_curve >= 0.7 and days.risk.between(0, 1).all()
-    assert PipelineModel.load(str(tmp_path / "model")).stages
+    (version,) = (tmp_path / "model").glob("trained-*")
+    assert PipelineModel.load(str(version)).stages
+
+
+@pytest.mark.parametrize("model", [fuel_use.fuel_use_model, drivers.driver_risk_model, trip_duration_model])
+def test_a_saved_model_scores_without_training_again(spark, small_dir, tmp_path, model):
+    trained = model(spark, small_dir, str(tmp_path))
+    assert_same_rows(model(spark, small_dir, str(tmp_path), score_only=True), trained)
+    assert len(list(tmp_path.glob("trained-*"))) == 1
+
+
+def test_a_failed_training_leaves_the_last_version_current(spark, tmp_path):
+    def fail(_path):
+        raise OSError("made-up failure")
+
+    with pytest.raises(ValueError, match="no trained model"):
+        current_version(spark, str(tmp_path), fail, score_only=True)
+    first, second = (current_version(spark, str(tmp_path), os.mkdir, score_only=False) for _ in range(2))
+    with pytest.raises(OSError, match="made-up"):
+        current_version(spark, str(tmp_path), fail, score_only=False)
+    assert first != second == current_version(spark, str(tmp_path), fail, score_only=True)
 
 
 def test_risk_features_know_nothing_of_their_own_day():
