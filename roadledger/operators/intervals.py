@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import MINUTE, seconds_between, time_slot
+from roadledger.functions.times import HOUR, seconds_between, time_slot
 from roadledger.operators.joins import block_join
+from roadledger.operators.sequences import with_running_max
+from roadledger.operators.slices import Ordering, in_slices
 from roadledger.sources.scratch import materialize_measured
 
-LOOKUP_SLOT_SECONDS = 15 * MINUTE
 SCALE_GROWTH = 8
 
 
@@ -40,41 +41,26 @@ def sessions(spans: DataFrame, key: str, gap_seconds: int, *aggregates: Column)
 
 
 def with_version(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    at: Column,
-    start: str,
-    end: str,
-    slot_seconds: int = LOOKUP_SLOT_SECONDS,
+    events: DataFrame, versions: DataFrame, key: str, at: Column, start: str, end: str, slice_seconds: int = HOUR
 ) -> DataFrame:
     """Add `version`: a struct of the key's row of `versions` that covers the event, or null.
 
     Times are whole epoch seconds. A key's versions must not overlap; each includes its start and
-    excludes its end, and a null end never ends. A range join on the key alone would compare each event
-    with the key's whole history. Here an event meets only the versions that start in its own time slot
-    and the last one before it. Both inputs are read twice.
+    excludes its end, and a null end never ends. A range join would compare each event with the key's
+    whole history. Here both go on one time line, along which the latest version is carried forward.
+    Both inputs are read several times.
     """
     version = F.struct(start, *(name for name in versions.columns if name not in (key, start)))
-    starting = versions.select(
-        F.col(key).alias("_key"), F.floor(F.col(start) / slot_seconds).alias("_slot"), version.alias("version")
-    )
-    slot = F.floor(at / slot_seconds)
-    asked = events.select(F.col(key).alias("_key"), slot.alias("_slot")).dropna().distinct()
-    closing = starting.groupBy("_key", "_slot").agg(F.max("version").alias("version"))
-
-    # A slot's question, having no version, sorts before the slot's own closing version.
-    so_far = Window.partitionBy("_key").orderBy("_slot", F.col("version").isNotNull())
-    inherited = (
-        asked.unionByName(closing, allowMissingColumns=True)
-        .withColumn("_inherited", F.last("version", ignorenulls=True).over(so_far))
-        .where(F.col("version").isNull() & F.col("_inherited").isNotNull())
-        .select("_key", "_slot", F.col("_inherited").alias("version"))
-    )
-    found = F.col("version")
-    covers = (found[start] <= at) & (found[end].isNull() | (at < found[end]))
-    matches = (F.col(key) == F.col("_key")) & (slot == F.col("_slot")) & covers
-    return events.join(starting.unionByName(inherited), matches, "left").drop("_key", "_slot")
+    starts = versions.where(F.isnotnull(key)).select(key, F.col(start).alias("_at"), version.alias("_version"))
+    # A version has no turn, so it precedes the events of its second. Their turns let a crowd of them be cut.
+    asked = events.withColumns({"_at": at, "_turn": F.xxhash64(*events.columns)})
+    time_line, period = Ordering([key], ["_at", "_turn"]), F.floor(F.col("_at") / slice_seconds)
+    lined_up = in_slices(asked.unionByName(starts, allowMissingColumns=True), time_line, period)
+
+    latest = F.col("_latest")
+    covering = F.when(latest[end].isNull() | (F.col("_at") < latest[end]), latest)
+    answered = with_running_max(lined_up, time_line, "_latest", F.col("_version")).where(F.isnotnull("_turn"))
+    return answered.select(*events.columns, covering.alias("version"))
 
 
 def overlapping_pairs(

@@ -75,7 +75,7 @@ def feed_continuity_audit(feed: DataFrame) -> DataFrame:
 def with_assignment(rows: DataFrame, history: DataFrame, time: str) -> DataFrame:
     """Add the `assigned_driver` and `region` of each row's `vin` at that time; null without a version.
 
-    Both inputs are read twice, so materialize or cache costly ones.
+    Both inputs are read several times, so materialize or cache costly ones.
     """
     versions = history.select("vin", "start_timestamp", "end_timestamp", "driver_id", "region")
     covered = with_version(rows, versions, "vin", to_epoch(time), "start_timestamp", "end_timestamp")

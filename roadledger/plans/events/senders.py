@@ -5,20 +5,27 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SKETCHES_PER_MERGE = 512
+
 
 def heavy_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys that send at least `share` of their topic's keyed messages, with estimated counts.
 
-    Each task keeps one frequent-items sketch per topic, so nothing is shuffled per key. A sketch of m
-    items errs by at most 3.5 / m of the total, which is held under a tenth of the share. The cut lies
-    that much below the share: no key at the share is missed, and none under 80% of it is reported.
+    Each task keeps one frequent-items sketch per topic, so nothing is shuffled per key, and the sketches
+    are merged in two steps, so no task receives them all. A sketch of m items errs by at most 3.5 / m of
+    the total, which is held under a tenth of the share. The cut lies that much below the share: no key at
+    the share is missed, and none under 80% of it is reported.
     """
-    cut = 0.9 * share
-    sketch = F.expr(f"approx_top_k(message_key, {math.ceil(2 / share)}, {math.ceil(50 / share)})")
+    cut, tracked = 0.9 * share, math.ceil(50 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(message_key, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)})")
     return (
         messages.where(F.col("message_key").isNotNull())
+        .withColumn("merger", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("topic", "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("messages"))
         .groupBy("topic")
-        .agg(sketch.alias("leaders"), F.count("*").alias("topic_total"))
+        .agg(leaders.alias("leaders"), F.sum("messages").alias("topic_total"))
         .select("topic", F.inline("leaders").alias("message_key", "est_messages"), "topic_total")
         .where(F.col("est_messages") >= cut * F.col("topic_total"))
     )

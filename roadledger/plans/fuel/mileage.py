@@ -91,7 +91,7 @@ def driver_fuel_waste(flagged: DataFrame, feed_history: DataFrame) -> DataFrame:
     excess = F.when(F.col("is_outlier"), F.col("fuel_liters") - F.col("distance_km") / F.col("baseline_kmpl"))
     judged = flagged.where(F.isnotnull("is_outlier")).select("vin", "fill_time", "is_outlier", excess.alias("excess"))
     return (
-        with_assignment(materialize(judged), feed_history, "fill_time")
+        with_assignment(materialize(judged), materialize(feed_history), "fill_time")
         .groupBy(F.col("assigned_driver").alias("driver_id"))
         .agg(
             F.count("*").alias("fills"),

@@ -28,7 +28,8 @@ def violation_attribution(flagged: DataFrame, feed_history: DataFrame) -> DataFr
         .when(F.col("assigned_driver") == F.col("reported_driver"), "match")
         .otherwise("mismatch")
     )
-    return with_assignment(materialize(violations), feed_history, "event_ts").withColumn("outcome", outcome)
+    assigned = with_assignment(materialize(violations), materialize(feed_history), "event_ts")
+    return assigned.withColumn("outcome", outcome)
 
 
 def driver_safety_scorecard(flagged: DataFrame) -> DataFrame:

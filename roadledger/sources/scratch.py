@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from roadledger.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -27,10 +30,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = files.join(_shared_folder(spark), f"roadledger-{label}-{uuid.uuid4().hex}")
     system, located = files.locate(spark, folder)
     system.mkdirs(located)
-    system.deleteOnExit(located)
+    if (made := _made_in_scope.get()) is None:
+        system.deleteOnExit(located)
+    else:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, so that a stream does not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, located = files.locate(spark, folder)
+            system.delete(located, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy of them.
 

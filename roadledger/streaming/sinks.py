@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadledger.sources import files
 from roadledger.sources.partitioned import PartitionedTable
-from roadledger.sources.scratch import cached
+from roadledger.sources.scratch import cached, scratch_scope
 from roadledger.sources.targets import Target, append_table, count_rows, overwrite_partitions
 from roadledger.streaming.topics import has_started
 
@@ -67,7 +67,7 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]
     """Hand each micro-batch to a function that may read it many times; the source is read once."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(batch.sparkSession), cached(batch):
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_cached)

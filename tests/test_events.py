@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import format_iso, format_utc, parse_date, parse_event_time, utc_date
 from roadledger.jobs.events import replay_pings
+from roadledger.plans.events import senders
 from roadledger.plans.events.codecs import decode_gps, decode_telemetry, encode_events
 from roadledger.plans.events.faults import payload_faults, recovered_events
 from roadledger.plans.events.senders import heavy_senders
@@ -138,7 +139,9 @@ def test_older_layouts_get_the_common_names():
     assert rows_of(conform(registry, "registry")) == [("a", "Van", 2020, None)]
 
 
-def test_heavy_senders_stand_out_from_more_keys_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("per_merge", [2, senders.SKETCHES_PER_MERGE])
+def test_heavy_senders_stand_out_from_more_keys_than_the_sketch_holds(spark, monkeypatch, per_merge):
+    monkeypatch.setattr(senders, "SKETCHES_PER_MERGE", per_merge)
     key = F.expr("""
         CASE WHEN id % 3 = 0 THEN 'flood' WHEN id % 300 IN (1, 2, 4) THEN 'at the share'
              WHEN id % 300 IN (5, 7) THEN 'below' ELSE string(id) END

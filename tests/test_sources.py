@@ -12,7 +12,7 @@ from roadledger.jobs.safety import check_zone_file
 from roadledger.sources.csv_files import read_csv
 from roadledger.sources.landing import REGISTRY, read_landed
 from roadledger.sources.partitioned import PartitionedTable
-from roadledger.sources.scratch import materialize, scratch_folder
+from roadledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from roadledger.sources.tables import read_table
 from roadledger.sources.targets import Target, append_table, count_rows, overwrite_table, preview
 from roadledger.sources.zone_files import read_zones, write_zones
@@ -117,6 +117,13 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope(spark):
+        inside = scratch_folder(spark, "inside")
+    assert Path(outside).exists() and not Path(inside).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
