@@ -1,6 +1,6 @@
 """Jobs that keep the two assignment histories."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from roadledger.periods import OPENING_DAY
 from roadledger.plans.assignments import feed, history
 from roadledger.schemas import ASSIGNMENT_FILE, BOOLEAN, FEED_FILE, STRING, schema
 from roadledger.sources import files, landing
-from roadledger.sources.csv_files import read_csv
+from roadledger.sources.csv_files import read_csv, read_csv_columns
 from roadledger.sources.partitioned import PartitionedTable
 from roadledger.sources.scratch import materialize, scratch_folder
 from roadledger.sources.snapshots import Snapshots
@@ -21,7 +21,7 @@ REFRESHED_HISTORY = schema(FEED_FILE, status=STRING, rebuilt=BOOLEAN)
 
 def build_asset_history(spark: SparkSession, csv_path: str, target: Target, multiline: bool = False) -> DataFrame:
     """Replace the asset history by that of the assignment CSV, and print its first rows."""
-    assignments = read_csv(spark, csv_path, ASSIGNMENT_FILE, multiline=multiline)
+    assignments = read_csv_columns(spark, csv_path, ASSIGNMENT_FILE, multiline=multiline)
     stored = overwrite_table(history.asset_history(assignments), target)
     preview(stored)
     return stored
@@ -84,7 +84,7 @@ def refresh_feed_history(
     the history of the day before is stored first.
     """
     rows = read_table(spark, data_dir, "assignment_feed")
-    run_date = run_date or rows.agg(F.max("dt")).first()[0] or date.today()
+    run_date = run_date or rows.agg(F.max("dt")).first()[0] or datetime.now(UTC).date()
     copies = Snapshots(spark, output or scratch_folder(spark, "feed-history"), REFRESHED_HISTORY)
 
     base_day = copies.latest_day(before=run_date)

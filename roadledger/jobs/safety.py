@@ -66,18 +66,23 @@ def rebuild_violation_facts(spark: SparkSession, data_dir: str, target: Target |
     return backfill_violations(spark, archive, zones, or_scratch(spark, target))
 
 
-def compact_violations(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite the fact table's days that have copied facts or several small files. Returns counts per day."""
+def compact_violations(spark: SparkSession, table: str, days: list[date] | None = None) -> DataFrame:
+    """Rewrite the fact table's days that have copied facts or several small files. Returns counts per day.
+
+    With `days`, only those are looked at.
+    """
     facts = PartitionedTable.open(spark, table, ARCHIVED_FACT, "event_date")
+    chosen = set(map(str, days)) if days else None
     before = materialize(
-        facts.read()
+        facts.read(chosen)
         .groupBy("event_date")
         .agg(F.count("*").alias("rows_before"), F.count_distinct(F.struct(*FACT_READING)).alias("readings"))
     )
-    days = {*facts.partitions_of(before.where("rows_before > readings")), *facts.fragmented(SMALL_FILE_BYTES)}
-    facts.replace(days, without_copies(facts.read(days)))
+    with_copies = facts.partitions_of(before.where("rows_before > readings"))
+    to_repair = {*with_copies, *facts.fragmented(SMALL_FILE_BYTES, chosen)}
+    facts.replace(to_repair, without_copies(facts.read(to_repair)))
 
-    after = facts.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
+    after = facts.read(chosen).groupBy("event_date").agg(F.count("*").alias("rows_after"))
     counts = lookup(before.drop("readings"), after, ["event_date"], nulls_match=True)
     return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 

@@ -1,8 +1,8 @@
 """The usual routes between places, and trips that stray from them.
 
-A lane's usual route is the set of map cells that a good share of its past trips drove through, widened
-by one cell. Several alternatives can be usual at once. Trips are matched against that set by a join, and
-never against each other.
+A lane's usual route is the set of map cells that a good share of its past trips, in either direction,
+drove through, widened by one cell. Several alternatives can be usual at once. Trips are matched against
+that set by a join, and never against each other. A trip on a new lane can be judged by its length only.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.geo import map_cell
+from roadledger.functions.geo import haversine_km, map_cell
 from roadledger.functions.times import time_slot, utc_date
 from roadledger.operators.joins import lookup
 from roadledger.periods import TRACKING_CUTOFF
@@ -25,7 +25,7 @@ PIECE_KM = 0.5
 
 # A lane needs this many past trips, and a cell this share of them, to be usual.
 MIN_LANE_TRIPS, USUAL_SHARE = 3, 0.25
-# A detour is off the usual route for this distance and this share of its length.
+# A trip must be off the usual route, or longer than it, by this distance and this share of its length.
 DETOUR_KM, DETOUR_SHARE = 2.0, 0.1
 
 
@@ -58,17 +58,34 @@ def usual_routes(past_cells: DataFrame, lanes: DataFrame) -> DataFrame:
     return corridor.select("lane", *CELL).distinct()
 
 
+def _labelled_trips(points: DataFrame, cutoff: date) -> DataFrame:
+    """The trips between two cells, with their undirected `lane`, their `direct_km` and whether each `is_past`."""
+    ends = (F.array(f"{end}_lat", f"{end}_lon") for end in ("from", "to"))
+    return with_lane(trip_segments(points)).select(
+        *TRIP,
+        "end_ts",
+        "driver_id",
+        *LANE,
+        "distance_km",
+        haversine_km(*map(F.col, ("start_lat", "start_lon", "end_lat", "end_lon"))).alias("direct_km"),
+        F.flatten(F.sort_array(F.array(*ends))).alias("lane"),
+        (utc_date("end_ts") < cutoff).alias("is_past"),
+    )
+
+
 def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
     """Measure each trip that ends on or after the cut-off against the routes of those before it.
 
-    `off_route_km`, `off_route_share` and `is_detour` are null where the lane has too few past trips.
+    `off_route_km`, `off_route_share` and `is_detour` are null where the lane has too few past trips. There
+    `usual_km` is the direct distance times the fleet's usual factor, so `is_overlong` covers every trip.
     """
-    labels = F.struct(*LANE).alias("lane"), (utc_date("end_ts") < cutoff).alias("is_past")
-    trips = materialize(with_lane(trip_segments(points)).select(*TRIP, "end_ts", "driver_id", "distance_km", *labels))
+    trips = materialize(_labelled_trips(points, cutoff))
+    # Where routes of several lengths are usual, this is the longest of them.
+    usual_length = F.percentile_approx("distance_km", 1 - USUAL_SHARE)
     lanes = (
         trips.where("is_past")
         .groupBy("lane")
-        .agg(F.count("*").alias("past_trips"), F.percentile_approx("distance_km", 0.5).alias("usual_km"))
+        .agg(F.count("*").alias("past_trips"), usual_length.alias("usual_km"))
         .where(F.col("past_trips") >= MIN_LANE_TRIPS)
     )
     cells = materialize(trip_cells(track_steps(points), lookup(trips, lanes, ["lane"], "left_semi")))
@@ -79,6 +96,9 @@ def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
     )
     off_route = F.when(F.isnotnull("past_trips"), F.coalesce("km", F.lit(0.0)))
     share = F.try_divide(off_route, F.greatest("distance_km", off_route))
+    winding = trips.where("is_past").agg(F.percentile_approx(F.try_divide("distance_km", "direct_km"), 0.5))
+    usual_km = F.coalesce("usual_km", F.col("direct_km") * winding.scalar(), "direct_km")
+    is_overlong = F.col("distance_km") - usual_km >= F.greatest(F.lit(DETOUR_KM), usual_km * DETOUR_SHARE)
     return (
         lookup(trips.where("NOT is_past"), lanes, ["lane"])
         .join(astray, TRIP, "left")
@@ -86,13 +106,14 @@ def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
             *TRIP,
             "end_ts",
             "driver_id",
-            "lane.*",
+            *LANE,
             "distance_km",
             "past_trips",
-            "usual_km",
+            usual_km.alias("usual_km"),
             off_route.alias("off_route_km"),
             share.alias("off_route_share"),
             ((off_route >= DETOUR_KM) & (share >= DETOUR_SHARE)).alias("is_detour"),
+            is_overlong.alias("is_overlong"),
         )
     )
 

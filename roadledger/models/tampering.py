@@ -3,7 +3,8 @@
 There are four signals, each a plain quantity that an investigator can check:
 
 - `untracked_km`: how far the vehicle turned out to have moved while its tracker was silent;
-- `jumps`: steps that no vehicle can drive, as spoofed positions give;
+- `jumps`: steps that no vehicle can drive, as spoofed positions give; a fast logger's are counted per
+  hundred steps, as it meets more chance errors;
 - `disagreeing_minutes`: minutes in which its two units reported different speeds;
 - `excess_liters`: fuel beyond what the distance needs at the vehicle's own usual mileage.
 
@@ -33,6 +34,8 @@ KEY = ["vin", "event_date"]
 
 # A tracker may buffer for days, but an event older than this on arrival comes from a wrong clock.
 MAX_BUFFER_SECONDS = 30 * 86_400
+# An ordinary tracker reports no more steps than this in a day.
+USUAL_STEPS = 100
 # Values within about 5% of each other count as equally bad.
 GRADES_PER_E_FOLD = 20
 
@@ -49,7 +52,8 @@ def _track_signals(pings: DataFrame) -> DataFrame:
     steps = track_steps(track_points(pings.where(delay.between(-TOLERANCE_SECONDS, MAX_BUFFER_SECONDS))))
     unseen = (F.col("step_seconds") > MAX_GAP_SECONDS) & (F.col("step_km") > MIN_JUMP_KM) & ~F.col("is_jump")
     untracked_km = sum_or_zero(F.when(unseen, F.col("step_km")))
-    return _per_day(steps, "to_ts", untracked_km=untracked_km, jumps=F.count_if("is_jump"))
+    jumps = F.count_if("is_jump") * USUAL_STEPS / F.greatest(F.count("*"), F.lit(USUAL_STEPS))
+    return _per_day(steps, "to_ts", untracked_km=untracked_km, jumps=jumps)
 
 
 def _unit_signals(gps: DataFrame, telemetry: DataFrame) -> DataFrame:

@@ -41,6 +41,14 @@ def read_csv(
     return reader.csv(path, schema, enforceSchema=True)
 
 
+def read_csv_columns(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
+    """Read the schema's columns by name, from files that may order them otherwise or have further ones."""
+    text = spark.read.options(**DIALECT, multiLine=multiline).csv(path, enforceSchema=False)
+    if missing := set(schema.names).difference(map(str.lower, text.columns)):
+        raise ValueError(f"The header of {path} lacks {sorted(missing)}.")
+    return text.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
+
+
 def _require_header(lines: DataFrame, headers: Sequence[Sequence[str]]) -> None:
     accepted = [",".join(header) for header in headers]
     is_header = F.lower(F.translate("value", '"\ufeff', "")).isin(accepted)

@@ -57,12 +57,14 @@ class PartitionedTable:
         name = F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
         return sorted(row[0] for row in rows.select(name).distinct().collect())
 
-    def fragmented(self, small_bytes: int) -> list[str]:
+    def fragmented(self, small_bytes: int, among: Collection[str] | None = None) -> list[str]:
         """The partitions that have more than one file below the given size."""
-        if not self.partitions():
+        folders = [self._folder(name) for name in self.partitions(among)]
+        if not folders:
             return []
-        listing = self.spark.read.format("binaryFile").load(self.path).where(F.col("length") < small_bytes)
-        return self.partitions_of(listing.groupBy(self.column).count().where("count > 1"))
+        listing = self.spark.read.format("binaryFile").option("basePath", self.path).load(folders)
+        small = listing.where(F.col("length") < small_bytes)
+        return self.partitions_of(small.groupBy(self.column).count().where("count > 1"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""

@@ -23,7 +23,7 @@ from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
 from roadledger.plans.tracks.points import MAX_GAP_SECONDS, TRACK_ORDER
 from roadledger.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
 from roadledger.sources import files
-from roadledger.sources.targets import Target, overwrite_table
+from roadledger.sources.targets import Target
 from roadledger.streaming.sinks import for_each_batch, replace_batch, warn_if_dropped, write_batch
 
 UNSETTLED_BATCH = -1
@@ -64,8 +64,10 @@ def settling_sink(
 
         state = old.read(spark, settling.state_schema)
         advanced = settling.advance(state, batch.where(in_time), from_epoch(F.lit(frontier)))
-        results = settling.results(overwrite_table(advanced, new))
+        new.writer(advanced).mode("overwrite").save(new.path)
         files.write_marker(spark, files.join(new.path, "_FRONTIER"), str(frontier))
+
+        results = settling.results(new.read(spark, settling.state_schema))
         write_batch(results.where("is_settled").drop("is_settled"), target, batch_id)
         replace_batch(results.where("NOT is_settled").drop("is_settled"), target, UNSETTLED_BATCH)
 

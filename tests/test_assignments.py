@@ -46,6 +46,15 @@ def test_asset_history_from_csv_is_replaced_by_a_rerun(spark, tmp_path, capsys):
     ]
 
 
+def test_asset_history_finds_its_columns_by_name(spark, tmp_path):
+    target = Target(str(tmp_path / "out"))
+    wide = write_file(tmp_path / "wide.csv", "depot,assignment_date,VIN,daily_rate,driver_id", "X,2024-03-01,V1,7,D1")
+    assert rows_of(jobs.build_asset_history(spark, wide, target)) == [("V1", "D1", 7, march(1), None, "IN-TRANSIT")]
+    with pytest.raises(ValueError, match="lacks .*daily_rate"):
+        jobs.build_asset_history(spark, write_file(tmp_path / "narrow.csv", "vin,driver_id,assignment_date"), target)
+    assert spark.read.parquet(target.path).count() == 1
+
+
 def test_ingest_splits_the_file_and_a_wrong_header_changes_nothing(spark, tmp_path):
     lines = [" Vé1 ,D1,10,2024-03-01", ",D1,10,x", "V1,,10,x", "V1,,0,2024-03-01", "V1,D1,ten,2024-03-01"]
     outputs = Target(str(tmp_path / "typed")), Target(str(tmp_path / "quarantine"))

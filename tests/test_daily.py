@@ -17,9 +17,8 @@ MIDNIGHT = 1_735_776_000
 
 
 def sheet(day, number, vin, driver, km):
-    return f"T{number}", vin, driver, 200.125, "North", km, 10.005, datetime(
-        2025, 1, day.day, 8, 0, 0, 900_000, UTC
-    ), day
+    fill_time = datetime(2025, 1, day.day, 8, 0, 0, 900_000, UTC)
+    return f"T{number}", vin, driver, 200.125, "North", km, 10.005, fill_time, day
 
 
 TABLES = {

@@ -182,6 +182,14 @@ def test_only_a_trip_off_all_usual_routes_is_a_detour():
         "elsewhere": None,
     }
 
+    back = [(*ping[:3], 2.21 - ping[3], 60) for ping in trip("back by the south", 10, -0.02)]
+    judged = find_detours(track_points(pings(past + later + back + trip("winding", 10, 0.02, 9))), date(2024, 12, 25))
+    assert rows_of(judged.where("is_overlong"), "vin", "is_detour") == [
+        ("back by the south", True),
+        ("south", True),
+        ("winding", None),
+    ]
+
 
 def test_tampering_scores_rank_combined_signals_above_single_ones():
     honest = [f"honest {n}" for n in range(30)]
@@ -211,3 +219,12 @@ def test_tampering_scores_rank_combined_signals_above_single_ones():
         ("two speeds", "disagreeing_minutes"),
     ]
     assert {row[1:] for row in ranked[5:]} == {(None, 0)}
+
+
+def test_a_fast_logger_is_not_suspected_for_its_many_chance_errors():
+    def track(vin, points, glitch_every):
+        return [(vin, 10 * n, 5 if n % glitch_every == 1 else 1, 1, 50) for n in range(points)]
+
+    readings = track("fast", 5_000, 500) + track("spoofed", 30, 10) + track("sound", 30, 1)
+    scores = score_vehicle_days(pings(readings), table("topic_messages", []), table("fuel_transactions", []))
+    assert [vin for _, vin in rows_of(scores, "score", "vin")] == ["sound", "fast", "spoofed"]

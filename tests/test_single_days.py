@@ -45,6 +45,13 @@ def test_a_backfill_replaces_its_days_even_by_nothing(backfill):
     assert rows_of(backfill(days=[TUESDAY], limit=200), "ping_id") == [(0,), (4,)]
 
 
+def test_a_compaction_looks_only_at_its_days(spark, backfill, tmp_path):
+    backfill()
+    backfill(append=True)
+    assert rows_of(compact_violations(spark, str(tmp_path), [TUESDAY])) == [(TUESDAY, 4, 1, 3)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "ping_id") == [(0,), (0,), (1,), (4,), (4,)]
+
+
 def test_facts_appended_after_a_stopped_compaction_survive_its_rerun(spark, backfill, tmp_path):
     backfill()
     with stopped_at(PartitionedTable, "_overwrite"):

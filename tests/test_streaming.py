@@ -200,18 +200,19 @@ def test_late_fuel_files_add_correct_and_withdraw_alerts(spark, tmp_path):
 
 
 def test_fuel_alerts_over_several_batches_equal_the_outlier_report(spark, rough_dir, tmp_path):
-    fills = pq.read_table(table_path(rough_dir, "fuel_transactions")).to_pandas().rename(
-        columns={"fill_time": "timestamp"}
-    )
+    fills = pq.read_table(table_path(rough_dir, "fuel_transactions")).to_pandas()
+    fills = fills.rename(columns={"fill_time": "timestamp"})
+    # A made-up fill from a card reader whose clock was never set. As a vehicle's only one, it raises no alert.
+    unset = "transaction_id,vin,fuel_liters,odometer_reading,timestamp", "T,lone,1,1,0001-01-01 00:00:00"
+    write_file(tmp_path / "raw" / "fuel_transactions" / "dt=2024-09-01" / "fuel.csv", *unset)
     for month, rows in fills.groupby(fills["dt"].map(lambda day: day.replace(day=1))):
         write_file(
             tmp_path / "raw" / "fuel_transactions" / f"dt={month}" / "fuel.csv",
             rows.drop(columns="dt").to_csv(index=False),
         )
     paths = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
-    assert_as_defined(
-        watch_fuel(spark, str(tmp_path), rough_dir, *paths, files_per_batch=1, trigger=CATCH_UP), "fuel_alerts", rough_dir
-    )
+    alerts = watch_fuel(spark, str(tmp_path), rough_dir, *paths, files_per_batch=1, trigger=CATCH_UP)
+    assert_as_defined(alerts, "fuel_alerts", rough_dir)
 
 
 def test_a_stream_of_pings_can_be_published_and_consumed(spark, rough_dir, tmp_path):
@@ -220,8 +221,8 @@ def test_a_stream_of_pings_can_be_published_and_consumed(spark, rough_dir, tmp_p
     query = publish_events(live, Target(topic), "telemetry", str(tmp_path / "published"))
     query.processAllAvailable()
     query.stop()
-    target = Target(str(tmp_path / "seen"))
-    seen = jobs.telemetry_monitor(spark, Source(topic), str(tmp_path / "consumed"), target, start="earliest", trigger=CATCH_UP)
+    target, checkpoint = Target(str(tmp_path / "seen")), str(tmp_path / "consumed")
+    seen = jobs.telemetry_monitor(spark, Source(topic), checkpoint, target, start="earliest", trigger=CATCH_UP)
     assert seen.where("vin IS NOT NULL").count() == len(pq.read_table(Path(archive))["vehicle_id"].drop_null())
 
 
