@@ -15,10 +15,6 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
 
     All that have begun run to their end before a failure is raised. They share the caller's job group.
     """
-
-    def submit(item: Item):
-        return pool.submit(inheritable_thread_target(spark)(action), item)
-
     with ThreadPoolExecutor() as pool:
-        started = [submit(item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]

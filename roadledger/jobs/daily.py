@@ -4,7 +4,6 @@ When several dates are pending, one pass over the trip sheets computes all of th
 its own folders and its own saved state, exactly as if the dates had been run one by one.
 """
 
-import json
 import logging
 from dataclasses import dataclass
 from datetime import date
@@ -81,32 +80,45 @@ def daily_landing(
     root = root or scratch_folder(spark, "landing")
     states = saved_states(spark, root)
     backlog = _Backlog.find(states, data_dir, run_date)
-    forced = backlog.days[-1:] if force_maintenance else []
-    new_years = [day for day in backlog.days if day in forced or (day.month, day.day) == (1, 1)]
-    due = {REGISTRY: backlog.days, ASSIGNMENTS: [], MAINTENANCE: new_years, FUEL: backlog.days}
-    rows = _rows_to_land(spark, data_dir, backlog, due)
-
-    def land(asset: str) -> dict[date, int]:
-        if dry_run:
-            return dict.fromkeys(due[asset], 0) | dict(rows[asset].groupBy("dt").count().collect())
-        return landing.land_days(rows[asset], root, asset, backlog.days, due[asset])
-
-    counts = dict(zip(due, side_by_side(spark, land, due), strict=True))
-    manifests = {day: {asset: landed[day] for asset, landed in counts.items() if day in landed} for day in backlog.days}
+    manifests = _land_assets(spark, data_dir, root, backlog, force_maintenance, dry_run)
     if not dry_run:
         if with_zones:
             write_zones(read_table(spark, data_dir, "restricted_zones"), landing.asset_folder(root, landing.ZONES))
         for day, manifest in manifests.items():
-            files.write_marker(spark, _manifest_path(root, day), json.dumps(manifest))
+            landing.write_manifest(spark, root, day, manifest)
         backlog.save_states(states)
     for day, manifest in manifests.items():
         log.info("run_date=%s dry_run=%s rows=%s", day, dry_run, manifest)
 
     if not run_date:
-        for day in backlog.done:
-            manifests[day] = json.loads(files.read_marker(spark, _manifest_path(root, day)) or "{}")
-    lines = [(day, asset, landed.get(asset, 0), asset in landed) for day, landed in manifests.items() for asset in due]
-    return local_table(spark, sorted(lines), MANIFEST)
+        manifests |= {day: landing.read_manifest(spark, root, day) for day in backlog.done}
+    lines = [
+        (day, asset, manifest.get(asset, 0), asset in manifest)
+        for day, manifest in sorted(manifests.items())
+        for asset in landing.FILE_SCHEMAS
+    ]
+    return local_table(spark, lines, MANIFEST)
+
+
+def _land_assets(
+    spark: SparkSession, data_dir: str, root: str, backlog: _Backlog, force_maintenance: bool, dry_run: bool
+) -> dict[date, landing.Manifest]:
+    """Land all days of the backlog, or only count their rows, and return the manifest of each."""
+    days = backlog.days
+    new_calendar = [day for day in days if (day.month, day.day) == (1, 1) or (force_maintenance and day == days[-1])]
+    due = {REGISTRY: days, ASSIGNMENTS: [], MAINTENANCE: new_calendar, FUEL: days}
+    rows = _rows_to_land(spark, data_dir, backlog, due)
+
+    def land(asset: str) -> dict[date, int]:
+        if dry_run:
+            return dict.fromkeys(due[asset], 0) | dict(rows[asset].groupBy("dt").count().collect())
+        return landing.land_days(rows[asset], root, asset, days, due[asset])
+
+    manifests = {day: {} for day in days}
+    for asset, counts in zip(due, side_by_side(spark, land, due), strict=True):
+        for day, count in counts.items():
+            manifests[day][asset] = count
+    return manifests
 
 
 def _rows_to_land(
@@ -127,11 +139,6 @@ def _rows_to_land(
     }
 
 
-def _manifest_path(root: str, day: date) -> str:
-    """The JSON file that gives the row count of each asset that landed on a day."""
-    return files.join(root, "manifests", f"{day}.json")
-
-
 def catch_up_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the vehicle state for each run date after the last saved one, landing nothing. Returns the newest."""
     states = saved_states(spark, root or scratch_folder(spark, "state"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import DAY, from_epoch, to_epoch
+from roadledger.functions.times import DAY, from_epoch, time_slot, to_epoch
 from roadledger.operators.intervals import with_version
 from roadledger.operators.joins import lookup
 from roadledger.operators.sequences import with_next
@@ -72,6 +72,17 @@ def feed_continuity_audit(feed: DataFrame) -> DataFrame:
     return faulty.select("vin", "start_timestamp", "driver_id", end, next_start, fault.alias("fault"))
 
 
+def versions_around(history: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The versions in force on any day on which the rows fall: all that a micro-batch needs of a long history."""
+    midnights = [row[0] for row in rows.select(time_slot(time, DAY) * DAY).dropna().distinct().collect()]
+    start, end = F.col("start_timestamp"), F.col("end_timestamp")
+
+    def in_force(midnight: Column) -> Column:
+        return (start < midnight + DAY) & (end.isNull() | (end > midnight))
+
+    return history.where(F.exists(F.lit(midnights).cast("array<long>"), in_force))
+
+
 def with_assignment(rows: DataFrame, history: DataFrame, time: str) -> DataFrame:
     """Add the `assigned_driver` and `region` of each row's `vin` at that time; null without a version.
 

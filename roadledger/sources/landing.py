@@ -1,5 +1,6 @@
 """The landing area: daily CSV files under `<root>/raw/<asset>/dt=<date>/`."""
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -38,6 +39,9 @@ OLDER_HEADERS = {REGISTRY: schemas.OLD_REGISTRY_HEADER, MAINTENANCE: schemas.OLD
 # Decimal places of the numbers in landed files.
 DECIMAL_PLACES = {"daily_rate": 2, "fuel_liters": 2, "odometer_reading": 1}
 
+# The row count of each asset that landed on one day.
+Manifest = dict[str, int]
+
 
 def asset_folder(root: str, asset: str, day: date | None = None) -> str:
     """The folder of an asset, or of one of its days."""
@@ -85,6 +89,20 @@ def land_days(rows: DataFrame, root: str, asset: str, days: Sequence[date], due:
     return {day: count for day, count in counts.items() if count or day in due}
 
 
+def write_manifest(spark: SparkSession, root: str, day: date, manifest: Manifest) -> None:
+    """Record what landed on a day."""
+    files.write_marker(spark, _manifest_file(root, day), json.dumps(manifest))
+
+
+def read_manifest(spark: SparkSession, root: str, day: date) -> Manifest:
+    """What was recorded for a day; nothing if no run landed it."""
+    return json.loads(files.read_marker(spark, _manifest_file(root, day)) or "{}")
+
+
+def _manifest_file(root: str, day: date) -> str:
+    return files.join(root, "manifests", f"{day}.json")
+
+
 def read_days(spark: SparkSession, root: str, asset: str, days: Iterable[date]) -> DataFrame:
     """The typed rows of the given landed days, with their `dt`. No other folder is opened."""
     schema = schemas.schema(FILE_SCHEMAS[asset], dt=schemas.DATE)

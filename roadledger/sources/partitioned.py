@@ -131,6 +131,7 @@ def replace_event_days(rows: DataFrame, target: Target, days: Sequence[date] | N
         return overwrite_table(rows, target, ["event_date"])
     if target.format != "parquet":
         raise ValueError(f"Single days can be replaced in a Parquet folder, but not in {target.format}.")
-    table, names = PartitionedTable.open(rows.sparkSession, target.path, rows.schema, "event_date"), set(map(str, days))
+    table = PartitionedTable.open(rows.sparkSession, target.path, rows.schema, "event_date")
+    names = set(map(str, days))
     table.replace(names, rows.where(F.col("event_date").isin(list(days))))
     return table.read(names)

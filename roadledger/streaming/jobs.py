@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import HOUR, time_slot, utc_date
-from roadledger.plans.assignments.feed import with_assignment
+from roadledger.plans.assignments.feed import versions_around, with_assignment
 from roadledger.plans.assignments.reports import feed_history
 from roadledger.plans.events import codecs
 from roadledger.plans.events.codecs import GPS_TOPIC, TELEMETRY_TOPIC
@@ -18,7 +18,7 @@ from roadledger.plans.events.units import topic_comparison
 from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, safety_violations
 from roadledger.plans.safety.zones import tag_zones
 from roadledger.plans.tracks.points import has_position
-from roadledger.schemas import TABLES, TELEMETRY_EVENT
+from roadledger.schemas import STRING, TABLES, TELEMETRY_EVENT, schema
 from roadledger.sources import files
 from roadledger.sources.partitioned import PartitionedTable
 from roadledger.sources.scratch import cached, materialize
@@ -286,15 +286,13 @@ def watch_drivers(
         .dropna(subset=["vin", "event_ts", "reported_driver"])
     )
 
-    def alerts(rows: DataFrame) -> DataFrame:
-        return with_assignment(rows, history, "event_ts").where("assigned_driver <> reported_driver")
-
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(alerts(batch)) as found:
-            write_batch(found, target, batch_id)
+        assigned = with_assignment(batch, versions_around(history, batch, "event_ts"), "event_ts")
+        with cached(assigned.where("assigned_driver <> reported_driver")) as alerts:
+            write_batch(alerts, target, batch_id)
 
     run_stream(sinks.for_each_batch(events, append), checkpoint, trigger)
-    return target.read(spark, alerts(empty_table(spark, events.schema)).schema)
+    return target.read(spark, schema(events.schema, assigned_driver=STRING, region=STRING))
 
 
 def _gps(spark: SparkSession, source: Source, topic: str) -> DataFrame:

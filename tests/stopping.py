@@ -1,5 +1,6 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Disturbing a job as a crash or a lost executor would."""
 
+import threading
 from contextlib import contextmanager
 from itertools import count
 
@@ -19,3 +20,26 @@ def stopped_at(owner: object, name: str, call: int = 1):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(owner, name, stop_or_go_on)
         yield
+
+
+@contextmanager
+def losing_shuffle_files(spark, times: int = 3):
+    """Have Spark forget all shuffle output while stages of the block run. Yields the stages at each loss."""
+    outputs, stages = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), spark.sparkContext.statusTracker()
+    finished, losses = threading.Event(), []
+
+    def lose() -> None:
+        while len(losses) < times and not finished.wait(0.05):
+            if running := stages.getActiveStageIds():
+                for executor in spark._jsc.sc().env().blockManager().master().getStorageStatus():
+                    outputs.removeOutputsOnExecutor(executor.blockManagerId().executorId())
+                losses.append(running)
+                finished.wait(0.4)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield losses
+    finally:
+        finished.set()
+        thread.join()

@@ -105,6 +105,7 @@ def test_a_corrected_day_replaces_its_folders_even_by_nothing(spark, inputs, tmp
     root = str(tmp_path / "root")
     forced = daily_landing(spark, inputs, root, SECOND, force_maintenance=True)
     assert (SECOND, "maintenance_schedules", 1, True) in rows_of(forced)
+    assert (SECOND, "maintenance_schedules", 1, True) in rows_of(daily_landing(spark, inputs, root, dry_run=True))
 
     corrected = write_tables(tmp_path / "data", **{**TABLES, "trip_sheets": TABLES["trip_sheets"][:1]})
     assert rows_of(daily_landing(spark, corrected, root, SECOND), "asset", "row_count", "landed") == [

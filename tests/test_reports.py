@@ -18,6 +18,7 @@ from roadledger.plans.safety import reports as safety
 from roadledger.plans.tracks import reports as tracks
 from roadledger.sources.tables import read_tables
 from tests.comparing import assert_as_defined
+from tests.stopping import losing_shuffle_files
 
 REPORTS = {
     "feed_history": assignments.feed_history,
@@ -105,3 +106,10 @@ def test_report_matches_its_definition(spark, rough_dir, name):
 def test_plan_matches_its_definition(spark, rough_dir, name):
     plan, tables = PLANS[name]
     assert_as_defined(plan(*read_tables(spark, rough_dir, *tables)), name, rough_dir)
+
+
+@pytest.mark.parametrize("name", ["track_steps", "driver_vehicle_pools", "daily_run_manifest"])
+def test_a_job_survives_the_loss_of_its_shuffle_files(spark, rough_dir, name):
+    with losing_shuffle_files(spark) as losses:
+        assert_as_defined(REPORTS[name](spark, rough_dir), name, rough_dir)
+    assert losses
