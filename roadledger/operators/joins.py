@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.session import shuffle_tasks
 from roadledger.sources.scratch import materialize_counted, materialize_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -58,7 +59,7 @@ def block_join(
         return left.join(right, list(keys))
 
     count = F.coalesce("_blocks", F.lit(1))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left.sparkSession)
 
     def salted(rows: DataFrame, block: Column) -> DataFrame:
         # A stated task count keeps adaptive execution from merging the blocks again.

@@ -5,7 +5,7 @@ the date line.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
 
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from roadledger.functions.geo import EARTH_RADIUS_KM, globe_coordinates, haversine_km
 from roadledger.operators.graphs import connected_components
 from roadledger.operators.joins import block_join, lookup
-from roadledger.sources.scratch import materialize, materialize_measured
+from roadledger.operators.ranking import top_per_key
+from roadledger.sources.scratch import materialize, materialize_counted, materialize_measured
 
 AXES = ("x", "y", "z")
 CUBE = ("_cube_x", "_cube_y", "_cube_z")
+
+# A search cube is this many search distances wide, and more points than the second number in it are a crowd.
+SEARCH_CUBE_WIDTHS, CROWD = 4, 256
 COMPARISONS_PER_CELL_PAIR = 4_096
 SUBDIVISION = 4
 
@@ -35,24 +39,64 @@ def _in_cubes(placed: DataFrame, width: float, reach: float = 0.0) -> DataFrame:
     return placed
 
 
-def near_pairs(points: DataFrame, keys: Sequence[str], identity: str, km: float) -> DataFrame:
+def _within(km: float, a: Column, b: Column) -> Column:
+    return haversine_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"]) <= km
+
+
+def near_pairs(
+    points: DataFrame,
+    keys: Sequence[str],
+    identity: str,
+    km: float,
+    among: DataFrame | None = None,
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = block_join,
+) -> DataFrame:
     """Pairs of points that share the keys and are at most `km` apart, with their identities `a` < `b`.
 
-    Points have a `latitude` and a `longitude`. They are read several times.
+    Points have a `latitude` and a `longitude`, and are read several times. If `among` is given, `b` comes
+    from there.
     """
-    placed, width = _placed(points), 3 * km
-    point = F.struct(identity, "latitude", "longitude")
-    seekers = _in_cubes(placed, width, km).select(*keys, *CUBE, point.alias("a"))
-    residents = _in_cubes(placed, width).select(*keys, *CUBE, point.alias("b"))
+    width, point = SEARCH_CUBE_WIDTHS * km, F.struct(identity, "latitude", "longitude")
+    seekers = _in_cubes(_placed(points), width, km).select(*keys, *CUBE, point.alias("a"))
+    residents = _in_cubes(_placed(among or points), width).select(*keys, *CUBE, point.alias("b"))
     a, b = F.col("a"), F.col("b")
-    apart = haversine_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
     return (
-        block_join(seekers, residents, [*keys, *CUBE])
-        .where((a[identity] < b[identity]) & (apart <= km))
+        join(seekers, residents, [*keys, *CUBE])
+        .where((a[identity] < b[identity]) & _within(km, a, b))
         .select(*keys, a[identity].alias("a"), b[identity].alias("b"))
     )
 
 
+def repeated_meetings(
+    points: DataFrame, identity: str, period: str, moment: str, km: float, times: int, crowd: int = CROWD
+) -> DataFrame:
+    """The `near_pairs` of each moment, at least for all pairs that are near `times` times in a period.
+
+    An identity has one point per moment. A passing crowd is not compared pair by pair: each identity sets
+    aside its `times` - 1 most crowded moments of a period, as a pair that counts must also meet in some
+    other one (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). The moments set aside are then
+    checked for the pairs that did.
+    """
+    keys, spot = [period, moment], [moment, *CUBE]
+    cubed = _in_cubes(_placed(points), SEARCH_CUBE_WIDTHS * km)
+    crowds, any_crowd = materialize_counted(cubed.groupBy(*spot).count().where(F.col("count") > crowd))
+    if not any_crowd:
+        return near_pairs(points, keys, identity, km, join=lambda left, right, on: left.join(right, on))
+
+    in_crowds = lookup(cubed, crowds, spot, "inner")
+    worst = top_per_key(in_crowds, [identity, period], [F.desc("count"), moment], times - 1)
+    aside = materialize(worst.select(*points.columns))
+    others = points.join(aside, [identity, moment], "left_anti")
+    met = materialize(near_pairs(others, keys, identity, km, among=points))
+
+    def positions(rows: DataFrame, end: str) -> DataFrame:
+        return rows.select(*keys, F.col(identity).alias(end), F.struct("latitude", "longitude").alias(f"_at_{end}"))
+
+    candidates = lookup(met.select(period, "a", "b").distinct(), positions(aside, "a"), [period, "a"], "inner")
+    compared = lookup(candidates, positions(points, "b"), [*keys, "b"], "inner")
+    return met.union(compared.where(_within(km, F.col("_at_a"), F.col("_at_b"))).select(*met.columns))
+
+
 def with_cluster(points: DataFrame, km: float, comparisons: int = COMPARISONS_PER_CELL_PAIR) -> DataFrame:
     """Add a `cluster` label shared by points that a chain of steps of at most `km` connects.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadledger.operators.ranking import resolve_conflicts
+from roadledger.session import shuffle_tasks
 from roadledger.sources.scratch import materialize
 
 # A group is hot if it has more than a quarter of an average task's rows, unless it is small anyway.
@@ -113,7 +114,7 @@ def _hot_groups(rows: DataFrame, key: Column, key_and_period: Column) -> tuple[l
 
     Sizes are estimated from a part of the rows. That only steers the work; no result depends on it.
     """
-    shares = GROUPS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = GROUPS_PER_TASK * shuffle_tasks(rows.sparkSession)
     groups = rows.sample(MEASURED_SHARE, seed=0).select(key.alias("key"), key_and_period.alias("period"))
     sizes = groups.rollup("key", "period").agg((F.count("*") / MEASURED_SHARE).alias("size"))
     largest = sizes.where(F.col("size") > SMALL_GROUP_ROWS).orderBy(F.desc("size")).take(2 * shares + 1)

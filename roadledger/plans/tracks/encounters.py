@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import MINUTE, slot_start, utc_date
 from roadledger.operators.joins import lookup
-from roadledger.operators.proximity import near_pairs, with_cluster
+from roadledger.operators.proximity import repeated_meetings, with_cluster
 from roadledger.plans.tracks.points import has_position, has_speed
 from roadledger.sources.scratch import materialize
 
@@ -22,11 +22,11 @@ def convoy_pairs(pings: DataFrame, km: float = CONVOY_KM, min_minutes: int = CON
     positions = (
         driving.groupBy(F.col("vehicle_id").alias("vin"), slot_start("event_ts", MINUTE).alias("minute"))
         .agg(F.min(F.struct("event_ts", "ping_id", "latitude", "longitude")).alias("first"))
-        .select("vin", "minute", "first.latitude", "first.longitude")
+        .select("vin", utc_date("minute").alias("event_date"), "minute", "first.latitude", "first.longitude")
     )
     return (
-        near_pairs(materialize(positions), ["minute"], "vin", km)
-        .groupBy(F.col("a").alias("vin_a"), F.col("b").alias("vin_b"), utc_date("minute").alias("event_date"))
+        repeated_meetings(materialize(positions), "vin", "event_date", "minute", km, min_minutes)
+        .groupBy(F.col("a").alias("vin_a"), F.col("b").alias("vin_b"), "event_date")
         .agg(
             F.count("*").alias("minutes_together"),
             F.min("minute").alias("first_minute"),

@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts."""
+"""The Spark session: the one that the command line starts, and what operators need to know of any."""
 
 from collections.abc import Mapping
 
@@ -24,6 +24,12 @@ SETTINGS = {
 }
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     app_name: str = "roadledger", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -12,7 +12,7 @@ from roadledger.schemas import DATE, DOUBLE, FUEL_FILE, STRING, TIMESTAMP, schem
 from roadledger.sources import files, landing
 from roadledger.sources.csv_files import DIALECT
 from roadledger.sources.partitioned import PartitionedTable
-from roadledger.sources.scratch import cached, materialize
+from roadledger.sources.scratch import materialize
 from roadledger.sources.targets import Target
 from roadledger.streaming.sinks import WITHOUT_PAUSE, for_each_batch, run_stream, write_batch
 
@@ -35,7 +35,8 @@ def watch_fuel(
 
     A late fill shortens the distance of the one after it, so an alert may be added, corrected or
     withdrawn. The fills seen so far are kept in the checkpoint, and each batch judges a vehicle anew from
-    its earliest new fill on. Registry and models are read once per start.
+    its earliest new fill on. Registry and models are read once per start. A fill stays once it is seen,
+    even if its day is landed again without it.
     """
     vehicles = materialize(enrich_registry(spark, data_dir))
     alerts = PartitionedTable.open(spark, output, ALERT, "fill_month")
@@ -53,11 +54,11 @@ def watch_fuel(
         months = [m for m in files.partition_values(spark, seen.path, "fill_month") if m >= first_month]
         changed = batch.groupBy("vin").agg(F.min("fill_time").alias("since"))
 
+        affected = materialize(_fills_to_judge(seen.read(spark, fills.schema), changed, first_month))
+        flagged = mileage.flag_fuel_outliers(mileage.fuel_efficiency(affected), vehicles, min_ratio)
+        raised = _by_month(flagged.where("is_outlier"))
         kept = lookup(alerts.read(months), changed, ["vin"]).where("since IS NULL OR fill_time < since")
-        with cached(_fills_to_judge(seen.read(spark, fills.schema), changed, first_month)) as affected:
-            flagged = mileage.flag_fuel_outliers(mileage.fuel_efficiency(affected), vehicles, min_ratio)
-            raised = _by_month(flagged.where("is_outlier"))
-            alerts.replace(months, kept.select(*ALERT.names).union(raised.select(*ALERT.names)))
+        alerts.replace(months, kept.select(*ALERT.names).union(raised.select(*ALERT.names)))
 
     run_stream(for_each_batch(fills, revise), checkpoint, trigger)
     return alerts.read().drop("fill_month")

@@ -1,21 +1,25 @@
 """Trips, stops, hours and simplified lines at their edges."""
 
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import date
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roadledger.operators.kernels import simplify_lines
+from roadledger.operators.proximity import repeated_meetings
 from roadledger.plans.tracks import reports
+from roadledger.plans.tracks.encounters import convoy_pairs
 from roadledger.plans.tracks.points import track_points, track_resample
 from roadledger.plans.tracks.trips import idle_stops, track_simplify, trip_segments
 from roadledger.plans.tracks.working_time import driver_daily_hours
-from tests.building import at, pings, rows_of
+from tests.building import at, frame, pings, rows_of
 from tests.comparing import plan_of
 
 
@@ -74,6 +78,31 @@ def test_resampling_fills_short_steps_only():
     ]
 
 
+@pytest.mark.parametrize("crowd", [1, 9, 1_000])
+def test_setting_crowds_aside_loses_no_meeting_of_a_frequent_pair(crowd):
+    draw, days, moments = random.Random(5), (0, 1), range(8)
+    # Places are 0.17 km apart, so only the same or the next one is near.
+    place = {(v, d, m): draw.choice([0, 0, 1, 2, 5, 9]) for v in range(30) for d in days for m in moments}
+    rows = [(v, d, 8 * d + m, 0.0015 * spot, 20.0) for (v, d, m), spot in place.items()]
+    met = Counter(
+        (a, b, d)
+        for a, b in combinations(range(30), 2)
+        for d in days
+        for m in moments
+        if abs(place[a, d, m] - place[b, d, m]) <= 1
+    )
+    points = frame("vin int, day int, minute int, latitude double, longitude double", rows)
+    found = repeated_meetings(points, "vin", "day", "minute", 0.2, 4, crowd).groupBy("a", "b", "day").count()
+    assert rows_of(found.where("count >= 4")) == sorted((*pair, n) for pair, n in met.items() if n >= 4)
+
+
+def test_a_passing_crowd_is_not_compared_pair_by_pair(spark):
+    convoy = pings((vin, 60 * minute, 1 + minute, 1, 50) for vin in "ab" for minute in range(5))
+    many = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
+    crowd = convoy.where("ping_id = 0").withColumn("vehicle_id", many)
+    assert rows_of(convoy_pairs(convoy.union(crowd)), "vin_a", "vin_b", "minutes_together") == [("a", "b", 5)]
+
+
 def test_steps_scan_and_shuffle_the_archive_once_and_only_the_needed_columns(spark, small_dir):
     plan = plan_of(reports.track_steps(spark, small_dir))
     assert plan.count("gps_pings.parquet") == plan.count("hashpartitioning") == 1
