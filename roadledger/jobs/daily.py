@@ -140,7 +140,10 @@ def _rows_to_land(
 
 
 def catch_up_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Save the vehicle state for each run date after the last saved one, landing nothing. Returns the newest."""
+    """Save the vehicle state for each run date after the last saved one, and return the newest.
+
+    Nothing is landed, yet the dates count as done: `daily_landing` lands one only if it is given that date.
+    """
     states = saved_states(spark, root or scratch_folder(spark, "state"))
     backlog = _Backlog.find(states, data_dir)
     backlog.save_states(states)

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.concurrency import side_by_side
-from roadledger.schemas import TABLES
+from roadledger.functions.times import utc_date
+from roadledger.schemas import ASSIGNMENT_FILE, TABLES
 from roadledger.sources import landing
-from roadledger.sources.csv_files import read_csv
+from roadledger.sources.csv_files import read_csv_columns
 from roadledger.sources.partitioned import PartitionedTable
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import table_path
 from roadledger.sources.targets import Target, overwrite_table
 from roadledger.sources.zone_files import read_zones
 
+PLAIN_CSV_TABLES = ("fuel_receipts", "trip_sheets", "vehicle_models", "vehicle_state")
+
 log = logging.getLogger(__name__)
 
 
@@ -40,10 +43,18 @@ def load_landed_files(spark: SparkSession, root: str, data_dir: str, days: list[
 
 
 def load_table(spark: SparkSession, path: str, data_dir: str, name: str, multiline: bool = False) -> DataFrame:
-    """Replace a table by CSV files that have its columns or, for `restricted_zones`, by the zone file."""
-    if name not in TABLES:
-        raise ValueError(f"There is no table {name}; the tables are {', '.join(TABLES)}.")
-    is_zones = name == "restricted_zones"
-    rows = read_zones(spark, path) if is_zones else read_csv(spark, path, TABLES[name], multiline=multiline)
+    """Replace a table that arrives whole: `restricted_zones` by the zone file, any other by CSV files.
+
+    The assignment file does not say when its rows were added, so all of them count as added today.
+    """
+    if name == "restricted_zones":
+        rows = read_zones(spark, path)
+    elif name == "vehicle_assignments":
+        assignments = read_csv_columns(spark, path, ASSIGNMENT_FILE, multiline=multiline)
+        rows = assignments.withColumn("dt", utc_date(F.current_timestamp()))
+    elif name in PLAIN_CSV_TABLES:
+        rows = read_csv_columns(spark, path, TABLES[name], multiline=multiline)
+    else:
+        raise ValueError(f"{name} is not a table that arrives whole.")
     # Parsing first means that a faulty file stops the job before the table is touched.
     return overwrite_table(materialize(rows), Target(table_path(data_dir, name)))

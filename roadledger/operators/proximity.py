@@ -57,11 +57,13 @@ def near_pairs(
     from there.
     """
     width, point = SEARCH_CUBE_WIDTHS * km, F.struct(identity, "latitude", "longitude")
-    seekers = _in_cubes(_placed(points), width, km).select(*keys, *CUBE, point.alias("a"))
-    residents = _in_cubes(_placed(among or points), width).select(*keys, *CUBE, point.alias("b"))
+    # One leading number sorts much faster than several columns do.
+    spot = F.xxhash64(*keys, *CUBE).alias("_spot")
+    seekers = _in_cubes(_placed(points), width, km).select(spot, *keys, point.alias("a"))
+    residents = _in_cubes(_placed(among or points), width).select(spot, *keys, point.alias("b"))
     a, b = F.col("a"), F.col("b")
     return (
-        join(seekers, residents, [*keys, *CUBE])
+        join(seekers, residents, ["_spot", *keys])
         .where((a[identity] < b[identity]) & _within(km, a, b))
         .select(*keys, a[identity].alias("a"), b[identity].alias("b"))
     )

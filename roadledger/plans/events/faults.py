@@ -35,14 +35,15 @@ def payload_faults(messages: DataFrame) -> DataFrame:
 def _faults(decoded: DataFrame, declared: StructType, time_field: str) -> DataFrame:
     """One row per message and fault."""
     raw = F.col("raw")
+    values = {name: parse_event_time(F.col(name)) if name == time_field else F.col(name) for name in declared.names}
+    is_suspect = F.greatest(*map(F.isnull, values.values())) | (F.size(raw) > len(values))
 
     def entry(field: Column, fault: Column) -> Column:
         return F.struct(field.cast("string").alias("field"), fault.alias("fault"))
 
     def fault_of(name: str) -> Column:
-        value = parse_event_time(F.col(name)) if name == time_field else F.col(name)
         absent = F.when(~F.map_contains_key(raw, name), "missing").when(raw[name].isNull(), "null")
-        return absent.when(value.isNull(), "unreadable")
+        return absent.when(values[name].isNull(), "unreadable")
 
     strangers = F.array_except(F.map_keys(raw), F.lit(declared.names))
     of_fields = F.concat(
@@ -50,8 +51,8 @@ def _faults(decoded: DataFrame, declared: StructType, time_field: str) -> DataFr
         F.transform(strangers, lambda name: entry(name, F.lit("undeclared"))),
     )
     entries = F.when(raw.isNotNull(), of_fields).otherwise(F.array(entry(F.lit(None), F.lit("broken"))))
-    listed = codecs.with_raw_fields(decoded).select("topic", "message_key", "received_at", F.inline(entries))
-    return listed.where(F.isnotnull("fault"))
+    suspects = codecs.with_raw_fields(decoded).where(is_suspect)
+    return suspects.select("topic", "message_key", "received_at", F.inline(entries)).where(F.isnotnull("fault"))
 
 
 def recovered_events(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from roadledger.operators.ranking import resolve_conflicts
 from roadledger.plans.events.codecs import gps_events
 from roadledger.plans.safety.zones import tag_zones
 
+# The fleet's own limit, which applies on every road.
 SPEED_LIMIT_KMPH = 110.0
 
 # The columns of the fact table that tell one reading from another, and those that judge it.

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from roadledger.functions.times import parse_event_time
+from roadledger.schemas import TIMESTAMP
 
 DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
@@ -46,7 +49,13 @@ def read_csv_columns(spark: SparkSession, path: str, schema: StructType, *, mult
     text = spark.read.options(**DIALECT, multiLine=multiline).csv(path, enforceSchema=False)
     if missing := set(schema.names).difference(map(str.lower, text.columns)):
         raise ValueError(f"The header of {path} lacks {sorted(missing)}.")
-    return text.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
+
+    def typed(field: StructField) -> Column:
+        # A cast would read a time without an offset in the session's zone.
+        value = F.col(field.name)
+        return parse_event_time(value) if field.dataType == TIMESTAMP else value.try_cast(field.dataType)
+
+    return text.select(*(typed(field).alias(field.name) for field in schema))
 
 
 def _require_header(lines: DataFrame, headers: Sequence[Sequence[str]]) -> None:

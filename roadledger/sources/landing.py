@@ -15,6 +15,7 @@ from roadledger.sources.csv_files import csv_writer, read_csv
 from roadledger.sources.tables import empty_table
 from roadledger.sources.targets import in_few_files
 
+# The folder names of the assets.
 REGISTRY = "vehicle_registry"
 ASSIGNMENTS = "vehicle_assignment"
 MAINTENANCE = "maintenance_schedules"

@@ -43,6 +43,20 @@ def test_only_new_or_named_days_are_loaded(spark, tmp_path):
     assert vehicles_after({}, days=[date(2024, 3, 1)]) == [("corrected", "Diesel")]
 
 
+def test_whole_csv_files_become_typed_tables(spark, tmp_path):
+    def loaded(name: str, *lines: str):
+        load_table(spark, write_file(tmp_path / f"{name}.csv", *lines), str(tmp_path), name)
+        return read_table(spark, str(tmp_path), name)
+
+    header = ",".join(TABLES["trip_sheets"].names)
+    sheets = loaded("trip_sheets", header, "T,V,D,ten,N,1,2,2024-12-16 00:00:05,2025-01-01")
+    assert rows_of(sheets, "daily_rate", "fill_time", "run_date") == [(None, at(5), date(2025, 1, 1))]
+    assignments = loaded("vehicle_assignments", "vin,driver_id,daily_rate,assignment_date", "V,D,1.5,soon")
+    assert rows_of(assignments.where("dt IS NOT NULL").drop("dt")) == [("V", "D", 1.5, "soon")]
+    with pytest.raises(ValueError, match="arrives whole"):
+        loaded("gps_pings", "ping_id")
+
+
 def test_a_broken_zone_file_leaves_the_table_as_it_was(spark, tmp_path):
     zones = [{"zone_name": name, "min_lat": 1, "max_lat": 2, "min_long": 3, "max_long": 4} for name in "ba"]
     load_table(spark, write_file(tmp_path / "zones.json", json.dumps(zones)), str(tmp_path), "restricted_zones")
