@@ -120,7 +120,8 @@ def _carry(
 ) -> tuple[DataFrame, Column]:
     """The rows, and a column of them that aggregates a value over the key's earlier or, `backwards`, later slices."""
     if not is_sliced(rows):
-        return rows, F.when(F.lit(False), value)
+        null_of_its_type = F.when(F.lit(False), value)
+        return rows, null_of_its_type
     parts = ordering.parts(rows)
     in_turn = Window.partitionBy(*ordering.keys).orderBy(F.desc("slice") if backwards else F.asc("slice"))
     passed = in_turn.rowsBetween(Window.unboundedPreceding, -1)

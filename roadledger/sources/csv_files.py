@@ -60,15 +60,17 @@ def read_csv_columns(spark: SparkSession, path: str, schema: StructType, *, mult
 
 def _require_header(lines: DataFrame, headers: Sequence[Sequence[str]]) -> None:
     accepted = [",".join(header) for header in headers]
-    is_header = F.lower(F.translate("value", '"\ufeff', "")).isin(accepted)
-    strangers = (
-        lines.groupBy(F.col("_metadata.file_path").alias("file"))
+    quoted_or_not = (",".join(f'"?{name}"?' for name in header) for header in headers)
+    is_header = F.col("value").rlike(f"(?i)^\ufeff?({'|'.join(quoted_or_not)})$")
+    stranger = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.bool_or(is_header).alias("has_header"))
         .where(~F.col("has_header"))
+        .first()
     )
-    example = strangers.agg(F.min("file")).first()[0]
-    if example:
-        raise ValueError(f"{example} has none of the headers {accepted}.")
+    if stranger:
+        raise ValueError(f"{stranger.file} has none of the headers {accepted}.")
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

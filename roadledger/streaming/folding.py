@@ -1,5 +1,6 @@
 """Folding the live job's many small batches into a fact table that is fit for queries."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,15 @@ def fold_live_violations(spark: SparkSession, batches: str, output: str) -> Data
     """
     facts = PartitionedTable.open(spark, output, schema(FACT, event_date=DATE), "event_date")
     progress = files.join(output, "_FOLDED_THROUGH")
-    first = int(files.read_marker(spark, progress) or 0)
+    # A stream with a new checkpoint writes to a new folder, and numbers its batches from 0 again.
+    folded = json.loads(files.read_marker(spark, progress) or "{}")
+    first = folded.get(batches, 0)
     pending = [number for number in map(int, files.partition_values(spark, batches, "batch_id")) if number >= first]
     if pending:
         arrived = spark.read.schema(FACT).parquet(*(batch_folder(batches, number) for number in pending))
         dated = materialize(arrived.withColumn("event_date", utc_date("event_timestamp")))
         days = facts.partitions_of(dated)
         facts.replace(days, without_copies(facts.read(days).unionByName(dated), "ingestion_time"))
-        files.write_marker(spark, progress, str(max(pending)))
+        files.write_marker(spark, progress, json.dumps(folded | {batches: max(pending)}))
         log.info("batches=%d..%d days=%d table=%s", min(pending), max(pending), len(days), output)
     return facts.read().drop("event_date")

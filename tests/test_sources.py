@@ -55,6 +55,13 @@ def test_a_calendar_takes_both_headers_and_replaces_only_its_year(spark, tmp_pat
     assert rows_of(spark.read.parquet(target.path), "year", "service_type") == [(2024, "Oil"), (2025, "Brakes,\nrear")]
 
 
+def test_a_header_may_be_quoted_in_any_case_and_its_file_split(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    lines = (f"V{number},2025-05-01,Oil" for number in range(500))
+    csv = write_file(tmp_path / "in.csv", '\ufeff"VIN","Service_Date",service_type', *lines, line_end="\r\n")
+    assert publish_calendar(spark, csv, 2025, Target(str(tmp_path / "calendar"))).count() == 500
+
+
 def test_the_zone_file_keeps_its_order(spark, rough_dir, tmp_path):
     write_zones(read_table(spark, rough_dir, "restricted_zones"), str(tmp_path / "zones"))
     (file,) = (tmp_path / "zones").glob("part-*")

@@ -119,6 +119,13 @@ def test_live_facts_are_folded_by_day_as_the_stream_goes_on(spark, feed, rough_d
     assert all(len(list(day.glob("*.parquet"))) == 1 for day in folded.glob("event_date=*"))
 
 
+def test_a_new_live_folder_is_folded_from_its_first_batch(spark, tmp_path):
+    for name, batch_id in (("old", 7), ("new", 0)):
+        write_batch(frame("vin string", [(name,)]), Target(str(tmp_path / name)), batch_id)
+        facts = fold_live_violations(spark, str(tmp_path / name), str(tmp_path / "folded"))
+    assert rows_of(facts, "vin") == [("new",), ("old",)]
+
+
 def test_the_monitor_can_start_with_new_records_only(feed, tmp_path, capsys):
     target = Target(str(tmp_path / "seen"))
     assert feed(jobs.telemetry_monitor, [telemetry(0, 0, 0, vin="backlog")], target=target).isEmpty()
