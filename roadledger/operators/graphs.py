@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.numbers import sum_or_zero
 from roadledger.operators.joins import broadcast_if_small, lookup
 from roadledger.operators.kernels import reduce_to_stars
-from roadledger.sources.scratch import materialize, materialize_counted, materialize_measured
+from roadledger.sources.scratch import Passes, materialize
 
 RANK_STEPS_PER_PASS = 9
 HOPS_PER_PASS = 6
@@ -30,11 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = F.col("a"), F.col("b")
     merges: list[DataFrame] = []
+    passes = Passes()
     while True:
         rank = {end: F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
         ranked = edges.where(a != b).select(a, b, rank["a"].alias("a_rank"), rank["b"].alias("b_rank"))
-        stars, remaining = materialize_counted(ranked.mapInArrow(reduce_to_stars, ranked.select(a, b).schema))
-        if not remaining:
+        reduced = ranked.mapInArrow(reduce_to_stars, ranked.select(a, b).schema)
+        stars, measured = passes.store(reduced, remaining=F.count("*"))
+        if not measured["remaining"]:
             break
         lower = F.least(*(F.struct(rank[end].alias("rank"), F.col(end).alias("node")) for end in "ab"))
         offers = stars.select(F.explode(F.array(a, b)).alias("node"), lower.alias("offer"))
@@ -84,10 +86,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     }
 
     scores, least_moved = links.groupBy(arrives).agg(F.lit(1.0).alias(trail[0])), math.inf
+    passes = Passes()
     while True:
         for done, step in enumerate(steps):
             scores = scores.join(links, leaves).groupBy(arrives).agg(*kept[: done + 1], step)
-        scores, measured = materialize_measured(scores, **measures)
+        scores, measured = passes.store(scores, **measures)
         score = F.col(trail[-1])
         if measured["moved"] <= tolerance * measured["total"]:
             return scores.select("node", F.try_divide(score, F.lit(measured["total"])).alias("score"))
@@ -119,9 +122,10 @@ def shortest_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     step = nearest.alias("distance"), (~nearest.eqNullSafe(F.min(F.when(is_loop, distance)))).alias("improved")
 
     reached = origins.select("node", F.lit(0.0).alias("distance"), F.lit(True).alias("improved"))
+    passes = Passes()
     while True:
         for _ in range(HOPS_PER_PASS):
             reached = reached.join(links, leaves).groupBy(F.col("target").alias("node")).agg(*step)
-        reached, measured = materialize_measured(reached, improving=F.count_if("improved"))
+        reached, measured = passes.store(reached, improving=F.count_if("improved"))
         if not measured["improving"]:
             return reached.drop("improved")

@@ -42,6 +42,25 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in child_names(spark, folder) if name.startswith(prefix)]
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file, or the newest entry of a folder, was last written, in epoch seconds."""
+    system, located = locate(spark, path)
+    return max((status.getModificationTime() for status in system.listStatus(located)), default=0) / 1000
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes and the number of files at or below a path."""
+    system, located = locate(spark, path)
+    summary = system.getContentSummary(located)
+    return summary.getLength(), summary.getFileCount()
+
+
+def copy_file(spark: SparkSession, source: str, destination: str) -> None:
+    """Write or replace a small file by a copy of another."""
+    (reading, original), (writing, copy) = locate(spark, source), locate(spark, destination)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(reading.open(original), writing.create(copy, True), 2**16, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write or replace a file that holds one line of bookkeeping."""
     system, located = locate(spark, path)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,17 +38,46 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that a block makes as soon as it ends, so that a stream does not pile them up."""
-    made: list[str] = []
+def _noting_folders(made: list[str] | None) -> Iterator[None]:
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            system, located = files.locate(spark, folder)
-            system.delete(located, True)
+
+
+def _remove_own(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders that `scratch_folder` made in this run."""
+    for folder in folders:
+        system, located = files.locate(spark, folder)
+        system.delete(located, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, so that a stream does not pile them up."""
+    made: list[str] = []
+    try:
+        with _noting_folders(made):
+            yield
+    finally:
+        _remove_own(spark, made)
+
+
+def lasting_scratch() -> AbstractContextManager[None]:
+    """Let the scratch folders that a block makes outlive the `scratch_scope` around it."""
+    return _noting_folders(None)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _measured_in(folder: str, rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    stored = _stored_in(folder, rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,16 +86,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does, but later reads can prune columns and the planner sees
     the true size of the rows instead of an estimate.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning global aggregates that are gathered during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return _measured_in(scratch_folder(rows.sparkSession, "rows"), rows, measures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -75,6 +100,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+class Passes:
+    """The results of an iteration, of which only the latest is kept on storage."""
+
+    def __init__(self) -> None:
+        self._latest: list[str] = []
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """`materialize_measured`, after which what the call before returned can no longer be read."""
+        earlier, self._latest = self._latest, [scratch_folder(rows.sparkSession, "pass")]
+        result = _measured_in(self._latest[0], rows, measures)
+        _remove_own(rows.sparkSession, earlier)
+        return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of a block. Lost parts are recomputed."""
