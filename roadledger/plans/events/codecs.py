@@ -6,16 +6,19 @@ from a stream or from the archive.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from roadledger.functions.numbers import finite
 from roadledger.functions.times import format_iso, parse_event_time
 from roadledger.plans.layouts import conform
-from roadledger.schemas import GPS_EVENT, STRING, TELEMETRY_EVENT
+from roadledger.schemas import DOUBLE, GPS_EVENT, STRING, TELEMETRY_EVENT, schema
 
 GPS_TOPIC, TELEMETRY_TOPIC = "gps", "telemetry"
 COORDINATE_PLACES = 6
 
+_STRICT = {"allowSingleQuotes": "false"}
+_END = "_end_of_payload"
+
 
 def flatten_struct(rows: DataFrame, column: str) -> DataFrame:
     """Replace a struct column by its fields.
@@ -26,30 +29,53 @@ def flatten_struct(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != column), F.inline(F.array(column)))
 
 
-def _payload_as(schema: StructType | MapType) -> Column:
-    text = F.col("payload").cast("string")
-    # The parser stops after the first object and would overlook junk behind it.
-    ends_as_object = text.endswith("}") | text.rlike(r"\}\s+$")
-    return F.when(ends_as_object, F.from_json(text, schema, {"allowSingleQuotes": "false"}))
-
-
 def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return flatten_struct(rows.withColumn("_fields", struct), "_fields")
 
 
+def _unless_quoted(number: Column, name: str, text: Column) -> Column:
+    """Null in place of a "NaN" or "Infinity" in quotes, which the parser takes for a number.
+
+    With those words turned into 0, a bare one is still a number and a quoted one no longer is.
+    """
+    zeroed = F.regexp_replace(text, r"[+-]?(NaN|Infinity|INF)", "0")
+    is_bare = F.from_json(zeroed, schema(**{name: DOUBLE}), _STRICT)[name] == 0
+    return F.when(finite(number).isNotNull(), number).when(number.isNotNull() & is_bare, number)
+
+
+def _with_payload(messages: DataFrame, column: str, kind: StructType | MapType, topic: str | None = None) -> DataFrame:
+    """Add the parsed payload, of all messages or those of one topic. It is null unless it is one JSON object.
+
+    The parser stops after the first value and would overlook junk behind it. So the payload is read as the
+    first element of an array, and counts only if the parser finds the second element right after it.
+    """
+    text, is_map = F.col("payload").cast("string"), isinstance(kind, MapType)
+    framed = F.concat(F.lit('{"values": ['), text, F.lit(f', {{"{_END}": ""}}]}}'))
+    values = F.from_json(framed, schema(values=ArrayType(kind if is_map else schema(kind, **{_END: STRING}))), _STRICT)
+    parsed = _with_fields(messages, F.when(F.col("topic") == topic, values) if topic else values)
+
+    payload = F.get("values", 0)
+    is_whole = (F.size("values") == 2) & F.get("values", 1)[_END].isNotNull()
+    if not is_map:
+        fields = {name: payload[name] for name in kind.names}
+        fields |= {f.name: _unless_quoted(payload[f.name], f.name, text) for f in kind if f.dataType == DOUBLE}
+        payload = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return parsed.select(*messages.columns, F.when(is_whole, payload).alias(column))
+
+
 def decode_gps(messages: DataFrame) -> DataFrame:
     """Add the GPS event's fields. A missing or mistyped field is null, as are all of a broken payload."""
-    return _with_fields(messages, _payload_as(GPS_EVENT))
+    return flatten_struct(_with_payload(messages, "event", GPS_EVENT), "event")
 
 
 def decode_telemetry(messages: DataFrame) -> DataFrame:
     """Add the telemetry event's fields, by the same rules as `decode_gps`."""
-    return _with_fields(messages, _payload_as(TELEMETRY_EVENT))
+    return flatten_struct(_with_payload(messages, "event", TELEMETRY_EVENT), "event")
 
 
 def with_raw_fields(messages: DataFrame) -> DataFrame:
     """Add `raw`: a map of the payload's top-level fields to their text, or null for a broken payload."""
-    return _with_fields(messages, F.struct(_payload_as(MapType(STRING, STRING)).alias("raw")))
+    return _with_payload(messages, "raw", MapType(STRING, STRING))
 
 
 def _with_event_time(events: DataFrame) -> DataFrame:
@@ -72,10 +98,10 @@ def conform_events(
     """The messages of both topics as one set of events, in one pass. Each has its own topic's schema."""
     topic = F.col("topic")
     known = messages.where(topic.isin(gps_topic, telemetry_topic))
-    decoded = _with_fields(known, F.when(topic == telemetry_topic, _payload_as(TELEMETRY_EVENT)))
-    event = F.when(topic == gps_topic, _payload_as(GPS_EVENT)).otherwise(F.struct(*GPS_EVENT.names))
-    either = conform(decoded, "events", *messages.columns).select(*messages.columns, event.alias("event"))
-    return _with_event_time(flatten_struct(either, "event"))
+    decoded = flatten_struct(_with_payload(known, "event", TELEMETRY_EVENT, telemetry_topic), "event")
+    both = _with_payload(conform(decoded, "events", *messages.columns), "gps", GPS_EVENT, gps_topic)
+    event = F.when(topic == gps_topic, F.col("gps")).otherwise(F.struct(*GPS_EVENT.names))
+    return _with_event_time(flatten_struct(both.select(*messages.columns, event.alias("event")), "event"))
 
 
 def _coordinate(name: str) -> Column:

@@ -4,21 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from roadledger.schemas import ZONE
+from roadledger.schemas import BOOLEAN, STRING, ZONE, schema
+from roadledger.sources import files
+from roadledger.sources.scratch import materialize_counted, scratch_folder
 from roadledger.sources.tables import read_table_at
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """Read the zones, numbered from 0 in `zone_order`.
 
-    A file that is not such an array fails the read: taking it for an empty list would switch off every
-    zone alert without notice.
+    A file that is not exactly one such array, which may be empty, raises a ValueError: taking it for a
+    shorter list would switch off zone alerts without notice.
     """
     text = spark.read.text(path, wholetext=True)
     if len(text.inputFiles()) > 1:
         raise ValueError(f"{path} holds several files, so the order of its zones is undefined.")
-    zones = F.from_json("value", ArrayType(ZONE), {"mode": "FAILFAST"})
-    numbered = text.select(F.posexplode(zones).alias("position", "zone"))
+    # The parser stops after the first value. Inside a frame it has to read on to the end of the file.
+    framed = F.concat(F.lit('{"values": ['), F.ltrim("value", F.lit("\ufeff")), F.lit('], "is_whole": true}'))
+    frame = schema(values=ArrayType(ArrayType(ZONE)), is_whole=BOOLEAN, fault=STRING)
+    parsed = text.select(F.inline(F.array(F.from_json(framed, frame, {"columnNameOfCorruptRecord": "fault"}))))
+    sound = parsed.where("is_whole AND fault IS NULL AND size(values) = 1").select(F.get("values", 0).alias("zones"))
+    lists, count = materialize_counted(sound.where(F.isnotnull("zones")))
+    if not count:
+        raise ValueError(f"{path} is not one JSON array of zones.")
+    numbered = lists.select(F.posexplode("zones").alias("position", "zone"))
     return numbered.select(F.col("position").cast("long").alias("zone_order"), "zone.*")
 
 
@@ -29,8 +38,9 @@ def load_zones(spark: SparkSession, path: str) -> DataFrame:
     return read_zones(spark, path)
 
 
-def write_zones(zones: DataFrame, folder: str) -> None:
-    """Replace a folder by one zone file that lists the zones by `zone_order`, a line each."""
+def write_zones(zones: DataFrame, path: str) -> None:
+    """Write or replace a zone file of exactly this name, which lists the zones by `zone_order`, a line each."""
+    spark = zones.sparkSession
     entry = F.to_json(F.struct(*ZONE.names), {"ignoreNullFields": "false"})
     is_last = F.col("zone_order") == zones.agg(F.max("zone_order")).scalar()
     entries = zones.select(
@@ -38,7 +48,10 @@ def write_zones(zones: DataFrame, folder: str) -> None:
         "zone_order",
         F.concat(F.lit("  "), entry, F.when(is_last, "").otherwise(",")).alias("line"),
     )
-    brackets = zones.sparkSession.sql("VALUES (0, 0L, '['), (2, 0L, ']')")
+    brackets = spark.sql("VALUES (0, 0L, '['), (2, 0L, ']')")
     # The format is a single file, so one task streams the lines out.
     lines = entries.union(brackets).repartition(1).sortWithinPartitions("section", "zone_order")
-    lines.select("line").write.mode("overwrite").text(folder)
+    folder = scratch_folder(spark, "zones")
+    lines.select("line").write.mode("append").text(folder)
+    (part,) = (name for name in files.child_names(spark, folder) if name.startswith("part-"))
+    files.copy_file(spark, files.join(folder, part), path)

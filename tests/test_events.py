@@ -76,9 +76,21 @@ def test_a_mistyped_field_is_null_and_the_others_survive():
 def test_a_broken_payload_decodes_to_nulls():
     # These payloads are corrupted on purpose.
     payloads = [None, b"", b"modem restart", b'{"vin": "a", "spe', b'[{"vin": "a"}]', b"{'vin': 'a'}", b"\xff\xfe}"]
-    payloads += [b'{"vin": "a"} junk', b'{"vin": "a", "unit": {"id": 1}']
-    decoded = decode_telemetry(frame("payload binary", [(payload,) for payload in payloads]))
-    assert rows_of(decoded, *TELEMETRY_EVENT.names) == [(None,) * 6] * len(payloads)
+    payloads += [b'{"vin": "a", "unit": {"id": 1}', b"null", b"7"]
+    payloads += [b'{"driver_id": "a"}' + junk for junk in (b" junk", b" junk }", b"{}", b", {}", b"]}", b', "x": {}')]
+    messages = frame("payload binary", [(payload,) for payload in payloads])
+    assert rows_of(decode_telemetry(messages), *TELEMETRY_EVENT.names) == [(None,) * 6] * len(payloads)
+    assert rows_of(decode_gps(messages), "driver_id") == [(None,)] * len(payloads)
+
+
+def test_only_a_bare_nan_or_infinity_is_a_number():
+    payloads = [
+        b'{"driver_id": "NaN", "latitude": "NaN", "lat": "-Infinity", "longitude": Infinity, "long": Infinity}',
+        b'{"latitude": {"a": [1]}, "lat": "\\u004eaN", "longitude": [2], "long": "+INF", "driver_id": "b"}',
+    ]
+    messages, expected = frame("payload binary", zip(payloads)), [("NaN", None, math.inf), ("b", None, None)]
+    assert rows_of(decode_gps(messages), "driver_id", "latitude", "longitude") == expected
+    assert rows_of(decode_telemetry(messages), "driver_id", "lat", "long") == expected
 
 
 def test_faults_are_named_and_what_they_hide_is_recovered():

@@ -63,18 +63,36 @@ def test_a_header_may_be_quoted_in_any_case_and_its_file_split(spark, settings,
 
 
 def test_the_zone_file_keeps_its_order(spark, rough_dir, tmp_path):
-    write_zones(read_table(spark, rough_dir, "restricted_zones"), str(tmp_path / "zones"))
-    (file,) = (tmp_path / "zones").glob("part-*")
+    file = Path(write_file(tmp_path / "zones.json", "[]"))
+    write_zones(read_table(spark, rough_dir, "restricted_zones"), str(file))
     assert "zone_order" not in json.loads(file.read_text())[0]
     assert_as_defined(check_zone_file(spark, str(file)), "zone_audit", rough_dir)
 
 
-def test_an_empty_zone_list_is_accepted_but_a_broken_one_is_not(spark, tmp_path):
+def test_an_empty_zone_list_and_a_null_entry_are_accepted(spark, tmp_path):
     assert check_zone_file(spark, write_file(tmp_path / "empty.json", "[", "]")).isEmpty()
-    # Cut off on purpose.
-    broken = write_file(tmp_path / "broken.json", '[{"zone_name": "a", "min_lat":')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_zones(spark, broken).collect()
+    listed = read_zones(spark, write_file(tmp_path / "null.json", '\ufeff[null, {"zone_name": "a"}]'))
+    assert rows_of(listed, "zone_order", "zone_name") == [(0, None), (1, "a")]
+
+
+# These files are wrong on purpose.
+@pytest.mark.parametrize(
+    "lines",
+    [
+        [],
+        [" "],
+        ["null"],
+        ['[{"zone_name": "a", "min_lat":'],
+        ['[{"min_lat": "north"}]'],
+        ['{"zone_name": "a"}', '{"zone_name": "b"}'],
+        ['{"zones": [{"zone_name": "a"}]}'],
+        ["[]", '[{"zone_name": "a"}]'],
+        ["[],", '[{"zone_name": "a"}]'],
+    ],
+)
+def test_a_zone_file_must_be_exactly_one_array(spark, tmp_path, lines):
+    with pytest.raises(ValueError, match="not one JSON array"):
+        read_zones(spark, write_file(tmp_path / "zones.json", *lines))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
