@@ -6,7 +6,7 @@ its own folders and its own saved state, exactly as if the dates had been run on
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,19 +44,25 @@ class _Backlog:
     sheets: DataFrame
 
     @classmethod
-    def find(cls, states: Snapshots, data_dir: str, run_date: date | None = None) -> "_Backlog":
-        """The backlog up to and including `run_date`. The very first run starts from `vehicle_state`."""
+    def find(
+        cls, states: Snapshots, data_dir: str, run_date: date | None = None, landed_in: str | None = None
+    ) -> "_Backlog":
+        """The backlog up to and including `run_date`. The very first run starts from `vehicle_state`.
+
+        A date is done once its state is saved and, if a landing area is named, its manifest is there too.
+        """
         sheets = read_table(states.spark, data_dir, "trip_sheets")
         dates = distinct_days(sheets, "run_date")
         if run_date:
             dates = [day for day in dates if day < run_date] + [run_date]
-        saved = states.latest_day(before=run_date or date.max)
+        unlanded = (day for day in dates if landed_in and not landing.read_manifest(states.spark, landed_in, day))
+        saved = states.latest_day(before=next(unlanded, run_date or date.max))
         days = [day for day in dates if saved is None or day > saved]
         state = states.read(saved) if saved else read_table(states.spark, data_dir, "vehicle_state")
         return cls(dates[: len(dates) - len(days)], days, state, sheets.where(F.col("run_date").isin(days)))
 
     def save_states(self, states: Snapshots) -> None:
-        """Save the state after each of the days, which marks them as done."""
+        """Save the state after each of the days."""
         if self.days:
             states.save_each(self.days, states_by_day(self.state, self.sheets, self.days))
 
@@ -69,8 +75,9 @@ def daily_landing(
     force_maintenance: bool = False,
     with_zones: bool = False,
     dry_run: bool = False,
+    today: bool = False,
 ) -> DataFrame:
-    """Run one date, or all dates of the trip sheets, and return the manifest of what landed.
+    """Run one date, today's in UTC or else all dates of the trip sheets, and return the manifest of what landed.
 
     Registry and fuel land on every run, assignments when a driver changed, the maintenance calendar on
     1 January or, when forced, on the last date run, and the zone file on request. Earlier dates that are
@@ -78,12 +85,13 @@ def daily_landing(
     or restart never advances the state twice. A dry run reports the same manifest and writes nothing.
     """
     root = root or scratch_folder(spark, "landing")
+    run_date = run_date or (datetime.now(UTC).date() if today else None)
     states = saved_states(spark, root)
-    backlog = _Backlog.find(states, data_dir, run_date)
+    backlog = _Backlog.find(states, data_dir, run_date, landed_in=root)
     manifests = _land_assets(spark, data_dir, root, backlog, force_maintenance, dry_run)
     if not dry_run:
         if with_zones:
-            write_zones(read_table(spark, data_dir, "restricted_zones"), landing.asset_folder(root, landing.ZONES))
+            write_zones(read_table(spark, data_dir, "restricted_zones"), landing.zone_file(root))
         for day, manifest in manifests.items():
             landing.write_manifest(spark, root, day, manifest)
         backlog.save_states(states)
@@ -142,7 +150,7 @@ def _rows_to_land(
 def catch_up_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the vehicle state for each run date after the last saved one, and return the newest.
 
-    Nothing is landed, yet the dates count as done: `daily_landing` lands one only if it is given that date.
+    Nothing is landed. A later `daily_landing` on the same root still lands all of these dates.
     """
     states = saved_states(spark, root or scratch_folder(spark, "state"))
     backlog = _Backlog.find(states, data_dir)

@@ -1,5 +1,6 @@
--- Each open assignment with the vehicle's latest odometer.
+-- Each vehicle with an open assignment or a fill, with that assignment and its latest odometer.
 -- uses: feed_history, latest_odometers
 SELECT vin, driver_id, daily_rate, region, start_timestamp, odometer_km
-FROM feed_history LEFT JOIN latest_odometers USING (vin)
-WHERE end_timestamp IS NULL
+FROM (FROM feed_history WHERE end_timestamp IS NULL)
+FULL JOIN (SELECT DISTINCT vin FROM fuel_transactions WHERE vin IS NOT NULL) USING (vin)
+LEFT JOIN latest_odometers USING (vin)

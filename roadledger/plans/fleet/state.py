@@ -130,15 +130,18 @@ def states_by_day(state: DataFrame, sheets: DataFrame, days: list[date]) -> Data
 
 
 def _latest_odometers(fuel: DataFrame) -> DataFrame:
-    readings = fuel.where("vin IS NOT NULL AND fill_time IS NOT NULL AND odometer_reading IS NOT NULL")
-    latest = F.max(F.struct("fill_time", "odometer_reading"))["odometer_reading"]
-    return readings.groupBy("vin").agg(latest.alias("odometer_km"))
+    is_read = F.isnotnull("fill_time") & F.isnotnull("odometer_reading")
+    latest = F.max(F.when(is_read, F.struct("fill_time", "odometer_reading")))["odometer_reading"]
+    return fuel.where(F.isnotnull("vin")).groupBy("vin").agg(latest.alias("odometer_km"))
 
 
 def current_state(feed_history: DataFrame, fuel: DataFrame) -> DataFrame:
-    """The state that landed files imply: each open assignment, with the odometer of the latest fill."""
+    """The state that landed files imply for each vehicle with an open assignment or a fill.
+
+    The odometer is that of its latest fill, also if it never swapped drivers and so is not in the feed.
+    """
     open_versions = feed_history.where(F.isnull("end_timestamp")).select("vin", *ASSIGNMENT)
-    return open_versions.join(_latest_odometers(fuel), "vin", "left")
+    return open_versions.join(_latest_odometers(fuel), "vin", "full")
 
 
 def state_drift_audit(state: DataFrame, feed_history: DataFrame, fuel: DataFrame) -> DataFrame:

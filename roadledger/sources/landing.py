@@ -55,6 +55,22 @@ def landed_days(spark: SparkSession, root: str, asset: str) -> list[date]:
     return [date.fromisoformat(day) for day in files.partition_values(spark, asset_folder(root, asset), "dt")]
 
 
+def zone_file(root: str) -> str:
+    """The fixed name under which consumers find the zones."""
+    return files.join(asset_folder(root, ZONES), f"{ZONES}.json")
+
+
+def has_landed(spark: SparkSession, root: str, asset: str, day: date) -> bool:
+    """Whether a day's folder holds a file. A stopped write may leave one that does not."""
+    return any(not name.startswith(("_", ".")) for name in files.child_names(spark, asset_folder(root, asset, day)))
+
+
+def land_header(spark: SparkSession, root: str, asset: str, day: date) -> None:
+    """Give a day that has not landed a file without rows."""
+    path = files.join(asset_folder(root, asset, day), f"{asset}.csv")
+    files.write_marker(spark, path, ",".join(FILE_SCHEMAS[asset].names))
+
+
 def format_for_landing(rows: DataFrame, asset: str, *keep: str) -> DataFrame:
     """Rows with the column order, headings and text form of the asset's files, plus the `keep` columns."""
     text = {name: fixed_point(F.col(name), places) for name, places in DECIMAL_PLACES.items()}

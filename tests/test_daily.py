@@ -76,7 +76,8 @@ def test_landed_files_have_the_agreed_layout_and_rounding(spark, caught_up):
         f"V1,D2,{MIDNIGHT},,200.13,North",
         "vin,driver_id,start_timestamp,end_timestamp,daily_rate,region",
     ]
-    assert rows_of(read_zones(spark, f"{caught_up}/raw/restricted_zones")) == [(0, "yard", 1, 2, 3, 4)]
+    zones = read_zones(spark, f"{caught_up}/raw/restricted_zones/restricted_zones.json")
+    assert rows_of(zones) == [(0, "yard", 1, 2, 3, 4)]
 
 
 def test_each_run_date_gets_its_own_state(spark, caught_up):
@@ -101,6 +102,20 @@ def test_single_days_stops_and_reruns_give_the_same_as_one_catch_up(spark, input
     assert_as_defined(catch_up_state(spark, inputs, root), "advanced_state", inputs)
 
 
+def test_dates_whose_state_was_saved_without_landing_are_still_landed(spark, inputs, caught_up, tmp_path):
+    catch_up_state(spark, inputs, str(tmp_path))
+    assert_as_defined(daily_landing(spark, inputs, str(tmp_path)), "daily_run_manifest", inputs)
+    assert landed_lines(tmp_path) == landed_lines(caught_up)
+    assert_as_defined(catch_up_state(spark, inputs, str(tmp_path)), "advanced_state", inputs)
+
+
+def test_a_run_for_today_lands_the_registry_without_trip_sheets(spark, inputs, caught_up):
+    started = datetime.now(UTC).date()
+    landed = rows_of(daily_landing(spark, inputs, caught_up, dry_run=True, today=True).where("landed"))
+    assert [line[1:3] for line in landed] == [("fuel_transactions", 0), ("vehicle_registry", 1)]
+    assert landed[0][0] >= started
+
+
 def test_a_corrected_day_replaces_its_folders_even_by_nothing(spark, inputs, tmp_path):
     root = str(tmp_path / "root")
     forced = daily_landing(spark, inputs, root, SECOND, force_maintenance=True)
@@ -125,6 +140,7 @@ def test_a_dry_run_reports_the_manifest_and_writes_nothing(spark, inputs, tmp_pa
 def test_state_is_recovered_from_the_files_landed_up_to_a_day(spark, caught_up, tmp_path):
     (tmp_path / "raw").symlink_to(Path(caught_up, "raw"))
     assert rows_of(rebuild_state(spark, str(tmp_path), SECOND)) == [
-        ("V1", "D2", 200.13, "North", MIDNIGHT, 12_345_678.2)
+        ("V1", "D2", 200.13, "North", MIDNIGHT, 12_345_678.2),
+        ("new", None, None, None, None, 7.0),
     ]
     assert saved_states(spark, str(tmp_path)).latest_day() == SECOND
