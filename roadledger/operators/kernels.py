@@ -1,4 +1,4 @@
-"""The two steps that run as NumPy code inside tasks, each on one bounded Arrow batch at a time."""
+"""The few steps that run as NumPy code inside tasks, each on one bounded Arrow batch at a time."""
 
 import sys
 from collections.abc import Iterator
@@ -34,12 +34,16 @@ def reduce_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(root[leaves])})
 
 
-def simplify_lines(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    """Thin each row's non-empty list of `points`, which have a `latitude` and a `longitude`."""
+def simplify_lines(
+    batches: Iterator[pa.RecordBatch], tolerance: float, only: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Thin the non-empty lists of `points`, with a `latitude` and a `longitude`, of all rows or `only` flagged ones."""
     for batch in batches:
         points = batch["points"].flatten()
         bounds = np.concatenate([[0], np.cumsum(batch["points"].value_lengths().to_numpy())])
         keep = np.zeros(len(points), bool)
+        if only:
+            keep |= np.repeat(~batch[only].to_numpy(zero_copy_only=False), np.diff(bounds))
         keep[bounds[:-1]] = keep[bounds[1:] - 1] = True
         plane = points.field("longitude").to_numpy() + 1j * points.field("latitude").to_numpy()
         _douglas_peucker(plane, keep, tolerance)
@@ -65,3 +69,63 @@ def _douglas_peucker(plane: np.ndarray, keep: np.ndarray, tolerance: float) -> N
         peaks = np.flatnonzero(too_coarse & (distance == farthest[gap]))
         keep[undecided[peaks[np.unique(gap[peaks], return_index=True)[1]]]] = True
         undecided = undecided[too_coarse & ~keep[undecided]]
+
+
+def neighbours_on_arrival(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of a `vin`'s sorted `versions`, the starts next to its `own` among those known by its `dt`."""
+    for batch in batches:
+        starts, arrivals = batch["versions"].flatten().flatten()
+        owner, day = batch["versions"].value_parent_indices().to_numpy(), arrivals.cast(pa.int32()).to_numpy()
+        # Each list lies between two posts that are older than anything, and at which a search thus ends.
+        slots = np.arange(len(owner)) + owner + 1
+        days, version = np.full((2, len(owner) + len(batch) + 1), np.iinfo(np.int32).min)
+        days[slots], version[slots] = day, np.arange(len(owner))
+        nearest = _nearest_no_later(days), len(days) - 1 - _nearest_no_later(days[::-1])[::-1]
+        before, after = (starts.take(pa.array(version[at[slots]], mask=version[at[slots]] < 0)) for at in nearest)
+        columns = {"dt": arrivals, "before": before, "own": starts, "after": after}
+        yield pa.record_batch({"vin": batch["vin"].take(owner), **columns})
+
+
+def _nearest_no_later(days: np.ndarray) -> np.ndarray:
+    """For each place, the nearest one to its left whose day is no later. The first day must be the earliest."""
+    nearest = np.maximum(np.arange(len(days)) - 1, 0)
+    searching = np.arange(len(days))
+    while (searching := searching[days[nearest[searching]] > days[searching]]).size:
+        nearest[searching] = nearest[nearest[searching]]
+    return nearest
+
+
+def mark_longest_chains(batches: Iterator[pa.RecordBatch], max_km_per_day: float) -> Iterator[pa.RecordBatch]:
+    """Unnest each `vin`'s sorted `readings`, telling for each whether it `is_trusted`."""
+    for batch in batches:
+        times, values = batch["readings"].flatten().flatten()
+        days = times.cast(pa.int64()).to_numpy() // 86_400_000_000
+        cuts = np.cumsum(batch["readings"].value_lengths().to_numpy())[:-1]
+        vehicles = zip(np.split(days, cuts), np.split(values.to_numpy(), cuts), strict=True)
+        is_trusted = np.concatenate([_longest_chain(*own, max_km_per_day) for own in vehicles])
+        vins = batch["vin"].take(batch["readings"].value_parent_indices())
+        yield pa.record_batch({"vin": vins, "fill_time": times, "odometer_reading": values, "is_trusted": is_trusted})
+
+
+def _longest_chain(days: np.ndarray, km: np.ndarray, max_km_per_day: float) -> np.ndarray:
+    """Work out the best chain from each reading on, from the last reading back to the first."""
+    length, longest_from, following = np.zeros((3, len(km) + 1), np.int64)
+    last_km = km.copy()
+    for here in reversed(range(len(km))):
+        # The search looks further ahead only while a chain that starts there could be as long.
+        end, best = here + 1, 0
+        while end < len(km) and longest_from[end] >= best:
+            end = min(here + 8 * (end - here), len(km))
+            gain, allowed = km[here + 1 : end] - km[here], max_km_per_day * (days[here + 1 : end] - days[here] + 1)
+            offers = length[here + 1 : end] * ((gain >= 0) & (gain <= allowed))
+            best = offers.max()
+        if best:
+            equals = here + 1 + np.flatnonzero(offers == best)
+            following[here] = equals[np.argmin(last_km[equals])]
+            last_km[here] = last_km[following[here]]
+        length[here], longest_from[here] = best + 1, max(best + 1, longest_from[here + 1])
+
+    here, is_member = np.lexsort([-km, last_km, -length[:-1]])[0], np.zeros(len(km), bool)
+    for _ in range(length[here]):
+        is_member[here], here = True, following[here]
+    return is_member

@@ -7,8 +7,8 @@ A window partitioned by vehicle sorts all of a vehicle's rows in one task. So th
 - a period that is hot by itself is cut into ranges of equal size.
 
 The rows of a hot key get a `slice`, a number that never decreases along the key's order. It is null for the
-other keys, and the column is left out if no key is hot. It stays valid when rows are filtered or get
-further columns. The operators in `sequences` work per key and slice, and mend the seams.
+other keys, so the columns are the same at any size. It stays valid when rows are filtered or get further
+columns. The operators in `sequences` work per key and slice, and mend the seams.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,17 +53,28 @@ class Ordering:
 
 
 def is_sliced(rows: DataFrame) -> bool:
-    """Whether any key of the rows was cut."""
-    return "slice" in rows.columns
+    """Whether a key of the rows may have been cut. The column's metadata tells if it is known that none was."""
+    return "slice" in rows.columns and not rows.schema["slice"].metadata.get("is_all_null")
 
 
-def in_slices(rows: DataFrame, ordering: Ordering, period: Column, like: DataFrame | None = None) -> DataFrame:
-    """Cut the hot keys into slices. The order must tell all of a key's rows apart.
+def stored_if_sliced(rows: DataFrame) -> DataFrame:
+    """Store rows that have seams, so that mending them for several operators does not compute the rows again."""
+    return materialize(rows) if is_sliced(rows) else rows
+
+
+def in_slices(
+    rows: DataFrame,
+    ordering: Ordering,
+    period: Column,
+    like: DataFrame | None = None,
+    thin_out: Callable[[DataFrame], DataFrame] = lambda crowd: crowd,
+) -> DataFrame:
+    """Cut the hot keys into slices. Rows in one place stay together, so `thin_out` must merge a flood of them.
 
     `period` is a whole number that never decreases along the order. `rows` is read several times. If that
     is costly, `like` can name cheaper rows to measure, such as those that `rows` was filtered from.
     """
-    return _cut(rows, ordering, period, like or rows, thin_out=lambda crowd: crowd)
+    return _cut(rows, ordering, period, like or rows, thin_out)
 
 
 def distinct_in_slices(
@@ -96,7 +107,7 @@ def _cut(
     key, key_and_period = F.xxhash64(*ordering.keys), F.xxhash64(*ordering.keys, period)
     hot_keys, hot_periods = _hot_groups(like, key, key_and_period)
     if not hot_keys:
-        return rows.drop("slice")
+        return rows.drop("slice").select("*", F.lit(None).cast("long").alias("slice", metadata={"is_all_null": True}))
     first_range = F.coalesce(period.cast("long") * _RANGES, F.lit(_BEFORE_ALL_PERIODS))
     sliced = rows.withColumn("slice", F.when(key.isin(hot_keys), first_range))
     if not hot_periods:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.plans.tracks import encounters, health, network, points, trips, working_time
+from roadledger.plans.tracks import encounters, health, network, points, simplifying, trips, working_time
 from roadledger.sources.tables import read_table
 
 
@@ -30,9 +30,9 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_segments(_points(spark, data_dir))
 
 
-def track_simplify(spark: SparkSession, data_dir: str, tolerance: float = trips.SIMPLIFY_DEGREES) -> DataFrame:
+def track_simplify(spark: SparkSession, data_dir: str, tolerance: float = simplifying.SIMPLIFY_DEGREES) -> DataFrame:
     """The few points of each trip that keep its shape on a map."""
-    return trips.track_simplify(_points(spark, data_dir), tolerance)
+    return simplifying.track_simplify(_points(spark, data_dir), tolerance)
 
 
 def idle_stops(spark: SparkSession, data_dir: str, min_seconds: int = trips.MIN_IDLE_SECONDS) -> DataFrame:

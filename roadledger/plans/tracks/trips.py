@@ -1,18 +1,15 @@
 """Trips and stops."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import seconds_between
-from roadledger.operators.kernels import simplify_lines
-from roadledger.operators.sequences import runs, with_previous, with_running_max, with_running_sum
+from roadledger.operators.sequences import runs, with_previous, with_running_max
 from roadledger.plans.tracks.points import MOVING_KMPH, TRACK_ORDER, is_jump, km_between, unbroken
 
 MIN_IDLE_SECONDS = 300
-SIMPLIFY_DEGREES = 0.001
-POINTS_PER_LINE = 4_096
 
 
 def trip_segments(points: DataFrame) -> DataFrame:
@@ -38,35 +35,11 @@ def trip_segments(points: DataFrame) -> DataFrame:
     )
 
 
-def with_trip(points: DataFrame) -> DataFrame:
-    """Add each point's `trip_start` and its `position` in that trip, from 0. A lone point starts a trip too."""
-    linked = with_previous(points, TRACK_ORDER, ["event_ts"])
-    numbered = with_running_sum(linked, TRACK_ORDER, "number", F.lit(1))
+def with_trip(points: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
+    """Add each point's `trip_start`, and the time and readings of the `previous` one. A lone point starts a trip."""
+    linked = with_previous(points, TRACK_ORDER, ["event_ts", *readings])
     departs = F.isnull("previous") | ~unbroken(F.col("previous"), F.struct("event_ts"))
-    started = with_running_max(numbered, TRACK_ORDER, "departure", F.when(departs, F.struct("number", "event_ts")))
-    position = F.col("number") - F.col("departure.number")
-    return started.select(*points.columns, F.col("departure.event_ts").alias("trip_start"), position.alias("position"))
-
-
-def track_simplify(
-    points: DataFrame, tolerance: float = SIMPLIFY_DEGREES, points_per_line: int = POINTS_PER_LINE
-) -> DataFrame:
-    """Thin each trip by Douglas-Peucker, so that no dropped point is over `tolerance` degrees off the line.
-
-    A trip of more than `points_per_line` points is thinned in parts, whose ends are all kept.
-    """
-    lines = (
-        with_trip(points)
-        .groupBy("vin", "trip_start", F.floor(F.col("position") / points_per_line).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("event_ts", "latitude", "longitude"))).alias("points"))
-        .where("part > 0 OR size(points) > 1")
-        .drop("part")
-    )
-    return (
-        lines.mapInArrow(partial(simplify_lines, tolerance=tolerance), lines.schema)
-        .select("vin", "trip_start", F.inline("points"))
-        .select("vin", "event_ts", "trip_start", "latitude", "longitude")
-    )
+    return with_running_max(linked, TRACK_ORDER, "trip_start", F.when(departs, F.col("event_ts")))
 
 
 def idle_stops(points: DataFrame, min_seconds: int = MIN_IDLE_SECONDS) -> DataFrame:

@@ -111,6 +111,16 @@ def test_ordinary_keys_stay_whole(spark):
     assert rows_of(skewed.where("slice IS NOT NULL").select("key").distinct()) == [(33,)]
 
 
+def test_a_hot_key_is_found_at_the_default_thresholds_and_changes_no_column(spark, monkeypatch):
+    monkeypatch.undo()
+    keys = F.greatest(F.col("id") % 300, F.lit(100)).alias("key")
+    tables = (spark.range(size).select(keys, F.col("id").alias("t")) for size in (3_000, 300_000))
+    small, large = (in_slices(rows, ORDER, F.floor(F.col("t") / 1_000)) for rows in tables)
+    assert small.dtypes == large.dtypes and not slices.is_sliced(small)
+    assert rows_of(large.where("slice IS NOT NULL").select("key").distinct()) == [(100,)]
+    assert with_previous(large, ORDER, ["t"]).where("previous IS NULL").count() == 200
+
+
 def test_a_flood_of_copies_leaves_the_preferred_one(spark):
     time = F.when(F.col("id") < 20, F.floor(F.col("id") / 2))
     flood = spark.range(30_000).select(F.lit("stuck").alias("key"), time.alias("t"), "id")

@@ -17,7 +17,8 @@ from roadledger.operators.proximity import repeated_meetings
 from roadledger.plans.tracks import reports
 from roadledger.plans.tracks.encounters import convoy_pairs
 from roadledger.plans.tracks.points import track_points, track_resample
-from roadledger.plans.tracks.trips import idle_stops, track_simplify, trip_segments
+from roadledger.plans.tracks.simplifying import track_simplify
+from roadledger.plans.tracks.trips import idle_stops, trip_segments
 from roadledger.plans.tracks.working_time import driver_daily_hours
 from tests.building import at, frame, pings, rows_of
 from tests.comparing import plan_of
@@ -139,9 +140,17 @@ def test_simplified_trips_keep_their_shape_with_few_points(spark, data_dir):
     assert sum(map(len, kept.values())) <= 1.02 * yardstick
 
 
-def test_an_endless_trip_is_simplified_in_parts():
-    line = [(1 + 0.02 * math.sin(n / 200), 1 + n / 10_000) for n in range(5_000)]
-    points = track_points(pings(("v", n, *position, 50) for n, position in enumerate(line)))
-    kept = rows_of(track_simplify(points, points_per_line=250), "event_ts", "trip_start")
-    assert {start for _, start in kept} == {at(0)} and len(kept) < 120
-    assert_shape_is_kept(line, [int((time - at(0)).total_seconds()) for time, _ in kept], 0.001)
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_a_long_trip_keeps_what_plain_douglas_peucker_keeps(monkeypatch, is_hot):
+    if not is_hot:
+        monkeypatch.undo()
+    curved = [(1 + 0.02 * math.sin(n / 600), 1 + n / 10_000) for n in range(5_000)]
+    lines = {"curved": curved, "straight": [(1, 1 + n / 10_000) for n in range(30_000)], "lone": [(1, 1)]}
+    points = track_points(pings((vin, n, *spot, 50) for vin, line in lines.items() for n, spot in enumerate(line)))
+    kept = defaultdict(list)
+    for vin, time, start, *_ in rows_of(track_simplify(points, points_per_line=1_000)):
+        assert start == at(0)
+        kept[vin].append(int((time - start).total_seconds()))
+    assert kept["straight"] == [0, 29_999] and not kept["lone"]
+    assert len(kept["curved"]) == douglas_peucker_size(curved, 0.001)
+    assert_shape_is_kept(curved, kept["curved"], 0.001)
