@@ -1,5 +1,6 @@
 """How drivers drive: their risk of speeding and their style."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,6 +25,9 @@ STYLE_FEATURES = ("mean_speed", "speed_spread", "overspeed_share", "idle_share")
 STYLES = 4
 MIN_STYLE_PINGS = 30
 CLUSTERING_STARTS = 3
+MAX_ITERATIONS = 200
+
+log = logging.getLogger(__name__)
 
 
 def driver_days(pings: DataFrame) -> DataFrame:
@@ -111,9 +115,11 @@ def with_style(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
 
     scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in measured.items()]
     with cached(stored.withColumn("features", array_to_vector(F.array(*scaled)))) as points:
-        starts = [KMeans(k=styles, seed=seed, maxIter=200, tol=0.005) for seed in range(CLUSTERING_STARTS)]
+        starts = [KMeans(k=styles, seed=seed, maxIter=MAX_ITERATIONS, tol=0.005) for seed in range(CLUSTERING_STARTS)]
         models = side_by_side(points.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the driving styles had not settled after %d iterations", MAX_ITERATIONS)
     return best.transform(points).select(*stored.columns, F.col("prediction").alias("style_id"))
 
 

@@ -1,22 +1,24 @@
 """The usual routes between places, and trips that stray from them.
 
-A lane's usual route is the set of map cells that a good share of its past trips, in either direction,
-drove through, widened by one cell. Several alternatives can be usual at once. Trips are matched against
-that set by a join, and never against each other. A trip on a new lane can be judged by its length only.
+A lane joins two places, in either direction. Its usual route is the set of map cells that a good share of
+its past trips drove through, widened by one cell, so several alternatives can be usual at once. Where a lane
+has too few past trips, and for round trips, the roads of the whole fleet stand in for that route. Trips are
+matched against such sets by a join, and never against each other.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import haversine_km, map_cell
-from roadledger.functions.times import time_slot, utc_date
+from roadledger.functions.times import seconds_between, utc_date
 from roadledger.operators.joins import lookup
+from roadledger.operators.slices import stored_if_sliced
 from roadledger.periods import TRACKING_CUTOFF
-from roadledger.plans.tracks.network import LANE, with_lane
-from roadledger.plans.tracks.points import MAX_GAP_SECONDS, track_points, track_steps
-from roadledger.plans.tracks.trips import trip_segments
+from roadledger.plans.tracks.network import LANE
+from roadledger.plans.tracks.points import is_jump, km_between, track_points
+from roadledger.plans.tracks.trips import with_trip
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_table
 
@@ -29,90 +31,119 @@ MIN_LANE_TRIPS, USUAL_SHARE = 3, 0.25
 DETOUR_KM, DETOUR_SHARE = 2.0, 0.1
 
 
-def trip_cells(steps: DataFrame, trips: DataFrame) -> DataFrame:
-    """The `km` that each trip drove in each map cell, found by cutting its steps into short pieces."""
-    # Trips lie more than a slot apart, so a vehicle's slot belongs to at most one of them.
-    slots = F.sequence(time_slot("start_ts", MAX_GAP_SECONDS), time_slot("end_ts", MAX_GAP_SECONDS))
-    trip_slots = trips.select(*TRIP, "lane", "is_past", F.explode(slots).alias("slot"))
-    moves = steps.where("is_driven AND step_km > 0").withColumn("slot", time_slot("to_ts", MAX_GAP_SECONDS))
+def trip_cells(points: DataFrame) -> DataFrame:
+    """The `km` that each trip drove in each map cell, and the `first` and `last` point of its steps there.
 
-    pieces = F.ceil(F.col("step_km") / PIECE_KM)
+    Steps are cut into short pieces for that. A jump stays whole and adds no distance.
+    """
+    readings = ["latitude", "longitude", "driver_id"]
+    a, b = F.col("previous"), F.struct("event_ts", *readings)
+    km = F.when(is_jump(km_between(a, b), seconds_between(a["event_ts"], "event_ts")), 0.0).otherwise(km_between(a, b))
+    steps = with_trip(stored_if_sliced(points), readings).where("event_ts > trip_start").withColumn("km", km)
+
+    pieces = F.greatest(F.ceil(F.col("km") / PIECE_KM), F.lit(1))
     along = (F.col("piece") - 0.5) / pieces
-    eastward = F.pmod(F.col("to_lon") - F.col("from_lon") + 180, F.lit(360)) - 180
-    lat = F.col("from_lat") + along * (F.col("to_lat") - F.col("from_lat"))
-    lon = F.pmod(F.col("from_lon") + along * eastward + 180, F.lit(360)) - 180
+    eastward = F.pmod(b["longitude"] - a["longitude"] + 180, F.lit(360)) - 180
+    lat = a["latitude"] + along * (b["latitude"] - a["latitude"])
+    lon = F.pmod(a["longitude"] + along * eastward + 180, F.lit(360)) - 180
+    cell = map_cell(lat).alias("cell_lat"), map_cell(lon).alias("cell_lon")
     return (
-        lookup(moves, trip_slots, ["vin", "slot"], "inner")
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .groupBy(*TRIP, "lane", "is_past", map_cell(lat).alias("cell_lat"), map_cell(lon).alias("cell_lon"))
-        .agg(F.sum(F.col("step_km") / pieces).alias("km"))
+        steps.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .groupBy("vin", F.col("trip_start").alias("start_ts"), *cell)
+        .agg(F.sum(F.col("km") / pieces).alias("km"), F.min(a).alias("first"), F.max(b).alias("last"))
     )
 
 
-def usual_routes(past_cells: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Each known lane's usual cells and their neighbours."""
-    visits = lookup(past_cells.groupBy("lane", *CELL).count(), lanes, ["lane"], "inner")
-    corridor = visits.where((F.col("count") > 1) & (F.col("count") >= USUAL_SHARE * F.col("past_trips")))
+def _widened(cells: DataFrame) -> DataFrame:
     for axis in CELL:
-        corridor = corridor.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    return corridor.select("lane", *CELL).distinct()
-
-
-def _labelled_trips(points: DataFrame, cutoff: date) -> DataFrame:
-    """The trips between two cells, with their undirected `lane`, their `direct_km` and whether each `is_past`."""
-    ends = (F.array(f"{end}_lat", f"{end}_lon") for end in ("from", "to"))
-    return with_lane(trip_segments(points)).select(
-        *TRIP,
-        "end_ts",
-        "driver_id",
-        *LANE,
-        "distance_km",
-        haversine_km(*map(F.col, ("start_lat", "start_lon", "end_lat", "end_lon"))).alias("direct_km"),
-        F.flatten(F.sort_array(F.array(*ends))).alias("lane"),
-        (utc_date("end_ts") < cutoff).alias("is_past"),
+        cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    return cells
+
+
+def _trips(cells: DataFrame, cutoff: date) -> DataFrame:
+    """Each trip's ends and length, the `span_km` of the ground that it covered, and whether it `is_past`."""
+    driven = F.when(F.col("km") > 0, F.col("last"))
+    corners = (extreme(driven[axis]) for extreme in (F.min, F.max) for axis in ("latitude", "longitude"))
+    first, last = F.min("first"), F.max("last")
+    end_cells = (map_cell(point[axis]) for point in (first, last) for axis in ("latitude", "longitude"))
+    return cells.groupBy(*TRIP).agg(
+        last["event_ts"].alias("end_ts"),
+        first["driver_id"].alias("driver_id"),
+        *(cell.alias(name) for cell, name in zip(end_cells, LANE, strict=True)),
+        F.sum("km").alias("distance_km"),
+        km_between(first, last).alias("direct_km"),
+        F.coalesce(haversine_km(*corners), F.lit(0.0)).alias("span_km"),
+        (utc_date(last["event_ts"]) < cutoff).alias("is_past"),
     )
 
 
+def _with_lane(trips: DataFrame) -> DataFrame:
+    """Add the `lane`, null for a round trip. An end's place is the cell around it where most past trips ended."""
+    ends = [F.struct(F.col(f"{end}_lat").alias(CELL[0]), F.col(f"{end}_lon").alias(CELL[1])) for end in ("from", "to")]
+    counted = trips.where("is_past").select(F.inline(F.array(*ends))).groupBy(*CELL).count()
+    offers = _widened(counted.withColumn("offer", F.struct("count", F.struct(*CELL).alias("place"))))
+    places = materialize(offers.groupBy(*CELL).agg(F.max("offer")["place"].alias("place")))
+    for end, own_cell in zip(("from", "to"), ends, strict=True):
+        trips = lookup(trips, places.toDF(f"{end}_lat", f"{end}_lon", end), [f"{end}_lat", f"{end}_lon"])
+        trips = trips.withColumn(end, F.coalesce(end, own_cell))
+    lane = F.when(F.col("from") != F.col("to"), F.sort_array(F.array("from", "to")))
+    return trips.withColumn("lane", lane).drop("from", "to")
+
+
+def usual_routes(past_cells: DataFrame) -> DataFrame:
+    """The usual cells, with their neighbours, of each known `lane` and, under a null one, of the whole fleet."""
+    on_lanes = past_cells.where(F.isnotnull("lane")).groupBy("lane", "past_trips", *CELL).count()
+    usual = on_lanes.where(F.col("count") >= USUAL_SHARE * F.col("past_trips"))
+    either = usual.unionByName(past_cells.groupBy(*CELL).count(), allowMissingColumns=True)
+    return _widened(either.where("count > 1")).select("lane", *CELL).distinct()
+
+
+def _exceeds(excess: Column, length: Column) -> Column:
+    return excess >= F.greatest(F.lit(DETOUR_KM), length * DETOUR_SHARE)
+
+
 def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
-    """Measure each trip that ends on or after the cut-off against the routes of those before it.
+    """Judge every trip that ends on or after the cut-off by the routes of those before it.
 
-    `off_route_km`, `off_route_share` and `is_detour` are null where the lane has too few past trips. There
-    `usual_km` is the direct distance times the fleet's usual factor, so `is_overlong` covers every trip.
+    With the `basis` 'lane', it `is_detour` if enough of it is off that lane's usual route. With 'fleet', it
+    must be as far off all known roads, and also overlong, as the direct way to a new place is no detour; its
+    `usual_km` is the direct distance times the fleet's usual factor. A 'round_trip' only has to leave the
+    known roads, and its direct distance is across the ground that it covered and back.
     """
-    trips = materialize(_labelled_trips(points, cutoff))
+    cells = materialize(trip_cells(points))
+    placed = materialize(_with_lane(materialize(_trips(cells, cutoff))))
+    past = placed.where("is_past AND lane IS NOT NULL")
     # Where routes of several lengths are usual, this is the longest of them.
-    usual_length = F.percentile_approx("distance_km", 1 - USUAL_SHARE)
-    lanes = (
-        trips.where("is_past")
-        .groupBy("lane")
-        .agg(F.count("*").alias("past_trips"), usual_length.alias("usual_km"))
-        .where(F.col("past_trips") >= MIN_LANE_TRIPS)
-    )
-    cells = materialize(trip_cells(track_steps(points), lookup(trips, lanes, ["lane"], "left_semi")))
-    astray = (
-        lookup(cells.where("NOT is_past"), usual_routes(cells.where("is_past"), lanes), ["lane", *CELL], "left_anti")
-        .groupBy(*TRIP)
-        .agg(F.sum("km").alias("km"))
-    )
-    off_route = F.when(F.isnotnull("past_trips"), F.coalesce("km", F.lit(0.0)))
-    share = F.try_divide(off_route, F.greatest("distance_km", off_route))
-    winding = trips.where("is_past").agg(F.percentile_approx(F.try_divide("distance_km", "direct_km"), 0.5))
-    usual_km = F.coalesce("usual_km", F.col("direct_km") * winding.scalar(), "direct_km")
-    is_overlong = F.col("distance_km") - usual_km >= F.greatest(F.lit(DETOUR_KM), usual_km * DETOUR_SHARE)
+    usual_length = F.percentile_approx("distance_km", 1 - USUAL_SHARE).alias("usual_km")
+    lanes = past.groupBy("lane").agg(F.count("*").alias("past_trips"), usual_length)
+    is_known = F.isnotnull("past_trips")
+    basis = F.when(is_known, "lane").when(F.isnull("lane"), "round_trip").otherwise("fleet")
+    trips = lookup(placed, lanes.where(F.col("past_trips") >= MIN_LANE_TRIPS), ["lane"])
+    trips = materialize(trips.withColumns({"basis": basis, "lane": F.when(is_known, F.col("lane"))}))
+
+    driven = lookup(cells.where("km > 0"), trips.select(*TRIP, "lane", "past_trips", "is_past"), TRIP, "inner")
+    routes = usual_routes(driven.where("is_past"))
+    astray = lookup(driven.where("NOT is_past"), routes, ["lane", *CELL], "left_anti", nulls_match=True)
+    off_route, distance = F.coalesce("km", F.lit(0.0)), F.col("distance_km")
+    winding = past.agg(F.percentile_approx(F.try_divide("distance_km", "direct_km"), 0.5)).scalar()
+    direct = F.when(F.col("basis") == "round_trip", 2 * F.col("span_km")).otherwise(F.col("direct_km"))
+    usual_km = F.coalesce("usual_km", direct * winding, direct)
+    is_overlong = _exceeds(distance - usual_km, usual_km)
     return (
-        lookup(trips.where("NOT is_past"), lanes, ["lane"])
-        .join(astray, TRIP, "left")
+        trips.where("NOT is_past")
+        .join(astray.groupBy(*TRIP).agg(F.sum("km").alias("km")), TRIP, "left")
         .select(
             *TRIP,
             "end_ts",
             "driver_id",
             *LANE,
             "distance_km",
+            "basis",
             "past_trips",
             usual_km.alias("usual_km"),
             off_route.alias("off_route_km"),
-            share.alias("off_route_share"),
-            ((off_route >= DETOUR_KM) & (share >= DETOUR_SHARE)).alias("is_detour"),
+            F.try_divide(off_route, F.greatest(distance, off_route)).alias("off_route_share"),
+            (_exceeds(off_route, distance) & (is_overlong | (F.col("basis") != "fleet"))).alias("is_detour"),
             is_overlong.alias("is_overlong"),
         )
     )

@@ -1,10 +1,12 @@
 """A score for tracker tampering and fuel fraud, per vehicle and day.
 
-There are four signals, each a plain quantity that an investigator can check:
+There are five signals, each a plain quantity that an investigator can check:
 
 - `untracked_km`: how far the vehicle turned out to have moved while its tracker was silent;
 - `jumps`: steps that no vehicle can drive, as spoofed positions give; a fast logger's are counted per
   hundred steps, as it meets more chance errors;
+- `wrong_clock_events`: events stamped well after their arrival or months before it, counted likewise on the
+  day of arrival; as their true time is unknown, they have no place in the track;
 - `disagreeing_minutes`: minutes in which its two units reported different speeds;
 - `excess_liters`: fuel beyond what the distance needs at the vehicle's own usual mileage.
 
@@ -19,17 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import sum_or_zero
-from roadledger.functions.times import utc_date
+from roadledger.functions.times import seconds_between, utc_date
 from roadledger.operators.joins import lookup
 from roadledger.plans.events.codecs import GPS_TOPIC, TELEMETRY_TOPIC, conform_events
-from roadledger.plans.events.timeliness import TOLERANCE_SECONDS, timely
+from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
 from roadledger.plans.events.units import topic_comparison
 from roadledger.plans.fuel.mileage import POOR_MILEAGE_RATIO, fuel_efficiency
 from roadledger.plans.tracks.points import MAX_GAP_SECONDS, MIN_JUMP_KM, track_points, track_steps
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_tables
 
-SIGNALS = ("untracked_km", "jumps", "disagreeing_minutes", "excess_liters")
+SIGNALS = ("untracked_km", "jumps", "wrong_clock_events", "disagreeing_minutes", "excess_liters")
 KEY = ["vin", "event_date"]
 
 # A tracker may buffer for days, but an event older than this on arrival comes from a wrong clock.
@@ -47,17 +49,29 @@ def _per_day(rows: DataFrame, time: str, **signals: Column) -> DataFrame:
     return totals.unpivot(KEY, list(signals), "signal", "value")
 
 
+def _has_wrong_clock() -> Column:
+    return ~seconds_between("event_ts", "received_at").between(-TOLERANCE_SECONDS, MAX_BUFFER_SECONDS)
+
+
+def _count_at_usual_rate(condition: Column) -> Column:
+    return F.count_if(condition) * USUAL_STEPS / F.greatest(F.count("*"), F.lit(USUAL_STEPS))
+
+
+def _clock_signals(*sources: DataFrame) -> DataFrame:
+    times = (rows.select(F.col("vehicle_id").alias("vin"), "event_ts", "received_at").dropna() for rows in sources)
+    wrong = _count_at_usual_rate(_has_wrong_clock())
+    return _per_day(reduce(DataFrame.union, times), "received_at", wrong_clock_events=wrong)
+
+
 def _track_signals(pings: DataFrame) -> DataFrame:
-    delay = F.unix_seconds("received_at") - F.unix_seconds("event_ts")
-    steps = track_steps(track_points(pings.where(delay.between(-TOLERANCE_SECONDS, MAX_BUFFER_SECONDS))))
+    steps = track_steps(track_points(pings.where(~_has_wrong_clock())))
     unseen = (F.col("step_seconds") > MAX_GAP_SECONDS) & (F.col("step_km") > MIN_JUMP_KM) & ~F.col("is_jump")
     untracked_km = sum_or_zero(F.when(unseen, F.col("step_km")))
-    jumps = F.count_if("is_jump") * USUAL_STEPS / F.greatest(F.count("*"), F.lit(USUAL_STEPS))
-    return _per_day(steps, "to_ts", untracked_km=untracked_km, jumps=jumps)
+    return _per_day(steps, "to_ts", untracked_km=untracked_km, jumps=_count_at_usual_rate(F.col("is_jump")))
 
 
 def _unit_signals(gps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    compared = topic_comparison(timely(gps), timely(telemetry)).where(F.isnotnull("disagrees"))
+    compared = topic_comparison(gps, telemetry).where(F.isnotnull("disagrees"))
     return _per_day(compared, "minute_ts", disagreeing_minutes=F.count_if("disagrees"))
 
 
@@ -74,7 +88,8 @@ def score_vehicle_days(pings: DataFrame, messages: DataFrame, fuel: DataFrame) -
     events = materialize(conform_events(messages).drop("payload", "message_key", "event_type"))
     gps, telemetry = (events.where(F.col("topic") == topic) for topic in (GPS_TOPIC, TELEMETRY_TOPIC))
     all_pings = pings.unionByName(gps.withColumnRenamed("message_id", "ping_id"), allowMissingColumns=True)
-    signals = reduce(DataFrame.union, [_track_signals(all_pings), _unit_signals(gps, telemetry), _fuel_signals(fuel)])
+    of_trackers = _track_signals(all_pings), _clock_signals(pings, events), _unit_signals(gps, telemetry)
+    signals = reduce(DataFrame.union, of_trackers, _fuel_signals(fuel))
     graded = materialize(signals.withColumn("grade", F.ceil(F.log1p("value") * GRADES_PER_E_FOLD)))
 
     # The windows run over a histogram of a few hundred grades per signal.

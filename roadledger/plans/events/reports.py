@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roadledger.plans.events import codecs, faults, units
 from roadledger.plans.events.senders import heavy_senders
-from roadledger.plans.events.timeliness import timely
 from roadledger.sources.tables import read_table
 
 
@@ -30,7 +29,7 @@ def recovered_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each vehicle's telemetry speed is off its GPS speed."""
+    """How far each vehicle's telemetry speed is off its GPS speed, from all messages however late."""
     gps = codecs.gps_events(archived_topic(spark, data_dir, codecs.GPS_TOPIC))
     telemetry = codecs.telemetry_events(archived_topic(spark, data_dir, codecs.TELEMETRY_TOPIC))
-    return units.unit_calibration(units.topic_comparison(timely(gps), timely(telemetry)))
+    return units.unit_calibration(units.topic_comparison(gps, telemetry))

@@ -173,13 +173,17 @@ def test_only_a_trip_off_all_usual_routes_is_a_detour():
     later = trip("straight", 10, 0) + trip("north", 10, 0.01) + trip("south", 10, -0.02)
     later += trip("elsewhere", 10, 0, east=9)
     glitch = [ping if n != 5 else (*ping[:2], 30, 30, 60) for n, ping in enumerate(trip("glitch", 10, 0))]
-    judged = find_detours(track_points(pings(past + later + glitch)), date(2024, 12, 25))
+    loops = [(*ping[:3], 1.105 - abs(ping[3] - 1.105), 60) for ping in trip("there and back", 10, 0)]
+    loops += [(*ping[:3], 1.005, 60) for ping in trip("joy ride", 10, -0.02)]
+    judged = find_detours(track_points(pings(past + later + glitch + loops)), date(2024, 12, 25))
     assert dict(rows_of(judged, "vin", "is_detour")) == {
         "straight": False,
         "north": False,
         "glitch": False,
         "south": True,
-        "elsewhere": None,
+        "elsewhere": False,
+        "there and back": False,
+        "joy ride": True,
     }
 
     back = [(*ping[:3], 2.21 - ping[3], 60) for ping in trip("back by the south", 10, -0.02)]
@@ -187,13 +191,13 @@ def test_only_a_trip_off_all_usual_routes_is_a_detour():
     assert rows_of(judged.where("is_overlong"), "vin", "is_detour") == [
         ("back by the south", True),
         ("south", True),
-        ("winding", None),
+        ("winding", True),
     ]
 
 
 def test_tampering_scores_rank_combined_signals_above_single_ones():
     honest = [f"honest {n}" for n in range(30)]
-    fleet = [*honest, "dark", "spoofed", "thirsty", "two speeds", "everything"]
+    fleet = [*honest, "dark", "spoofed", "thirsty", "two speeds", "wrong clock", "everything"]
     readings, messages, fills = [], [], []
     for vin in fleet:
         moved, spoofed = (0.5 * (vin in (name, "everything")) for name in ("dark", "spoofed"))
@@ -206,19 +210,22 @@ def test_tampering_scores_rank_combined_signals_above_single_ones():
         time, other_speed = at(500).isoformat(), 90 if vin in ("two speeds", "everything") else 50
         messages.append(message(len(messages), "gps", 501, vehicle_id=vin, speed_kmph=50, timestamp=time))
         messages.append(message(len(messages), "telemetry", 501, vin=vin, speed=other_speed, event_timestamp=time))
+        if vin in ("wrong clock", "everything"):
+            messages.append(message(len(messages), "gps", 600, vehicle_id=vin, timestamp=at(DAY).isoformat()))
         liters = [10, 10, 10, 30 if vin in ("thirsty", "everything") else 10]
         fills += [(f"{vin} {n}", vin, used, 100 * n, at(n), date(2024, 12, 16)) for n, used in enumerate(liters)]
 
     scores = score_vehicle_days(pings(readings), table("topic_messages", messages), table("fuel_transactions", fills))
     ranked = [(row.vin, row.main_signal, row.score) for row in scores.orderBy(F.desc("score"), "vin").collect()]
     assert ranked[0][0] == "everything"
-    assert [row[:2] for row in ranked[1:5]] == [
+    assert [row[:2] for row in ranked[1:6]] == [
         ("dark", "untracked_km"),
         ("spoofed", "jumps"),
         ("thirsty", "excess_liters"),
         ("two speeds", "disagreeing_minutes"),
+        ("wrong clock", "wrong_clock_events"),
     ]
-    assert {row[1:] for row in ranked[5:]} == {(None, 0)}
+    assert {row[1:] for row in ranked[6:]} == {(None, 0)}
 
 
 def test_a_fast_logger_is_not_suspected_for_its_many_chance_errors():
