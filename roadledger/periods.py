@@ -5,10 +5,6 @@ from datetime import date
 QUARTER_START = date(2024, 10, 1)
 QUARTER_END = date(2024, 12, 31)
 
-# The days that the ping archive covers in full.
-TRACKING_START = date(2024, 12, 16)
-TRACKING_END = date(2024, 12, 29)
-
 # Models learn from the days before their cut-off and are scored on the days from it on.
 FUEL_CUTOFF = date(2024, 12, 1)
 DEMAND_CUTOFF = date(2024, 12, 18)
@@ -16,3 +12,6 @@ TRACKING_CUTOFF = date(2024, 12, 25)
 
 # The merged asset history is built in full up to this day, and kept up day by day from then on.
 OPENING_DAY = date(2024, 12, 28)
+
+# The preview of missed days reaches up to this one.
+CATCH_UP_DAY = date(2025, 1, 10)

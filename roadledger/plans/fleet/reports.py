@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadledger.periods import TRACKING_END, TRACKING_START
+from roadledger.functions.times import utc_midnight
 from roadledger.plans.assignments.reports import daily_roster, feed_history
 from roadledger.plans.fleet import maintenance, manifests, registry, state, summary
 from roadledger.plans.fuel import mileage, purchases
 from roadledger.sources.landing import TABLE_NAMES
+from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_table, read_tables
 
 TABLES_WITH_VEHICLES = (
@@ -89,8 +91,21 @@ def service_effect(spark: SparkSession, data_dir: str, days: int = maintenance.E
 
 
 def vehicle_utilisation(
-    spark: SparkSession, data_dir: str, first_day: date = TRACKING_START, last_day: date = TRACKING_END
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """How many of its staffed days each vehicle drove on, and what the idle ones cost."""
-    roster = daily_roster(spark, data_dir, first_day, last_day)
-    return summary.vehicle_utilisation(roster, read_table(spark, data_dir, "gps_pings"))
+    """How many of its staffed days each vehicle drove on, and what the idle ones cost.
+
+    The period is by default the one that the ping archive covers. Given days limit the scan of the archive.
+    """
+    pings = read_table(spark, data_dir, "gps_pings")
+    if first_day:
+        pings = pings.where(F.col("event_ts") >= utc_midnight(F.lit(first_day)))
+    if last_day:
+        pings = pings.where(F.col("event_ts") < utc_midnight(F.date_add(F.lit(last_day), 1)))
+    reported = summary.reported_days(pings)
+    if not (first_day and last_day):
+        reported = materialize(reported)
+        first_covered, last_covered = summary.covered_period(reported) or (date.max, date.min)
+        first_day, last_day = first_day or first_covered, last_day or last_covered
+    in_period = reported.where(F.col("roster_date").between(first_day, last_day))
+    return summary.vehicle_utilisation(daily_roster(spark, data_dir, first_day, last_day), in_period)

@@ -1,17 +1,67 @@
 """Reports that bring several subjects together per vehicle."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import sum_or_zero
-from roadledger.functions.times import utc_date
+from roadledger.functions.times import HOUR, seconds_between, time_slot, utc_date
+from roadledger.operators.slices import in_slices, is_sliced
 from roadledger.plans.assignments.history import dated_history
 from roadledger.plans.fleet.maintenance import services
 from roadledger.plans.fuel.mileage import distinct_fills
 from roadledger.plans.safety.violations import flag_events
-from roadledger.plans.tracks.points import MOVING_KMPH, has_speed, track_points, track_steps
+from roadledger.plans.tracks.points import (
+    MOVING_KMPH,
+    TRACK_ORDER,
+    has_position,
+    has_speed,
+    is_jump,
+    km_between,
+    unbroken,
+)
 
 KEY = ["vin", "event_date"]
+# Wrong clocks and trips past midnight put a few vehicles on days that the archive does not cover.
+COVERED_SHARE = 0.2
+
+
+def _driven_km(a: Column, b: Column) -> Column:
+    km = km_between(a, b)
+    return F.when(unbroken(a, b) & ~is_jump(km, seconds_between(a["event_ts"], b["event_ts"])), km).otherwise(0.0)
+
+
+def _last_before(point: str, window: WindowSpec) -> Column:
+    return F.last(point, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _tracked_days(pings: DataFrame, zones: DataFrame) -> DataFrame:
+    """The `pings`, `violations` and `distance_km` per vehicle and day, from one scan and shuffle of the pings."""
+    timed = pings.withColumnRenamed("vehicle_id", "vin").where("vin IS NOT NULL AND event_ts IS NOT NULL")
+    position = F.when(has_position(), F.struct("ping_id", "latitude", "longitude")).alias("position")
+    counts = F.lit(1).alias("pings"), F.col("is_violation").cast("int").alias("violations")
+    readings = flag_events(timed, zones).select("vin", "event_ts", position, *counts)
+    totals = [sum_or_zero(name).alias(name) for name in ("pings", "violations")]
+
+    def merge_copies(crowd: DataFrame) -> DataFrame:
+        return crowd.groupBy("vin", "event_ts", "slice").agg(F.min("position").alias("position"), *totals)
+
+    sliced = in_slices(readings, TRACK_ORDER, time_slot("event_ts", HOUR), timed, merge_copies)
+    along = TRACK_ORDER.window(sliced, F.asc_nulls_last("position.ping_id"))
+    is_point = F.isnotnull("position") & ~F.col("event_ts").eqNullSafe(F.lag("event_ts").over(along))
+    points = sliced.withColumn("point", F.when(is_point, F.col("position").withField("event_ts", F.col("event_ts"))))
+    steps = points.withColumns({"previous": _last_before("point", along), "event_date": utc_date("event_ts")})
+    step_km = _driven_km(F.col("previous"), F.col("point"))
+    if not is_sliced(sliced):
+        return steps.groupBy(*KEY).agg(*totals, F.sum(step_km).alias("distance_km"))
+
+    # The step to a slice's first point is added afterwards, from the last point of the slices before.
+    first = F.max(F.when(F.isnull("previous"), F.col("point"))).alias("point")
+    last = F.max_by("point", "point.event_ts").alias("last")
+    parts = steps.groupBy(*KEY, "slice").agg(*totals, F.sum(step_km).alias("inner_km"), first, last)
+    seams = parts.withColumn("previous", _last_before("last", Window.partitionBy("vin").orderBy("slice", "event_date")))
+    return seams.groupBy(*KEY).agg(*totals, F.sum(F.col("inner_km") + step_km).alias("distance_km"))
 
 
 def vehicle_daily_summary(
@@ -21,24 +71,13 @@ def vehicle_daily_summary(
 
     Every input is reduced to one row per vehicle and day before it is joined.
     """
-    tracked = (
-        flag_events(pings.where("vehicle_id IS NOT NULL AND event_ts IS NOT NULL"), zones)
-        .groupBy(F.col("vehicle_id").alias("vin"), utc_date("event_ts").alias("event_date"))
-        .agg(F.count("*").alias("pings"), F.count_if("is_violation").alias("violations"))
-    )
-    driven = (
-        track_steps(track_points(pings))
-        .where("is_driven")
-        .groupBy("vin", utc_date("to_ts").alias("event_date"))
-        .agg(F.sum("step_km").alias("distance_km"))
-    )
     fuelled = (
         distinct_fills(fuel.where("fuel_liters > 0"))
         .groupBy("vin", utc_date("fill_time").alias("event_date"))
         .agg(F.sum("fuel_liters").alias("fuel_liters"))
     )
     planned = services(schedules).select("vin", "service_date", F.lit(True)).toDF(*KEY, "service_planned")
-    days = tracked.join(driven, KEY, "left").join(fuelled, KEY, "left").join(planned, KEY, "left")
+    days = _tracked_days(pings, zones).join(fuelled, KEY, "left").join(planned, KEY, "left")
     days = days.fillna({"distance_km": 0.0, "fuel_liters": 0.0, "service_planned": False})
 
     # The frame takes in all rows of the same date, so a version applies from its own first day.
@@ -52,18 +91,37 @@ def vehicle_daily_summary(
     )
 
 
-def vehicle_utilisation(roster: DataFrame, pings: DataFrame) -> DataFrame:
-    """Per vehicle, the share of its staffed roster days on which it moved, and the pay for the others."""
-    moving = pings.where(has_speed(MOVING_KMPH)).select("vehicle_id", utc_date("event_ts")).distinct()
-    driven = moving.toDF("vin", "roster_date").withColumn("moved", F.lit(True))
+def reported_days(pings: DataFrame) -> DataFrame:
+    """Each `vin` and `roster_date` that has a ping, and whether the vehicle `moved` on it."""
+    timed = pings.where("vehicle_id IS NOT NULL AND event_ts IS NOT NULL")
+    days = timed.groupBy(F.col("vehicle_id").alias("vin"), utc_date("event_ts").alias("roster_date"))
+    return days.agg((F.count_if(has_speed(MOVING_KMPH)) > 0).alias("moved"))
+
+
+def covered_period(reported: DataFrame) -> tuple[date, date] | None:
+    """The first and last day on which a fair share of the busiest day's vehicles reported."""
+    vehicles = dict(reported.groupBy("roster_date").count().collect())
+    needed = COVERED_SHARE * max(vehicles.values(), default=0)
+    covered = [day for day, count in vehicles.items() if count >= needed]
+    return (min(covered), max(covered)) if covered else None
+
+
+def vehicle_utilisation(roster: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per vehicle, the share of its staffed roster days on which it moved, and the pay for the others.
+
+    Without any of the `reported_days`, nothing tells whether a vehicle stood or has no working tracker. Then
+    `is_tracked` is false and those figures are null.
+    """
+    is_idle = ~F.col("moved").eqNullSafe(True)
+    figures = {"driven_days": F.count_if("moved"), "idle_pay": sum_or_zero(F.when(is_idle, F.col("daily_rate")))}
+    tracked = reported.select("vin", F.lit(True).alias("is_tracked")).distinct()
     return (
         roster.where(F.isnotnull("driver_id"))
-        .join(driven, ["vin", "roster_date"], "left")
+        .join(reported, ["vin", "roster_date"], "left")
         .groupBy("vin")
-        .agg(
-            F.count("*").alias("staffed_days"),
-            F.count("moved").alias("driven_days"),
-            sum_or_zero(F.when(F.isnull("moved"), F.col("daily_rate"))).alias("idle_pay"),
-        )
+        .agg(F.count("*").alias("staffed_days"), *(value.alias(name) for name, value in figures.items()))
+        .join(tracked, "vin", "left")
+        .fillna(False, ["is_tracked"])
+        .withColumns({name: F.when(F.col("is_tracked"), F.col(name)) for name in figures})
         .withColumn("utilisation", F.col("driven_days") / F.col("staffed_days"))
     )
