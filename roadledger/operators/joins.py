@@ -12,9 +12,10 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_BLOCK = 512
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that is no smaller than the rows are in memory, for `broadcast_within`."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))) + 64), F.lit(0))
+def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate that is no smaller than the rows, or some of them, are in memory, for `broadcast_within`."""
+    size = F.octet_length(F.to_json(F.struct(*rows.columns))) + 64
+    return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0))
 
 
 def broadcast_within(table: DataFrame, size: int, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from roadledger.functions.geo import BOUNDS, in_rectangle, rectangle_contains, segment_enters, valid_rectangle
 from roadledger.functions.times import seconds_between
 from roadledger.operators.grid import Grid
-from roadledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_within, total_bytes
+from roadledger.operators.joins import BROADCAST_LIMIT_BYTES, total_bytes
 from roadledger.operators.sequences import runs
 from roadledger.plans.tracks.points import TRACK_ORDER, unbroken
 from roadledger.sources.scratch import materialize_measured
 
 # A track must get this far inside a zone to cross it, so that running along an edge does not count.
 CROSSING_INSET_DEGREES = 1e-7
+CELL_COPIES = 16
 
 
 def _valid_zones(zones: DataFrame, name: str) -> DataFrame:
@@ -32,12 +33,13 @@ class ZoneIndex:
     """The zones that touch each grid cell, stored once so that a stream keeps the list it started with.
 
     A position is tested only against the zones of its own cell on each level in use. That keeps one row
-    per event and needs no state, and no shuffle either while the index is small enough to broadcast.
+    per event and needs no state, and no shuffle either for a level that is small enough to broadcast. On
+    a larger level each cell is there in several copies, so that the events of a busy town spread over tasks.
     """
 
     grid: Grid
     cells: DataFrame
-    levels: tuple[int, ...]
+    fits_broadcast: dict[int, bool]
 
     @classmethod
     def build(
@@ -47,17 +49,24 @@ class ZoneIndex:
         grid, zone = grid or Grid(), F.col("zone")
         listed = grid.with_cells(_valid_zones(zones, "zone").withColumn("level", grid.home_level(zone)), zone)
         cells = listed.groupBy("level", "cell").agg(F.sort_array(F.collect_list(zone)).alias("zones"))
-        stored, measured = materialize_measured(cells, levels=F.collect_set("level"), size=total_bytes(cells))
-        return cls(grid, broadcast_within(stored, measured["size"], broadcast_limit), tuple(sorted(measured["levels"])))
+        measures = {str(level): total_bytes(cells, F.col("level") == level) for level in range(grid.top_level + 1)}
+        stored, sizes = materialize_measured(cells, **measures)
+        return cls(grid, stored, {int(level): size <= broadcast_limit for level, size in sizes.items() if size})
 
     def tag(self, events: DataFrame) -> DataFrame:
         """Add `is_restricted_zone`, which is never null, and the first matching zone's order and name."""
         lat, lon = F.col("latitude"), F.col("longitude")
         joined, matches = events, []
-        for level in self.levels or (0,):
-            cell, nearby = f"_cell_{level}", f"_zones_{level}"
+        for level, fits_broadcast in sorted(self.fits_broadcast.items()) or [(0, True)]:
+            cell, nearby, copy = f"_cell_{level}", f"_zones_{level}", f"_copy_{level}"
             on_level = self.cells.where(F.col("level") == level).select("cell", "zones").toDF(cell, nearby)
-            joined = joined.join(on_level, self.grid.cell_of(lat, lon, F.lit(level)) == F.col(cell), "left")
+            same_cell = self.grid.cell_of(lat, lon, F.lit(level)) == F.col(cell)
+            if fits_broadcast:
+                on_level = F.broadcast(on_level)
+            else:
+                on_level = on_level.withColumn(copy, F.explode(F.sequence(F.lit(0), F.lit(CELL_COPIES - 1))))
+                same_cell &= F.pmod(F.hash(lat, lon), F.lit(CELL_COPIES)) == F.col(copy)
+            joined = joined.join(on_level, same_cell, "left")
             matches.append(zone_check(lat, lon, F.col(nearby)))
         first = F.least(*matches) if len(matches) > 1 else matches[0]
         return joined.withColumn("_zone", first).select(
