@@ -1,22 +1,26 @@
 """Jobs that keep the two assignment histories."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.functions.times import from_epoch, utc_date
+from roadledger.operators.joins import lookup
 from roadledger.periods import OPENING_DAY
-from roadledger.plans.assignments import feed, history
-from roadledger.schemas import ASSIGNMENT_FILE, BOOLEAN, FEED_FILE, STRING, schema
+from roadledger.plans.assignments import feed, history, revisions
+from roadledger.schemas import ASSIGNMENT_FILE, DATE, FEED_FILE, HISTORY_REVISION, STRING, schema
 from roadledger.sources import files, landing
+from roadledger.sources.changes import ChangeLog
 from roadledger.sources.csv_files import read_csv, read_csv_columns
 from roadledger.sources.partitioned import PartitionedTable
 from roadledger.sources.scratch import materialize, scratch_folder
-from roadledger.sources.snapshots import Snapshots
 from roadledger.sources.tables import distinct_days, read_table
-from roadledger.sources.targets import Target, overwrite_table, preview
+from roadledger.sources.targets import Target, or_scratch, overwrite_table, preview
 
-REFRESHED_HISTORY = schema(FEED_FILE, status=STRING, rebuilt=BOOLEAN)
+STORED_HISTORY = schema(FEED_FILE, status=STRING, end_month=DATE)
+BEFORE_ANY_FEED = date(1970, 1, 1)
+RUNS_PER_DAY = 10**6
 
 
 def build_asset_history(spark: SparkSession, csv_path: str, target: Target, multiline: bool = False) -> DataFrame:
@@ -68,6 +72,17 @@ def merge_asset_history(
     return history.label_changes(table.read().drop("start_month"), opening.read(spark, first.schema))
 
 
+def build_history_revisions(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Replace the audit trail of what the asset history said on each day."""
+    trail = revisions.history_revisions(read_table(spark, data_dir, "vehicle_assignments"))
+    return overwrite_table(trail, or_scratch(spark, target))
+
+
+def history_as_known(spark: SparkSession, trail: Target, day: date) -> DataFrame:
+    """The asset history as it stood on a past day, from the stored audit trail."""
+    return revisions.known_on(trail.read(spark, HISTORY_REVISION), day)
+
+
 def build_feed_history(spark: SparkSession, root: str, target: Target, quarantine: Target) -> DataFrame:
     """Replace the feed history by that of all landed feed files, setting unusable rows aside."""
     landed = materialize(landing.read_landed(spark, root, landing.ASSIGNMENTS))
@@ -75,23 +90,54 @@ def build_feed_history(spark: SparkSession, root: str, target: Target, quarantin
     return overwrite_table(feed.with_validity_times(feed.history_from_feed(landed)), target)
 
 
+def _feed_history_log(spark: SparkSession, output: str) -> tuple[ChangeLog, list[int], list[int]]:
+    """The stored history, and the numbers of the refreshes that were begun and of those that were completed."""
+    log = ChangeLog.open(spark, output, STORED_HISTORY, "end_month", "vin", "start_timestamp", "end_timestamp")
+    runs = files.join(output, "_runs")
+    begun, completed = (sorted(map(int, files.partition_values(spark, runs, step))) for step in ("begun", "completed"))
+    return log, begun, completed
+
+
+def stored_feed_history(spark: SparkSession, output: str) -> DataFrame:
+    """The feed history as the last completed refresh left it."""
+    log, _, completed = _feed_history_log(spark, output)
+    return log.read(before=max(completed, default=0) + 1).drop("end_month")
+
+
 def refresh_feed_history(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Bring the stored feed history up to a run date, by default the latest, and return it.
 
-    Only vehicles named in the feed since the last stored copy are rebuilt. If there is no earlier copy,
-    the history of the day before is stored first.
+    The vehicles named in the feed since the last refresh are `rebuilt`, and only their changed versions are
+    written. The first run begins by storing the history of the day before. A run date that is already done
+    rebuilds the vehicles named from then on, as is needed after that day's files were corrected.
     """
-    rows = read_table(spark, data_dir, "assignment_feed")
-    run_date = run_date or rows.agg(F.max("dt")).first()[0] or datetime.now(UTC).date()
-    copies = Snapshots(spark, output or scratch_folder(spark, "feed-history"), REFRESHED_HISTORY)
-
-    base_day = copies.latest_day(before=run_date)
-    if base_day is None:
-        base_day = run_date - date.resolution
-        opening = feed.history_from_feed(rows.where(F.col("dt") <= base_day))
-        copies.save(base_day, opening.withColumn("rebuilt", F.lit(True)))
-    landed = rows.where(F.col("dt") <= run_date)
-    news = landed.where(F.col("dt") > base_day)
-    return copies.save(run_date, feed.refresh_history(copies.read(base_day), landed, news))
+    rows, output = read_table(spark, data_dir, "assignment_feed"), output or scratch_folder(spark, "feed-history")
+    run_date = run_date or rows.agg(F.max("dt")).first()[0] or BEFORE_ANY_FEED
+    log, begun, completed = _feed_history_log(spark, output)
+
+    def by_month(versions: DataFrame) -> DataFrame:
+        return versions.withColumn("end_month", F.trunc(utc_date(from_epoch("end_timestamp")), "month"))
+
+    def refresh(day: date, touched: DataFrame | None) -> None:
+        # A run's number tells its day, and exceeds that of a stopped run, whose rows it thus overrules.
+        begun.append(max([day.toordinal() * RUNS_PER_DAY, *begun]) + 1)
+        files.write_marker(spark, files.join(output, "_runs", f"begun={begun[-1]}"))
+        landed = rows.where(F.col("dt") <= day)
+        versions = feed.history_from_feed(landed) if touched is None else feed.rebuild_vehicles(landed, touched)
+        log.revise(log.read(among=touched), by_month(versions), begun[-1])
+        files.write_marker(spark, files.join(output, "_runs", f"completed={begun[-1]}"))
+        completed.append(begun[-1])
+
+    if completed:
+        log.compact(log.table.partitions(), completed[-1] + 1)
+    else:
+        refresh(run_date - date.resolution, None)
+    base_day = min(date.fromordinal(completed[-1] // RUNS_PER_DAY), run_date - date.resolution)
+    last_day = max(date.fromordinal(begun[-1] // RUNS_PER_DAY), run_date)
+    named = rows.where((F.col("dt") > base_day) & (F.col("dt") <= last_day)).select("vin").distinct()
+    rewritten = log.table.read().where(F.col("version") > (base_day.toordinal() + 1) * RUNS_PER_DAY).select("vin")
+    refresh(last_day, materialize(named.union(rewritten).distinct()))
+    marked = lookup(stored_feed_history(spark, output), named.withColumn("rebuilt", F.lit(True)), ["vin"])
+    return marked.fillna(False, ["rebuilt"])

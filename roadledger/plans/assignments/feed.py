@@ -1,5 +1,9 @@
 """The type-2 history folded from the assignment feed, in which a swap closes one row and opens another."""
 
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from roadledger.operators.sequences import with_next
 from roadledger.operators.slices import Ordering, distinct_in_slices
 from roadledger.plans.assignments.history import best_claim_first, label_status
 
+MAX_PUSHED_PERIODS = 16
+
 
 def is_usable() -> Column:
     """Whether a feed row says which vehicle it is about, and from when."""
@@ -47,6 +53,11 @@ def with_validity_times(history: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_vehicles(feed: DataFrame, touched: DataFrame) -> DataFrame:
+    """The history of just the vehicles that `touched` has, from their whole feed."""
+    return history_from_feed(lookup(feed, touched, ["vin"], "left_semi"))
+
+
 def refresh_history(history: DataFrame, feed: DataFrame, news: DataFrame) -> DataFrame:
     """Rebuild the vehicles that `news` names from their whole `feed`, and keep the others as they are.
 
@@ -54,7 +65,7 @@ def refresh_history(history: DataFrame, feed: DataFrame, news: DataFrame) -> Dat
     marks the rows that were computed anew.
     """
     touched = news.select("vin").distinct()
-    rebuilt = history_from_feed(lookup(feed, touched, ["vin"], "left_semi"))
+    rebuilt = rebuild_vehicles(feed, touched)
     kept = lookup(history.select(*rebuilt.columns), touched, ["vin"], "left_anti")
     return kept.withColumn("rebuilt", F.lit(False)).unionByName(rebuilt.withColumn("rebuilt", F.lit(True)))
 
@@ -73,14 +84,17 @@ def feed_continuity_audit(feed: DataFrame) -> DataFrame:
 
 
 def versions_around(history: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The versions in force on any day on which the rows fall: all that a micro-batch needs of a long history."""
-    midnights = [row[0] for row in rows.select(time_slot(time, DAY) * DAY).dropna().distinct().collect()]
-    start, end = F.col("start_timestamp"), F.col("end_timestamp")
-
-    def in_force(midnight: Column) -> Column:
-        return (start < midnight + DAY) & (end.isNull() | (end > midnight))
+    """All that a micro-batch needs of a long history: the versions in force in a few periods that cover its days.
 
-    return history.where(F.exists(F.lit(midnights).cast("array<long>"), in_force))
+    The periods part at the widest gaps between the days, and are plain comparisons that reach the file scan.
+    """
+    midnights = sorted(row[0] for row in rows.select(time_slot(time, DAY) * DAY).dropna().distinct().collect())
+    gaps = sorted((gap for gap in pairwise(midnights) if gap[1] - gap[0] > DAY), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([*midnights[:1], *(edge for gap in gaps[: MAX_PUSHED_PERIODS - 1] for edge in gap), *midnights[-1:]])
+    start, end = F.col("start_timestamp"), F.col("end_timestamp")
+    periods = zip(edges[::2], edges[1::2], strict=True)
+    in_force = ((start < last + DAY) & (end.isNull() | (end > first)) for first, last in periods)
+    return history.where(reduce(or_, in_force, F.lit(False)))
 
 
 def with_assignment(rows: DataFrame, history: DataFrame, time: str) -> DataFrame:

@@ -33,13 +33,14 @@ def label_status(versions: DataFrame, end: str) -> DataFrame:
     return versions.withColumn("status", F.when(F.col(end).isNull(), OPEN_STATUS).otherwise(CLOSED_STATUS))
 
 
-def _claims(assignments: DataFrame) -> DataFrame:
+def claims_of(assignments: DataFrame, *keep: str) -> DataFrame:
+    """Each row's vehicle, driver and rate, its date read as `start_date`, and the `keep` columns."""
     start_date = parse_date(F.col("assignment_date")).alias("start_date")
-    return assignments.select("vin", "driver_id", "daily_rate", start_date)
+    return assignments.select("vin", "driver_id", "daily_rate", start_date, *keep)
 
 
 def _dated_claims(assignments: DataFrame) -> DataFrame:
-    return _claims(assignments).where("vin IS NOT NULL AND start_date IS NOT NULL")
+    return claims_of(assignments).where("vin IS NOT NULL AND start_date IS NOT NULL")
 
 
 def _history_of(claims: DataFrame, *tie_breaks: str) -> DataFrame:
@@ -53,7 +54,7 @@ def asset_history(assignments: DataFrame) -> DataFrame:
     The best claim of the day wins. Nothing is filtered: null vins form one vehicle, and an unreadable
     date is a null start. A later day with the same driver and rate is still a new version.
     """
-    return _history_of(_claims(assignments))
+    return _history_of(claims_of(assignments))
 
 
 def dated_history(assignments: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def history_changes(history: DataFrame, added: DataFrame) -> DataFrame:
     Only versions that reach past a vehicle's earliest added date are reconsidered. Once the changes are
     applied, the same rows give no more.
     """
-    claims = _claims(added)
+    claims = claims_of(added)
     since = F.when(F.bool_and(F.col("start_date").isNotNull()), F.min("start_date")).alias("since")
     affected = (
         lookup(history, claims.groupBy("vin").agg(since), ["vin"], "inner", nulls_match=True)

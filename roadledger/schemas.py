@@ -60,6 +60,17 @@ FACT = schema(
     ingestion_time=TIMESTAMP,
 )
 ARCHIVED_FACT = T.StructType([T.StructField("ping_id", LONG), *schema(FACT, event_date=DATE)])
+HISTORY_REVISION = schema(
+    vin=STRING,
+    driver_id=STRING,
+    daily_rate=DOUBLE,
+    start_date=DATE,
+    end_date=DATE,
+    status=STRING,
+    known_from=DATE,
+    known_to=DATE,
+    revision=STRING,
+)
 TABLES = {
     "topic_messages": schema(
         message_id=LONG, topic=STRING, message_key=STRING, payload=BINARY, received_at=TIMESTAMP

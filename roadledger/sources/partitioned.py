@@ -45,6 +45,10 @@ class PartitionedTable:
     def _marker(self) -> str:
         return files.join(self.path, "_PENDING_REWRITE")
 
+    def folder(self, partition: str) -> str:
+        """Where a partition lies."""
+        return files.join(self.path, f"{self.column}={partition}")
+
     def partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The stored partitions. Asking about some of them takes no longer as the table grows."""
         if among is None:
@@ -59,7 +63,7 @@ class PartitionedTable:
 
     def fragmented(self, small_bytes: int, among: Collection[str] | None = None) -> list[str]:
         """The partitions that have more than one file below the given size."""
-        folders = [self._folder(name) for name in self.partitions(among)]
+        folders = [self.folder(name) for name in self.partitions(among)]
         if not folders:
             return []
         listing = self.spark.read.format("binaryFile").option("basePath", self.path).load(folders)
@@ -72,7 +76,7 @@ class PartitionedTable:
         if not names:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, names)).select(*self.schema.names)
+        return reader.parquet(*map(self.folder, names)).select(*self.schema.names)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
         """Insert rows, replacing stored ones of the same key, and return the partitions touched.
@@ -100,9 +104,6 @@ class PartitionedTable:
         system, own_folder = files.locate(self.spark, files.join(self.path, staging))
         system.delete(own_folder, True)
 
-    def _folder(self, partition: str) -> str:
-        return files.join(self.path, f"{self.column}={partition}")
-
     def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.column).parquet(self.path)
@@ -112,7 +113,7 @@ class PartitionedTable:
         self._overwrite(staged.read())
         for emptied in self.partitions(set(partitions).difference(staged.partitions())):
             nothing = empty_table(self.spark, self.schema).drop(self.column)
-            nothing.write.mode("overwrite").parquet(self._folder(emptied))
+            nothing.write.mode("overwrite").parquet(self.folder(emptied))
         files.write_marker(self.spark, self._marker)
 
 

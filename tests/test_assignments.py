@@ -9,7 +9,6 @@ from roadledger.plans.assignments.feed import history_from_feed
 from roadledger.plans.assignments.history import asset_history, history_changes
 from roadledger.sources import files
 from roadledger.sources.partitioned import PartitionedTable
-from roadledger.sources.snapshots import Snapshots
 from roadledger.sources.targets import Target
 from tests.building import rows_of, table, write_file, write_tables
 from tests.comparing import assert_as_defined
@@ -138,10 +137,22 @@ def test_the_feed_history_is_built_from_dated_folders(spark, tmp_path):
 
 def test_a_stopped_refresh_leaves_the_earlier_history_and_a_rerun_catches_up(spark, small_dir, tmp_path):
     output, earlier = str(tmp_path), date(2024, 12, 20)
-    before = rows_of(jobs.refresh_feed_history(spark, small_dir, output, earlier))
-    with stopped_at(files, "write_marker"):
+    before = rows_of(jobs.refresh_feed_history(spark, small_dir, output, earlier).drop("rebuilt"))
+    with stopped_at(files, "write_marker", call=2):
         jobs.refresh_feed_history(spark, small_dir, output)
 
-    copies = Snapshots(spark, output, jobs.REFRESHED_HISTORY)
-    assert copies.latest_day() == earlier and rows_of(copies.read(earlier)) == before
+    assert rows_of(jobs.stored_feed_history(spark, output)) == before
     assert_as_defined(jobs.refresh_feed_history(spark, small_dir, output), "feed_history", small_dir, ["rebuilt"])
+
+
+def test_a_refresh_writes_only_changed_versions_and_follows_a_corrected_day(spark, tmp_path):
+    def refreshed(feed):
+        data_dir = write_tables(tmp_path / "data", assignment_feed=feed)
+        return jobs.refresh_feed_history(spark, data_dir, str(tmp_path / "history"), march(2))
+
+    past = [(f"V{n}", "D", start, None, 1, None, march(1)) for n in range(10) for start in (1, 2, 3)]
+    # The swap withdraws an open version, and adds it closed and its successor.
+    for _ in range(2):
+        assert refreshed([*past, ("V0", "E", 4, None, 1, None, march(2))]).where("rebuilt").count() == 4
+        assert spark.read.parquet(str(tmp_path / "history")).count() == len(past) + 3
+    assert rows_of(refreshed(past).drop("rebuilt")) == rows_of(history_from_feed(table("assignment_feed", past)))
