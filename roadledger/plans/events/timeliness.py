@@ -1,4 +1,4 @@
-"""How far an event's own clock may be from its arrival, and the watermark that follows from that."""
+"""How far an event's own clock may be from its arrival."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,6 @@ from roadledger.functions.times import seconds_between
 
 TOLERANCE_SECONDS = 900
 
-# How far a message's arrival time may lie behind that of one in an earlier micro-batch, as happens when
-# the partitions of a topic are read at different speeds.
-DISORDER_SECONDS = 300
-
 DECODED = ("event_type", "vehicle_id", "driver_id", "latitude", "longitude", "speed_kmph", "event_ts")
 
 
@@ -32,12 +28,3 @@ def with_outcome(events: DataFrame) -> DataFrame:
 def timely(events: DataFrame) -> DataFrame:
     """The events whose time is within the tolerance of their arrival, either way."""
     return events.where(F.abs(seconds_between("event_ts", "received_at")) <= TOLERANCE_SECONDS)
-
-
-def watermarked(events: DataFrame, disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
-    """The timely events, under a watermark that drops none of them.
-
-    Filtering first keeps a clock that runs ahead from dragging the watermark along. What remains can be
-    early by the tolerance and followed by an event that is late by it, hence twice the tolerance.
-    """
-    return timely(events).withWatermark("event_ts", f"{2 * TOLERANCE_SECONDS + disorder_seconds + 1} seconds")

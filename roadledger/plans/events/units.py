@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.numbers import sum_or_zero
+from roadledger.functions.times import MINUTE, slot_start
 from roadledger.plans.tracks.points import has_speed
 
 DISAGREEMENT_KMPH = 10
@@ -11,27 +13,33 @@ DISAGREEMENT_KMPH = 10
 CALIBRATION_KMPH, CALIBRATION_MINUTES, CALIBRATION_ERROR = 20, 10, 0.05
 
 
-def topic_comparison(gps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Each unit's events and top speed per vehicle and minute, and whether the two disagree.
+def unit_speeds(gps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each usable event of either unit as a `topic_comparison` of just itself. The inputs may be streams."""
 
-    On streams, a union and one aggregation give the full outer match at once and keep one row of state per
-    minute. A join would hold every event, and report a silent unit only after the watermark has passed.
-    """
-    units = {"gps": gps, "telemetry": telemetry}
-    first, second = (events.withColumn("unit", F.lit(unit)) for unit, events in units.items())
-    speeds = {unit: F.when(F.col("unit") == unit, F.col("speed_kmph")) for unit in units}
-    return (
-        first.unionByName(second)
-        .where(F.isnotnull("vehicle_id") & has_speed())
-        .groupBy("vehicle_id", F.window("event_ts", "1 minute"))
-        .agg(
-            *(F.count(speed).alias(f"{unit}_events") for unit, speed in speeds.items()),
-            *(F.max(speed).alias(f"{unit}_speed") for unit, speed in speeds.items()),
+    def of_unit(events: DataFrame, unit: str) -> DataFrame:
+        return events.where(F.isnotnull("vehicle_id") & F.isnotnull("event_ts") & has_speed()).select(
+            F.col("vehicle_id").alias("vin"),
+            slot_start("event_ts", MINUTE).alias("minute_ts"),
+            F.lit(1).alias(f"{unit}_events"),
+            F.col("speed_kmph").alias(f"{unit}_speed"),
         )
-        .select(F.col("vehicle_id").alias("vin"), F.col("window.start").alias("minute_ts"), "*")
-        .drop("vehicle_id", "window")
-        .withColumn("disagrees", F.abs(F.col("gps_speed") - F.col("telemetry_speed")) > DISAGREEMENT_KMPH)
+
+    return of_unit(gps, "gps").unionByName(of_unit(telemetry, "telemetry"), allowMissingColumns=True)
+
+
+def merge_comparisons(parts: DataFrame) -> DataFrame:
+    """One row per vehicle and minute from any number of partial ones."""
+    units = ("gps", "telemetry")
+    merged = parts.groupBy("vin", "minute_ts").agg(
+        *(sum_or_zero(f"{unit}_events").alias(f"{unit}_events") for unit in units),
+        *(F.max(f"{unit}_speed").alias(f"{unit}_speed") for unit in units),
     )
+    return merged.withColumn("disagrees", F.abs(F.col("gps_speed") - F.col("telemetry_speed")) > DISAGREEMENT_KMPH)
+
+
+def topic_comparison(gps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each unit's events and top speed per vehicle and minute, and whether the two disagree."""
+    return merge_comparisons(unit_speeds(gps, telemetry))
 
 
 def unit_calibration(comparison: DataFrame) -> DataFrame:

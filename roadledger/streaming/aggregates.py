@@ -1,72 +1,50 @@
-"""Deduplication and windowed counts. Each works alike on a watermarked stream and on a table."""
+"""What one micro-batch adds to the deduplicated readings, the windowed counts and the fleet map."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import seconds_between
+from roadledger.functions.numbers import sum_or_zero
+from roadledger.functions.times import seconds_between, slot_start
 from roadledger.operators.ranking import resolve_conflicts
 from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
-from roadledger.plans.safety.violations import flag_events
-from roadledger.plans.safety.zones import tag_zones
 from roadledger.plans.tracks.points import has_position
 
-VIOLATION_WINDOW = "15 minutes"
+READING = ("vehicle_id", "event_ts", "driver_id", "latitude", "longitude", "speed_kmph")
+VIOLATION_WINDOW_SECONDS = 900
 OCCUPANCY_WINDOW, OCCUPANCY_STEP = "30 minutes", "10 minutes"
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Each reading once, however often it was sent. A stream of them must be written in update mode.
-
-    `dropDuplicates` would send every copy from a stuck tracker to the same task, whereas an aggregation
-    combines them first. A reading is new if all its copies so far bear the time of the same micro-batch.
-    """
-    return (
-        events.where(F.isnotnull("vehicle_id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("vehicle_id", "event_ts", "driver_id", "latitude", "longitude", "speed_kmph")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    """Each reading once, however often it was sent."""
+    return events.where(F.isnotnull("vehicle_id")).select(*READING).distinct()
 
 
-def violation_windows(events: DataFrame, zones: DataFrame, limit: float) -> DataFrame:
-    """Event and violation counts per driver and quarter hour, where there is a violation."""
-    return (
-        flag_events(events, zones, limit)
-        .groupBy(F.window("event_ts", VIOLATION_WINDOW), "driver_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if("is_overspeeding").alias("overspeed_events"),
-            F.count_if("is_restricted_zone").alias("zone_events"),
-            F.count_if("is_violation").alias("violations"),
-        )
-        .where("violations > 0")
-        .select(F.col("window.start").alias("window_start"), "*")
-        .drop("window")
+def violation_windows(flagged: DataFrame) -> DataFrame:
+    """Event and violation counts per driver and quarter hour."""
+    return flagged.groupBy(slot_start("event_ts", VIOLATION_WINDOW_SECONDS).alias("window_start"), "driver_id").agg(
+        F.count("*").alias("event_count"),
+        F.count_if("is_overspeeding").alias("overspeed_events"),
+        F.count_if("is_restricted_zone").alias("zone_events"),
+        F.count_if("is_violation").alias("violations"),
     )
 
 
-def zone_presence(events: DataFrame, zones: DataFrame) -> DataFrame:
-    """Events per vehicle, zone and ten-minute step, from which distinct vehicles can be counted exactly."""
+def zone_presence(tagged: DataFrame) -> DataFrame:
+    """Events per vehicle, zone and sliding half hour."""
     return (
-        tag_zones(events.where(F.isnotnull("vehicle_id")), zones)
-        .where("is_restricted_zone")
-        .groupBy(F.window("event_ts", OCCUPANCY_STEP), "zone_order", "zone_name", "vehicle_id")
+        tagged.where("is_restricted_zone AND vehicle_id IS NOT NULL")
+        .groupBy(F.window("event_ts", OCCUPANCY_WINDOW, OCCUPANCY_STEP), "zone_order", "zone_name", "vehicle_id")
         .agg(F.count("*").alias("event_count"))
-        .select(F.col("window.start").alias("step_start"), "*")
+        .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")
     )
 
 
-def zone_occupancy(presence: DataFrame) -> DataFrame:
-    """Distinct vehicles and events per zone in sliding half hours, from a table of `zone_presence`."""
-    return (
-        presence.groupBy(F.window("step_start", OCCUPANCY_WINDOW, OCCUPANCY_STEP), "zone_order", "zone_name")
-        .agg(F.count_distinct("vehicle_id").alias("vehicles"), F.sum("event_count").alias("event_count"))
-        .select(F.col("window.start").alias("window_start"), "*")
-        .drop("window")
-    )
+def added_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column per key."""
+    return parts.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in parts.columns if name not in keys))
 
 
 def position_reports(events: DataFrame) -> DataFrame:

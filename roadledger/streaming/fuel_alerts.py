@@ -1,24 +1,32 @@
-"""Poor-mileage alerts that follow the fuel files as they land."""
+"""Poor-mileage alerts that follow the fuel files as they land, and as they are landed again."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadledger.concurrency import side_by_side
 from roadledger.functions.times import utc_date
 from roadledger.operators.joins import lookup
-from roadledger.operators.ranking import resolve_conflicts
 from roadledger.plans.fleet.reports import enrich_registry
 from roadledger.plans.fuel import mileage
-from roadledger.schemas import DATE, DOUBLE, FUEL_FILE, STRING, TIMESTAMP, schema
+from roadledger.plans.fuel.mileage import FILL, FILL_ORDER
+from roadledger.schemas import BINARY, DATE, DOUBLE, INT, LONG, STRING, TABLES, TIMESTAMP, schema
 from roadledger.sources import files, landing
-from roadledger.sources.csv_files import DIALECT
-from roadledger.sources.partitioned import PartitionedTable
-from roadledger.sources.scratch import materialize
-from roadledger.sources.targets import Target
-from roadledger.streaming.sinks import WITHOUT_PAUSE, for_each_batch, run_stream, write_batch
+from roadledger.sources.changes import ChangeLog
+from roadledger.sources.scratch import materialize, materialize_measured
+from roadledger.sources.targets import Target, overwrite_table
+from roadledger.streaming.sinks import WITHOUT_PAUSE, for_each_batch, run_stream
+
+VEHICLE_MONTH = ["vin", "fill_month"]
+VEHICLE_BUCKETS = 4
 
-ALERT = schema(
-    transaction_id=STRING, vin=STRING, fill_time=TIMESTAMP, kmpl=DOUBLE, baseline_kmpl=DOUBLE, fill_month=DATE
-)
+_LISTED_FILE = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY, dt=DATE)
+_LANDED_FILL = schema(TABLES["fuel_transactions"], fill_month=DATE)
+_PLACE = schema(**{name: _LANDED_FILL[name].dataType for name in FILL_ORDER.order})
+_MONTH_ENDS = schema(vin=STRING, fill_month=DATE, first=_PLACE, last=_PLACE, bucket=INT)
+_ALERT = schema(_PLACE, vin=STRING, fill_month=DATE, kmpl=DOUBLE, baseline_kmpl=DOUBLE)
 
 
 def watch_fuel(
@@ -31,50 +39,87 @@ def watch_fuel(
     files_per_batch: int | None = None,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
-    """Keep the table of poor-mileage alerts right as new and late fuel files land.
+    """Keep the table of poor-mileage alerts equal to what the landed fuel files give.
 
-    A late fill shortens the distance of the one after it, so an alert may be added, corrected or
-    withdrawn. The fills seen so far are kept in the checkpoint, and each batch judges a vehicle anew from
-    its earliest new fill on. Registry and models are read once per start. A fill stays once it is seen,
-    even if its day is landed again without it.
+    A new file has its whole day read again, so a day may be added to, corrected or emptied. A file that is
+    overwritten under its old name is noticed when the next one lands. A batch judges anew only the months in
+    which a vehicle's fills changed, and the fill after each. Registry and models are read once per start.
     """
     vehicles = materialize(enrich_registry(spark, data_dir))
-    alerts = PartitionedTable.open(spark, output, ALERT, "fill_month")
-    seen = Target(files.join(checkpoint, "fills"))
-    landed = spark.readStream.options(**DIALECT, maxFilesPerTrigger=files_per_batch or 2**31 - 1).csv(
-        landing.asset_folder(root, landing.FUEL), schema(FUEL_FILE, dt=DATE), multiLine=True, enforceSchema=False
-    )
-    placed = landed.withColumnRenamed("timestamp", "fill_time").dropna(subset=["vin", "fill_time"])
-    fills = _by_month(placed.select(*mileage.FILL))
+    alerts = ChangeLog.open(spark, output, _ALERT, "fill_month", *FILL)
+    by_day = ChangeLog.open(spark, files.join(checkpoint, "fills-by-day"), _LANDED_FILL, "dt", *FILL)
+    by_month = ChangeLog.open(spark, files.join(checkpoint, "fills-by-month"), _LANDED_FILL, "fill_month", "dt", *FILL)
+    month_ends = ChangeLog.open(spark, files.join(checkpoint, "month-ends"), _MONTH_ENDS, "bucket", *VEHICLE_MONTH)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        if not write_batch(batch, seen, batch_id, ["fill_month"]):
+        days, now = _reload(batch, root, by_day, Target(files.join(checkpoint, "reloaded")), batch_id)
+        by_day.compact(days, batch_id)
+        was = by_day.read(days, batch_id)
+        differing = was.unionByName(now).groupBy(*_LANDED_FILL.names).count().where("count = 1")
+        changed, months = _with_months(differing.select(*VEHICLE_MONTH).distinct())
+        if not months:
             return
-        first_month = min(alerts.partitions_of(batch))
-        months = [m for m in files.partition_values(spark, seen.path, "fill_month") if m >= first_month]
-        changed = batch.groupBy("vin").agg(F.min("fill_time").alias("since"))
+        by_month.compact(months, batch_id)
+        side_by_side(spark, lambda fills: fills.revise(was, now, batch_id), [by_day, by_month])
+
+        fills = materialize(by_month.read(months, among=changed).drop("dt"))
+        around, reach = _with_months(_months_around(month_ends, changed, fills, batch_id), "is_changed OR follows")
+        neighbours = around.where("NOT is_changed").select(*VEHICLE_MONTH, F.inline(F.array("first", "last")))
+        judged = mileage.flag_fuel_outliers(mileage.fuel_efficiency(fills.unionByName(neighbours)), vehicles, min_ratio)
+
+        def in_reach(rows: DataFrame) -> DataFrame:
+            opens_month = F.col("first") == F.struct(*_PLACE.names)
+            placed = lookup(rows, around, VEHICLE_MONTH, "inner")
+            return placed.where(F.col("is_changed") | (F.col("follows") & opens_month)).select(*_ALERT.names)
 
-        affected = materialize(_fills_to_judge(seen.read(spark, fills.schema), changed, first_month))
-        flagged = mileage.flag_fuel_outliers(mileage.fuel_efficiency(affected), vehicles, min_ratio)
-        raised = _by_month(flagged.where("is_outlier"))
-        kept = lookup(alerts.read(months), changed, ["vin"]).where("since IS NULL OR fill_time < since")
-        alerts.replace(months, kept.select(*ALERT.names).union(raised.select(*ALERT.names)))
+        alerts.compact(reach, batch_id)
+        stored = alerts.read(reach, batch_id, among=around.select(*VEHICLE_MONTH))
+        alerts.revise(in_reach(stored), in_reach(_by_month(judged.where("is_outlier"))), batch_id)
 
-    run_stream(for_each_batch(fills, revise), checkpoint, trigger)
-    return alerts.read().drop("fill_month")
+    listing = spark.readStream.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1)
+    landed = listing.load(landing.asset_folder(root, landing.FUEL), "binaryFile", _LISTED_FILE).select("dt")
+    run_stream(for_each_batch(landed, revise), checkpoint, trigger)
+    return alerts.read().select("transaction_id", "vin", "fill_time", "kmpl", "baseline_kmpl")
 
 
 def _by_month(fills: DataFrame) -> DataFrame:
     return fills.withColumn("fill_month", F.trunc(utc_date("fill_time"), "month"))
 
 
-def _fills_to_judge(fills: DataFrame, changed: DataFrame, first_month: str) -> DataFrame:
-    """Each changed vehicle's fills from `since` on, and the last one before to measure the first from."""
+def _with_months(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, list[str]]:
+    """The rows, computed once, and the months of those that meet the condition."""
+    months = F.collect_set(F.when(F.expr(condition), F.col("fill_month").cast("string")))
+    stored, measured = materialize_measured(rows, months=months)
+    return stored, measured["months"]
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return resolve_conflicts(rows, ["vin"], [F.desc(name) for name in mileage.FILL_ORDER.order])
 
-    # The months before the batch's first are cut down to a row per vehicle before anything is shuffled.
-    is_recent = F.col("fill_month") >= F.lit(first_month).cast("date")
-    affected = lookup(newest(fills.where(~is_recent)).union(fills.where(is_recent)), changed, ["vin"], "inner")
-    return newest(affected.where("fill_time < since")).union(affected.where("fill_time >= since"))
+def _reload(batch: DataFrame, root: str, by_day: ChangeLog, copy: Target, batch_id: int) -> tuple[list[str], DataFrame]:
+    """The days to read again and their distinct fills. A repeated batch gets the same, whatever has landed since."""
+    spark, marker = batch.sparkSession, f"{copy.path}.json"
+    last = json.loads(files.read_marker(spark, marker) or '{"batch_id": -1, "written": 0}')
+    if last["batch_id"] != batch_id:
+        listed = spark.read.load(landing.asset_folder(root, landing.FUEL), "binaryFile", _LISTED_FILE)
+        newest = listed.groupBy(F.col("dt").cast("string")).agg(F.max(F.unix_millis("modificationTime")))
+        written = dict(newest.collect())
+        days = {str(row.dt) for row in batch.dropna().distinct().collect()}
+        days.update(by_day.table.partitions([day for day, time in written.items() if time > last["written"]]))
+        present = set(map(date.fromisoformat, days)).intersection(landing.landed_days(spark, root, landing.FUEL))
+        placed = landing.read_days(spark, root, landing.FUEL, present).dropna(subset=["vin", "fill_time"])
+        overwrite_table(_by_month(placed).distinct(), copy)
+        last = {"batch_id": batch_id, "written": max(written.values(), default=0), "days": sorted(days)}
+        files.write_marker(spark, marker, json.dumps(last))
+    return last["days"], copy.read(spark, _LANDED_FILL)
+
+
+def _months_around(month_ends: ChangeLog, changed: DataFrame, fills: DataFrame, batch_id: int) -> DataFrame:
+    """Store the `first` and `last` fill of the changed months, and return those of all their vehicles' months.
+
+    Each tells whether it `is_changed`, and whether it `follows` one that is.
+    """
+    place, bucket = F.struct(*_PLACE.names), F.pmod(F.hash("vin"), F.lit(VEHICLE_BUCKETS))
+    ends = fills.groupBy(*VEHICLE_MONTH).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    month_ends.compact(month_ends.table.partitions(), batch_id)
+    month_ends.revise(month_ends.read(before=batch_id, among=changed), ends.withColumn("bucket", bucket), batch_id)
+    marks = changed.withColumn("is_changed", F.lit(True))
+    months = month_ends.read(among=changed.select("vin")).join(marks, VEHICLE_MONTH, "full").fillna(False)
+    return months.withColumn("follows", F.lag("is_changed").over(Window.partitionBy("vin").orderBy("fill_month")))

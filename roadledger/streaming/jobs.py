@@ -2,35 +2,42 @@
 
 Each starts a batch every `trigger` interval until it is stopped or, with the trigger 'catch-up', until it
 has caught up. It then returns the rows of its table. Started again with the same checkpoint, it goes on
-without losing or doubling a row.
+without losing or doubling a row. No result depends on the order in which the messages are read.
+
+A `target` is only appended to. An `output` is a `ChangeLog`, whose rows in force `current_rows` reads.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roadledger.functions.times import HOUR, time_slot, utc_date
+from roadledger.functions.times import utc_date
+from roadledger.jobs.assignments import refresh_feed_history, stored_feed_history
 from roadledger.plans.assignments.feed import versions_around, with_assignment
-from roadledger.plans.assignments.reports import feed_history
 from roadledger.plans.events import codecs
 from roadledger.plans.events.codecs import GPS_TOPIC, TELEMETRY_TOPIC
-from roadledger.plans.events.timeliness import DISORDER_SECONDS, timely, watermarked, with_outcome
-from roadledger.plans.events.units import topic_comparison
-from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, safety_violations
+from roadledger.plans.events.timeliness import timely, with_outcome
+from roadledger.plans.events.units import merge_comparisons, unit_speeds
+from roadledger.plans.safety import violations
+from roadledger.plans.safety.violations import SPEED_LIMIT_KMPH, flag_events, safety_violations
 from roadledger.plans.safety.zones import tag_zones
 from roadledger.plans.tracks.points import has_position
-from roadledger.schemas import STRING, TABLES, TELEMETRY_EVENT, schema
+from roadledger.schemas import FACT, LONG, STRING, TABLES, TELEMETRY_EVENT, schema
 from roadledger.sources import files
-from roadledger.sources.partitioned import PartitionedTable
-from roadledger.sources.scratch import cached, materialize
-from roadledger.sources.tables import empty_table, table_path
-from roadledger.sources.targets import Target, overwrite_partitions, preview
+from roadledger.sources.changes import ChangeLog
+from roadledger.sources.scratch import cached
+from roadledger.sources.tables import table_path
+from roadledger.sources.targets import Target, preview
 from roadledger.sources.zone_files import load_zones
-from roadledger.streaming import aggregates, sinks
-from roadledger.streaming.settling import DRIVING_SESSIONS, ZONE_TRANSITIONS, Settling, settling_sink
+from roadledger.streaming import aggregates, histories, sinks
+from roadledger.streaming.revising import RETENTION_DAYS, Memory, by_hour, first_sightings, fold_into
 from roadledger.streaming.sinks import WITHOUT_PAUSE, require_own_output, run_stream, write_batch
 from roadledger.streaming.topics import LATEST, Source, read_event_stream, skip_backlog
+from roadledger.streaming.zone_editions import ZoneEditions
 
-POSITION_BUCKETS = 16
+POSITION_BUCKETS = 4
 
 
 def watch_violations(
@@ -50,6 +57,38 @@ def watch_violations(
     return target.read(spark, facts.schema)
 
 
+def watch_violations_with_editions(
+    spark: SparkSession,
+    source: Source,
+    zones: str,
+    editions: str,
+    target: Target,
+    checkpoint: str,
+    topic: str = GPS_TOPIC,
+    limit: float = SPEED_LIMIT_KMPH,
+    trigger: str = WITHOUT_PAUSE,
+) -> DataFrame:
+    """Append violations to the fact table, applying edited zone files without a restart.
+
+    Every batch looks in the folder `editions` for files named `yyyyMMddTHHmmssZ_ID.json`. A message meets the
+    edition that last took effect, of two the one with the higher id, by the earlier of its own time and its
+    arrival. Before any, it meets `zones`. An unreadable edition is logged and skipped. Facts are never revised.
+    """
+    require_own_output(spark, checkpoint, target)
+    lists = ZoneEditions(load_zones(spark, zones), editions)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lists.refresh()
+        tagged = lists.tag(batch, F.least("event_ts", "received_at"))
+        flagged = violations.flag_violation(violations.flag_overspeed(tagged, limit))
+        with cached(violations.violation_facts(flagged, "message_id", "edition_id")) as facts:
+            write_batch(facts, target, batch_id)
+
+    events = _gps(spark, source, topic).drop("payload", "message_key", "event_type")
+    run_stream(sinks.for_each_batch(events, append), checkpoint, trigger)
+    return target.read(spark, StructType([*schema(message_id=LONG, edition_id=LONG), *FACT]))
+
+
 def telemetry_monitor(
     spark: SparkSession,
     source: Source,
@@ -137,14 +176,20 @@ def deduplicate_events(
     target: Target,
     checkpoint: str,
     topic: str = GPS_TOPIC,
-    disorder_seconds: int = DISORDER_SECONDS,
+    retention_days: float = RETENTION_DAYS,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Append each timely GPS reading once, however often it is resent."""
     require_own_output(spark, checkpoint, target)
-    readings = aggregates.distinct_events(watermarked(_gps(spark, source, topic), disorder_seconds))
-    run_stream(sinks.batch_sink(readings, target), checkpoint, trigger)
-    return target.read(spark, readings.schema)
+    events = timely(_gps(spark, source, topic)).select(*aggregates.READING)
+    seen = _memory_of(by_hour(events, "event_ts"), checkpoint, retention_days)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        readings = by_hour(aggregates.distinct_events(batch), "event_ts")
+        write_batch(first_sightings(seen.at_batch(batch_id), readings, batch_id).drop("epoch_hour"), target, batch_id)
+
+    run_stream(sinks.for_each_batch(events, append), checkpoint, trigger)
+    return target.read(spark, events.schema)
 
 
 def count_violations(
@@ -155,15 +200,22 @@ def count_violations(
     checkpoint: str,
     topic: str = GPS_TOPIC,
     limit: float = SPEED_LIMIT_KMPH,
-    disorder_seconds: int = DISORDER_SECONDS,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
-    """Keep 15-minute violation counts per driver current."""
-    events = watermarked(_gps(spark, source, topic), disorder_seconds)
-    counts = _by_hour(aggregates.violation_windows(events, load_zones(spark, zones), limit), "window_start")
-    table = PartitionedTable.open(spark, output, counts.schema, "epoch_hour")
-    run_stream(sinks.upsert_sink(counts, table, ["window_start", "driver_id"]), checkpoint, trigger)
-    return table.read().drop("epoch_hour")
+    """Keep 15-minute violation counts per driver current. Returns the windows that have a violation."""
+    flagged = flag_events(timely(_gps(spark, source, topic)), load_zones(spark, zones), limit)
+    events = flagged.select("event_ts", "driver_id", "is_overspeeding", "is_restricted_zone", "is_violation")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return by_hour(aggregates.violation_windows(rows), "window_start")
+
+    table = _open_output(spark, output, checkpoint, counted(events).schema, "epoch_hour", "window_start", "driver_id")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fold_into(table, counted(batch), partial(aggregates.added_up, keys=table.keys), batch_id)
+
+    run_stream(sinks.for_each_batch(events, count), checkpoint, trigger)
+    return table.read().where("violations > 0").drop("epoch_hour")
 
 
 def count_zone_occupancy(
@@ -173,26 +225,29 @@ def count_zone_occupancy(
     output: str,
     checkpoint: str,
     topic: str = GPS_TOPIC,
-    disorder_seconds: int = DISORDER_SECONDS,
+    retention_days: float = RETENTION_DAYS,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep the exact number of vehicles per zone and sliding half hour current."""
-    events = watermarked(_gps(spark, source, topic), disorder_seconds)
-    sightings = _by_hour(aggregates.zone_presence(events, load_zones(spark, zones)), "step_start")
-    presence = PartitionedTable.open(spark, files.join(checkpoint, "presence"), sightings.schema, "epoch_hour")
+    tagged = tag_zones(timely(_gps(spark, source, topic)), load_zones(spark, zones))
+    events = tagged.select("event_ts", "vehicle_id", "is_restricted_zone", "zone_order", "zone_name")
+    window = ["epoch_hour", "window_start", "zone_order", "zone_name"]
+
+    def presence(rows: DataFrame) -> DataFrame:
+        return by_hour(aggregates.zone_presence(rows), "window_start")
 
-    def occupancy(hours: set[int]) -> DataFrame:
-        # A window reaches from the hour in which it starts into the next one.
-        steps = presence.read({str(hour + later) for hour in hours for later in (0, 1)})
-        return _by_hour(aggregates.zone_occupancy(steps), "window_start").where(F.col("epoch_hour").isin(hours))
+    columns = schema(presence(events).select(*window).schema, vehicles=LONG, event_count=LONG)
+    table = _open_output(spark, output, checkpoint, columns, *window)
+    seen = _memory_of(presence(events).drop("event_count"), checkpoint, retention_days)
+    add_up = partial(aggregates.added_up, keys=window)
 
-    def recount(changed: list[str]) -> None:
-        hours = {int(hour) - earlier for hour in changed for earlier in (0, 1)}
-        overwrite_partitions(occupancy(hours), Target(output), ["epoch_hour"])
+    def count(batch: DataFrame, batch_id: int) -> None:
+        newcomers = first_sightings(seen.at_batch(batch_id), presence(batch).drop("event_count"), batch_id)
+        gains = newcomers.withColumn("vehicles", F.lit(1)).unionByName(presence(batch), allowMissingColumns=True)
+        fold_into(table, add_up(gains.drop("vehicle_id")), add_up, batch_id)
 
-    keys = ["step_start", "zone_order", "zone_name", "vehicle_id"]
-    run_stream(sinks.upsert_sink(sightings, presence, keys, then=recount), checkpoint, trigger)
-    return Target(output).read(spark, occupancy(set()).schema).drop("epoch_hour")
+    run_stream(sinks.for_each_batch(events, count), checkpoint, trigger)
+    return table.read().drop("epoch_hour")
 
 
 def compare_topics(
@@ -202,15 +257,17 @@ def compare_topics(
     checkpoint: str,
     gps_topic: str = GPS_TOPIC,
     telemetry_topic: str = TELEMETRY_TOPIC,
-    disorder_seconds: int = DISORDER_SECONDS,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep a minute-by-minute comparison of each vehicle's two units current."""
-    gps = watermarked(_gps(spark, source, gps_topic), disorder_seconds)
-    telemetry = watermarked(_telemetry(spark, source, telemetry_topic), disorder_seconds)
-    minutes = _by_hour(topic_comparison(gps, telemetry), "minute_ts")
-    table = PartitionedTable.open(spark, output, minutes.schema, "epoch_hour")
-    run_stream(sinks.upsert_sink(minutes, table, ["vin", "minute_ts"]), checkpoint, trigger)
+    speeds = unit_speeds(timely(_gps(spark, source, gps_topic)), timely(_telemetry(spark, source, telemetry_topic)))
+
+    def merged(parts: DataFrame) -> DataFrame:
+        return by_hour(merge_comparisons(parts), "minute_ts")
+
+    table = _open_output(spark, output, checkpoint, merged(speeds).schema, "epoch_hour", "vin", "minute_ts")
+    sink = sinks.for_each_batch(speeds, lambda batch, batch_id: fold_into(table, merged(batch), merged, batch_id))
+    run_stream(sink, checkpoint, trigger)
     return table.read().drop("epoch_hour")
 
 
@@ -226,13 +283,10 @@ def track_positions(
     """Keep each vehicle's last known position, from either topic, current."""
     reports = aggregates.position_reports(_both_topics(spark, source, gps_topic, telemetry_topic))
     reports = reports.withColumn("bucket", F.pmod(F.hash("vin"), F.lit(POSITION_BUCKETS)))
-    table = PartitionedTable.open(spark, output, reports.schema, "bucket")
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        buckets = table.partitions_of(batch)
-        table.replace(buckets, aggregates.latest_positions(table.read(buckets).unionByName(batch)))
-
-    run_stream(sinks.for_each_batch(reports, upsert), checkpoint, trigger)
+    table = _open_output(spark, output, checkpoint, reports.schema, "bucket", "vin")
+    latest = aggregates.latest_positions
+    sink = sinks.for_each_batch(reports, lambda batch, batch_id: fold_into(table, latest(batch), latest, batch_id))
+    run_stream(sink, checkpoint, trigger)
     return table.read().drop("bucket")
 
 
@@ -242,12 +296,13 @@ def track_sessions(
     output: str,
     checkpoint: str,
     topic: str = TELEMETRY_TOPIC,
-    disorder_seconds: int = DISORDER_SECONDS,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Keep a table of driving sessions, open ones included, and mark those that ended on the move."""
-    events = _of_vehicles(_telemetry(spark, source, topic)).select("vin", "event_ts", "speed_kmph", "received_at")
-    return _settle(events, DRIVING_SESSIONS, output, checkpoint, disorder_seconds, trigger)
+    events = _of_vehicles(_telemetry(spark, source, topic)).select("vin", "event_ts", "speed_kmph")
+    table = _open_output(spark, output, checkpoint, histories.SESSION, "epoch_day", "vin", "start_ts")
+    run_stream(sinks.for_each_batch(events, partial(histories.revise_sessions, table)), checkpoint, trigger)
+    return table.read().drop("epoch_day")
 
 
 def watch_geofences(
@@ -257,14 +312,23 @@ def watch_geofences(
     output: str,
     checkpoint: str,
     topic: str = GPS_TOPIC,
-    disorder_seconds: int = DISORDER_SECONDS,
+    retention_days: float = RETENTION_DAYS,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
     """Raise one alert when a vehicle enters a restricted zone and one when it leaves."""
     placed = _of_vehicles(_gps(spark, source, topic)).where(has_position())
-    points = placed.select("vin", "event_ts", "message_id", "latitude", "longitude", "received_at")
-    events = tag_zones(points, load_zones(spark, zones))
-    return _settle(events, ZONE_TRANSITIONS, output, checkpoint, disorder_seconds, trigger)
+    placed = placed.select("vin", "event_ts", "message_id", "latitude", "longitude")
+    events = tag_zones(placed, load_zones(spark, zones))
+    point = "epoch_hour", "vin", "event_ts"
+    alerts = _open_output(spark, output, checkpoint, histories.TRANSITION, *point, "transition")
+    linked = ChangeLog.open(spark, files.join(checkpoint, "points"), histories.LINKED_POINT, *point)
+    points = Memory(linked, retention_days, lasting=[str(histories.CLOSING_HOUR)])
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        histories.revise_transitions(alerts, points.at_batch(batch_id), batch, batch_id)
+
+    run_stream(sinks.for_each_batch(events, revise), checkpoint, trigger)
+    return alerts.read().drop("epoch_hour")
 
 
 def watch_drivers(
@@ -276,9 +340,12 @@ def watch_drivers(
     topic: str = TELEMETRY_TOPIC,
     trigger: str = WITHOUT_PAUSE,
 ) -> DataFrame:
-    """Alert on telemetry from a driver other than the assigned one. The feed is read once per start."""
+    """Alert on telemetry from a driver other than the assigned one, by the feed as it has landed so far.
+
+    The job keeps a history of its own. Whenever the feed table has changed, the next batch first refreshes it.
+    """
     require_own_output(spark, checkpoint, target)
-    history = materialize(feed_history(spark, data_dir))
+    history, feed, feed_as_read = files.join(checkpoint, "history"), table_path(data_dir, "assignment_feed"), None
     events = (
         _telemetry(spark, source, topic)
         .select("message_id", "vehicle_id", "event_ts", "driver_id")
@@ -287,8 +354,12 @@ def watch_drivers(
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        assigned = with_assignment(batch, versions_around(history, batch, "event_ts"), "event_ts")
-        with cached(assigned.where("assigned_driver <> reported_driver")) as alerts:
+        nonlocal feed_as_read
+        if (feed_now := (files.folder_size(spark, feed), files.modified_at(spark, feed))) != feed_as_read:
+            refresh_feed_history(spark, data_dir, history)
+            feed_as_read = feed_now
+        versions = versions_around(stored_feed_history(spark, history), batch, "event_ts")
+        with cached(with_assignment(batch, versions, "event_ts").where("assigned_driver <> reported_driver")) as alerts:
             write_batch(alerts, target, batch_id)
 
     run_stream(sinks.for_each_batch(events, append), checkpoint, trigger)
@@ -312,14 +383,12 @@ def _of_vehicles(events: DataFrame) -> DataFrame:
     return timely(events).withColumnRenamed("vehicle_id", "vin").where(F.isnotnull("vin"))
 
 
-def _by_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("epoch_hour", time_slot(time, HOUR))
+def _open_output(spark: SparkSession, output: str, checkpoint: str, columns: StructType, *keys: str) -> ChangeLog:
+    require_own_output(spark, checkpoint, Target(output))
+    return ChangeLog.open(spark, output, columns, *keys)
 
 
-def _settle(
-    events: DataFrame, settling: Settling, output: str, checkpoint: str, disorder_seconds: int, trigger: str
-) -> DataFrame:
-    spark, target = events.sparkSession, Target(output)
-    require_own_output(spark, checkpoint, target)
-    run_stream(settling_sink(events, settling, target, checkpoint, disorder_seconds), checkpoint, trigger)
-    return target.read(spark, settling.results(empty_table(spark, settling.state_schema)).drop("is_settled").schema)
+def _memory_of(rows: DataFrame, checkpoint: str, retention_days: float) -> Memory:
+    """A table in the checkpoint for the distinct rows of this form that have been seen."""
+    keys, path = rows.drop("epoch_hour").columns, files.join(checkpoint, "seen")
+    return Memory(ChangeLog.open(rows.sparkSession, path, rows.schema, "epoch_hour", *keys), retention_days)

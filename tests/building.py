@@ -87,7 +87,10 @@ def deliver(messages: pa.Table | list[tuple], folder: Path) -> None:
     records = messages.select(["message_key", "payload", "topic", "message_id", "received_at"])
     folder.mkdir(exist_ok=True)
     file = folder / f"delivery-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(records.rename_columns(TOPIC_RECORD.names).cast(to_arrow_schema(TOPIC_RECORD)), file)
+    # A running stream must not see the file before it is complete.
+    hidden = file.with_name(f".{file.name}")
+    pq.write_table(records.rename_columns(TOPIC_RECORD.names).cast(to_arrow_schema(TOPIC_RECORD)), hidden)
+    hidden.rename(file)
 
 
 def roughen(data_dir: str, folder: Path) -> str:

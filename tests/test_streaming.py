@@ -2,14 +2,19 @@
 
 import json
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
+from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from roadledger.jobs.assignments import stored_feed_history
+from roadledger.plans.assignments.feed import versions_around
 from roadledger.schemas import TABLES
+from roadledger.sources import changes, landing
 from roadledger.sources.tables import table_path
 from roadledger.sources.targets import Target
 from roadledger.streaming import jobs
@@ -17,8 +22,9 @@ from roadledger.streaming.folding import fold_live_violations
 from roadledger.streaming.fuel_alerts import watch_fuel
 from roadledger.streaming.sinks import CATCH_UP, write_batch
 from roadledger.streaming.topics import Source, as_messages, publish_events, reader_options
-from tests.building import at, deliver, frame, message, rows_of, write_file, write_tables
-from tests.comparing import assert_as_defined
+from roadledger.streaming.zone_editions import edition_name
+from tests.building import at, deliver, frame, message, rows_of, table, write_file, write_tables
+from tests.comparing import assert_as_defined, plan_of
 from tests.stopping import stopped_at
 
 JOBS = {
@@ -34,6 +40,14 @@ JOBS = {
     "zone_transitions": (jobs.watch_geofences, ["zones", "output"]),
     "unassigned_drivers": (jobs.watch_drivers, ["data_dir", "target"]),
 }
+EVENT_TIME_JOBS = (
+    "distinct_events",
+    "violation_windows",
+    "zone_occupancy",
+    "topic_comparison",
+    "driving_sessions",
+    "zone_transitions",
+)
 YARD = {"zone_name": "yard", "min_lat": 1, "max_lat": 2, "min_long": 1, "max_long": 2}
 
 
@@ -64,18 +78,58 @@ def telemetry(number, arrival, second, speed=50, vin="V"):
     return message(number, "telemetry", arrival, vin=vin, speed=speed, event_timestamp=at(second).isoformat())
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_restarts_and_a_replayed_batch_give_the_batch_result(spark, feed, rough_dir, tmp_path, name):
+def job_and_arguments(name, data_dir, folder):
     job, needs = JOBS[name]
     available = {
-        "zones": table_path(rough_dir, "restricted_zones"),
-        "data_dir": rough_dir,
-        "target": Target(str(tmp_path / "table")),
-        "dead_letters": Target(str(tmp_path / "dead")),
-        "output": str(tmp_path / "table"),
+        "zones": table_path(data_dir, "restricted_zones"),
+        "data_dir": data_dir,
+        "target": Target(str(folder / "table")),
+        "dead_letters": Target(str(folder / "dead")),
+        "output": str(folder / "table"),
         "start": "earliest",
     }
-    arguments = {need: available[need] for need in needs}
+    return job, {need: available[need] for need in needs}
+
+
+@pytest.fixture
+def while_running(monkeypatch, tmp_path):
+    """A function that has the next job take several steps, each followed by a batch, in one run of its stream."""
+
+    def plan(*steps) -> None:
+        def run_stream(writer, checkpoint, _trigger) -> None:
+            query = writer.option("checkpointLocation", checkpoint).start()
+            try:
+                for step in steps:
+                    query.processAllAvailable()
+                    deliver(step(), tmp_path / "topics")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+
+        monkeypatch.setattr(jobs, "run_stream", run_stream)
+
+    return plan
+
+
+@pytest.mark.parametrize("name", EVENT_TIME_JOBS)
+def test_partitions_that_lag_by_days_lose_nothing(spark, feed, data_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(changes, "SPARE_FILES", 2)
+    job, arguments = job_and_arguments(name, data_dir, tmp_path)
+    messages = pq.read_table(table_path(data_dir, "topic_messages"))
+    # Most messages are dealt by key. Every seventh goes astray, so that one vehicle's events come out of order too.
+    keys = enumerate(messages["message_key"].to_pylist())
+    homes = np.array([number if number % 7 == 0 else crc32(str(key).encode()) for number, key in keys]) % 4
+    for partition in range(3):
+        feed(job, messages.filter(homes == partition), **arguments)
+    with stopped_at(type(spark.range(0)), "unpersist"):
+        feed(job, messages.filter(homes == 3), **arguments)
+    assert_as_defined(feed(job, [], **arguments), name, data_dir)
+    spark.catalog.clearCache()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_restarts_and_a_replayed_batch_give_the_batch_result(spark, feed, rough_dir, tmp_path, name):
+    job, arguments = job_and_arguments(name, rough_dir, tmp_path)
     messages = pq.read_table(table_path(rough_dir, "topic_messages")).sort_by("received_at")
     first, second = len(messages) // 5, len(messages) * 3 // 4
 
@@ -145,26 +199,67 @@ def test_the_monitor_reads_lines_of_text_and_needs_no_target(spark, tmp_path):
     assert rows_of(kept, "vin", "speed") == [(None, None), ("V", 7)]
 
 
-def test_a_wrong_clock_does_not_make_the_watermark_drop_timely_events(feed, tmp_path):
-    arguments = {"target": Target(str(tmp_path / "t")), "disorder_seconds": 0}
+def test_a_wrong_clock_does_not_cost_timely_events(feed, tmp_path):
+    arguments = {"target": Target(str(tmp_path / "t"))}
     feed(jobs.deduplicate_events, [gps(1, 1_000, 1_900), gps(2, 1_000, 90_000), gps(3, 1_000, 500)], **arguments)
     readings = feed(jobs.deduplicate_events, [gps(4, 1_000, 100), gps(5, 1_400, 500), gps(6, 1_400, 499)], **arguments)
     assert rows_of(readings, "event_ts") == [(at(100),), (at(500),), (at(1_900),)]
 
 
 @pytest.mark.parametrize("job", [jobs.compare_topics, jobs.track_sessions])
-def test_messages_beyond_the_stated_disorder_are_reported(feed, tmp_path, caplog, job):
-    for number, second in enumerate([50_000, 50_001]):
-        feed(job, [gps(-number, second, second), telemetry(number, second, second)], output=str(tmp_path / "t"))
-    assert not caplog.messages
-    feed(job, [telemetry(2, 0, 0)], output=str(tmp_path / "t"))
-    assert "dropped=1" in caplog.text
+def test_a_record_stamped_hours_ahead_costs_nothing_and_a_batch_writes_only_its_changes(spark, feed, tmp_path, job):
+    output = str(tmp_path / "t")
+    feed(job, [telemetry(0, 50_000, 50_000), *(telemetry(n, 0, 0, vin=str(n)) for n in range(1, 9))], output=output)
+    assert feed(job, [telemetry(9, 0, 0)], output=output).count() == spark.read.parquet(output).count() == 10
+
+
+def test_a_swap_that_lands_while_the_stream_runs_raises_no_false_alert(spark, feed, while_running, tmp_path):
+    def drive(number, second, driver):
+        return message(number, "telemetry", second, vin="V", driver_id=driver, event_timestamp=at(second).isoformat())
+
+    def swap():
+        write_tables(tmp_path / "data", assignment_feed=[first, second])
+        return [drive(2, 100, "new"), drive(3, 100, "old"), drive(4, 99, "old")]
+
+    first = "V", "old", 0, None, 1, None, date(2024, 12, 15)
+    second = "V", "new", int(at(100).timestamp()), None, 1, None, date(2024, 12, 16)
+    data_dir = write_tables(tmp_path / "data", assignment_feed=[first])
+    while_running(swap)
+    alerts = feed(jobs.watch_drivers, [drive(1, 0, "new")], data_dir=data_dir, target=Target(str(tmp_path / "t")))
+    assert rows_of(alerts, "message_id", "assigned_driver") == [(1, "old"), (3, "new")]
+
+    history = stored_feed_history(spark, str(tmp_path / "checkpoint" / "history"))
+    assert "GreaterThan(end_timestamp" in plan_of(versions_around(history, alerts, "event_ts"))
+
+
+def test_zone_editions_apply_from_their_time_on_without_a_restart(feed, while_running, zone_file, tmp_path, caplog):
+    def upload():
+        field = json.dumps([None, YARD | {"zone_name": "field", "max_lat": 5}], indent=2)
+        # The last of these is cut off on purpose.
+        for edition_id, second, text in [(1, 100, "[]"), (2, 100, field), (3, 300, "[]"), (4, 200, "[{")]:
+            write_file(tmp_path / "editions" / edition_name(edition_id, at(second)), text)
+        return [gps(3, 100, 100), gps(4, 250, 99, lat=1), gps(5, 250, 9_000), gps(6, 300, 300, lat=1)]
+
+    arguments = {"zones": zone_file, "editions": str(tmp_path / "editions"), "target": Target(str(tmp_path / "t"))}
+    while_running(upload)
+    feed(jobs.watch_violations_with_editions, [gps(1, 0, 0, lat=1), gps(2, 0, 0)], **arguments)
+    assert "skipped zone edition" in caplog.text
+    while_running()
+    facts = feed(jobs.watch_violations_with_editions, [gps(7, 400, 150), gps(8, 400, 400, speed=111)], **arguments)
+    assert rows_of(facts, "message_id", "edition_id", "zone_name") == [
+        (1, None, "yard"),
+        (3, 2, "field"),
+        (4, None, "yard"),
+        (5, 2, "field"),
+        (7, 2, "field"),
+        (8, 3, None),
+    ]
 
 
 def test_a_delayed_event_joins_two_sessions(feed, tmp_path):
     def sessions_after(*messages):
-        table = feed(jobs.track_sessions, list(messages), output=str(tmp_path / "t"), disorder_seconds=0)
-        return rows_of(table, "start_ts", "end_ts", "event_count", "ended_moving")
+        stored = feed(jobs.track_sessions, list(messages), output=str(tmp_path / "t"))
+        return rows_of(stored, "start_ts", "end_ts", "event_count", "ended_moving")
 
     assert sessions_after(telemetry(1, 0, 0), telemetry(2, 1_500, 1_200, speed=20)) == [
         (at(0), at(0), 1, True),
@@ -178,8 +273,8 @@ def test_a_delayed_event_joins_two_sessions(feed, tmp_path):
 
 def test_a_zone_is_remembered_through_silence_and_a_delayed_event_moves_the_exit(feed, zone_file, tmp_path):
     def alerts_after(*messages):
-        table = feed(jobs.watch_geofences, list(messages), zones=zone_file, output=str(tmp_path / "t"))
-        return rows_of(table, "event_ts", "transition")
+        stored = feed(jobs.watch_geofences, list(messages), zones=zone_file, output=str(tmp_path / "t"))
+        return rows_of(stored, "event_ts", "transition")
 
     alerts_after(gps(1, 0, 0, lat=1), gps(2, 50_000, 50_000, lat=2))
     assert alerts_after(gps(3, 90_000, 90_000)) == [(at(0), "enter"), (at(90_000), "exit")]
@@ -206,6 +301,31 @@ def test_late_fuel_files_add_correct_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after("03-03", ("B3", 10, 80, "02-20")) == [("B2", 2.0), ("B3", 6.0)]
 
 
+def test_fuel_alerts_follow_days_that_are_landed_again(spark, tmp_path):
+    registry = [("A", "Van", 2020, None, date(2024, 1, 1))]
+    data_dir = write_tables(tmp_path / "data", vehicle_registry=registry, vehicle_models=[("Van", "Diesel", 10)])
+    root, output, checkpoint = str(tmp_path), tmp_path / "alerts", tmp_path / "checkpoint"
+
+    def land(month, *liters):
+        fills = [(str(month), "A", used, 100 * month, datetime(2024, month, 1, tzinfo=UTC), None) for used in liters]
+        landing.land_partition(table("fuel_transactions", fills), root, landing.FUEL, date(2024, month, 1))
+
+    def alerts():
+        stored = watch_fuel(spark, root, data_dir, str(output), str(checkpoint), trigger=CATCH_UP)
+        return rows_of(stored, "transaction_id", "kmpl")
+
+    for month, liters in enumerate([10, 50, 20, 25], 1):
+        land(month, liters)
+    assert alerts() == [("2", 2.0), ("3", 5.0), ("4", 4.0)]
+    # No untouched month is opened again, or this made-up junk would fail the read.
+    write_file(checkpoint / "fills-by-month" / "fill_month=2024-04-01" / "junk.parquet", "junk")
+    land(2, 10)
+    assert alerts() == [("3", 5.0), ("4", 4.0)]
+    land(2)
+    assert alerts() == [("4", 4.0)]
+    assert len(list(output.glob("fill_month=2024-04-01/*.parquet"))) == 1
+
+
 def test_fuel_alerts_over_several_batches_equal_the_outlier_report(spark, rough_dir, tmp_path):
     fills = pq.read_table(table_path(rough_dir, "fuel_transactions")).to_pandas()
     fills = fills.rename(columns={"fill_time": "timestamp"})
