@@ -1,7 +1,7 @@
 """Everything that the command line offers."""
 
 from roadledger.jobs import assignments as assignment_jobs
-from roadledger.jobs import daily, loading
+from roadledger.jobs import daily, loading, missed_days, retention
 from roadledger.jobs import events as event_jobs
 from roadledger.jobs import fleet as fleet_jobs
 from roadledger.jobs import fuel as fuel_jobs
@@ -13,6 +13,7 @@ from roadledger.plans.fleet import reports as fleet
 from roadledger.plans.fuel import reports as fuel
 from roadledger.plans.safety import reports as safety
 from roadledger.plans.tracks import reports as tracks
+from roadledger.sources import changes
 from roadledger.streaming import folding, fuel_alerts
 from roadledger.streaming import jobs as streams
 
@@ -21,12 +22,16 @@ JOBS = (
     loading.load_table,
     assignment_jobs.build_asset_history,
     assignment_jobs.merge_asset_history,
+    assignment_jobs.build_history_revisions,
     assignment_jobs.ingest_assignments,
     assignment_jobs.build_feed_history,
     assignment_jobs.refresh_feed_history,
     daily.daily_landing,
     daily.catch_up_state,
     daily.rebuild_state,
+    missed_days.land_missed_days,
+    retention.file_pings_by_day,
+    retention.expire_pings,
     event_jobs.build_event_table,
     event_jobs.publish_pings,
     event_jobs.clean_tracks,
@@ -35,9 +40,11 @@ JOBS = (
     fleet_jobs.build_daily_summary,
     fuel_jobs.unite_fuel,
     fuel_jobs.land_fuel_files,
+    fuel_jobs.build_repaired_odometers,
     safety_jobs.backfill_violations,
     safety_jobs.compact_violations,
     streams.watch_violations,
+    streams.watch_violations_with_editions,
     folding.fold_live_violations,
     streams.telemetry_monitor,
     streams.record_topics,
@@ -54,6 +61,9 @@ JOBS = (
 )
 
 REPORTS = (
+    changes.current_rows,
+    assignment_jobs.history_as_known,
+    missed_days.preview_missed_days,
     assignments.file_history,
     assignments.feed_history,
     assignments.assignment_conflicts,

@@ -25,12 +25,13 @@ _HELP = {
     "cutoff": "learn from the days before this one, and score the others",
     "data_dir": "the folder of fleet tables, each called NAME.parquet",
     "days": "dates, as yyyy-MM-dd",
-    "disorder_seconds": "how far out of arrival order messages may be read",
+    "editions": "the folder of edited zone files, each called yyyyMMddTHHmmssZ_ID.json",
     "limit": "the speed limit in km/h",
     "min_ratio": "a fill is poor below this share of the baseline mileage",
     "model_dir": "the folder that keeps the trained versions",
     "multiline": "allow line breaks inside quotes, at the price of one task per file",
     "output": "the Parquet folder that the job keeps up",
+    "retention_days": "how long the topic keeps its records, and so how long the job must remember them",
     "root": "the landing area, which holds raw/ASSET/dt=DATE/",
     "score_only": "use the current version in --model-dir instead of training",
     "trigger": "the time between batches, as in '30 seconds', or 'catch-up' to stop at the end of the backlog",

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import format_utc
-from roadledger.plans.fuel.purchases import conform_fuel
+from roadledger.plans.fuel.odometers import repair_odometers
+from roadledger.plans.fuel.purchases import conform_fuel, odometer_readings
 from roadledger.schemas import FUEL_FILE, RECEIPT_FILE
 from roadledger.sources import landing
 from roadledger.sources.csv_files import read_csv
 from roadledger.sources.scratch import scratch_folder
-from roadledger.sources.tables import read_table
-from roadledger.sources.targets import Target, overwrite_table
+from roadledger.sources.tables import read_table, read_tables
+from roadledger.sources.targets import Target, or_scratch, overwrite_table
 
 
 def unite_fuel(
@@ -35,3 +36,9 @@ def land_fuel_files(spark: SparkSession, data_dir: str, root: str | None = None,
     return landing.read_landed(spark, root, landing.FUEL).select(
         "dt", "transaction_id", "vin", "fuel_liters", "odometer_reading", format_utc("fill_time").alias("time_text")
     )
+
+
+def build_repaired_odometers(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Replace the table of all odometer readings, in which the mistyped ones have an estimate beside them."""
+    readings = odometer_readings(*read_tables(spark, data_dir, "fuel_transactions", "fuel_receipts"))
+    return overwrite_table(repair_odometers(readings), or_scratch(spark, target))

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 from itertools import zip_longest
 
@@ -26,11 +27,22 @@ def current_vehicles(registry: DataFrame) -> DataFrame:
     return _one_per_vehicle(registry.where(F.col("dt") == registry.agg(F.max("dt")).scalar()))
 
 
+def _with_model(vehicles: DataFrame, models: DataFrame, *keep: str) -> DataFrame:
+    matched = lookup(vehicles, models.withColumnRenamed("fuel_type", "model_fuel"), ["model"])
+    fuel_type = F.coalesce("fuel_type", "model_fuel").alias("fuel_type")
+    return matched.select("vin", "model", "mfg_year", fuel_type, *keep)
+
+
 def enrich_registry(registry: DataFrame, models: DataFrame) -> DataFrame:
     """The current vehicles with their model's `baseline_kmpl`, and its fuel type where they state none."""
-    matched = lookup(current_vehicles(registry), models.withColumnRenamed("fuel_type", "model_fuel"), ["model"])
-    fuel_type = F.coalesce("fuel_type", "model_fuel").alias("fuel_type")
-    return matched.select("vin", "model", "mfg_year", fuel_type, "baseline_kmpl")
+    return _with_model(current_vehicles(registry), models, "baseline_kmpl")
+
+
+def carried_snapshots(registry: DataFrame, models: DataFrame, sources: Mapping[date, date]) -> DataFrame:
+    """For each day, as `dt`, the enriched vehicles of the snapshot that `sources` names for it."""
+    vehicles = _one_per_vehicle(registry.where(F.col("dt").isin(set(sources.values()))), "dt")
+    days = local_table(registry.sparkSession, sources.items(), schema(day=DATE, dt=DATE))
+    return _with_model(vehicles.join(days, "dt"), models, "day").withColumnRenamed("day", "dt")
 
 
 def registry_history(registry: DataFrame) -> DataFrame:

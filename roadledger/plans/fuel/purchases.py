@@ -27,11 +27,16 @@ def conform_fuel(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     return fills.select(F.sha2(F.to_json(F.struct(*values)), 256).alias("fill_key"), "*")
 
 
+def odometer_readings(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The `vin`, `fill_time` and `odometer_reading` of the fills of both channels that have all three."""
+    complete = "vin IS NOT NULL AND fill_time IS NOT NULL AND odometer_reading IS NOT NULL"
+    return _both_channels(transactions, receipts).where(complete).select("vin", "fill_time", "odometer_reading")
+
+
 def daily_odometers(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     """The `lowest_km` and `highest_km` that either channel read per vehicle and `reading_date`."""
     return (
-        _both_channels(transactions, receipts)
-        .where("vin IS NOT NULL AND fill_time IS NOT NULL AND odometer_reading IS NOT NULL")
+        odometer_readings(transactions, receipts)
         .groupBy("vin", utc_date("fill_time").alias("reading_date"))
         .agg(F.min("odometer_reading").alias("lowest_km"), F.max("odometer_reading").alias("highest_km"))
     )

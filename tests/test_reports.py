@@ -3,7 +3,7 @@
 import pytest
 
 from roadledger.jobs import assignments as assignment_jobs
-from roadledger.jobs import daily
+from roadledger.jobs import daily, missed_days
 from roadledger.jobs import events as event_jobs
 from roadledger.jobs import fleet as fleet_jobs
 from roadledger.jobs import fuel as fuel_jobs
@@ -79,6 +79,8 @@ REPORTS = {
     "shared_driver_ids": tracks.shared_driver_ids,
     "merged_asset_history": assignment_jobs.merge_asset_history,
     "refreshed_feed_history": assignment_jobs.refresh_feed_history,
+    "history_revisions": assignment_jobs.build_history_revisions,
+    "missed_day_snapshots": missed_days.preview_missed_days,
     "daily_run_manifest": daily.daily_landing,
     "advanced_state": daily.catch_up_state,
     "conformed_events": event_jobs.build_event_table,
