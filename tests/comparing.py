@@ -11,16 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadledger.definitions import definition
-from roadledger.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that sees the folder's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

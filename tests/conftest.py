@@ -36,6 +36,8 @@ def small_keys_can_be_hot(monkeypatch):
 
 
 def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
