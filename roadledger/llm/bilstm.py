@@ -9,6 +9,7 @@ from roadledger.llm.arrays import bounds_of, owners
 
 EMBEDDING = 32
 HIDDEN = 16
+WEIGHT_DECAY = 0.05
 DIRECTIONS = ("forward", "backward")
 
 Weights = dict[str, np.ndarray]
@@ -106,9 +107,9 @@ def gradients(weights: Weights, inputs: np.ndarray, sizes: np.ndarray, labels: n
 
 
 def fit_labeller(
-    examples: Sequence[tuple[np.ndarray, np.ndarray]], updates: int = 400, batch: int = 32, rate: float = 0.02
+    examples: Sequence[tuple[np.ndarray, np.ndarray]], updates: int = 700, batch: int = 32, rate: float = 0.02
 ) -> Weights:
-    """Train on sequences of inputs and their labels, by Adam with a rate that falls to zero."""
+    """Train on sequences of inputs and their labels, by Adam with weight decay and a rate that falls to zero."""
     random = np.random.default_rng(0)
     weights = initial_weights(examples[0][0].shape[1], random)
     means, squares = ({name: np.zeros_like(matrix) for name, matrix in weights.items()} for _ in range(2))
@@ -119,5 +120,5 @@ def fit_labeller(
         for name, gradient in found.items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= step * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            weights[name] -= step * (means[name] / (np.sqrt(squares[name]) + 1e-8) + WEIGHT_DECAY * weights[name])
     return weights

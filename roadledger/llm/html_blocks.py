@@ -41,7 +41,7 @@ REGIONS = {
 }
 OTHER_NAME_SLOTS = 16
 # A path's bits: the regions that it passes through, the innermost of them, its tags, and other names by hash.
-_TAG_BITS = {tag: 2 * len(REGIONS) + place for place, tag in enumerate(BLOCK_TAGS)}
+TAG_BITS = {tag: 2 * len(REGIONS) + place for place, tag in enumerate(BLOCK_TAGS)}
 PATH_BITS = 2 * len(REGIONS) + len(BLOCK_TAGS) + OTHER_NAME_SLOTS
 REGION_BITS = {region: 1 << place for place, region in enumerate(REGIONS)}
 
@@ -87,7 +87,7 @@ def _own_bits(tag: str, attributes: str) -> int:
     names = [part.lower() for part in _NAME_PART.findall(naming)] + ["hidden"] * bool(_CONCEALED.search(attributes))
     region = min((_REGION_OF[name] for name in (tag, *names) if name in _REGION_OF), default=0)
     others = {PATH_BITS - 1 - crc32(name.encode()) % OTHER_NAME_SLOTS for name in names if name not in _REGION_OF}
-    return region | region << len(REGIONS) | sum(1 << bit for bit in (_TAG_BITS[tag], *others))
+    return region | region << len(REGIONS) | sum(1 << bit for bit in (TAG_BITS[tag], *others))
 
 
 class BlockReader:
@@ -110,7 +110,7 @@ class BlockReader:
                 self._in_link = not slash
             elif tag in BREAK_TAGS:
                 self._end_block()
-            elif tag in _TAG_BITS:
+            elif tag in TAG_BITS:
                 self._end_block()
                 if slash:
                     self._close(tag)

@@ -8,27 +8,38 @@ import math
 from collections.abc import Sequence
 from html import escape
 from random import Random
+from string import ascii_lowercase
 
-from roadledger.llm.html_blocks import BLOCK_TAGS, REGION_BITS, REGIONS, Block, BlockReader
+from roadledger.llm.html_blocks import BLOCK_TAGS, REGION_BITS, REGIONS, TAG_BITS, Block, BlockReader
 
 # A private-use character that tags the main text of a layout until its blocks have been labelled.
 MAIN_MARK = "\ue000"
+LONGEST_BLOCK = 300
 FILLER = "Some plain words stand in here, where the pages have no text of their own to learn from."
 
 
-def label_by_markup(block: Block) -> float:
-    """1 inside marked content only, 0 inside other marked regions only, and otherwise NaN."""
-    regions = block.path & sum(REGION_BITS.values())
-    if regions == REGION_BITS["content"]:
-        return 1.0 if block.linked_share < 0.5 else math.nan
-    return 0.0 if regions and not regions & REGION_BITS["content"] else math.nan
+def labels_by_markup(page: Sequence[Block]) -> list[float]:
+    """Per block, 1 inside marked content only, 0 inside other marked regions only, and otherwise NaN.
+
+    Outside an article element, content may be the name of a wrapper, so only its fullest part is sure.
+    """
+    fullest = max((block.parent.chars for block in page), default=0)
+
+    def label(block: Block) -> float:
+        regions = block.path & sum(REGION_BITS.values())
+        if regions != REGION_BITS["content"]:
+            return 0.0 if regions and not regions & REGION_BITS["content"] else math.nan
+        is_central = block.path >> TAG_BITS["article"] & 1 or block.parent.chars == fullest
+        return 1.0 if is_central and block.linked_share < 0.5 else math.nan
+
+    return list(map(label, page))
 
 
 class Layouts:
     """Sets texts in random page layouts."""
 
     def __init__(self, texts: Sequence[str], seed: int) -> None:
-        self._texts = [escape(text.replace(MAIN_MARK, "?")).split() for text in texts or [FILLER]]
+        self._texts = [escape(text.replace(MAIN_MARK, "?")).split()[-LONGEST_BLOCK:] for text in texts or [FILLER]]
         self._random, self._reader = Random(seed), BlockReader()
 
     def example(self) -> tuple[list[Block], list[float]]:
@@ -37,7 +48,8 @@ class Layouts:
         above = self._some(notice=0.35, header=0.6, menu=0.8, advert=0.35, form=0.15, hidden=0.1)
         beside, after = self._some(menu=0.15, sidebar=0.25), self._some(comments=0.55, sidebar=0.5, form=0.2)
         middle = beside + self._article() + after
-        middle = self._region("content", middle, ["main"]) if self._chance(0.4) else middle
+        middle = self._region("content", middle, ["main"]) if self._chance(0.3) else middle
+        middle = self._box(middle) if self._chance(0.3) else middle
         page = above + middle + self._some(advert=0.2, menu=0.15, footer=0.8, notice=0.2)
         page = self._article() if self._chance(0.05) else page
         blocks = self._reader.read(self._random.choice([page] * 6 + [self._box(page)] * 3 + [f"<form>{page}</form>"]))
@@ -55,8 +67,8 @@ class Layouts:
         return self._random.choice([f"<ul><li>{'<li>'.join(links)}</ul>", " | ".join(links), "<p>".join(links)])
 
     def _box(self, inner: str, name: str = "") -> str:
-        names = "-".join(self._random.choices(["box", "col", "grid", "inner", "item", "row", "site", "wrap", "x"], k=2))
-        attributes = f' class="{name} {names if self._chance(0.5) else ""}"'
+        idle_names = ("".join(self._random.choices(ascii_lowercase, k=7)) for _ in range(self._random.randint(0, 2)))
+        attributes = f' class="{name} {" ".join(idle_names)}"'
         if self._chance(0.1):
             return f"<table><tr><td{attributes}>{inner}</table>"
         tag = self._random.choice(["div", "div", "div", "section"])
@@ -82,9 +94,10 @@ class Layouts:
         if region == "comments":
             tag = self._random.choice(["div", "li", "article"] if marked else ["div", "li"])
             count = self._random.randint(1, 5)
-            inner = "".join(f"<{tag}>{self._box(self._words(3))}<p>{self._words()}</{tag}>" for _ in range(count))
+            author = self._random.choice(["", "{}", "<a>{}</a>", "<div>{}</div>"])
+            inner = "".join(f"<{tag}>{author.format(self._words(3))}<p>{self._words()}</{tag}>" for _ in range(count))
         elif region in ("menu", "sidebar"):
-            inner = self._links(2 if region == "menu" else 8)
+            inner = self._links(2) if region == "menu" else self._links(8) + f"<p>{self._words(30)}" * self._chance(0.3)
         else:
             inner = self._random.choice(["", "<p>"]) + self._words(5 if region in ("header", "form") else 20)
             inner += self._random.choice(["", "", f" <a>{self._words(2)}</a>", f"<button>{self._words(2)}</button>"])

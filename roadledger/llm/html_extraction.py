@@ -1,6 +1,7 @@
 """The main text of web pages, by a recurrent labeller of their leaf blocks (after Leonhardt et al., 2020)."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from roadledger.llm.arrays import GOLDEN, bounds_of, owners, sums_between
 from roadledger.llm.bilstm import Weights, fit_labeller, log_odds
 from roadledger.llm.documents import bounded_sample
 from roadledger.llm.html_blocks import PATH_BITS, Block, BlockReader
-from roadledger.llm.html_examples import Layouts, label_by_markup
+from roadledger.llm.html_examples import Layouts, labels_by_markup
 from roadledger.llm.texts import SPACED_WORDS, Texts, text_portions
 
 WORD_SLOTS = 32
@@ -50,22 +51,22 @@ def _read_pages(column: pa.Array | pa.ChunkedArray) -> list[list[Block]]:
     return [reader.read((html or b"").decode(errors="replace")) for html in column.to_pylist()]
 
 
-def train_block_labeller(pages: DataFrame, max_pages: int = 200, layouts: int = 1500, seed: int = 0) -> Weights:
+def train_block_labeller(pages: DataFrame, max_pages: int = 200, layouts: int = 3000, seed: int = 0) -> Weights:
     """Learn from a sample of at most `max_pages` pages of up to 256 kB, and as many `layouts` of their texts.
 
     See `html_examples` for the labels. Without usable pages, the layouts of a filler text are all there is.
     """
     modest = pages.select(F.col("html").cast("binary")).where(F.length("html") <= TRAINING_PAGE_BYTES)
     sample = _read_pages(bounded_sample(modest, max_pages, pages.count(), seed, "html").toArrow()["html"])
-    prose = [block.text for page in sample for block in page if label_by_markup(block) != 0 and not block.linked_share]
-    composer = Layouts(prose, seed)
-    labelled = [(page, [label_by_markup(block) for block in page]) for page in sample]
-    labelled += [composer.example() for _ in range(layouts)]
-
-    vectors, sizes = _vectors([page for page, _ in labelled])
-    labels = np.array([label for _, own in labelled for label in own], np.float32)
-    cuts = np.flatnonzero((np.arange(len(labels)) - np.repeat(bounds_of(sizes)[:-1], sizes)) % TRAINING_STEPS == 0)[1:]
-    return fit_labeller(list(zip(np.split(vectors, cuts), np.split(labels, cuts), strict=True)))
+    real = [(page, labels_by_markup(page)) for page in sample]
+    candidates = (block for page, labels in real for block, label in zip(page, labels, strict=True) if label != 0)
+    composer = Layouts([block.text for block in candidates if block.linked_share < 0.5], seed)
+    examples = []
+    for page, labels in chain(real, (composer.example() for _ in range(layouts))):
+        vectors, targets = _vectors([page])[0], np.array(labels, np.float32)
+        stretches = (slice(begin, begin + TRAINING_STEPS) for begin in range(0, len(page), TRAINING_STEPS))
+        examples += [(vectors[stretch], targets[stretch]) for stretch in stretches]
+    return fit_labeller(examples)
 
 
 def _main_texts(column: pa.Array, labeller: Weights) -> pa.Array:
