@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +24,7 @@ SHINGLE_SEED = 42
 VOTES_AT_ONCE = 2**15
 SHARD_SIZE = 128
 TREE_SIZE = 1024
+TREES_PER_SHARD = 32
 FOREST_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -75,16 +76,42 @@ def _grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": batch["shard"], "tree": batch["tree"], "nodes": nodes, "edges": edges})
 
 
+def _finer_shards(radius: int) -> Column:
+    """A fingerprint's shards within one whose `varying` bits are dealt into blocks anew, one per block."""
+    varying = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("varying", bit) == 1)
+
+    def shard(block: Column) -> Column:
+        own = F.filter(varying, lambda _, place: place % (radius + 1) == block)
+        return F.xxhash64("shard", block, F.transform(own, lambda bit: F.getbit("fingerprint", bit)))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(radius)), shard)
+
+
 def _forest(distinct: DataFrame, count: int, radius: int) -> DataFrame:
-    """One row per BK-tree. Each fingerprint lies in one shard per mask, and a crowded shard has several trees."""
+    """One row per BK-tree. Each fingerprint lies in one shard per mask, and a crowded shard has several trees.
+
+    A shard that would need many, as a flood of near copies does, is sharded again by the same principle.
+    That leaves fewer bits to vary each time, so it ends after a few rounds.
+    """
     masks, shards = shard_masks(count, radius), F.lit(count // SHARD_SIZE + 1).cast("long")
     fingerprint = F.col("fingerprint")
     homes = [table * shards + F.pmod(F.xxhash64(fingerprint.bitwiseAND(m)), shards) for table, m in enumerate(masks)]
-    members = distinct.select(fingerprint, F.explode(F.array(*homes)).alias("shard"))
-    crowded = members.groupBy("shard").agg(F.ceil(F.count("*") / TREE_SIZE).alias("trees")).where("trees > 1")
+    members, placed = distinct.select(fingerprint, F.explode(F.array(*homes)).alias("shard")), []
+    trees, varying = F.ceil(F.count("*") / TREE_SIZE), F.bit_or(fingerprint).bitwiseXOR(F.bit_and(fingerprint))
+    overflows = ((trees > TREES_PER_SHARD) & (F.bit_count(varying) > radius)).alias("overflows")
+    while True:
+        sizes = members.groupBy("shard").agg(trees.alias("trees"), varying.alias("varying"), overflows)
+        crowded, measured = materialize_measured(sizes.where("trees > 1"), overflowing=F.count_if("overflows"))
+        sized = lookup(members, crowded, ["shard"])
+        placed.append(sized.where("overflows IS NOT TRUE"))
+        if not measured["overflowing"]:
+            break
+        finer = F.explode(_finer_shards(radius)).alias("shard")
+        members = materialize(sized.where("overflows").select(fingerprint, finer))
+
     tree = F.pmod(F.xxhash64(fingerprint), F.coalesce("trees", F.lit(1))).alias("tree")
     nodes = F.sort_array(F.collect_list(fingerprint)).alias("nodes")
-    lists = lookup(members, crowded, ["shard"]).groupBy("shard", tree).agg(nodes)
+    lists = reduce(DataFrame.union, placed).groupBy("shard", tree).agg(nodes)
     return lists.mapInArrow(_grow_trees, "shard long, tree long, nodes array<long>, edges array<int>")
 
 

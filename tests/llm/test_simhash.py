@@ -59,10 +59,11 @@ def test_no_three_bits_touch_every_mask(count):
     assert all(any(not mask & (1 << a | 1 << b | 1 << c) for mask in masks) for a, b, c in combinations(range(64), 3))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_crowded_shards_lose_no_link_with_or_without_broadcast(spark, settings, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "trees_per_shard"), [(0, 3), (2**20, 32)])
+def test_crowded_shards_lose_no_link(spark, settings, monkeypatch, broadcast_bytes, trees_per_shard):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(simhash, "TREE_SIZE", 40)
+    monkeypatch.setattr(simhash, "TREES_PER_SHARD", trees_per_shard)
     values = clustered(700, 4).tolist()
     rows = table(spark, [(value,) for value in values], "fingerprint long")
     links = simhash.link_fingerprints(rows, len(values), 3, broadcast_bytes)
