@@ -166,19 +166,23 @@ def route_pieces(batches: Iterator[pa.RecordBatch], shape: Shape, splitters: np.
         copies, pieces = pieces.only(is_copy).merged(), pieces.only(~is_copy)
         none = pa.nulls(len(copies.row), pa.int32())
         yield copies.to_batch(lead=none, text=pa.nulls(len(none), pa.binary()), bucket=none)
-
-        anchors = _as_strings(pieces.texts.data[pieces.anchor[:, None] + np.arange(shape.anchor_bytes)])
-        buckets = np.searchsorted(heads, anchors)
-        divided = buckets < np.searchsorted(heads, anchors, "right")
-        yield _shipped(pieces.only(~divided), buckets[~divided], shape)
-
-        pieces = pieces.only(divided)
-        for portion in portions(pieces.windows, KEYS_AT_ONCE):
-            windows = pieces.only(portion).singly()
-            buckets = np.searchsorted(splitters, order_keys(windows, shape))
-            cuts = np.flatnonzero(np.diff(buckets, prepend=-1) | np.diff(windows.anchor, prepend=-1))
-            runs = windows.only(cuts)._replace(windows=np.diff(cuts, append=len(buckets)))
-            yield _shipped(runs, buckets[cuts], shape)
+        for portion in portions(pieces.windows, SORTED_BYTES):
+            yield from _routed(pieces.only(portion), shape, splitters, heads)
+
+
+def _routed(pieces: Pieces, shape: Shape, splitters: np.ndarray, heads: np.ndarray) -> Iterator[pa.RecordBatch]:
+    anchors = _as_strings(pieces.texts.data[pieces.anchor[:, None] + np.arange(shape.anchor_bytes)])
+    buckets = np.searchsorted(heads, anchors)
+    divided = buckets < np.searchsorted(heads, anchors, "right")
+    yield _shipped(pieces.only(~divided), buckets[~divided], shape)
+
+    pieces = pieces.only(divided)
+    for portion in portions(pieces.windows, KEYS_AT_ONCE):
+        windows = pieces.only(portion).singly()
+        buckets = np.searchsorted(splitters, order_keys(windows, shape))
+        cuts = np.flatnonzero(np.diff(buckets, prepend=-1) | np.diff(windows.anchor, prepend=-1))
+        runs = windows.only(cuts)._replace(windows=np.diff(cuts, append=len(buckets)))
+        yield _shipped(runs, buckets[cuts], shape)
 
 
 def repeated_windows(bucket: pa.Table, shape: Shape, splitters: pa.Table) -> pa.Table:
