@@ -23,7 +23,7 @@ _HELP = {
     "archive": "Parquet files with the columns of gps_pings",
     "checkpoint": "the folder in which the stream keeps its progress",
     "cutoff": "learn from the days before this one, and score the others",
-    "data_dir": "the folder of fleet tables, each called NAME.parquet",
+    "data_dir": "the folder of tables, each called NAME.parquet",
     "days": "dates, as yyyy-MM-dd",
     "editions": "the folder of edited zone files, each called yyyyMMddTHHmmssZ_ID.json",
     "limit": "the speed limit in km/h",
@@ -90,22 +90,24 @@ def _add_command(commands, function: Callable, required: Sequence[str] = ()) ->
     return parser
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS, reports: Sequence[Callable] = REPORTS) -> argparse.ArgumentParser:
     """The parser for `roadledger run JOB ...` and `roadledger report REPORT ...`."""
     parser = argparse.ArgumentParser(prog="roadledger", description="Fleet analytics on Apache Spark.")
     kinds = parser.add_subparsers(dest="kind", required=True)
-    jobs = kinds.add_parser("run", help="run a batch or streaming job").add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
-        _add_command(jobs, job, required=() if job is telemetry_monitor else _OUTPUTS)
-    reports = kinds.add_parser("report", help="print or save a report").add_subparsers(metavar="REPORT", required=True)
-    for report in REPORTS:
-        _add_option(_add_command(reports, report), "save", Target, None)
+    if jobs:
+        commands = kinds.add_parser("run", help="run a batch or streaming job")
+        choices = commands.add_subparsers(metavar="JOB", required=True)
+        for job in jobs:
+            _add_command(choices, job, required=() if job is telemetry_monitor else _OUTPUTS)
+    choices = kinds.add_parser("report", help="print or save a report").add_subparsers(metavar="REPORT", required=True)
+    for report in reports:
+        _add_option(_add_command(choices, report), "save", Target, None)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command. A report is printed unless `--save` names a table to replace."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     kind, function, save = options.pop("kind"), options.pop("function"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("roadledger").setLevel(logging.INFO)
