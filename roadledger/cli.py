@@ -29,7 +29,7 @@ _HELP = {
     "limit": "the speed limit in km/h",
     "min_ratio": "a fill is poor below this share of the baseline mileage",
     "model_dir": "the folder that keeps the trained versions",
-    "multiline": "allow line breaks inside quotes, at the price of one task per file",
+    "multiline": "allow line breaks inside quotes; where there are any, each file takes one task",
     "output": "the Parquet folder that the job keeps up",
     "retention_days": "how long the topic keeps its records, and so how long the job must remember them",
     "root": "the landing area, which holds raw/ASSET/dt=DATE/",

@@ -2,17 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from roadledger.functions.times import parse_event_time
 from roadledger.schemas import TIMESTAMP
+from roadledger.sources import files
 
 DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
 # A file that may hold quoted line breaks is read by one task, so written files are kept moderate.
 ROWS_PER_FILE = 2_000_000
+LARGE_FILE_BYTES = 256 * 2**20
+
+
+def _reader(spark: SparkSession, path: str | list[str], multiline: bool) -> DataFrameReader:
+    """A reader that splits large files unless a line in them ends inside quotes."""
+    paths = path if isinstance(path, list) else [path]
+    if multiline and any(files.largest_file(spark, own) > LARGE_FILE_BYTES for own in paths):
+        multiline = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return spark.read.options(**DIALECT, multiLine=multiline)
 
 
 def read_csv(
@@ -28,10 +38,10 @@ def read_csv(
 
     With a schema, a file with another header fails the read instead of landing in the wrong columns.
     `older_header` names one more accepted header, whose columns fill the schema from the left.
-    `multiline` allows line breaks inside quotes, at the price of one task per file. Below `base_path`,
-    `<column>=<value>` folders fill the schema's columns of those names.
+    `multiline` allows line breaks inside quotes; where there are any, each file takes one task. Below
+    `base_path`, `<column>=<value>` folders fill the schema's columns of those names.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline)
+    reader = _reader(spark, path, multiline)
     if base_path:
         reader = reader.option("basePath", base_path)
     if schema is None:
@@ -46,7 +56,7 @@ def read_csv(
 
 def read_csv_columns(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
     """Read the schema's columns by name, from files that may order them otherwise or have further ones."""
-    text = spark.read.options(**DIALECT, multiLine=multiline).csv(path, enforceSchema=False)
+    text = _reader(spark, path, multiline).csv(path, enforceSchema=False)
     if missing := set(schema.names).difference(map(str.lower, text.columns)):
         raise ValueError(f"The header of {path} lacks {sorted(missing)}.")
 

@@ -48,6 +48,12 @@ def modified_at(spark: SparkSession, path: str) -> float:
     return max((status.getModificationTime() for status in system.listStatus(located)), default=0) / 1000
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of the largest one directly in a folder; 0 if there is none."""
+    system, located = locate(spark, path)
+    return max((status.getLen() for status in system.listStatus(located)), default=0) if system.exists(located) else 0
+
+
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The bytes and the number of files at or below a path."""
     system, located = locate(spark, path)

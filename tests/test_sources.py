@@ -6,9 +6,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadledger.jobs.fleet import publish_calendar, registry_as_of
 from roadledger.jobs.safety import check_zone_file
+from roadledger.sources import csv_files
 from roadledger.sources.csv_files import read_csv
 from roadledger.sources.landing import REGISTRY, read_landed
 from roadledger.sources.partitioned import PartitionedTable
@@ -62,6 +64,15 @@ def test_a_header_may_be_quoted_in_any_case_and_its_file_split(spark, settings,
     assert publish_calendar(spark, csv, 2025, Target(str(tmp_path / "calendar"))).count() == 500
 
 
+@pytest.mark.parametrize("note", ['"a, ""b"""', '"two\nlines"'])
+def test_a_large_file_is_split_unless_it_has_a_quoted_line_break(spark, settings, monkeypatch, tmp_path, note):
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
+    rows = read_csv(spark, write_file(tmp_path / "in.csv", "vin,note", *[f"V,{note}"] * 500), multiline=True)
+    assert rows.count() == 500
+    assert (rows.select(F.spark_partition_id()).distinct().count() == 1) == ("\n" in note)
+
+
 def test_the_zone_file_keeps_its_order(spark, rough_dir, tmp_path):
     file = Path(write_file(tmp_path / "zones.json", "[]"))
     write_zones(read_table(spark, rough_dir, "restricted_zones"), str(file))
