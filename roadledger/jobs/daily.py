@@ -15,11 +15,17 @@ from roadledger.concurrency import side_by_side
 from roadledger.plans.assignments.feed import history_from_feed
 from roadledger.plans.fleet.maintenance import services
 from roadledger.plans.fleet.reports import enrich_registry
-from roadledger.plans.fleet.state import current_state, running_odometer, states_by_day, swap_changes
+from roadledger.plans.fleet.state import (
+    assignment_changes,
+    current_state,
+    running_odometer,
+    states_by_day,
+    swap_changes,
+)
 from roadledger.schemas import BOOLEAN, DATE, LONG, STRING, TABLES, schema
 from roadledger.sources import files, landing
 from roadledger.sources.landing import ASSIGNMENTS, FUEL, MAINTENANCE, REGISTRY
-from roadledger.sources.scratch import scratch_folder
+from roadledger.sources.scratch import materialize, scratch_folder
 from roadledger.sources.snapshots import Snapshots
 from roadledger.sources.tables import distinct_days, local_table, read_table
 from roadledger.sources.zone_files import write_zones
@@ -61,10 +67,10 @@ class _Backlog:
         state = states.read(saved) if saved else read_table(states.spark, data_dir, "vehicle_state")
         return cls(dates[: len(dates) - len(days)], days, state, sheets.where(F.col("run_date").isin(days)))
 
-    def save_states(self, states: Snapshots) -> None:
+    def save_states(self, states: Snapshots, changes: DataFrame | None = None) -> None:
         """Save the state after each of the days."""
         if self.days:
-            states.save_each(self.days, states_by_day(self.state, self.sheets, self.days))
+            states.save_each(self.days, states_by_day(self.state, self.sheets, self.days, changes))
 
 
 def daily_landing(
@@ -88,13 +94,14 @@ def daily_landing(
     run_date = run_date or (datetime.now(UTC).date() if today else None)
     states = saved_states(spark, root)
     backlog = _Backlog.find(states, data_dir, run_date, landed_in=root)
-    manifests = _land_assets(spark, data_dir, root, backlog, force_maintenance, dry_run)
+    changes = materialize(assignment_changes(backlog.state, backlog.sheets))
+    manifests = _land_assets(data_dir, root, backlog, changes, force_maintenance, dry_run)
     if not dry_run:
         if with_zones:
             write_zones(read_table(spark, data_dir, "restricted_zones"), landing.zone_file(root))
         for day, manifest in manifests.items():
             landing.write_manifest(spark, root, day, manifest)
-        backlog.save_states(states)
+        backlog.save_states(states, changes)
     for day, manifest in manifests.items():
         log.info("run_date=%s dry_run=%s rows=%s", day, dry_run, manifest)
 
@@ -109,13 +116,13 @@ def daily_landing(
 
 
 def _land_assets(
-    spark: SparkSession, data_dir: str, root: str, backlog: _Backlog, force_maintenance: bool, dry_run: bool
+    data_dir: str, root: str, backlog: _Backlog, changes: DataFrame, force_maintenance: bool, dry_run: bool
 ) -> dict[date, landing.Manifest]:
     """Land all days of the backlog, or only count their rows, and return the manifest of each."""
-    days = backlog.days
+    spark, days = changes.sparkSession, backlog.days
     new_calendar = [day for day in days if (day.month, day.day) == (1, 1) or (force_maintenance and day == days[-1])]
     due = {REGISTRY: days, ASSIGNMENTS: [], MAINTENANCE: new_calendar, FUEL: days}
-    rows = _rows_to_land(spark, data_dir, backlog, due)
+    rows = _rows_to_land(spark, data_dir, backlog, changes, due)
 
     def land(asset: str) -> dict[date, int]:
         if dry_run:
@@ -130,7 +137,7 @@ def _land_assets(
 
 
 def _rows_to_land(
-    spark: SparkSession, data_dir: str, backlog: _Backlog, due: dict[str, list[date]]
+    spark: SparkSession, data_dir: str, backlog: _Backlog, changes: DataFrame, due: dict[str, list[date]]
 ) -> dict[str, DataFrame]:
     """Each asset's rows for all days of the backlog, told apart by `dt`."""
 
@@ -141,7 +148,7 @@ def _rows_to_land(
     calendar = on_due_days(services(read_table(spark, data_dir, "maintenance_schedules")), MAINTENANCE)
     return {
         REGISTRY: on_due_days(enrich_registry(spark, data_dir), REGISTRY),
-        ASSIGNMENTS: swap_changes(backlog.state, backlog.sheets),
+        ASSIGNMENTS: swap_changes(backlog.state, backlog.sheets, changes),
         MAINTENANCE: calendar.where(F.year("service_date") == F.year("dt")),
         FUEL: running_odometer(backlog.state, backlog.sheets).withColumnRenamed("run_date", "dt"),
     }

@@ -25,7 +25,7 @@ def _claims(sheets: DataFrame) -> DataFrame:
     return named.withColumn("start_timestamp", midnight_epoch("run_date")).select("vin", "run_date", *ASSIGNMENT)
 
 
-def _assignment_changes(state: DataFrame, sheets: DataFrame) -> DataFrame:
+def assignment_changes(state: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each vehicle's saved assignment, without a `run_date`, and the daily picks that change its driver."""
     saved = state.where(F.isnotnull("driver_id")).select("vin", *ASSIGNMENT)
     picks = resolve_conflicts(_claims(sheets), ["vin", "run_date"], best_claim_first("region"))
@@ -57,13 +57,13 @@ def bootstrap_state(state: DataFrame, sheets: DataFrame) -> DataFrame:
     return state.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def swap_changes(state: DataFrame, sheets: DataFrame) -> DataFrame:
+def swap_changes(state: DataFrame, sheets: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """Two feed rows per change of driver: one closes the old assignment and one opens the new.
 
-    A vehicle that had no driver takes its first one silently.
+    A vehicle that had no driver takes its first one silently. `changes` are the `assignment_changes`, if at hand.
     """
     old = F.lag(F.struct(*ASSIGNMENT)).over(Window.partitionBy("vin").orderBy("run_date"))
-    swaps = _assignment_changes(state, sheets).withColumn("old", old).where(F.isnotnull("old"))
+    swaps = (changes or assignment_changes(state, sheets)).withColumn("old", old).where(F.isnotnull("old"))
     both = F.create_map(F.lit("close"), "old", F.lit("open"), F.struct(*ASSIGNMENT))
     return swaps.select("vin", "run_date", F.explode(both).alias("row_kind", "held")).select(
         "vin",
@@ -88,11 +88,11 @@ def running_odometer(state: DataFrame, sheets: DataFrame) -> DataFrame:
     return opened.select(*LEG, _odometer_after("driven").alias("odometer_reading"))
 
 
-def _state_versions(state: DataFrame, sheets: DataFrame) -> DataFrame:
+def _state_versions(state: DataFrame, sheets: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """Each vehicle's state from a `run_date`, null for the saved one, `until` that of its next version."""
     held = F.struct(*ASSIGNMENT).alias("held")
     saved = state.select("vin", held, "odometer_km")
-    swaps = _assignment_changes(state, sheets).where(F.isnotnull("run_date")).select("vin", "run_date", held)
+    swaps = (changes or assignment_changes(state, sheets)).dropna(subset=["run_date"]).select("vin", "run_date", held)
     distances = _legs(sheets).distinct().groupBy("vin", "run_date").agg(F.sum(_driven_tenths()).alias("driven"))
 
     by_date = Window.partitionBy("vin").orderBy("run_date")
@@ -119,14 +119,14 @@ def upsert_state(state: DataFrame, sheets: DataFrame) -> DataFrame:
     return _state_versions(state, sheets).where(F.isnull("until")).drop("run_date", "until")
 
 
-def states_by_day(state: DataFrame, sheets: DataFrame, days: list[date]) -> DataFrame:
+def states_by_day(state: DataFrame, sheets: DataFrame, days: list[date], changes: DataFrame | None = None) -> DataFrame:
     """What `upsert_state` gives `as_of` each of the days, from a single pass over the sheets."""
 
     def in_force(day: Column) -> Column:
         return ~F.coalesce((day < F.col("run_date")) | (day >= F.col("until")), F.lit(False))
 
     as_of = F.explode(F.filter(F.lit(days).cast("array<date>"), in_force))
-    return _state_versions(state, sheets).withColumn("as_of", as_of).drop("run_date", "until")
+    return _state_versions(state, sheets, changes).withColumn("as_of", as_of).drop("run_date", "until")
 
 
 def _latest_odometers(fuel: DataFrame) -> DataFrame:

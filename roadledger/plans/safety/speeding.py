@@ -11,6 +11,7 @@ from roadledger.plans.tracks.points import MOVING_KMPH, TRACK_ORDER, first_readi
 
 EPISODE_GAP_SECONDS = 300
 HOTSPOTS = 100
+SKETCH_SHARES = 512
 PERCENTILES = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
 
 
@@ -54,10 +55,17 @@ def speeding_hotspots(pings: DataFrame, top: int = HOTSPOTS, limit: float = SPEE
 
 
 def speed_percentiles(pings: DataFrame, zones: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Estimated `PERCENTILES` of moving speeds per zone; the open road is the row without a zone."""
-    estimates = F.percentile_approx("speed_kmph", list(PERCENTILES.values()), round(1 / rank_error))
+    """Estimated `PERCENTILES` of moving speeds per zone; the open road is the row without a zone.
+
+    The tasks' sketches are merged in two steps, so that those of the open road do not all meet in one task.
+    """
+    zone, size = ["zone_order", "zone_name"], min(max(round(3 / rank_error), 8), 65_535)
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), F.lit([*PERCENTILES.values()]))
     return (
         tag_zones(pings.where(has_position() & has_speed(MOVING_KMPH)), zones)
-        .groupBy("zone_order", "zone_name")
-        .agg(F.count("*").alias("pings"), *(estimates[i].alias(name) for i, name in enumerate(PERCENTILES)))
+        .withColumn("share", F.spark_partition_id() % SKETCH_SHARES)
+        .groupBy(*zone, "share")
+        .agg(F.count("*").alias("pings"), F.kll_sketch_agg_double("speed_kmph", size).alias("sketch"))
+        .groupBy(*zone)
+        .agg(F.sum("pings").alias("pings"), *(estimates[i].alias(name) for i, name in enumerate(PERCENTILES)))
     )
