@@ -27,8 +27,10 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
     """The rows in force in a table that a stream or refresh keeps by appending its changes."""
-    keys = json.loads(files.read_marker(spark, files.join(table, "_KEYS")))
-    return _newest(spark.read.parquet(table), keys).drop("version", "is_removed")
+    if not (described := files.read_marker(spark, files.join(table, "_LAYOUT"))):
+        raise ValueError(f"{table} is not a table of appended changes.")
+    keys, columns = json.loads(described)
+    return ChangeLog(PartitionedTable(spark, table, StructType.fromJson(columns), keys[0]), keys).read()
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,12 @@ class ChangeLog:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, columns: StructType, partition: str, *keys: str) -> "ChangeLog":
-        """The table at a path, which need not exist yet."""
+        """The table at a path, which need not exist yet, for its one writer."""
         table = PartitionedTable.open(spark, path, schema(columns, version=LONG, is_removed=BOOLEAN), partition)
-        if not files.read_marker(spark, files.join(path, "_KEYS")):
-            files.write_marker(spark, files.join(path, "_KEYS"), json.dumps([partition, *keys]))
-        return cls(table, [partition, *keys])
+        log, layout = cls(table, [partition, *keys]), files.join(path, "_LAYOUT")
+        if not files.read_marker(spark, layout):
+            files.write_marker(spark, layout, json.dumps([log.keys, table.schema.jsonValue()]))
+        return log
 
     def read(
         self, partitions: Collection[str] | None = None, before: int | None = None, among: DataFrame | None = None

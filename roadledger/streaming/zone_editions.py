@@ -31,7 +31,8 @@ class ZoneEditions:
         self._spark, self._folder = first.sparkSession, folder
         self._read_as_of: dict[str, float] = {}
         self._effective_from: dict[int, int] = {}
-        self._indexes: dict[int | None, ZoneIndex] = {None: ZoneIndex.build(first)}
+        self._lists: dict[int | None, DataFrame] = {None: first}
+        self._indexes: dict[int | None, ZoneIndex] = {}
 
     def refresh(self) -> None:
         """Take in the files that are new or changed. An unreadable one is reported, and changes nothing."""
@@ -49,11 +50,17 @@ class ZoneEditions:
         if not (parts := _NAME.fullmatch(name)):
             raise ValueError("The name is not of the form yyyyMMddTHHmmssZ_ID.json.")
         edition_id, effective_from = int(parts[2]), datetime.fromisoformat(parts[1])
-        zones = read_zones(self._spark, path)
         with lasting_scratch():
-            self._indexes[edition_id] = ZoneIndex.build(zones)
+            self._lists[edition_id] = read_zones(self._spark, path)
+        self._indexes.pop(edition_id, None)
         self._effective_from[edition_id] = (effective_from - _EPOCH) // timedelta(microseconds=1)
 
+    def _index(self, edition_id: int | None) -> ZoneIndex:
+        if edition_id not in self._indexes:
+            with lasting_scratch():
+                self._indexes[edition_id] = ZoneIndex.build(self._lists[edition_id])
+        return self._indexes[edition_id]
+
     def tag(self, events: DataFrame, time: Column) -> DataFrame:
         """Add the `edition_id` in force at each event's time, null for the first list, and that list's zone tags.
 
@@ -63,5 +70,5 @@ class ZoneEditions:
         begun = F.filter(F.lit(newest_first).cast("array<array<long>>"), lambda entry: entry[0] <= F.unix_micros(time))
         dated = events.withColumn("edition_id", F.get(begun, 0)[1])
         met = [row.edition_id for row in dated.select("edition_id").distinct().collect()] or [None]
-        tagged = (self._indexes[edition].tag(dated.where(F.col("edition_id").eqNullSafe(edition))) for edition in met)
+        tagged = (self._index(edition).tag(dated.where(F.col("edition_id").eqNullSafe(edition))) for edition in met)
         return reduce(DataFrame.union, tagged)

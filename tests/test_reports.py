@@ -90,7 +90,14 @@ REPORTS = {
     "landed_fuel": fuel_jobs.land_fuel_files,
 }
 
+
+def refreshed_by_the_last_day(rows):
+    is_new = rows.dt == rows.agg({"dt": "max"}).first()[0]
+    return feed.refresh_history(feed.history_from_feed(rows.where(~is_new)), rows, rows.where(is_new))
+
+
 PLANS = {
+    "refreshed_feed_history": (refreshed_by_the_last_day, ["assignment_feed"]),
     "asset_history": (history.asset_history, ["vehicle_assignments"]),
     "screened_assignments": (history.screen_assignments, ["vehicle_assignments"]),
     "timed_feed_history": (lambda rows: feed.with_validity_times(feed.history_from_feed(rows)), ["assignment_feed"]),
