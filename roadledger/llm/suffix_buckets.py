@@ -129,13 +129,16 @@ def _as_strings(matrix: np.ndarray) -> np.ndarray:
 def order_keys(windows: Pieces, shape: Shape) -> np.ndarray:
     """Strings by which single windows are range-partitioned.
 
-    They hold the suffix from the anchor on, then the bytes before the anchor, and last the window's place,
-    so that splitters can also divide many copies of one window.
+    They hold the suffix from the anchor on, then the bytes before the anchor, each padded with zeros, and last
+    the window's place, so that splitters can also divide many copies of one window. The keys of a piece's
+    windows ascend, so it is cut at most once per splitter.
     """
-    lead = windows.anchor - windows.first
-    rotated = windows.texts.data[windows.first[:, None] + (lead[:, None] + np.arange(shape.length)) % shape.length]
-    numbers = np.stack([lead, *windows.places()], axis=1).view(np.uint64) ^ np.uint64(2**63)
-    return _as_strings(np.hstack([rotated, numbers.astype(">u8").view(np.uint8)]))
+    lead, data = windows.anchor - windows.first, windows.texts.data
+    ahead, behind = np.arange(shape.length), np.arange(shape.length - shape.anchor_bytes)
+    suffix = data.take(windows.anchor[:, None] + ahead, mode="clip") * (ahead < shape.length - lead[:, None])
+    before = data.take(windows.first[:, None] + behind, mode="clip") * (behind < lead[:, None])
+    numbers = np.stack([-lead, *windows.places()], axis=1).view(np.uint64) ^ np.uint64(2**63)
+    return _as_strings(np.hstack([suffix, before, numbers.astype(">u8").view(np.uint8)]))
 
 
 def _shipped(pieces: Pieces, buckets: np.ndarray, shape: Shape) -> pa.RecordBatch:
