@@ -9,7 +9,8 @@ MISSING_ID = 2**63 - 1
 FOLDS = 5
 
 
-def _key(*columns: str) -> list[Column]:
+def document_key(*columns: str) -> list[Column]:
+    """The `KEY`, from `doc_id`, `text` and the given columns."""
     content = [part for name in ("text", *columns) for part in (F.col(name), F.isnull(name))]
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING_ID)).alias("id"),
@@ -19,13 +20,13 @@ def _key(*columns: str) -> list[Column]:
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     """Each row's key, its `text` (never null) and the given columns, which then also tell documents apart."""
-    return docs.select(*_key(*columns), F.coalesce("text", F.lit("")).alias("text"), *columns)
+    return docs.select(*document_key(*columns), F.coalesce("text", F.lit("")).alias("text"), *columns)
 
 
 def _set_aside(docs: DataFrame, *columns: str) -> tuple[DataFrame, dict[str, str]]:
     """The rows with their key, and with their own columns under names that cannot clash; and the old names."""
     names = {f"input_{place}": name for place, name in enumerate(docs.columns)}
-    return docs.select(*_key(*columns), "*").toDF(*KEY, *names), names
+    return docs.select(*document_key(*columns), "*").toDF(*KEY, *names), names
 
 
 def attach(docs: DataFrame, results: DataFrame, *columns: str, how: str = "left") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import sum_or_zero
 from roadledger.llm import suffix_buckets
-from roadledger.llm.documents import KEY, attach, keyed
+from roadledger.llm.documents import KEY, attach, document_key, keyed
 from roadledger.llm.expressions import bind, covered_spans, spans_or_none, total_length
 from roadledger.llm.suffix_buckets import ANCHOR_SCHEMA, PIECE_SCHEMA, WINDOWS_SCHEMA, Shape
 from roadledger.operators.joins import broadcast_if_small
@@ -29,9 +29,9 @@ MAX_BUCKETS = 2**14
 SAMPLES_PER_BUCKET = 16
 
 
-def _suspects(texts: DataFrame, shape: Shape) -> DataFrame:
+def _suspects(docs: DataFrame, shape: Shape) -> DataFrame:
     """Per document, the `spans` of the positions at which a window starts whose anchor occurs twice or more."""
-    whole = texts.select(*KEY, F.lit(0).alias("begin"), F.col("text").cast("binary"))
+    whole = keyed(docs).select(*KEY, F.lit(0).alias("begin"), F.col("text").cast("binary"))
     anchors = whole.mapInArrow(partial(suffix_buckets.list_anchors, shape=shape), ANCHOR_SCHEMA)
     route = [F.col("anchor"), F.when(F.isnull("anchor"), F.xxhash64(*KEY))]
     counted = anchors.withColumn("sightings", F.count("*").over(Window.partitionBy(*route)))
@@ -39,7 +39,7 @@ def _suspects(texts: DataFrame, shape: Shape) -> DataFrame:
     return suspects.groupBy(*KEY).agg(covered_spans().alias("spans"))
 
 
-def _excerpts(texts: DataFrame, starts: DataFrame, shape: Shape) -> DataFrame:
+def _excerpts(docs: DataFrame, starts: DataFrame, shape: Shape) -> DataFrame:
     """For each span of window starts, its `begin` and the bytes that those windows cover."""
 
     def cut(data: Column) -> Column:
@@ -49,10 +49,13 @@ def _excerpts(texts: DataFrame, starts: DataFrame, shape: Shape) -> DataFrame:
 
         return F.transform("spans", excerpt)
 
-    return texts.join(starts, KEY).select(*KEY, F.inline(bind(F.col("text").cast("binary"), cut)))
+    # With the same columns as the final join needs, the texts are shuffled only once for both.
+    joined = attach(docs.select("doc_id", "text"), starts, how="inner")
+    listed = joined.select(*document_key(), bind(F.col("text").cast("binary"), cut).alias("excerpts"))
+    return listed.select(*KEY, F.inline_outer("excerpts"))
 
 
-def _splitters(texts: DataFrame, suspects: DataFrame, suffixes: int, buckets: int, shape: Shape) -> pa.Table:
+def _splitters(docs: DataFrame, suspects: DataFrame, suffixes: int, buckets: int, shape: Shape) -> pa.Table:
     """Up to `buckets - 1` suspect windows in order, evenly spaced within a sample of bounded size."""
     wanted = buckets * SAMPLES_PER_BUCKET
     stride = F.lit(math.ceil(max(suffixes, 1) / wanted)).cast("long")
@@ -62,22 +65,22 @@ def _splitters(texts: DataFrame, suspects: DataFrame, suffixes: int, buckets: in
     window = F.struct(F.col("at").cast("int").alias("begin"), (F.col("at") + 1).cast("int").alias("end"))
     starts = broadcast_if_small(drawn.groupBy(*KEY).agg(F.collect_list(window).alias("spans")))
     keying = partial(suffix_buckets.key_samples, shape=shape)
-    keyed_sample = _excerpts(texts, starts, shape).distinct().mapInArrow(keying, f"{PIECE_SCHEMA}, order_key binary")
+    keyed_sample = _excerpts(docs, starts, shape).distinct().mapInArrow(keying, f"{PIECE_SCHEMA}, order_key binary")
     sample = keyed_sample.toArrow().sort_by("order_key")
     return sample.take(np.unique(np.arange(1, buckets) * len(sample) // buckets)[: len(sample)])
 
 
-def _repeated_spans(texts: DataFrame, shape: Shape) -> DataFrame:
+def _repeated_spans(docs: DataFrame, shape: Shape) -> DataFrame:
     """The key and the `removed` byte spans of each document that repeats something."""
-    suspects, measured = materialize_measured(_suspects(texts, shape), suffixes=sum_or_zero(total_length("spans")))
+    suspects, measured = materialize_measured(_suspects(docs, shape), suffixes=sum_or_zero(total_length("spans")))
     suffixes = int(measured["suffixes"])
-    sorts = max(math.ceil(suffixes / SUFFIXES_PER_SORT), shuffle_tasks(texts.sparkSession))
+    sorts = max(math.ceil(suffixes / SUFFIXES_PER_SORT), shuffle_tasks(docs.sparkSession))
     buckets = min(sorts, MAX_BUCKETS)
-    splitters = _splitters(texts, suspects, suffixes, buckets, shape)
+    splitters = _splitters(docs, suspects, suffixes, buckets, shape)
     keys, boundaries = np.array(splitters["order_key"].to_pylist(), bytes), splitters.drop_columns("order_key")
 
     routing = partial(suffix_buckets.route_pieces, shape=shape, splitters=keys)
-    pieces = _excerpts(texts, suspects, shape).mapInArrow(routing, PIECE_SCHEMA)
+    pieces = _excerpts(docs, suspects, shape).mapInArrow(routing, PIECE_SCHEMA)
     # Splitters go to every task, so their number is bounded. Beyond it, buckets are sorted in parts by anchor.
     anchor = F.substring("text", F.col("lead") + 1, shape.anchor_bytes)
     part = F.when(F.isnull("bucket"), F.pmod(F.xxhash64(*KEY), F.lit(sorts)))
@@ -106,12 +109,12 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, anchor_byt
     A byte is removed if it lies in a string of `min_bytes` that also starts earlier, in an earlier document
     or in its own, overlaps included. Strings never cross documents and are judged on the input. A cut may
     fall inside a character, so `kept` is binary. Shorter, empty and null texts lose nothing.
+    `docs` is read several times, so it should be a stored table.
 
     `anchor_bytes` never changes the result. Longer anchors rule out more suffixes but make smaller pieces.
     """
     if not 8 <= anchor_bytes <= min_bytes:
         raise ValueError("anchor_bytes must be from 8 to min_bytes.")
-    texts = keyed(docs)
-    found = attach(docs, _repeated_spans(texts, Shape(min_bytes, anchor_bytes)))
+    found = attach(docs, _repeated_spans(docs, Shape(min_bytes, anchor_bytes)))
     removed, data = spans_or_none("removed"), F.coalesce("text", F.lit("")).cast("binary")
     return found.withColumns({"removed": removed, "kept": bind(data, lambda held: _without(held, removed))})
