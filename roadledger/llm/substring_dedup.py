@@ -2,6 +2,7 @@
 
 1. A suffix whose anchor (see `suffix_buckets`) occurs once in the corpus starts no repeat and is left out.
 2. A sample of the other suffixes gives the splitters, which deal them into buckets by their leading bytes.
+   In a very large corpus, each bucket is then dealt once more.
 3. Each bucket is sorted by multikey quicksort and compared with the last suffix of the bucket before.
 
 Hashes only rule suffixes out. Every removal rests on a comparison of the bytes themselves.
@@ -10,7 +11,6 @@ Hashes only rule suffixes out. Every removal rests on a comparison of the bytes
 import math
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +19,15 @@ from roadledger.functions.numbers import sum_or_zero
 from roadledger.llm import suffix_buckets
 from roadledger.llm.documents import KEY, attach, document_key, keyed
 from roadledger.llm.expressions import bind, covered_spans, spans_or_none, total_length
-from roadledger.llm.suffix_buckets import ANCHOR_SCHEMA, PIECE_SCHEMA, WINDOWS_SCHEMA, Shape
+from roadledger.llm.suffix_buckets import ANCHOR_SCHEMA, PIECE_SCHEMA, SAMPLE_SCHEMA, WINDOWS_SCHEMA, Shape
 from roadledger.operators.joins import broadcast_if_small
 from roadledger.session import shuffle_tasks
-from roadledger.sources.scratch import materialize_measured
+from roadledger.sources.scratch import materialize, materialize_measured
 
 SUFFIXES_PER_SORT = 2**19
 MAX_BUCKETS = 2**14
 SAMPLES_PER_BUCKET = 16
+SORTS_PER_PORTION = 16
 
 
 def _suspects(docs: DataFrame, shape: Shape) -> DataFrame:
@@ -55,41 +56,78 @@ def _excerpts(docs: DataFrame, starts: DataFrame, shape: Shape) -> DataFrame:
     return listed.select(*KEY, F.inline_outer("excerpts"))
 
 
-def _splitters(docs: DataFrame, suspects: DataFrame, suffixes: int, buckets: int, shape: Shape) -> pa.Table:
-    """Up to `buckets - 1` suspect windows in order, evenly spaced within a sample of bounded size."""
-    wanted = buckets * SAMPLES_PER_BUCKET
-    stride = F.lit(math.ceil(max(suffixes, 1) / wanted)).cast("long")
-    spans = suspects.select(*KEY, F.inline("spans"))
-    spans = spans.withColumn("begin", F.col("begin") + F.pmod(F.xxhash64(*KEY, "begin"), stride)).where("begin < end")
-    drawn = spans.select(*KEY, F.explode(F.sequence("begin", F.col("end") - 1, stride)).alias("at"))
+def _sampled(runs: DataFrame, suffixes: int, buckets: int) -> DataFrame:
+    """Repeat each run of window starts, from `begin` to `end`, for every start `at` which the sample falls."""
+    stride = F.lit(math.ceil(max(suffixes, 1) / (buckets * SAMPLES_PER_BUCKET))).cast("long")
+    first = F.col("begin") + F.pmod(F.xxhash64(*KEY, "begin"), stride)
+    return runs.withColumn("at", F.explode(F.when(first < F.col("end"), F.sequence(first, F.col("end") - 1, stride))))
+
+
+def _boundaries(splitters: DataFrame, parts: int) -> DataFrame:
+    """A copy of each splitter, the last suffix of one bucket, as a piece of the next.
+
+    A window with an earlier copy in another bucket equals that splitter, so this one comparison across the
+    boundary is all that it needs.
+    """
+    return splitters.withColumn("bucket", F.col("bucket") * parts + F.col("part")).drop("order_key", "part")
+
+
+def _deal(docs: DataFrame, suspects: DataFrame, suffixes: int, buckets: int, shape: Shape) -> DataFrame:
+    """The suspect windows as pieces in buckets. The sample's size follows the number of those, not the corpus."""
     window = F.struct(F.col("at").cast("int").alias("begin"), (F.col("at") + 1).cast("int").alias("end"))
+    drawn = _sampled(suspects.select(*KEY, F.inline("spans")), suffixes, buckets)
     starts = broadcast_if_small(drawn.groupBy(*KEY).agg(F.collect_list(window).alias("spans")))
-    keying = partial(suffix_buckets.key_samples, shape=shape)
-    keyed_sample = _excerpts(docs, starts, shape).distinct().mapInArrow(keying, f"{PIECE_SCHEMA}, order_key binary")
-    sample = keyed_sample.toArrow().sort_by("order_key")
-    return sample.take(np.unique(np.arange(1, buckets) * len(sample) // buckets)[: len(sample)])
+    windows = _excerpts(docs, starts, shape).distinct().withColumn("bucket", F.lit(0).cast("long"))
+    sample = windows.mapInArrow(partial(suffix_buckets.key_samples, shape=shape), SAMPLE_SCHEMA)
+    splitters = suffix_buckets.choose_splitters(sample.toArrow(), buckets)
+
+    routing = partial(suffix_buckets.route_pieces, shape=shape, keys=splitters["order_key"].to_pylist())
+    pieces = _excerpts(docs, suspects, shape).mapInArrow(routing, PIECE_SCHEMA)
+    return pieces.union(_boundaries(docs.sparkSession.createDataFrame(splitters), buckets)) if splitters else pieces
+
+
+def _deal_again(pieces: DataFrame, suffixes: int, buckets: int, parts: int, shape: Shape) -> DataFrame:
+    """Divide every bucket by splitters of its own, which reach only the tasks that hold portions of it."""
+
+    def choose(sample: pa.Table) -> pa.Table:
+        return suffix_buckets.choose_splitters(sample, parts)
+
+    def route(portion: tuple, own: pa.Table, splitters: pa.Table) -> pa.Table:
+        keys, first_bucket = sorted(splitters["order_key"].to_pylist()), portion[0].as_py() * parts
+        routed = list(suffix_buckets.route_pieces(own.to_batches(), shape, keys, first_bucket))
+        return pa.Table.from_batches(routed) if routed else own.drop_columns("portion")
+
+    stored = materialize(pieces)
+    dealt = stored.where(F.isnotnull("bucket"))
+    drawn = _sampled(dealt.withColumn("end", F.expr("begin + windows")), suffixes, buckets * parts)
+    text = F.substring("text", F.expr("int(at - begin) + 1"), shape.length).alias("text")
+    windows = drawn.select(*KEY, "bucket", F.col("at").cast("int").alias("begin"), text)
+    sample = windows.mapInArrow(partial(suffix_buckets.key_samples, shape=shape), SAMPLE_SCHEMA)
+    chosen = materialize(sample.groupBy("bucket").applyInArrow(choose, f"{SAMPLE_SCHEMA}, part long"))
+
+    portions = F.lit(math.ceil(parts / SORTS_PER_PORTION))
+    by_portion = dealt.withColumn("portion", F.pmod(F.hash(*KEY, "begin"), portions)).groupBy("bucket", "portion")
+    for_each = chosen.select("bucket", "order_key", F.explode(F.sequence(F.lit(0), portions - 1)).alias("portion"))
+    divided = by_portion.cogroup(for_each.groupBy("bucket", "portion")).applyInArrow(route, PIECE_SCHEMA)
+    return divided.union(_boundaries(chosen, parts)).union(stored.where(F.isnull("bucket")))
 
 
 def _repeated_spans(docs: DataFrame, shape: Shape) -> DataFrame:
     """The key and the `removed` byte spans of each document that repeats something."""
     suspects, measured = materialize_measured(_suspects(docs, shape), suffixes=sum_or_zero(total_length("spans")))
-    suffixes = int(measured["suffixes"])
+    suffixes = measured["suffixes"]
     sorts = max(math.ceil(suffixes / SUFFIXES_PER_SORT), shuffle_tasks(docs.sparkSession))
+    # The first splitters go to every task, so their number is bounded.
     buckets = min(sorts, MAX_BUCKETS)
-    splitters = _splitters(docs, suspects, suffixes, buckets, shape)
-    keys, boundaries = np.array(splitters["order_key"].to_pylist(), bytes), splitters.drop_columns("order_key")
-
-    routing = partial(suffix_buckets.route_pieces, shape=shape, splitters=keys)
-    pieces = _excerpts(docs, suspects, shape).mapInArrow(routing, PIECE_SCHEMA)
-    # Splitters go to every task, so their number is bounded. Beyond it, buckets are sorted in parts by anchor.
-    anchor = F.substring("text", F.col("lead") + 1, shape.anchor_bytes)
-    part = F.when(F.isnull("bucket"), F.pmod(F.xxhash64(*KEY), F.lit(sorts)))
-    part = part.otherwise(F.pmod(F.xxhash64(anchor), F.lit(math.ceil(sorts / buckets))))
+    pieces = _deal(docs, suspects, suffixes, buckets, shape)
+    if sorts > buckets:
+        pieces = _deal_again(pieces, suffixes, buckets, math.ceil(sorts / buckets), shape)
 
     def sort_bucket(bucket: pa.Table) -> pa.Table:
-        return suffix_buckets.repeated_windows(bucket, shape, boundaries)
+        return suffix_buckets.repeated_windows(bucket, shape)
 
-    repeats = pieces.withColumn("part", part).groupBy("bucket", "part").applyInArrow(sort_bucket, WINDOWS_SCHEMA)
+    group = F.coalesce("bucket", -1 - F.pmod(F.xxhash64(*KEY), F.lit(sorts)))
+    repeats = pieces.withColumn("group", group).groupBy("group").applyInArrow(sort_bucket, WINDOWS_SCHEMA)
     covered = repeats.withColumn("end", F.col("begin") + F.col("windows") + (shape.length - 1))
     return covered.groupBy(*KEY).agg(covered_spans().alias("removed"))
 

@@ -5,7 +5,7 @@ Only the first `length` bytes of a suffix matter: its *window*. A window's *anch
 share theirs. Such neighbours travel as one *piece*, the bytes that they cover, instead of one string each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,8 @@ from roadledger.llm.texts import Texts, small_batches
 
 WINDOWS_SCHEMA = f"{KEY_SCHEMA}, begin int, windows int"
 ANCHOR_SCHEMA = f"{WINDOWS_SCHEMA}, anchor long"
-PIECE_SCHEMA = f"{WINDOWS_SCHEMA}, lead int, text binary, bucket int"
+PIECE_SCHEMA = f"{WINDOWS_SCHEMA}, lead int, text binary, bucket long"
+SAMPLE_SCHEMA = f"{PIECE_SCHEMA}, order_key binary"
 
 SCANNED_BYTES = 2**23
 SORTED_BYTES = 2**19
@@ -144,7 +145,7 @@ def order_keys(windows: Pieces, shape: Shape) -> np.ndarray:
 def _shipped(pieces: Pieces, buckets: np.ndarray, shape: Shape) -> pa.RecordBatch:
     text = pieces.texts.excerpts(pieces.first, pieces.windows + shape.length - 1).to_arrow()
     lead = (pieces.anchor - pieces.first).astype(np.int32)
-    return pieces.to_batch(lead=lead, text=text, bucket=buckets.astype(np.int32))
+    return pieces.to_batch(lead=lead, text=text, bucket=buckets)
 
 
 def key_samples(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
@@ -153,52 +154,55 @@ def key_samples(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.
         windows = cut_pieces(batch, shape)
         keys = order_keys(windows, shape)
         whole_keys = pa.array(keys.view(f"V{keys.itemsize}").tolist(), pa.binary())
-        yield _shipped(windows, np.zeros(len(keys)), shape).append_column("order_key", whole_keys)
+        yield _shipped(windows, batch["bucket"].to_numpy(), shape).append_column("order_key", whole_keys)
 
 
-def route_pieces(batches: Iterator[pa.RecordBatch], shape: Shape, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Give every window its bucket: the number of splitters with a smaller order key.
+def choose_splitters(sample: pa.Table, parts: int) -> pa.Table:
+    """Evenly spaced windows of one bucket's sample, each with the number of the `part` that lies above it."""
+    chosen = np.unique(np.arange(1, parts) * len(sample) // parts)[: len(sample)]
+    return sample.sort_by("order_key").take(chosen).append_column("part", pa.array(np.arange(len(chosen)) + 1))
+
+
+def route_pieces(
+    batches: Iterable[pa.RecordBatch], shape: Shape, keys: list[bytes], first_bucket: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """Give every window its bucket: the first, plus the number of the splitters' order keys that are below its own.
 
     The anchor decides that for a whole piece, unless a splitter begins with it. Copies of another piece of
     the same batch need no bucket, and come with a null one.
     """
+    splitters = np.array(keys, bytes)
     heads = splitters.astype(f"S{shape.anchor_bytes}")
     for batch in small_batches(batches, SORTED_BYTES):
         pieces = cut_pieces(batch, shape)
         is_copy = _is_later_copy(pieces, shape)
         copies, pieces = pieces.only(is_copy).merged(), pieces.only(~is_copy)
-        none = pa.nulls(len(copies.row), pa.int32())
-        yield copies.to_batch(lead=none, text=pa.nulls(len(none), pa.binary()), bucket=none)
+        unused = {"lead": pa.int32(), "text": pa.binary(), "bucket": pa.int64()}
+        yield copies.to_batch(**{name: pa.nulls(len(copies.row), kind) for name, kind in unused.items()})
         for portion in portions(pieces.windows, SORTED_BYTES):
-            yield from _routed(pieces.only(portion), shape, splitters, heads)
+            for routed, buckets in _routed(pieces.only(portion), shape, splitters, heads):
+                yield _shipped(routed, first_bucket + buckets, shape)
 
 
-def _routed(pieces: Pieces, shape: Shape, splitters: np.ndarray, heads: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _routed(pieces: Pieces, shape: Shape, splitters: np.ndarray, heads: np.ndarray) -> Iterator[tuple]:
     anchors = _as_strings(pieces.texts.data[pieces.anchor[:, None] + np.arange(shape.anchor_bytes)])
     buckets = np.searchsorted(heads, anchors)
     divided = buckets < np.searchsorted(heads, anchors, "right")
-    yield _shipped(pieces.only(~divided), buckets[~divided], shape)
+    yield pieces.only(~divided), buckets[~divided]
 
     pieces = pieces.only(divided)
     for portion in portions(pieces.windows, KEYS_AT_ONCE):
         windows = pieces.only(portion).singly()
         buckets = np.searchsorted(splitters, order_keys(windows, shape))
         cuts = np.flatnonzero(np.diff(buckets, prepend=-1) | np.diff(windows.anchor, prepend=-1))
-        runs = windows.only(cuts)._replace(windows=np.diff(cuts, append=len(buckets)))
-        yield _shipped(runs, buckets[cuts], shape)
+        yield windows.only(cuts)._replace(windows=np.diff(cuts, append=len(buckets))), buckets[cuts]
 
 
-def repeated_windows(bucket: pa.Table, shape: Shape, splitters: pa.Table) -> pa.Table:
-    """The runs of a bucket's windows that also start earlier.
-
-    The splitter below the bucket is the last suffix of the bucket before, and is sorted along. Any window
-    with an earlier copy in another bucket equals it, so that one comparison settles the boundary.
-    """
-    number = bucket["bucket"][0].as_py()
-    if number is None:
+def repeated_windows(bucket: pa.Table, shape: Shape) -> pa.Table:
+    """The runs of a bucket's windows that equal an earlier one in it. Rows without a bucket are known to."""
+    if bucket["bucket"].null_count:
         return bucket.select([*KEY, "begin", "windows"])
-    boundary = splitters.slice(max(number - 1, 0), min(number, 1))
-    rows = pa.concat_tables([bucket.select(boundary.column_names).cast(boundary.schema), boundary]).combine_chunks()
+    rows = bucket.combine_chunks()
     texts = Texts.of(rows["text"])
     first, windows = texts.bounds[:-1], rows["windows"].to_numpy()
     pieces = Pieces(rows, texts, np.arange(len(rows)), first, windows, first + rows["lead"].to_numpy())
