@@ -3,27 +3,31 @@
 A block sends its distinct 64-bit keys, with its own counts, to buckets that each cover a range of keys. A
 bucket adds them up and answers in the same order, so no key travels back. However frequent a key is, it
 costs one entry per block, and nothing that grows with the corpus is broadcast.
+
+A block writes to at most `MAX_FAN_OUT` buckets, so that its messages stay long. Where more are needed, relays
+first merge the requests of some blocks for a wide range, and ask the next level as if they were blocks.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import bounds_of, pack, unpack
-from roadledger.session import shuffle_tasks
 
 COUNTS = ("target", "background")
+TALLIES = ("common_keys", "rare_target", "rare_background")
 REQUEST_SCHEMA = "block long, bucket long, keys binary, target binary, background binary"
 ANSWER_COLUMNS = ("block", "bucket", *COUNTS)
 ENTRIES_PER_BUCKET = 2**20
+MAX_FAN_OUT = 2048
 
-
-def buckets_for(blocks: DataFrame, entries: int) -> int:
-    """Enough buckets to keep all tasks busy and each bucket small."""
-    return max(shuffle_tasks(blocks.sparkSession), entries // ENTRIES_PER_BUCKET)
+_ANSWER_SCHEMA = "block long, bucket long, target binary, background binary" + "".join(f", {t} long" for t in TALLIES)
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -39,32 +43,73 @@ def read_counts(rows: pa.Table) -> np.ndarray:
     return np.stack([np.concatenate([np.zeros(0, np.int64), *_unpacked(rows, name)]) for name in COUNTS])
 
 
-def ask(block: int, keys: np.ndarray, counts: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """A block's requests, from its ascending unsigned keys and their two counts."""
-    numbers, firsts = np.unique((keys >> 32) * np.uint64(buckets) >> 32, return_index=True)
-    bounds, gaps = np.append(firsts, len(keys)), keys - np.roll(keys, 1)
-    gaps[firsts] = keys[firsts]
-    packed = [_packed(values, bounds) for values in (gaps.view(np.int64), *counts)]
-    columns = [np.full(len(numbers), block), numbers.astype(np.int64), *packed]
-    return pa.record_batch(columns, ["block", "bucket", "keys", *COUNTS])
-
-
-def answer(requests: DataFrame, rare_below: int = 0) -> DataFrame:
-    """The `ANSWER_COLUMNS` for each request.
-
-    Further columns add up, over all rows, to the number of `common_keys` and the counts of all rare keys
-    together, those whose target count is under `rare_below`.
-    """
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        lists = [np.cumsum(gaps) for gaps in _unpacked(bucket, "keys")]
-        bounds, key = bounds_of([len(keys) for keys in lists]), np.unique(np.concatenate(lists), return_inverse=True)[1]
-        totals = [np.bincount(key, counts).astype(np.int64) for counts in read_counts(bucket)]
-        is_rare, is_first = totals[0] < rare_below, np.arange(len(bucket)) == 0
-        columns = {"block": bucket["block"], "bucket": bucket["bucket"], "common_keys": is_first * np.sum(~is_rare)}
-        for name, total in zip(COUNTS, totals, strict=True):
-            columns |= {name: _packed(total[key], bounds), f"rare_{name}": is_first * total[is_rare].sum()}
-        return pa.table(columns)
-
-    per_count = ", ".join(f"{name} binary, rare_{name} long" for name in COUNTS)
-    return requests.groupBy("bucket").applyInArrow(add_up, f"block long, bucket long, common_keys long, {per_count}")
+class _Requests:
+    """The requests that meet in one bucket or relay, and their distinct `keys`."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        lists = [np.cumsum(gaps).view(np.uint64) for gaps in _unpacked(rows, "keys")]
+        self._rows, self._bounds = rows, bounds_of([len(keys) for keys in lists])
+        self.keys, self._asked = np.unique(np.concatenate(lists), return_inverse=True)
+
+    def sums(self) -> list[np.ndarray]:
+        return [np.bincount(self._asked, counts).astype(np.int64) for counts in read_counts(self._rows)]
+
+    def answers(self, totals: list[np.ndarray], tallies: list[int]) -> pa.Table:
+        counts, is_first = (_packed(own[self._asked], self._bounds) for own in totals), np.arange(len(self._rows)) == 0
+        columns = [self._rows["block"], self._rows["bucket"], *counts, *(is_first * tally for tally in tallies)]
+        return pa.table(columns, [*ANSWER_COLUMNS, *TALLIES])
+
+
+class Exchange(NamedTuple):
+    """Requests go to so many `buckets`, and pass so many levels of `relays`, each `fan_out` times finer."""
+
+    buckets: int
+    fan_out: int
+    relays: int
+
+    @classmethod
+    def sized(cls, entries: int, tasks: int) -> "Exchange":
+        """An exchange that keeps all tasks busy and every bucket small."""
+        needed = max(tasks, entries // ENTRIES_PER_BUCKET, 2)
+        levels = math.ceil(math.log(needed, MAX_FAN_OUT))
+        fan_out = math.ceil(needed ** (1 / levels))
+        return cls(fan_out, fan_out, levels - 1)
+
+    def ask(self, block: int, keys: np.ndarray, counts: list[np.ndarray]) -> pa.RecordBatch:
+        """A block's requests, from its ascending unsigned keys and their two counts."""
+        numbers, firsts = np.unique((keys >> 32) * np.uint64(self.buckets) >> 32, return_index=True)
+        bounds, gaps = np.append(firsts, len(keys)), keys - np.roll(keys, 1)
+        gaps[firsts] = keys[firsts]
+        packed = [_packed(values, bounds) for values in (gaps.view(np.int64), *counts)]
+        columns = [np.full(len(numbers), block), numbers.astype(np.int64), *packed]
+        return pa.record_batch(columns, ["block", "bucket", "keys", *COUNTS])
+
+    def answer(self, requests: DataFrame, rare_below: int = 0) -> DataFrame:
+        """The `ANSWER_COLUMNS` for each request.
+
+        The `TALLIES` add up, over all rows, to the number of common keys and the counts of all rare keys
+        together, those whose target count is under `rare_below`.
+        """
+        finer = self._replace(buckets=self.buckets * self.fan_out, relays=self.relays - 1)
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            met = _Requests(rows)
+            totals = met.sums()
+            is_rare = totals[0] < rare_below
+            return met.answers(totals, [np.sum(~is_rare), *(own[is_rare].sum() for own in totals)])
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            met = _Requests(rows)
+            return pa.table(finer.ask(rows["relay"][0].as_py(), met.keys, met.sums()))
+
+        def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            tallies = [answers[name].to_numpy().sum() for name in TALLIES]
+            return _Requests(rows).answers(list(read_counts(answers.sort_by("bucket"))), tallies)
+
+        if not self.relays:
+            return requests.groupBy("bucket").applyInArrow(add_up, _ANSWER_SCHEMA)
+        per_bucket = F.lit(self.fan_out**self.relays)
+        relay = F.col("bucket") * per_bucket + F.pmod(F.xxhash64("block"), per_bucket)
+        by_relay = requests.withColumn("relay", relay).groupBy("relay")
+        answered = finer.answer(by_relay.applyInArrow(pass_on, REQUEST_SCHEMA), rare_below)
+        return by_relay.cogroup(answered.groupBy("block")).applyInArrow(hand_back, _ANSWER_SCHEMA)

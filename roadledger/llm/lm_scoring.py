@@ -15,9 +15,10 @@ from xxhash import xxh64_intdigest
 
 from roadledger.functions.numbers import sum_or_zero
 from roadledger.llm.arrays import bounds_of, owners, pack, scramble, sums_between, unpack
-from roadledger.llm.count_exchange import ANSWER_COLUMNS, COUNTS, REQUEST_SCHEMA, answer, ask, buckets_for, read_counts
+from roadledger.llm.count_exchange import ANSWER_COLUMNS, COUNTS, REQUEST_SCHEMA, TALLIES, Exchange, read_counts
 from roadledger.llm.documents import KEY, KEY_SCHEMA, attach, keyed
 from roadledger.llm.texts import WORDS_AND_MARKS, Texts, small_batches, tokenize
+from roadledger.session import shuffle_tasks
 from roadledger.sources.scratch import materialize_measured
 
 BLOCK_BYTES = 5 * 2**20
@@ -76,9 +77,9 @@ class _Block:
         """The two counts of each kind, given rows of the kinds that end at each token."""
         return [np.bincount(kinds[:, texts[self.text]].ravel(), minlength=kinds.max() + 1) for texts in self.counts_in]
 
-    def ask_for_terms(self, buckets: int) -> pa.RecordBatch:
+    def ask_for_terms(self, exchange: Exchange) -> pa.RecordBatch:
         order = np.argsort(self.terms)
-        return ask(self.number, self.terms[order], [counts[order] for counts in self.tally(self.codes[None])], buckets)
+        return exchange.ask(self.number, self.terms[order], [counts[order] for counts in self.tally(self.codes[None])])
 
     def in_vocabulary(self, answers: pa.Table, models: _Models) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's code, with rare terms as the unknown token, and each code's hash and two counts."""
@@ -151,15 +152,17 @@ def cross_entropy_difference(docs: DataFrame, order: int = 2, min_count: int = 2
         measures[f"tokens_{name}"] = sum_or_zero(F.expr(f"aggregate({texts}, 0L, (sum, text) -> sum + text.size + 1)"))
     blocks, sizes = materialize_measured(made.withColumn("block", F.monotonically_increasing_id()), **measures)
 
-    term_buckets = buckets_for(blocks, sizes["terms"])
-    gram_buckets = buckets_for(blocks, sizes["tokens_background"] * (order - 1))
+    tasks = shuffle_tasks(docs.sparkSession)
+    of_terms = Exchange.sized(sizes["terms"], tasks)
+    of_n_grams = Exchange.sized(sizes["tokens_background"] * (order - 1), tasks)
 
     def ask_for_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in map(pa.table, batches):
-            yield from (_Block(rows.slice(row, 1)).ask_for_terms(term_buckets) for row in range(len(rows)))
+            yield from (_Block(rows.slice(row, 1)).ask_for_terms(of_terms) for row in range(len(rows)))
 
-    sums = {name: sum_or_zero(name) for name in ("common_keys", "rare_target", "rare_background")}
-    terms, found = materialize_measured(answer(blocks.mapInArrow(ask_for_terms, REQUEST_SCHEMA), min_count), **sums)
+    sums = {name: sum_or_zero(name) for name in TALLIES}
+    term_requests = blocks.mapInArrow(ask_for_terms, REQUEST_SCHEMA)
+    terms, found = materialize_measured(of_terms.answer(term_requests, min_count), **sums)
     totals = (np.array([(sizes | found)[f"{what}_{name}"] for name in COUNTS]) for what in ("texts", "tokens", "rare"))
     models = _Models(order, min_count, prior, found["common_keys"] + 2, *totals)
 
@@ -167,7 +170,7 @@ def cross_entropy_difference(docs: DataFrame, order: int = 2, min_count: int = 2
         block = _Block(row)
         codes, symbols, _ = block.in_vocabulary(answers, models)
         keys, kinds = block.n_grams(symbols[codes], order)
-        return pa.table(ask(block.number, keys, block.tally(kinds), gram_buckets))
+        return pa.table(of_n_grams.ask(block.number, keys, block.tally(kinds)))
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(row, answers, models)
@@ -177,7 +180,7 @@ def cross_entropy_difference(docs: DataFrame, order: int = 2, min_count: int = 2
 
     by_block = blocks.groupBy("block")
     requests = by_block.cogroup(marked(terms, True).groupBy("block")).applyInArrow(ask_for_n_grams, REQUEST_SCHEMA)
-    all_answers = marked(terms, True).union(marked(answer(requests), False)).groupBy("block")
+    all_answers = marked(terms, True).union(marked(of_n_grams.answer(requests), False)).groupBy("block")
     schema = f"{KEY_SCHEMA}, n_tokens long, target_loss double, background_loss double"
     losses = by_block.cogroup(all_answers).applyInArrow(score, schema)
     once = losses.groupBy(*KEY).agg(*(F.min(name).alias(name) for name in RESULTS))

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from roadledger.llm import lm_scoring
+from roadledger.llm import count_exchange, lm_scoring
 from roadledger.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpora import collected, documents, odd_rows, prose
 
@@ -43,8 +43,9 @@ def plain_losses(rows, order, prior=200.0):
     return {row: (len(own), loss(own, models[0], row[2]), loss(own, models[1], True)) for row, own in pairs}
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_losses_equal_those_of_plain_models(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 2048), (3, 2)], ids=["pairs, directly", "triples, by relays"])
+def test_losses_equal_those_of_plain_models(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 3000)
     rows = [(n, prose(n, 200).capitalize() + ", or not?!", n < 20) for n in range(25)]
     rows += [(n, prose(n, 200, "de"), False) for n in range(25, 50)]
