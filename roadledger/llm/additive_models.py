@@ -13,7 +13,7 @@ MAIN_BINS = 64
 PAIR_BINS = 16
 LEARNING_RATE = 0.08
 LEAF_PENALTY = 2.0
-MAX_ROUNDS = 150
+MAX_CYCLES = 150
 PATIENCE = 10
 VALIDATION_STRIDE = 6
 
@@ -89,7 +89,7 @@ def _best_tree(shape: tuple[int, ...], cells: np.ndarray, labels: np.ndarray, li
 
 
 def _boost(terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, learnt: slice) -> list[Term]:
-    """Add a small tree to each table in turn, round after round, until the loss on the other rows stops falling."""
+    """Add a small tree to each table in turn, cycle after cycle, until the loss on the other rows stops falling."""
 
     def loss() -> float:
         judged = slice(learnt.stop, None) if learnt.stop < len(labels) else learnt
@@ -97,7 +97,7 @@ def _boost(terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np
 
     cells = [term.cells(rows) for term in terms]
     terms, best, least, stale = list(terms), list(terms), loss(), 0
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_CYCLES):
         for number, (term, own) in enumerate(zip(terms, cells, strict=True)):
             _, steps = _best_tree(term.table.shape, own[learnt], labels[learnt], _logistic(log_odds[learnt]))
             terms[number] = term._replace(table=term.table + LEARNING_RATE * steps)

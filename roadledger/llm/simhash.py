@@ -91,7 +91,7 @@ def _forest(distinct: DataFrame, count: int, radius: int) -> DataFrame:
     """One row per BK-tree. Each fingerprint lies in one shard per mask, and a crowded shard has several trees.
 
     A shard that would need many, as a flood of near copies does, is sharded again by the same principle.
-    That leaves fewer bits to vary each time, so it ends after a few rounds.
+    That leaves fewer bits to vary each time, so it ends after a few passes.
     """
     masks, shards = shard_masks(count, radius), F.lit(count // SHARD_SIZE + 1).cast("long")
     fingerprint = F.col("fingerprint")

@@ -1,16 +1,12 @@
 import re
-from pathlib import Path
 from random import Random
 
-import duckdb
-import pyarrow as pa
 import pytest
 
-from roadledger.definitions import definition
 from roadledger.llm import phrase_index
 from roadledger.llm.decontamination import find_passages, mark_contamination
 from roadledger.llm.reports import contamination
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_as_defined
 from tests.llm.corpora import collected, documents, odd_rows, prose, table
 
 ITEM_COLUMNS = "item_id long, text string"
@@ -70,10 +66,7 @@ def test_items_in_several_blocks_give_the_same_passages(spark):
 
 
 def test_the_report_equals_its_definition(spark, data_dir):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-        assert_same_rows(contamination(spark, data_dir), pa.table(database.sql(definition("benchmark_hits"))))
+    assert_as_defined(contamination(spark, data_dir), "benchmark_hits", data_dir)
 
 
 def test_no_documents_or_no_items(spark):

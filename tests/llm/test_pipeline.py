@@ -1,8 +1,13 @@
+import pytest
+
 import corpus_pipeline
+from roadledger.llm import reports
 from roadledger.llm.tables import COLUMNS
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import table_path
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import odd_rows, prose, table, with_clashes
+from tests.stopping import losing_shuffle_files
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose("item", 15)
@@ -43,3 +48,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, [])).select("text", "shard").collect() == []
+
+
+@pytest.mark.parametrize("report", [reports.target_likeness, reports.deduplicated_bytes])
+def test_lost_shuffle_files_change_no_result(spark, small_dir, report):
+    with losing_shuffle_files(spark, times=6) as losses:
+        disturbed = report(spark, small_dir).toArrow()
+    assert losses
+    assert_same_rows(disturbed, report(spark, small_dir))
