@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadledger.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
@@ -114,6 +115,17 @@ class Passes:
         return result
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffles of a block's actions as each ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of a block. Lost parts are recomputed."""
