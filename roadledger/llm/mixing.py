@@ -142,7 +142,8 @@ def plan_mix(
     drawn = sizes.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     chunk = hash_chunk("draw", max((row["documents"] for row in found), default=0))
     parts = _cut_blocks(with_offset(drawn, "size", ["party"], ["draw", *KEY], chunk), block_words, max_epochs)
-    pieces = parts.join(_select_blocks(quotas, block_words, max_epochs, seed), ["party", "block"])
+    # The planner takes the blocks for as few as the shards that they are made from, and would broadcast them.
+    pieces = parts.join(_select_blocks(quotas, block_words, max_epochs, seed).hint("merge"), ["party", "block"])
     return Mix(
         block_words,
         sizes.select(*KEY, "size", "source_size", "target"),
