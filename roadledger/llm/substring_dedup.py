@@ -22,7 +22,7 @@ from roadledger.llm.expressions import bind, covered_spans, spans_or_none, total
 from roadledger.llm.suffix_buckets import ANCHOR_SCHEMA, PIECE_SCHEMA, SAMPLE_SCHEMA, WINDOWS_SCHEMA, Shape
 from roadledger.operators.joins import broadcast_if_small
 from roadledger.session import shuffle_tasks
-from roadledger.sources.scratch import materialize, materialize_measured
+from roadledger.sources.scratch import materialize, materialize_measured, releasing_shuffles
 
 SUFFIXES_PER_SORT = 2**19
 MAX_BUCKETS = 2**14
@@ -114,7 +114,8 @@ def _deal_again(pieces: DataFrame, suffixes: int, buckets: int, parts: int, shap
 
 def _repeated_spans(docs: DataFrame, shape: Shape) -> DataFrame:
     """The key and the `removed` byte spans of each document that repeats something."""
-    suspects, measured = materialize_measured(_suspects(docs, shape), suffixes=sum_or_zero(total_length("spans")))
+    with releasing_shuffles(docs.sparkSession):
+        suspects, measured = materialize_measured(_suspects(docs, shape), suffixes=sum_or_zero(total_length("spans")))
     suffixes = measured["suffixes"]
     sorts = max(math.ceil(suffixes / SUFFIXES_PER_SORT), shuffle_tasks(docs.sparkSession))
     # The first splitters go to every task, so their number is bounded.
