@@ -21,16 +21,12 @@ FILE_COST_BYTES = 2**20
 SPARE_FILES = 16
 
 
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return resolve_conflicts(rows, keys, [F.desc("version")]).where("NOT is_removed")
-
-
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
     """The rows in force in a table that a stream or refresh keeps by appending its changes."""
     if not (described := files.read_marker(spark, files.join(table, "_LAYOUT"))):
         raise ValueError(f"{table} is not a table of appended changes.")
-    keys, columns = json.loads(described)
-    return ChangeLog(PartitionedTable(spark, table, StructType.fromJson(columns), keys[0]), keys).read()
+    keys, newest_by, columns = json.loads(described)
+    return ChangeLog(PartitionedTable(spark, table, StructType.fromJson(columns), keys[0]), keys, newest_by).read()
 
 
 @dataclass(frozen=True)
@@ -38,19 +34,29 @@ class ChangeLog:
     """A Parquet table in which a key's row of the highest `version` counts, unless it `is_removed`.
 
     A writer that computes a version from the ones before it can stop anywhere and run again: it appends the
-    same rows once more. The partition column is part of the key.
+    same rows once more. The partition column is part of the key. Where other columns tell which row is
+    the newest, a writer need not read the table at all.
     """
 
     table: PartitionedTable
     keys: list[str]
+    newest_by: Sequence[str]
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, columns: StructType, partition: str, *keys: str) -> "ChangeLog":
+    def open(
+        cls,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        partition: str,
+        *keys: str,
+        newest_by: Sequence[str] = ("version",),
+    ) -> "ChangeLog":
         """The table at a path, which need not exist yet, for its one writer."""
         table = PartitionedTable.open(spark, path, schema(columns, version=LONG, is_removed=BOOLEAN), partition)
-        log, layout = cls(table, [partition, *keys]), files.join(path, "_LAYOUT")
+        log, layout = cls(table, [partition, *keys], newest_by), files.join(path, "_LAYOUT")
         if not files.read_marker(spark, layout):
-            files.write_marker(spark, layout, json.dumps([log.keys, table.schema.jsonValue()]))
+            files.write_marker(spark, layout, json.dumps([log.keys, newest_by, table.schema.jsonValue()]))
         return log
 
     def read(
@@ -62,7 +68,7 @@ class ChangeLog:
             rows = rows.where(F.col("version") < before)
         if among is not None:
             rows = lookup(rows, among, among.columns, "left_semi", nulls_match=True)
-        return _newest(rows, self.keys).drop("version", "is_removed")
+        return self._in_force(rows).drop("version", "is_removed")
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows."""
@@ -95,7 +101,7 @@ class ChangeLog:
             return cost(partition) > 2 * last_cost + SPARE_FILES * FILE_COST_BYTES
 
         if due := list(filter(is_due, self.table.partitions(partitions))):
-            self.table.replace(due, _newest(self.table.read(due).where(F.col("version") < before), self.keys))
+            self.table.replace(due, self._in_force(self.table.read(due).where(F.col("version") < before)))
             for partition in due:
                 files.write_marker(spark, marker(partition), str(cost(partition)))
 
@@ -109,6 +115,9 @@ class ChangeLog:
             for name in due:
                 files.write_marker(spark, files.join(folders[name], "_EXPIRED"))
 
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        return resolve_conflicts(rows, self.keys, list(map(F.desc, self.newest_by))).where("NOT is_removed")
+
     def _append(self, rows: DataFrame, version: int) -> None:
         stamped = rows.withColumn("version", F.lit(version).cast("long")).select(*self.table.schema.names)
         append_table(stamped, Target(self.table.path), [self.table.column])

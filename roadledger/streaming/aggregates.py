@@ -12,6 +12,7 @@ from roadledger.plans.events.timeliness import TOLERANCE_SECONDS
 from roadledger.plans.tracks.points import has_position
 
 READING = ("vehicle_id", "event_ts", "driver_id", "latitude", "longitude", "speed_kmph")
+POSITION_ORDER = ("event_ts", "message_id", "topic")
 VIOLATION_WINDOW_SECONDS = 900
 OCCUPANCY_WINDOW, OCCUPANCY_STEP = "30 minutes", "10 minutes"
 
@@ -56,4 +57,4 @@ def position_reports(events: DataFrame) -> DataFrame:
 
 def latest_positions(reports: DataFrame) -> DataFrame:
     """Each vehicle's newest position report, by event time and then by message."""
-    return resolve_conflicts(reports, ["vin"], [F.desc("event_ts"), F.desc("message_id"), F.desc("topic")])
+    return resolve_conflicts(reports, ["vin"], list(map(F.desc, POSITION_ORDER)))

@@ -283,10 +283,14 @@ def track_positions(
     """Keep each vehicle's last known position, from either topic, current."""
     reports = aggregates.position_reports(_both_topics(spark, source, gps_topic, telemetry_topic))
     reports = reports.withColumn("bucket", F.pmod(F.hash("vin"), F.lit(POSITION_BUCKETS)))
-    table = _open_output(spark, output, checkpoint, reports.schema, "bucket", "vin")
-    latest = aggregates.latest_positions
-    sink = sinks.for_each_batch(reports, lambda batch, batch_id: fold_into(table, latest(batch), latest, batch_id))
-    run_stream(sink, checkpoint, trigger)
+    require_own_output(spark, checkpoint, Target(output))
+    table = ChangeLog.open(spark, output, reports.schema, "bucket", "vin", newest_by=aggregates.POSITION_ORDER)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.compact(table.table.partitions(), batch_id)
+        table.add(aggregates.latest_positions(batch), batch_id)
+
+    run_stream(sinks.for_each_batch(reports, upsert), checkpoint, trigger)
     return table.read().drop("bucket")
 
 

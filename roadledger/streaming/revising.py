@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import DAY, HOUR, time_slot
+from roadledger.functions.times import DAY, HOUR, from_epoch, time_slot, to_epoch
 from roadledger.operators.joins import lookup
+from roadledger.schemas import TIMESTAMP
 from roadledger.sources.changes import ChangeLog
 from roadledger.sources.scratch import materialize, materialize_measured
 
@@ -27,10 +28,16 @@ def by_hour(rows: DataFrame, time: str) -> DataFrame:
 
 
 def _with_stored(log: ChangeLog, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """The rows, computed once, and those that the table had under their keys before this batch."""
-    arrived, touched = materialize_measured(arrived, partitions=F.collect_set(F.col(log.table.column).cast("string")))
-    log.compact(touched["partitions"], batch_id)
-    return arrived, log.read(touched["partitions"], batch_id, among=arrived.select(*log.keys))
+    """The rows, computed once, and those that the table had under their keys before this batch.
+
+    One key is a time. Its range lets the scan skip the files of earlier batches within the same hour.
+    """
+    time = next(F.col(key) for key in log.keys if arrived.schema[key].dataType == TIMESTAMP)
+    hours = F.collect_set(F.col(log.table.column).cast("string"))
+    arrived, touched = materialize_measured(arrived, hours=hours, since=F.min(to_epoch(time)))
+    log.compact(touched["hours"], batch_id)
+    stored = log.read(touched["hours"], batch_id, among=arrived.select(*log.keys))
+    return arrived, stored.where(time >= from_epoch(F.lit(touched["since"]).cast("long")))
 
 
 def fold_into(log: ChangeLog, parts: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
