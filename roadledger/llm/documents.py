@@ -1,8 +1,10 @@
 """Telling documents apart, so that operators can work on narrow rows and join their results back."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.ranking import resolve_conflicts
+
 KEY = ["id", "digest"]
 KEY_SCHEMA = "id long, digest long"
 MISSING_ID = 2**63 - 1
@@ -23,29 +25,21 @@ def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*document_key(*columns), F.coalesce("text", F.lit("")).alias("text"), *columns)
 
 
-def _set_aside(docs: DataFrame, *columns: str) -> tuple[DataFrame, dict[str, str]]:
-    """The rows with their key, and with their own columns under names that cannot clash; and the old names."""
-    names = {f"input_{place}": name for place, name in enumerate(docs.columns)}
-    return docs.select(*document_key(*columns), "*").toDF(*KEY, *names), names
-
+def attach(docs: DataFrame, results: DataFrame, *columns: str, how: str = "left", once: bool = False) -> DataFrame:
+    """Join results that were computed from `keyed(docs, *columns)` to the rows that they are about.
 
-def attach(docs: DataFrame, results: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-    """Join results that were computed from `keyed(docs, *columns)` to the rows that they are about."""
-    rows, names = _set_aside(docs, *columns)
+    With `once`, each document has just one row. Where its rows differ in other columns, their hash picks it.
+    """
+    names = {f"input_{place}": name for place, name in enumerate(docs.columns)}
+    rows = docs.select(*document_key(*columns), "*").toDF(*KEY, *names)
+    if once:
+        others = F.struct(*(aside for aside, name in names.items() if name != "text"))
+        rows = resolve_conflicts(rows, KEY, [F.xxhash64(F.to_json(others))])
     added = [name for name in results.columns if name not in KEY]
     own = [F.col(aside).alias(name) for aside, name in names.items() if name.lower() not in added]
     return rows.join(results, KEY, how).select(*own, *added)
 
 
-def without_repeats(docs: DataFrame, *columns: str) -> DataFrame:
-    """One row of each document. Where its rows differ in other columns, their hash picks one."""
-    rows, names = _set_aside(docs, *columns)
-    others = [aside for aside, name in names.items() if name != "text"]
-    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.to_json(F.struct(*others)))))
-    firsts = rows.withColumn("place", place).where("place = 1")
-    return firsts.select(*(F.col(aside).alias(name) for aside, name in names.items()))
-
-
 def is_held_out() -> Column:
     """Whether a row is in the fifth of all ids that models must not learn from. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)

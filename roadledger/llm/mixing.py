@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from roadledger.llm.apportionment import capped_shares, sainte_lague
 from roadledger.llm.arrays import bounds_of, owners
-from roadledger.llm.documents import KEY, attach, keyed, without_repeats
+from roadledger.llm.documents import KEY, attach, keyed
 from roadledger.llm.expressions import words_of
 from roadledger.llm.offsets import hash_chunk, with_offset
 from roadledger.llm.texts import SPACED_WORDS, Texts, text_portions
@@ -182,6 +182,6 @@ def mixed_corpus(docs: DataFrame, mix: Mix) -> DataFrame:
 
     # The pieces pass through the column `taken`, which is replaced anyway, so that no other name is needed.
     listed = mix.pieces.groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias("taken"))
-    rows = attach(without_repeats(docs, "source"), listed, "source", how="inner")
+    rows = attach(docs, listed, "source", how="inner", once=True)
     rows, piece = rows.withColumn("taken", F.explode_outer(cut(F.col("text").cast("binary"), "taken"))), F.col("taken")
     return rows.withColumns({"text": piece["text"].cast("string"), **{name: piece[name] for name in fields}})

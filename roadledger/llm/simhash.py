@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from roadledger.llm.arrays import bounds_of, owners, portions
 from roadledger.llm.bk_trees import VISITS_AT_ONCE, build_trees, search_trees
-from roadledger.llm.documents import KEY, MISSING_ID, attach, keyed, without_repeats
+from roadledger.llm.documents import KEY, MISSING_ID, attach, keyed
 from roadledger.operators.graphs import connected_components
 from roadledger.operators.joins import broadcast_within, lookup
 from roadledger.operators.kernels import reduce_to_stars
@@ -183,4 +183,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`, that of its first document."""
     firsts = _groups(docs, shingle_words, max_distance).where(F.col("first") == F.struct(*KEY))
-    return attach(without_repeats(docs), firsts.select(*KEY), how="left_semi")
+    return attach(docs, firsts.select(*KEY), how="left_semi", once=True)
