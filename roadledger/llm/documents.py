@@ -40,6 +40,15 @@ def attach(docs: DataFrame, results: DataFrame, *columns: str, how: str = "left"
     return rows.join(results, KEY, how).select(*own, *added)
 
 
+def with_fields(docs: DataFrame, struct: Column, *names: str) -> DataFrame:
+    """Add or replace columns by the named fields of a costly struct.
+
+    Going through a generator keeps Spark from computing the struct again for a later filter.
+    """
+    held = docs.withColumn(names[0], F.explode_outer(F.array(struct)))
+    return held.withColumns({name: F.col(names[0])[name] for name in names})
+
+
 def is_held_out() -> Column:
     """Whether a row is in the fifth of all ids that models must not learn from. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)

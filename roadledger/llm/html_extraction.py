@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import GOLDEN, bounds_of, owners, sums_between
 from roadledger.llm.bilstm import Weights, fit_labeller, log_odds
-from roadledger.llm.documents import bounded_sample
+from roadledger.llm.documents import bounded_sample, with_fields
 from roadledger.llm.html_blocks import PATH_BITS, Block, BlockReader
 from roadledger.llm.html_examples import Layouts, labels_by_markup
 from roadledger.llm.texts import SPACED_WORDS, Texts, text_portions
@@ -86,4 +86,4 @@ def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.concat_arrays([_main_texts(html[part], labeller) for part in text_portions(html, EXTRACTED_BYTES)])
 
-    return pages.withColumn("text", extract(F.col("html").cast("binary")))
+    return with_fields(pages, F.struct(extract(F.col("html").cast("binary")).alias("text")), "text")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import owners, sums_between
+from roadledger.llm.documents import with_fields
 from roadledger.llm.expressions import bind, words_of
 from roadledger.llm.svm import SparseRows, fit_svm
 from roadledger.llm.texts import Texts, text_portions
@@ -87,7 +88,7 @@ class LanguageModel(NamedTuple):
     families: list[Family]
 
     def predict(self, column: pa.Array) -> pa.StructArray:
-        """Each text's `lang` and `score`."""
+        """Each text's `lang_pred` and `score`."""
         languages, scores = np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
         if self.families:
             vectors = _gram_vectors(column)
@@ -98,7 +99,7 @@ class LanguageModel(NamedTuple):
                 rows = np.flatnonzero(chosen == number)
                 languages[rows], scores[rows] = self.families[number].decide(vectors.only(rows))
             scores *= _confidence((best - runner_up) / 2)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang", "score"])
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
 
 def _has_letter() -> Column:
@@ -158,10 +159,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one without a letter, and any text if the model saw no labels, is `und` with a score of 0.
     """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(texts[part]) for part in text_portions(texts, SCORED_BYTES)])
 
-    predicted = predict(F.col("text").cast("binary"))
-    language = F.when(_has_letter(), predicted["lang"]).otherwise(UNDETERMINED)
-    return docs.withColumns({"lang_pred": language, "score": F.when(_has_letter(), predicted["score"]).otherwise(0.0)})
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    predicted = F.when(_has_letter(), predict(F.col("text").cast("binary"))).otherwise(undetermined)
+    return with_fields(docs, predicted, "lang_pred", "score")

@@ -6,11 +6,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.documents import KEY, attach, keyed
+from roadledger.llm.documents import KEY, attach, keyed, with_fields
 from roadledger.llm.expressions import WHITE_SPACE, spans_or_none
 from roadledger.llm.suffix_arrays import earlier_copies
 from roadledger.sources.scratch import materialize
 
+_CLEANED = "struct<text: {text}, n_lines: long, n_removed_lines: long>"
+
 
 def _line_ids(docs: DataFrame) -> DataFrame:
     """A row per line that is not blank, with its `position` among those and a 128-bit hash as its `symbol`."""
@@ -30,7 +32,9 @@ def _maximal_runs(copies: DataFrame) -> DataFrame:
     return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("repeated_runs"))
 
 
-def _delete_runs(text: bytes, runs: list[dict], min_lines: int, min_bytes: int) -> tuple[bytes, int, int]:
+def _delete_runs(text: bytes | None, runs: list[dict], min_lines: int, min_bytes: int) -> tuple[bytes | None, int, int]:
+    if text is None:
+        return None, 0, 0
     lines = text.split(b"\n")
     numbers = [number for number, line in enumerate(lines) if line.strip()]
     reached = [0, *accumulate(len(lines[number].strip()) for number in numbers)]
@@ -53,18 +57,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_bytes: int =
     spans of all maximal runs in that numbering. A whole copy is left without words; a null text stays null.
     """
 
-    @F.arrow_udf("text binary, n_lines long, n_removed_lines long")
+    @F.arrow_udf(_CLEANED.format(text="binary"))
     def delete(texts: pa.Array, runs: pa.Array) -> pa.Array:
         pairs = zip(texts, runs, strict=True)
-        rows = [_delete_runs(text.as_py() or b"", own.as_py() or [], min_lines, min_bytes) for text, own in pairs]
+        rows = [_delete_runs(text.as_py(), own.as_py(), min_lines, min_bytes) for text, own in pairs]
         return pa.array(rows, pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_removed_lines": pa.int64()}))
 
     runs = _maximal_runs(earlier_copies(materialize(_line_ids(docs))))
-    cleaned = delete(F.col("text").cast("binary"), "repeated_runs")
-    changes = {
-        "text": F.when(F.col("text").isNotNull(), cleaned["text"].cast("string")),
-        "repeated_runs": spans_or_none("repeated_runs"),
-        "n_lines": cleaned["n_lines"],
-        "n_removed_lines": cleaned["n_removed_lines"],
-    }
-    return attach(docs, runs).withColumns(changes)
+    found = attach(docs, runs).withColumn("repeated_runs", spans_or_none("repeated_runs"))
+    cleaned = delete(F.col("text").cast("binary"), "repeated_runs").cast(_CLEANED.format(text="string"))
+    return with_fields(found, cleaned, "text", "n_lines", "n_removed_lines")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.additive_models import AdditiveModel, fit_additive_model
-from roadledger.llm.documents import bounded_sample
+from roadledger.llm.documents import bounded_sample, with_fields
 from roadledger.llm.text_features import FEATURES, text_features
 from roadledger.llm.texts import text_portions
 
@@ -49,4 +49,4 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(_feature_rows(texts)))
 
-    return docs.withColumn("score", score(F.col("text").cast("binary")))
+    return with_fields(docs, F.struct(score(F.col("text").cast("binary")).alias("score")), "score")
