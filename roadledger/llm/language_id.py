@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.llm.arrays import owners, sums_between
+from roadledger.llm.arrays import bounds_of, owners, portions, ranges, sums_between
 from roadledger.llm.documents import with_fields
 from roadledger.llm.expressions import bind, words_of
 from roadledger.llm.svm import SparseRows, fit_svm
@@ -32,6 +32,7 @@ MAX_LANGUAGES = 256
 FEATURE_BITS = 16
 GRAM_BYTES = (2, 3, 4)
 PASSAGE_WORDS = (1, 1, 2, 3, 5, 10, 40)
+STRETCH_BYTES = 128
 SCORED_BYTES = 2**18
 # With this slope, a text that just reaches a machine's margin gets a confidence of 0.98.
 CONFIDENCE_SLOPE = 4.0
@@ -39,14 +40,17 @@ CONFIDENCE_SLOPE = 4.0
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
 
-def _gram_vectors(column: pa.Array) -> SparseRows:
-    """Unit vectors of the damped counts of hashed byte n-grams, in which all but letters count as spaces."""
-    texts = Texts.of(column)
-    letters = np.frombuffer(texts.data.tobytes().translate(_LETTERS_ONLY), np.uint8)
+def _letters_only(texts: Texts) -> Texts:
+    """The texts in lower case, with spaces in place of all ASCII characters but letters."""
+    return Texts(np.frombuffer(texts.data.tobytes().translate(_LETTERS_ONLY), np.uint8), texts.bounds)
+
+
+def _gram_vectors(texts: Texts) -> SparseRows:
+    """Unit vectors of the damped counts of hashed byte n-grams."""
     # Spaces before and after each text mark its edges and keep n-grams from reaching into the next one.
-    padded = np.insert(letters, np.repeat(texts.bounds, 3), ord(" "))
+    padded = np.insert(texts.data, np.repeat(texts.bounds, 3), ord(" "))
     quads = np.ndarray(len(padded) - 3, "<u4", padded, strides=1).copy()
-    row = (owners(texts.sizes + 3) << FEATURE_BITS).astype(np.uint32 if len(column) < 2**15 else np.uint64)
+    row = (owners(texts.sizes + 3) << FEATURE_BITS).astype(np.uint32 if len(texts.bounds) < 2**15 else np.uint64)
     cells = []
     for size in GRAM_BYTES:
         grams = quads << (32 - 8 * size)
@@ -54,7 +58,7 @@ def _gram_vectors(column: pa.Array) -> SparseRows:
         hashed = (hashed ^ (hashed >> 15)) * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
         cells.append((row | hashed)[grams != np.uint32(0x20202020) << (32 - 8 * size)])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    bounds = np.searchsorted(cells, (np.arange(len(column) + 1) << FEATURE_BITS).astype(cells.dtype))
+    bounds = np.searchsorted(cells, (np.arange(len(texts.bounds)) << FEATURE_BITS).astype(cells.dtype))
     values = np.sqrt(counts / np.repeat(sums_between(counts, bounds), np.diff(bounds)), dtype=np.float32)
     return SparseRows(cells.astype(np.uint16), values, bounds)
 
@@ -79,7 +83,7 @@ class Family(NamedTuple):
             wins[:, pair] += margins > 0
             closest[:, pair] = np.minimum(closest[:, pair], _confidence(margins))
         winner = np.argmax(2 * wins + closest, axis=1)
-        return np.array(self.languages, object)[winner], closest[np.arange(len(winner)), winner]
+        return winner, closest[np.arange(len(winner)), winner]
 
 
 class LanguageModel(NamedTuple):
@@ -87,19 +91,38 @@ class LanguageModel(NamedTuple):
 
     families: list[Family]
 
+    @property
+    def languages(self) -> list[str]:
+        return [language for family in self.families for language in family.languages]
+
+    def decide(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's place among the `languages`, and the product of the confidences of both steps."""
+        margins = np.stack([vectors.margins(family.machine) for family in self.families])
+        runner_up, best = np.sort(np.vstack([margins, np.full(margins.shape[1], -np.inf)]), axis=0)[-2:]
+        chosen, confidence = np.argmax(margins, axis=0), _confidence((best - runner_up) / 2)
+        language = bounds_of([len(family.languages) for family in self.families])[chosen]
+        for number in np.unique(chosen):
+            rows = np.flatnonzero(chosen == number)
+            member, within = self.families[number].decide(vectors.only(rows))
+            language[rows] += member
+            confidence[rows] *= within
+        return language, confidence
+
     def predict(self, column: pa.Array) -> pa.StructArray:
-        """Each text's `lang_pred` and `score`."""
-        languages, scores = np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
-        if self.families:
-            vectors = _gram_vectors(column)
-            margins = np.stack([vectors.margins(family.machine) for family in self.families])
-            runner_up, best = np.sort(np.vstack([margins, np.full(len(column), -np.inf)]), axis=0)[-2:]
-            chosen = np.argmax(margins, axis=0)
-            for number in np.unique(chosen):
-                rows = np.flatnonzero(chosen == number)
-                languages[rows], scores[rows] = self.families[number].decide(vectors.only(rows))
-            scores *= _confidence((best - runner_up) / 2)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
+        """Each text's `lang_pred` and `score`. Its stretches are decided one by one, and vote with their letters."""
+        letters = _letters_only(Texts.of(column))
+        counts = np.maximum(letters.sizes // STRETCH_BYTES, 1)
+        text = owners(counts)
+        begins = letters.bounds[text] + ranges(0 * counts, counts) * letters.sizes[text] // counts[text]
+        stretches = Texts(letters.data, np.append(begins, len(letters.data)))
+        weights = sums_between((letters.data != ord(" ")) & (letters.data >> 6 != 0b10), stretches.bounds)
+        votes = np.zeros((len(column), len(self.languages) + 1))
+        for part in portions(stretches.sizes + 1, SCORED_BYTES) if self.families else ():
+            language, confidence = self.decide(_gram_vectors(stretches.part(part)))
+            np.add.at(votes, (text[part], language), confidence * weights[part])
+        names = pa.array([*self.languages, UNDETERMINED]).take(votes.argmax(axis=1))
+        scores = np.minimum(votes.max(axis=1) / np.maximum(np.bincount(text, weights), 1), 1)
+        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
 def _has_letter() -> Column:
@@ -136,7 +159,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a sample of at most `max_rows` rows that have a label and a letter."""
     passages = _training_passages(labelled, max_rows, seed)
-    labels, vectors = np.array(passages["lang"].to_pylist(), object), _gram_vectors(passages["text"])
+    labels = np.array(passages["lang"].to_pylist(), object)
+    vectors = _gram_vectors(_letters_only(Texts.of(passages["text"])))
     known = sorted(set(labels))
     related = [[language for language in known if language in members] for members in families.values()]
     apart = [[language] for language in known if not any(language in members for members in related)]
@@ -155,8 +179,8 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, from the whole `text` alone.
 
-    The score is the product of the confidences in the family and in the language within it. A null text,
-    one without a letter, and any text if the model saw no labels, is `und` with a score of 0.
+    A mixed text gets the language of most of its letters. The score is their share times the confidence in
+    them. A null text, one without a letter, and any text if the model saw no labels, is `und` and scores 0.
     """
 
     @F.arrow_udf("lang_pred string, score double")

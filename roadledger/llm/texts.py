@@ -46,6 +46,11 @@ class Texts(NamedTuple):
         """The texts with A-Z in lower case."""
         return Texts(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.bounds)
 
+    def part(self, chosen: slice) -> "Texts":
+        """Some consecutive texts."""
+        bounds = self.bounds[chosen.start : chosen.stop + 1]
+        return Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def excerpts(self, begins: np.ndarray, sizes: np.ndarray) -> "Texts":
         """Stretches of the data as texts of their own."""
         return Texts(self.data[ranges(begins, sizes)], bounds_of(sizes))

@@ -26,7 +26,7 @@ def test_languages_are_told_apart_by_family_and_then_within_it(spark):
     assert [family.languages for family in model.families] == [["de", "en"], ["es", "fr"], ["ja"]]
 
     unseen = [(n, prose(f"new {n}", 8, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
-    unseen += [(100, prose(1, 20, "de") + " " + prose(2, 3000, "es"), "es"), (101, "12 + 3 = 15", "und")]
+    unseen += [(100, prose(1, 400, "de") + " " + prose(2, 600, "en"), "en"), (101, "12 + 3 = 15", "und")]
     for row in collected(identify_languages(documents(spark, unseen, "lang string"), model)):
         assert row.lang_pred == row.lang and (0.5 < row.score <= 1 if row.lang != "und" else row.score == 0)
 
