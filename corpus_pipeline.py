@@ -18,7 +18,8 @@ from roadledger.llm.tables import COLUMNS, read_corpus_table
 from roadledger.sources.scratch import materialize
 
 DOCUMENT = COLUMNS["documents"]
-MIN_LANGUAGE_SCORE = 0.6
+# A text that is half in one known language and half in another stays above this.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -32,9 +33,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     identified = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    # Unlike a filter, which would be pushed below the projection, this runs the model only once per row.
-    language = F.explode(F.when(accepted, F.array("lang_pred")))
-    return identified.withColumn("lang", language).select(*DOCUMENT)
+    return identified.where(accepted).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
