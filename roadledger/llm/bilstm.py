@@ -107,10 +107,10 @@ def gradients(weights: Weights, inputs: np.ndarray, sizes: np.ndarray, labels: n
 
 
 def fit_labeller(
-    examples: Sequence[tuple[np.ndarray, np.ndarray]], updates: int = 700, batch: int = 32, rate: float = 0.02
+    examples: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int = 7, batch: int = 32, rate: float = 0.02
 ) -> Weights:
     """Train on sequences of inputs and their labels, by Adam with weight decay and a rate that falls to zero."""
-    random = np.random.default_rng(0)
+    random, updates = np.random.default_rng(0), epochs * len(examples) // batch
     weights = initial_weights(examples[0][0].shape[1], random)
     means, squares = ({name: np.zeros_like(matrix) for name, matrix in weights.items()} for _ in range(2))
     for update in range(1, updates + 1):

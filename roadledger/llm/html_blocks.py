@@ -60,6 +60,7 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*|'[^']*|\S*)""
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CONCEALED = re.compile(r"display\s*:\s*none|\shidden(?:[\s=]|$)", re.IGNORECASE)
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -82,6 +83,11 @@ class Block(NamedTuple):
     parent: Element
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are beyond Unicode already, and thousands would not parse."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _own_bits(tag: str, attributes: str) -> int:
     naming = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
     names = [part.lower() for part in _NAME_PART.findall(naming)] + ["hidden"] * bool(_CONCEALED.search(attributes))
@@ -103,7 +109,7 @@ class BlockReader:
         pieces = [*_MARKUP.split(html.removeprefix("\ufeff")), None, "/", "html", ""]
         for text, _, slash, tag, attributes in zip(*[iter(pieces)] * 5, strict=True):
             if text:
-                self._parts.append(unescape(text))
+                self._parts.append(_decoded(text) if "&" in text else text)
                 self._linked += self._in_link * len(self._parts[-1].strip())
             tag = tag and tag.lower()
             if tag == "a":

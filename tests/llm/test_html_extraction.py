@@ -42,6 +42,7 @@ def extracted(spark, labeller, htmls):
     [
         ("<P>a &amp;lt; <b>b</b>c&nbsp;\n d&#233;<BR>e", ["a &lt; bc dé", "e"]),
         ('<title>t</title><script>x="</p><p>"</script><!-- <p>c --><p title="a>b">1 < 2', ["1 < 2"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
         ("</div><svg/>a<li>b<li>c<style>cut off", ["a", "b", "c"]),
         ("<p class=it's>a</p><p>b's</p><a href=\"cut", ["a", "b's"]),
     ],
