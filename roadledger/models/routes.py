@@ -92,9 +92,9 @@ def _with_lane(trips: DataFrame) -> DataFrame:
 
 def usual_routes(past_cells: DataFrame) -> DataFrame:
     """The usual cells, with their neighbours, of each known `lane` and, under a null one, of the whole fleet."""
-    on_lanes = past_cells.where(F.isnotnull("lane")).groupBy("lane", "past_trips", *CELL).count()
-    usual = on_lanes.where(F.col("count") >= USUAL_SHARE * F.col("past_trips"))
-    either = usual.unionByName(past_cells.groupBy(*CELL).count(), allowMissingColumns=True)
+    visits = materialize(past_cells.groupBy("lane", "past_trips", *CELL).count())
+    usual = visits.where(F.col("count") >= USUAL_SHARE * F.col("past_trips"))
+    either = usual.unionByName(visits.groupBy(*CELL).agg(F.sum("count").alias("count")), allowMissingColumns=True)
     return _widened(either.where("count > 1")).select("lane", *CELL).distinct()
 
 
@@ -122,7 +122,7 @@ def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
     trips = materialize(trips.withColumns({"basis": basis, "lane": F.when(is_known, F.col("lane"))}))
 
     driven = lookup(cells.where("km > 0"), trips.select(*TRIP, "lane", "past_trips", "is_past"), TRIP, "inner")
-    routes = usual_routes(driven.where("is_past"))
+    routes = usual_routes(driven.where(F.col("is_past") & (utc_date("start_ts") < cutoff)))
     astray = lookup(driven.where("NOT is_past"), routes, ["lane", *CELL], "left_anti", nulls_match=True)
     off_route, distance = F.coalesce("km", F.lit(0.0)), F.col("distance_km")
     winding = past.agg(F.percentile_approx(F.try_divide("distance_km", "direct_km"), 0.5)).scalar()
