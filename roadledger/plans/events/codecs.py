@@ -16,7 +16,6 @@ from roadledger.schemas import DOUBLE, GPS_EVENT, STRING, TELEMETRY_EVENT, schem
 GPS_TOPIC, TELEMETRY_TOPIC = "gps", "telemetry"
 COORDINATE_PLACES = 6
 
-_STRICT = {"allowSingleQuotes": "false"}
 _END = "_end_of_payload"
 
 
@@ -33,14 +32,10 @@ def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return flatten_struct(rows.withColumn("_fields", struct), "_fields")
 
 
-def _unless_quoted(number: Column, name: str, text: Column) -> Column:
-    """Null in place of a "NaN" or "Infinity" in quotes, which the parser takes for a number.
-
-    With those words turned into 0, a bare one is still a number and a quoted one no longer is.
-    """
-    zeroed = F.regexp_replace(text, r"[+-]?(NaN|Infinity|INF)", "0")
-    is_bare = F.from_json(zeroed, schema(**{name: DOUBLE}), _STRICT)[name] == 0
-    return F.when(finite(number).isNotNull(), number).when(number.isNotNull() & is_bare, number)
+def _without_quoted_numbers(text: Column, event: StructType) -> Column:
+    """The parser takes "NaN" and "Infinity" for numbers even in quotes, so spoil such words in number fields."""
+    names = "|".join(field.name for field in event if field.dataType == DOUBLE)
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*")(?=[-+NI\\])', "$1?")
 
 
 def _with_payload(messages: DataFrame, column: str, kind: StructType | MapType, topic: str | None = None) -> DataFrame:
@@ -49,17 +44,14 @@ def _with_payload(messages: DataFrame, column: str, kind: StructType | MapType,
     The parser stops after the first value and would overlook junk behind it. So the payload is read as the
     first element of an array, and counts only if the parser finds the second element right after it.
     """
-    text, is_map = F.col("payload").cast("string"), isinstance(kind, MapType)
+    text, element, payload = F.col("payload").cast("string"), kind, F.get("values", 0)
+    if isinstance(kind, StructType):
+        text, element = _without_quoted_numbers(text, kind), schema(kind, **{_END: STRING})
+        payload = payload.dropFields(_END)
     framed = F.concat(F.lit('{"values": ['), text, F.lit(f', {{"{_END}": ""}}]}}'))
-    values = F.from_json(framed, schema(values=ArrayType(kind if is_map else schema(kind, **{_END: STRING}))), _STRICT)
+    values = F.from_json(framed, schema(values=ArrayType(element)), {"allowSingleQuotes": "false"})
     parsed = _with_fields(messages, F.when(F.col("topic") == topic, values) if topic else values)
-
-    payload = F.get("values", 0)
     is_whole = (F.size("values") == 2) & F.get("values", 1)[_END].isNotNull()
-    if not is_map:
-        fields = {name: payload[name] for name in kind.names}
-        fields |= {f.name: _unless_quoted(payload[f.name], f.name, text) for f in kind if f.dataType == DOUBLE}
-        payload = F.struct(*(value.alias(name) for name, value in fields.items()))
     return parsed.select(*messages.columns, F.when(is_whole, payload).alias(column))
 
 
