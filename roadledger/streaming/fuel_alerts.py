@@ -3,8 +3,9 @@
 import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from roadledger.concurrency import side_by_side
 from roadledger.functions.times import utc_date
@@ -22,7 +23,7 @@ from roadledger.streaming.sinks import WITHOUT_PAUSE, for_each_batch, run_stream
 VEHICLE_MONTH = ["vin", "fill_month"]
 VEHICLE_BUCKETS = 4
 
-_LISTED_FILE = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY, dt=DATE)
+_LISTED_FILE = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _LANDED_FILL = schema(TABLES["fuel_transactions"], fill_month=DATE)
 _PLACE = schema(**{name: _LANDED_FILL[name].dataType for name in FILL_ORDER.order})
 _MONTH_ENDS = schema(vin=STRING, fill_month=DATE, first=_PLACE, last=_PLACE, bucket=INT)
@@ -76,12 +77,18 @@ def watch_fuel(
         stored = alerts.read(reach, batch_id, among=around.select(*VEHICLE_MONTH))
         alerts.revise(in_reach(stored), in_reach(_by_month(judged.where("is_outlier"))), batch_id)
 
-    listing = spark.readStream.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1)
-    landed = listing.load(landing.asset_folder(root, landing.FUEL), "binaryFile", _LISTED_FILE).select("dt")
+    landed = _fuel_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1), root).select("dt")
     run_stream(for_each_batch(landed, revise), checkpoint, trigger)
     return alerts.read().select("transaction_id", "vin", "fill_time", "kmpl", "baseline_kmpl")
 
 
+def _fuel_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The `dt` of each landed file, as text, and when it was `written`. No file is opened."""
+    listed = reader.load(landing.asset_folder(root, landing.FUEL), "binaryFile", _LISTED_FILE, recursiveFileLookup=True)
+    day = F.regexp_extract("path", r"/dt=([\d-]+)/[^/]+$", 1).alias("dt")
+    return listed.select(day, F.unix_millis("modificationTime").alias("written")).where("dt <> ''")
+
+
 def _by_month(fills: DataFrame) -> DataFrame:
     return fills.withColumn("fill_month", F.trunc(utc_date("fill_time"), "month"))
 
@@ -98,10 +105,8 @@ def _reload(batch: DataFrame, root: str, by_day: ChangeLog, copy: Target, batch_
     spark, marker = batch.sparkSession, f"{copy.path}.json"
     last = json.loads(files.read_marker(spark, marker) or '{"batch_id": -1, "written": 0}')
     if last["batch_id"] != batch_id:
-        listed = spark.read.load(landing.asset_folder(root, landing.FUEL), "binaryFile", _LISTED_FILE)
-        newest = listed.groupBy(F.col("dt").cast("string")).agg(F.max(F.unix_millis("modificationTime")))
-        written = dict(newest.collect())
-        days = {str(row.dt) for row in batch.dropna().distinct().collect()}
+        written = dict(_fuel_files(spark.read, root).groupBy("dt").max("written").collect())
+        days = {row.dt for row in batch.distinct().collect()}
         days.update(by_day.table.partitions([day for day, time in written.items() if time > last["written"]]))
         present = set(map(date.fromisoformat, days)).intersection(landing.landed_days(spark, root, landing.FUEL))
         placed = landing.read_days(spark, root, landing.FUEL, present).dropna(subset=["vin", "fill_time"])
