@@ -33,6 +33,7 @@ FEATURE_BITS = 16
 GRAM_BYTES = (2, 3, 4)
 PASSAGE_WORDS = (1, 1, 2, 3, 5, 10, 40)
 STRETCH_BYTES = 128
+LEARNT_BYTES = 2**15
 SCORED_BYTES = 2**18
 # With this slope, a text that just reaches a machine's margin gets a confidence of 0.98.
 CONFIDENCE_SLOPE = 4.0
@@ -160,18 +161,18 @@ def train_language_model(
     """Learn from the `text` and `lang` of a sample of at most `max_rows` rows that have a label and a letter."""
     passages = _training_passages(labelled, max_rows, seed)
     labels = np.array(passages["lang"].to_pylist(), object)
-    vectors = _gram_vectors(_letters_only(Texts.of(passages["text"])))
+    letters = _letters_only(Texts.of(passages["text"]))
+    vectors = [_gram_vectors(letters.part(part)) for part in portions(letters.sizes + 1, LEARNT_BYTES)]
     known = sorted(set(labels))
     related = [[language for language in known if language in members] for members in families.values()]
     apart = [[language] for language in known if not any(language in members for members in related)]
 
     def duel(first: str, second: str) -> np.ndarray:
-        rows = np.flatnonzero((labels == first) | (labels == second))
-        return fit_svm(vectors.only(rows), labels[rows] == first, 2**FEATURE_BITS)
+        return fit_svm(vectors, np.select([labels == first, labels == second], [1.0, -1.0]), 2**FEATURE_BITS)
 
     def family(members: list[str]) -> Family:
         duels = {(a, b): duel(members[a], members[b]) for a, b in combinations(range(len(members)), 2)}
-        return Family(members, fit_svm(vectors, np.isin(labels, members), 2**FEATURE_BITS), duels)
+        return Family(members, fit_svm(vectors, np.where(np.isin(labels, members), 1.0, -1.0), 2**FEATURE_BITS), duels)
 
     return LanguageModel([family(members) for members in related + apart if members])
 

@@ -1,5 +1,7 @@
 """Linear support vector machines on sparse vectors."""
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,21 +29,23 @@ class SparseRows(NamedTuple):
         return sums_between(weights.take(self.columns) * self.values, self.bounds)
 
 
-def fit_svm(rows: SparseRows, is_positive: np.ndarray, width: int, cost: float = 1.0) -> np.ndarray:
+def fit_svm(parts: Sequence[SparseRows], signs: np.ndarray, width: int, cost: float = 1.0) -> np.ndarray:
     """The weights that minimise |w|²/2 + cost × hinge loss, by dual coordinate descent (Hsieh et al., 2008).
 
-    Each epoch visits the rows that break the optimality conditions by more than `TOLERANCE`.
+    The rows come in parts, which keeps temporary arrays small. Each has a sign of 1 or -1, or 0 to be left
+    out. An epoch visits the rows that break the optimality conditions by more than `TOLERANCE`.
     """
-    signs, bounds = np.where(is_positive, 1.0, -1.0), rows.bounds.tolist()
-    norms = sums_between(rows.values**2, rows.bounds)
+    rows = [(part, slice(*ends)) for part in parts for ends in pairwise(part.bounds.tolist())]
+    norms = np.concatenate([sums_between(part.values**2, part.bounds) for part in parts]) * (signs != 0)
     weights, duals, random = np.zeros(width, np.float32), np.zeros(len(signs)), np.random.default_rng(0)
     for _ in range(MAX_EPOCHS):
-        slack = 1 - signs * rows.margins(weights)
+        slack = 1 - signs * np.concatenate([part.margins(weights) for part in parts])
         unsettled = (norms > 0) & ((slack > TOLERANCE) & (duals < cost) | (slack < -TOLERANCE) & (duals > 0))
         if not unsettled.any():
             break
         for row in random.permutation(np.flatnonzero(unsettled)).tolist():
-            columns, values = rows.columns[bounds[row] : bounds[row + 1]], rows.values[bounds[row] : bounds[row + 1]]
+            part, entries = rows[row]
+            columns, values = part.columns[entries], part.values[entries]
             held = weights.take(columns)
             dual = min(max(duals[row] + (1 - signs[row] * held.dot(values)) / norms[row], 0), cost)
             if dual != duals[row]:
