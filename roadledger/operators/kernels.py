@@ -93,39 +93,3 @@ def _nearest_no_later(days: np.ndarray) -> np.ndarray:
     while (searching := searching[days[nearest[searching]] > days[searching]]).size:
         nearest[searching] = nearest[nearest[searching]]
     return nearest
-
-
-def mark_longest_chains(batches: Iterator[pa.RecordBatch], max_km_per_day: float) -> Iterator[pa.RecordBatch]:
-    """Unnest each `vin`'s sorted `readings`, telling for each whether it `is_trusted`."""
-    for batch in batches:
-        times, values = batch["readings"].flatten().flatten()
-        days = times.cast(pa.int64()).to_numpy() // 86_400_000_000
-        cuts = np.cumsum(batch["readings"].value_lengths().to_numpy())[:-1]
-        vehicles = zip(np.split(days, cuts), np.split(values.to_numpy(), cuts), strict=True)
-        is_trusted = np.concatenate([_longest_chain(*own, max_km_per_day) for own in vehicles])
-        vins = batch["vin"].take(batch["readings"].value_parent_indices())
-        yield pa.record_batch({"vin": vins, "fill_time": times, "odometer_reading": values, "is_trusted": is_trusted})
-
-
-def _longest_chain(days: np.ndarray, km: np.ndarray, max_km_per_day: float) -> np.ndarray:
-    """Work out the best chain from each reading on, from the last reading back to the first."""
-    length, longest_from, following = np.zeros((3, len(km) + 1), np.int64)
-    last_km = km.copy()
-    for here in reversed(range(len(km))):
-        # The search looks further ahead only while a chain that starts there could be as long.
-        end, best = here + 1, 0
-        while end < len(km) and longest_from[end] >= best:
-            end = min(here + 8 * (end - here), len(km))
-            gain, allowed = km[here + 1 : end] - km[here], max_km_per_day * (days[here + 1 : end] - days[here] + 1)
-            offers = length[here + 1 : end] * ((gain >= 0) & (gain <= allowed))
-            best = offers.max()
-        if best:
-            equals = here + 1 + np.flatnonzero(offers == best)
-            following[here] = equals[np.argmin(last_km[equals])]
-            last_km[here] = last_km[following[here]]
-        length[here], longest_from[here] = best + 1, max(best + 1, longest_from[here + 1])
-
-    here, is_member = np.lexsort([-km, last_km, -length[:-1]])[0], np.zeros(len(km), bool)
-    for _ in range(length[here]):
-        is_member[here], here = True, following[here]
-    return is_member

@@ -47,6 +47,14 @@ def with_running_max(rows: DataFrame, ordering: Ordering, name: str, value: Colu
     return joined.select(*rows.columns, peak.alias(name))
 
 
+def with_remaining_min(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
+    """Add the least value among a key's rows from each row on."""
+    joined, closing = _carry(rows, ordering, F.min, value, backwards=True)
+    backwards = Window.partitionBy(*ordering.parts(rows)).orderBy(*map(F.desc, ordering.order))
+    low = F.least(closing, F.min(value).over(_so_far(backwards)))
+    return joined.select(*rows.columns, low.alias(name))
+
+
 def runs(
     rows: DataFrame,
     ordering: Ordering,

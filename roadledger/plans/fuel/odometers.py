@@ -1,35 +1,108 @@
 """Telling mistyped odometer readings from true ones, and estimating what they should have been."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import seconds_between
-from roadledger.operators.kernels import mark_longest_chains
-from roadledger.schemas import BOOLEAN, schema
+from roadledger.functions.times import seconds_between, utc_date
+from roadledger.operators.joins import broadcast_if_small, lookup
+from roadledger.operators.sequences import with_remaining_min, with_running_max, with_running_sum
+from roadledger.operators.slices import Ordering, distinct_in_slices, stored_if_sliced
+from roadledger.plans.fuel import chains
+from roadledger.schemas import BOOLEAN, DOUBLE, LONG, STRING, schema
+from roadledger.sources.scratch import Passes, materialize, materialize_counted
 
 MAX_KM_PER_DAY = 2_000.0
+BLOCK_READINGS = 2**20
+READING_ORDER = Ordering(["vin"], ["fill_time", "odometer_reading"])
 
 
-def repair_odometers(readings: DataFrame, max_km_per_day: float = MAX_KM_PER_DAY) -> DataFrame:
-    """Add `is_trusted` and `repaired_km` to each distinct `vin`, `fill_time` and `odometer_reading`.
+def repair_odometers(
+    readings: DataFrame, max_km_per_day: float = MAX_KM_PER_DAY, block_readings: int = BLOCK_READINGS
+) -> DataFrame:
+    """Add `is_trusted` and `repaired_km` to each distinct `vin`, `fill_time` and finite `odometer_reading`.
 
     Trusted is a vehicle's longest chain of readings, by time and value, in which no step falls or gains more
     than `max_km_per_day` for each UTC day that it touches. Ties go to the lowest last value, then the highest
     first one, then the earlier readings. Any other reading is repaired linearly in time between the trusted
     ones around it, and stays null beyond the chain's ends.
+
+    A vehicle with more than `block_readings` is cut into blocks of that size, and no task holds more than two
+    blocks. That never changes the result.
     """
-    order = ["fill_time", "odometer_reading"]
-    # Every reading can decide about all others of its vehicle, so they meet in one task, at 16 bytes each.
-    listed = readings.distinct().groupBy("vin").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("readings"))
-    columns = schema(readings.select("vin", *order).schema, is_trusted=BOOLEAN)
-    marked = listed.mapInArrow(partial(mark_longest_chains, max_km_per_day=max_km_per_day), columns)
-
-    trusted, vehicle = F.when(F.col("is_trusted"), F.struct(*order)), Window.partitionBy("vin")
-    before = F.last(trusted, ignorenulls=True).over(vehicle.orderBy(*order))
-    after = F.last(trusted, ignorenulls=True).over(vehicle.orderBy(*map(F.desc, order)))
+    marked = _mark_trusted(readings, max_km_per_day, block_readings)
+    trusted = F.when(F.col("is_trusted"), F.struct(*READING_ORDER.order))
+    around = with_running_max(marked, READING_ORDER, "before", trusted)
+    around = with_remaining_min(around, READING_ORDER, "after", trusted)
     elapsed, whole = (seconds_between("before.fill_time", end) for end in ("fill_time", "after.fill_time"))
     low, high = F.col("before.odometer_reading"), F.col("after.odometer_reading")
     repaired = low + (high - low) * F.coalesce(F.try_divide(elapsed, whole), F.lit(0.0))
-    return marked.withColumns({"before": before, "after": after}).select(*columns.names, repaired.alias("repaired_km"))
+    return around.select(*READING_ORDER.columns, "is_trusted", repaired.alias("repaired_km"))
+
+
+def _mark_trusted(readings: DataFrame, max_km_per_day: float, block_readings: int) -> DataFrame:
+    """The distinct readings with `is_trusted`, and with their block as `slice` if any vehicle was cut."""
+    busy, any_busy = materialize_counted(readings.groupBy("vin").count().where(F.col("count") > block_readings))
+    if not any_busy:
+        return _mark_whole(readings, max_km_per_day)
+    busy = broadcast_if_small(busy)
+    whole = _mark_whole(lookup(readings, busy, ["vin"], "left_anti"), max_km_per_day)
+    blocks = _settle_blocks(_in_blocks(lookup(readings, busy, ["vin"], "left_semi"), block_readings), max_km_per_day)
+    return _mark_blocks(blocks).unionByName(whole, allowMissingColumns=True)
+
+
+def _mark_whole(readings: DataFrame, max_km_per_day: float) -> DataFrame:
+    own = F.sort_array(F.collect_list(F.struct(*READING_ORDER.order))).alias("readings")
+    columns = schema(readings.select(*READING_ORDER.columns).schema, is_trusted=BOOLEAN)
+    mark = partial(chains.mark_whole_vehicles, max_km_per_day=max_km_per_day)
+    return readings.distinct().groupBy("vin").agg(own).mapInArrow(mark, columns)
+
+
+def _in_blocks(readings: DataFrame, block_readings: int) -> DataFrame:
+    """Each distinct reading with its `place` among its vehicle's and its block as `slice`, as a chain of its own."""
+    sliced = stored_if_sliced(distinct_in_slices(readings, READING_ORDER, F.unix_date(utc_date("fill_time"))))
+    return with_running_sum(sliced, READING_ORDER, "number", F.lit(1)).select(
+        "vin",
+        F.unix_micros("fill_time").alias("micros"),
+        "odometer_reading",
+        F.expr(f"(number - 1) DIV {block_readings} AS slice"),
+        F.expr("number - 1 AS place"),
+        F.lit(1).cast("long").alias("length"),
+        F.col("odometer_reading").alias("last_km"),
+        F.lit(chains.NO_READING).cast("long").alias("following"),
+    )
+
+
+def _settle_blocks(waiting: DataFrame, max_km_per_day: float) -> list[DataFrame]:
+    """The settled blocks in order. Each pass settles the last one left and offers it to all before it at once."""
+
+    def settle(block: pa.Table) -> pa.Table:
+        return chains.settle_block(block, max_km_per_day)
+
+    def extend(block: pa.Table, later: pa.Table) -> pa.Table:
+        return chains.extend_block(block, later, max_km_per_day)
+
+    passes, number, settled = Passes(), F.col("slice"), []
+    while True:
+        waiting, measured = passes.store(waiting, last=F.max(number))
+        is_last = number == measured["last"]
+        settled.append(materialize(waiting.where(is_last).groupBy("vin").applyInArrow(settle, waiting.schema)))
+        if not measured["last"]:
+            return settled[::-1]
+        offers = settled[-1].withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)))
+        meetings = waiting.where(~is_last).groupBy("vin", "slice").cogroup(offers.groupBy("vin", "slice"))
+        waiting = meetings.applyInArrow(extend, waiting.schema)
+
+
+def _mark_blocks(settled: list[DataFrame]) -> DataFrame:
+    """Follow each vehicle's best chain from block to block."""
+    merit = F.struct(-F.col("length"), "last_km", -F.col("odometer_reading"), "place")
+    entries = reduce(DataFrame.union, settled).groupBy("vin").agg(F.min(merit)["place"].alias("entry"))
+    columns = schema(vin=STRING, micros=LONG, odometer_reading=DOUBLE, slice=LONG, is_trusted=BOOLEAN, entry=LONG)
+    marked = []
+    for block in settled:
+        marked.append(materialize(block.join(entries, "vin").groupBy("vin").applyInArrow(chains.follow_block, columns)))
+        entries = marked[-1].select("vin", "entry").distinct()
+    return reduce(DataFrame.union, marked).withColumn("fill_time", F.timestamp_micros("micros")).drop("micros", "entry")

@@ -23,6 +23,7 @@ from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
 
 DAY = 86_400
+READING = "vin string, fill_time timestamp, odometer_reading double"
 KEYED = "k string, v int, part int"
 
 
@@ -120,7 +121,8 @@ def test_the_audit_trail_gives_back_the_history_of_a_past_day(spark, rough_dir,
     assert_same_rows(history_as_known(spark, trail, day), asset_history(added.where(added.dt <= day)))
 
 
-def test_trusted_readings_are_the_best_of_all_chains():
+@pytest.mark.parametrize("block_readings", [1_000, 4])
+def test_trusted_readings_are_the_best_of_all_chains(block_readings):
     def best_chain(own):
         def is_chain(chain):
             return all(0 <= b[1] - a[1] <= 2_000 * (b[0] // DAY - a[0] // DAY + 1) for a, b in pairwise(chain))
@@ -131,11 +133,35 @@ def test_trusted_readings_are_the_best_of_all_chains():
     draw = random.Random(3).randrange
     fleet = {str(n): sorted({(draw(12) * DAY // 2, draw(9) * 1_000) for _ in range(1 + n % 12)}) for n in range(150)}
     rows = [(vin, at(second), km) for vin, own in fleet.items() for second, km in own]
-    repaired = repair_odometers(frame("vin string, fill_time timestamp, odometer_reading double", rows))
+    repaired = repair_odometers(frame(READING, rows), block_readings=block_readings)
     expected = sorted((vin, at(second), km) for vin, own in fleet.items() for second, km in best_chain(own))
     assert rows_of(repaired.where("is_trusted"), "vin", "fill_time", "repaired_km") == expected
 
 
+def best_chain_step_by_step(own):
+    """The same chain as a search of all would give, from the best one that starts at each reading."""
+    best = []
+    for time, km in reversed(own):
+        onward = (rest for rest in best if 0 <= rest[0][1] - km <= 2_000 * (rest[0][0] // DAY - time // DAY + 1))
+        best.append([(time, km), *min(onward, key=lambda rest: (-len(rest), rest[-1][1], rest[0]), default=[])])
+    return min(best, key=lambda chain: (-len(chain), chain[-1][1], -chain[0][1], chain[0]))
+
+
+def test_cutting_busy_vehicles_into_blocks_changes_no_repair():
+    draw = random.Random(5).randrange
+    fleet = {
+        "mistyped": {(n * 900, n * 30.1 * (10 if draw(20) == 0 else 1)) for n in range(1_500)},
+        "tied": {(draw(200) * DAY // 40, draw(30) * 1_000 + 0.1) for _ in range(1_500)},
+        "a block of nonsense": {(n * 60, 1e6 - n if 500 < n < 1_300 else float(n)) for n in range(1_400)},
+        "quiet": {(n * DAY, n * 100.0) for n in range(5)},
+    }
+    readings = frame(READING, [(vin, at(second), km) for vin, own in fleet.items() for second, km in own] * 2)
+    whole = repair_odometers(readings)
+    trusted = [(vin, at(time), km) for vin in sorted(fleet) for time, km in best_chain_step_by_step(sorted(fleet[vin]))]
+    assert rows_of(whole.where("is_trusted"), "vin", "fill_time", "repaired_km") == trusted
+    assert_same_rows(repair_odometers(readings, block_readings=600), whole)
+
+
 def test_mistyped_odometers_are_repaired_between_trusted_ones(spark, tmp_path):
     readings = [(-DAY, 90_000), (0, 100), (DAY / 2, 99_000), (2 * DAY, 500), (2 * DAY, 500), (4 * DAY, 5), (0, None)]
     cards = [("T", "A", 1, km, at(second), dec(20)) for second, km in readings]
