@@ -24,6 +24,7 @@ from roadledger.operators.joins import broadcast_if_small
 from roadledger.session import shuffle_tasks
 from roadledger.sources.scratch import materialize, materialize_measured, releasing_shuffles
 
+ANCHOR_BYTES = 24
 SUFFIXES_PER_SORT = 2**19
 MAX_BUCKETS = 2**14
 SAMPLES_PER_BUCKET = 16
@@ -142,7 +143,17 @@ def _without(data: Column, spans: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = 24) -> DataFrame:
+def _whole_characters(data: Column, span: Column) -> Column:
+    """A span of UTF-8 bytes without the characters that it holds only in part."""
+
+    def nearest_start(place: Column, direction: int) -> Column:
+        tried = (place + step * direction for step in range(4))
+        return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in tried), place)
+
+    return F.struct(nearest_start(span["begin"], 1).alias("begin"), nearest_start(span["end"], -1).alias("end"))
+
+
+def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """Add `removed`, the maximal half-open spans of repeated UTF-8 bytes, and `kept`, the other bytes.
 
     A byte is removed if it lies in a string of `min_bytes` that also starts earlier, in an earlier document
@@ -157,3 +168,20 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, anchor_byt
     found = attach(docs, _repeated_spans(docs, Shape(min_bytes, anchor_bytes)))
     removed, data = spans_or_none("removed"), F.coalesce("text", F.lit("")).cast("binary")
     return found.withColumns({"removed": removed, "kept": bind(data, lambda held: _without(held, removed))})
+
+
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """Cut what `remove_repeated_substrings` finds out of `text` itself, and add those spans as `removed`.
+
+    A character goes only if all its bytes do, so the text stays valid UTF-8 and can be passed to another
+    operator. A whole copy becomes empty, and a null text stays null.
+    """
+
+    def cut(data: Column) -> Column:
+        return _without(data, F.transform("removed", lambda span: _whole_characters(data, span)))
+
+    if min_bytes < 8:
+        raise ValueError("min_bytes must be at least 8.")
+    found = attach(docs, _repeated_spans(docs, Shape(min_bytes, min(ANCHOR_BYTES, min_bytes))))
+    text = F.when(F.isnotnull("text"), bind(F.col("text").cast("binary"), cut).cast("string"))
+    return found.withColumn("removed", spans_or_none("removed")).withColumn("text", text)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from roadledger.llm import substring_dedup
 from roadledger.llm.multikey import sorted_ranks
-from roadledger.llm.substring_dedup import remove_repeated_substrings
+from roadledger.llm.substring_dedup import remove_repeated_passages, remove_repeated_substrings
 from roadledger.llm.tables import read_corpus_table
 from roadledger.llm.texts import Texts
 from tests.llm.corpora import collected, documents, odd_rows, prose
@@ -69,3 +69,12 @@ def test_sample_documents(spark, small_dir):
 @pytest.mark.parametrize("rows", [[], [(1, "nothing repeats")]])
 def test_nothing_to_remove(spark, rows):
     assert_as_brute_force(spark, rows)
+
+
+def test_passages_are_cut_between_characters(spark):
+    passage, long = prose("passage", 40), prose("long", 60)
+    # The characters around the two copies differ, but share the bytes that face the passage.
+    rows = [(1, f"é{passage}😀"), (2, f"ĩ{passage}😁"), (3, long), (3, long), (4, long), (5, None), (6, "")]
+    found = collected(remove_repeated_passages(documents(spark, rows)))
+    assert [row.text for row in found] == [rows[0][1], "ĩ😁", long, long, "", None, ""]
+    assert found[1].removed == [(1, len(passage.encode()) + 5)]
