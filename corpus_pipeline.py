@@ -2,30 +2,29 @@
 
 Each of the `STAGES` takes the session, the documents that the stage before kept, and the data folder. All
 but the last return the columns of `documents`. The operators' docstrings give the rules for odd rows.
+
+From the command line: `python corpus_pipeline.py run build-mix --data-dir IN --output OUT --work-dir WORK`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.decontamination import mark_contamination
-from roadledger.llm.documents import is_held_out
+from roadledger.llm.documents import is_held_out, with_length
 from roadledger.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from roadledger.llm.line_dedup import remove_repeated_lines
 from roadledger.llm.mixing import mixed_corpus, plan_mix, repeating_weights
 from roadledger.llm.reports import SOURCE_WEIGHTS
 from roadledger.llm.simhash import drop_near_duplicates
+from roadledger.llm.stages import finished_stages, run_stages
 from roadledger.llm.tables import COLUMNS, read_corpus_table
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import scratch_folder
 
 DOCUMENT = COLUMNS["documents"]
 # A text that is half in one known language and half in another stays above this.
 MIN_LANGUAGE_SCORE = 0.4
 
 
-def _with_length(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
-
-
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter or whose language stays in doubt, and set `lang` to the predicted one.
 
@@ -38,7 +37,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and drop the documents that have no line left."""
-    return _with_length(remove_repeated_lines(docs).where("n_removed_lines < n_lines")).select(*DOCUMENT)
+    return with_length(remove_repeated_lines(docs).where("n_removed_lines < n_lines")).select(*DOCUMENT)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix as blocks of equally many words: a row for each part of a document, with its `shard` and `slot`."""
     docs = docs.select(*DOCUMENT)
-    return _with_length(mixed_corpus(docs, plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))))
+    return with_length(mixed_corpus(docs, plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))))
 
 
 STAGES = [
@@ -67,9 +66,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass the folder's documents through all stages, writing each result as Parquet on shared storage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Pass the folder's documents through all stages, writing each result as Parquet on shared storage.
+
+    With a `work_dir` those results outlast the application, and a rerun skips the stages that it finished.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir or scratch_folder(spark, "stages"))
+
+
+def build_mix(spark: SparkSession, data_dir: str, output: str, work_dir: str | None = None) -> None:
+    """Write the training mix with one file per shard, in which the blocks lie in order."""
+    mix = run(spark, data_dir, work_dir).repartition("shard")
+    mix.sortWithinPartitions("shard", "slot", "doc_id", "first_word").write.parquet(output, "overwrite", "shard")
+
+
+def progress(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The stages that the latest run has finished, and how many rows each took and gave."""
+    return finished_stages(spark, STAGES, work_dir)
+
+
+if __name__ == "__main__":
+    # The command line loads every fleet job, which a caller of `run` has no use for.
+    from roadledger.cli import build_parser, main
+
+    main(parser=build_parser(jobs=[build_mix], reports=[progress]))

@@ -49,6 +49,11 @@ def with_fields(docs: DataFrame, struct: Column, *names: str) -> DataFrame:
     return held.withColumns({name: F.col(names[0])[name] for name in names})
 
 
+def with_length(docs: DataFrame) -> DataFrame:
+    """Set `n_chars` to the length of the `text` as it is now."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def is_held_out() -> Column:
     """Whether a row is in the fifth of all ids that models must not learn from. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)

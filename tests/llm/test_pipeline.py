@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -46,6 +47,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert abs(sizes[0] - sizes[1]) < 0.01 * sizes[1]
 
 
+def test_the_mix_is_written_by_shard_and_its_stages_are_accounted_for(spark, tmp_path):
+    rows = [(n, prose(n % 20, 80), "en", f"source {n % 3}", None) for n in range(22)]
+    output, work_dir = str(tmp_path / "mix"), str(tmp_path / "work")
+    corpus_pipeline.build_mix(spark, folder_with(spark, tmp_path, rows), output, work_dir)
+    stages = sorted(corpus_pipeline.progress(spark, work_dir).collect())
+    assert [stage.rows_in for stage in stages] == [22, 22, 20, 20, 20]
+    (shard,) = tmp_path.glob("mix/shard=*/*.parquet")
+    slots = pq.read_table(shard)["slot"].to_pylist()
+    assert slots == sorted(slots) and len(slots) == stages[-1].rows_out
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, [])).select("text", "shard").collect() == []
 
