@@ -4,6 +4,7 @@ The log-odds are a sum of lookup tables, one per feature and one for each of a f
 them in turn with shallow trees, each of which sees only its own table's features.
 """
 
+from collections.abc import Mapping
 from itertools import combinations
 from typing import NamedTuple
 
@@ -37,9 +38,29 @@ class Term(NamedTuple):
 
 
 class AdditiveModel(NamedTuple):
+    """A row's log-odds are the intercept plus one cell of each term's table."""
+
     intercept: float
     terms: list[Term]
 
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "AdditiveModel":
+        """The model that `to_arrays` took apart."""
+
+        def term(number: int) -> Term:
+            features = tuple(arrays[f"features_{number}"].tolist())
+            return Term(features, tuple(arrays[f"edges_{number}_{own}"] for own in features), arrays[f"table_{number}"])
+
+        return cls(arrays["intercept"].item(), list(map(term, range(arrays["terms"].item()))))
+
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """The model in the form that `model_files` stores."""
+        arrays = {"intercept": np.array(self.intercept), "terms": np.array(len(self.terms))}
+        for number, term in enumerate(self.terms):
+            arrays |= {f"features_{number}": np.array(term.features), f"table_{number}": term.table}
+            arrays |= {f"edges_{number}_{own}": edges for own, edges in zip(term.features, term.edges, strict=True)}
+        return arrays
+
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         return sum((term.table.take(term.cells(rows)) for term in self.terms), np.full(len(rows), self.intercept))
 

@@ -1,5 +1,6 @@
 """Language identification in two steps: the family first, then one-versus-one machines within it."""
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -92,6 +93,24 @@ class LanguageModel(NamedTuple):
 
     families: list[Family]
 
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "LanguageModel":
+        """The model that `to_arrays` took apart."""
+
+        def family(number: int, members: list[str]) -> Family:
+            duels = {(a, b): arrays[f"duel_{number}_{a}_{b}"] for a, b in combinations(range(len(members)), 2)}
+            return Family(members, arrays[f"family_{number}"], duels)
+
+        return cls([family(*numbered) for numbered in enumerate(json.loads(arrays["languages"].item()))])
+
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """The model in the form that `model_files` stores."""
+        arrays = {"languages": np.array(json.dumps([family.languages for family in self.families]))}
+        for number, family in enumerate(self.families):
+            arrays[f"family_{number}"] = family.machine
+            arrays |= {f"duel_{number}_{a}_{b}": machine for (a, b), machine in family.duels.items()}
+        return arrays
+
     @property
     def languages(self) -> list[str]:
         return [language for family in self.families for language in family.languages]

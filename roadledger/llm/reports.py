@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm.decontamination import mark_contamination
-from roadledger.llm.documents import is_held_out
-from roadledger.llm.expressions import total_length
+from roadledger.llm.additive_models import AdditiveModel
+from roadledger.llm.decontamination import find_passages, mark_contamination
+from roadledger.llm.documents import KEY, MISSING_ID, is_held_out
+from roadledger.llm.expressions import covered_spans, total_length
 from roadledger.llm.html_extraction import extract_main_text, train_block_labeller
-from roadledger.llm.language_id import identify_languages, train_language_model
+from roadledger.llm.language_id import LanguageModel, identify_languages, train_language_model
 from roadledger.llm.line_dedup import remove_repeated_lines
 from roadledger.llm.lm_scoring import cross_entropy_difference
 from roadledger.llm.mixing import mix_usage, plan_mix, repeating_weights
+from roadledger.llm.model_files import Arrays, current_arrays
 from roadledger.llm.quality_classifier import score_quality, train_quality_model
 from roadledger.llm.quality_rules import COUNTS, judge_quality
 from roadledger.llm.simhash import near_duplicate_groups
@@ -55,18 +57,34 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_matches(spark: SparkSession, data_dir: str, index: str, window: int = 10, slop: int = 0) -> DataFrame:
+    """The spans of words in which the documents of a stored index match each benchmark item.
+
+    A match has `window` words of an item in order, with at most `slop` others between them. Spans are maximal
+    and half-open, and count a document's words from 0.
+    """
+    found = find_passages(spark.read.parquet(index), read_corpus_table(spark, data_dir, "benchmark"), window, slop)
+    merged = found.groupBy(*KEY, "item_id").agg(covered_spans().alias("spans"))
+    return merged.select(F.nullif("id", F.lit(MISSING_ID)).alias("doc_id"), "item_id", F.inline("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None, score_only: bool = False) -> DataFrame:
     """The main text of each web page."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, train_block_labeller(pages))
+    labeller = current_arrays(spark, "block_labeller", lambda: train_block_labeller(pages), model_dir, score_only)
+    extracted = extract_main_text(pages, labeller)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def languages(spark: SparkSession, data_dir: str, model_dir: str | None = None, score_only: bool = False) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the held-out fifth."""
     docs = _documents(spark, data_dir, "lang")
-    identified = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
-    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+    def train() -> Arrays:
+        return train_language_model(docs.where(~is_held_out())).to_arrays()
+
+    model = LanguageModel.from_arrays(current_arrays(spark, "languages", train, model_dir, score_only))
+    return identify_languages(docs, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +94,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, score_only: bool = False
+) -> DataFrame:
     """Each document's probability of being labelled good, by a model that has not seen the held-out fifth."""
-    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
-    scored = score_quality(docs, train_quality_model(docs, labels.where(~is_held_out())))
+    docs = _documents(spark, data_dir)
+
+    def train() -> Arrays:
+        return train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out())).to_arrays()
+
+    model = AdditiveModel.from_arrays(current_arrays(spark, "quality", train, model_dir, score_only))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
