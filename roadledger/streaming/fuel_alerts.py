@@ -42,18 +42,27 @@ def watch_fuel(
 ) -> DataFrame:
     """Keep the table of poor-mileage alerts equal to what the landed fuel files give.
 
-    A new file has its whole day read again, so a day may be added to, corrected or emptied. A file that is
-    overwritten under its old name is noticed when the next one lands. A batch judges anew only the months in
-    which a vehicle's fills changed, and the fill after each. Registry and models are read once per start.
+    A new file has its whole day read again, so a day may be added to, corrected or emptied. So has a file that
+    is overwritten under its old name or taken away, which is noticed at the start and within a minute. A batch
+    judges anew only the months in which a vehicle's fills changed, and the fill after each. Registry and
+    models are read once per start.
     """
     vehicles = materialize(enrich_registry(spark, data_dir))
     alerts = ChangeLog.open(spark, output, _ALERT, "fill_month", *FILL)
     by_day = ChangeLog.open(spark, files.join(checkpoint, "fills-by-day"), _LANDED_FILL, "dt", *FILL)
     by_month = ChangeLog.open(spark, files.join(checkpoint, "fills-by-month"), _LANDED_FILL, "fill_month", "dt", *FILL)
     month_ends = ChangeLog.open(spark, files.join(checkpoint, "month-ends"), _MONTH_ENDS, "bucket", *VEHICLE_MONTH)
+    reloaded, reminders = Target(files.join(checkpoint, "reloaded")), files.join(checkpoint, "reminders")
+
+    def remind() -> None:
+        # Spark's file source sees only new names, so each altered day gets one, in a landing area of our own.
+        last = _last_reload(spark, reloaded)
+        for day in _altered_days(last, _day_versions(spark, root)):
+            folder = landing.asset_folder(reminders, landing.FUEL, date.fromisoformat(day))
+            files.write_marker(spark, files.join(folder, f"after-batch-{last['batch_id']}"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        days, now = _reload(batch, root, by_day, Target(files.join(checkpoint, "reloaded")), batch_id)
+        days, now = _reload(batch, root, by_day, reloaded, batch_id)
         by_day.compact(days, batch_id)
         was = by_day.read(days, batch_id)
         differing = was.unionByName(now).groupBy(*_LANDED_FILL.names).count().where("count = 1")
@@ -77,16 +86,32 @@ def watch_fuel(
         stored = alerts.read(reach, batch_id, among=around.select(*VEHICLE_MONTH))
         alerts.revise(in_reach(stored), in_reach(_by_month(judged.where("is_outlier"))), batch_id)
 
-    landed = _fuel_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1), root).select("dt")
-    run_stream(for_each_batch(landed, revise), checkpoint, trigger)
+    files.write_marker(spark, files.join(landing.asset_folder(reminders, landing.FUEL), "_WATCHED"))
+    remind()
+    landed = _fuel_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1), root)
+    due = landed.union(_fuel_files(spark.readStream, reminders)).select("dt")
+    run_stream(for_each_batch(due, revise), checkpoint, trigger, meanwhile=remind)
     return alerts.read().select("transaction_id", "vin", "fill_time", "kmpl", "baseline_kmpl")
 
 
 def _fuel_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The `dt` of each landed file, as text, and when it was `written`. No file is opened."""
+    """The `dt` of each landed file, as text, and a `version` that changes when it is rewritten. No file is opened."""
     listed = reader.load(landing.asset_folder(root, landing.FUEL), "binaryFile", _LISTED_FILE, recursiveFileLookup=True)
     day = F.regexp_extract("path", r"/dt=([\d-]+)/[^/]+$", 1).alias("dt")
-    return listed.select(day, F.unix_millis("modificationTime").alias("written")).where("dt <> ''")
+    return listed.select(day, F.xxhash64("path", "length", "modificationTime").alias("version")).where("dt <> ''")
+
+
+def _day_versions(spark: SparkSession, root: str) -> dict[str, int]:
+    return dict(_fuel_files(spark.read, root).groupBy("dt").agg(F.bit_xor("version")).collect())
+
+
+def _last_reload(spark: SparkSession, copy: Target) -> dict:
+    """The latest `batch_id`, the `days` that it read, and the `versions` in which all days were last read."""
+    return json.loads(files.read_marker(spark, f"{copy.path}.json") or '{"batch_id": -1, "versions": {}}')
+
+
+def _altered_days(last: dict, versions: dict[str, int]) -> set[str]:
+    return {day for day, version in last["versions"].items() if versions.get(day) != version}
 
 
 def _by_month(fills: DataFrame) -> DataFrame:
@@ -102,17 +127,17 @@ def _with_months(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, l
 
 def _reload(batch: DataFrame, root: str, by_day: ChangeLog, copy: Target, batch_id: int) -> tuple[list[str], DataFrame]:
     """The days to read again and their distinct fills. A repeated batch gets the same, whatever has landed since."""
-    spark, marker = batch.sparkSession, f"{copy.path}.json"
-    last = json.loads(files.read_marker(spark, marker) or '{"batch_id": -1, "written": 0}')
+    spark = batch.sparkSession
+    last = _last_reload(spark, copy)
     if last["batch_id"] != batch_id:
-        written = dict(_fuel_files(spark.read, root).groupBy("dt").max("written").collect())
-        days = {row.dt for row in batch.distinct().collect()}
-        days.update(by_day.table.partitions([day for day, time in written.items() if time > last["written"]]))
+        now = _day_versions(spark, root)
+        days = {row.dt for row in batch.distinct().collect()} | _altered_days(last, now)
         present = set(map(date.fromisoformat, days)).intersection(landing.landed_days(spark, root, landing.FUEL))
         placed = landing.read_days(spark, root, landing.FUEL, present).dropna(subset=["vin", "fill_time"])
         overwrite_table(_by_month(placed).distinct(), copy)
-        last = {"batch_id": batch_id, "written": max(written.values(), default=0), "days": sorted(days)}
-        files.write_marker(spark, marker, json.dumps(last))
+        versions = last["versions"] | {day: now.get(day) for day in days}
+        last = {"batch_id": batch_id, "days": sorted(days), "versions": versions}
+        files.write_marker(spark, f"{copy.path}.json", json.dumps(last))
     return last["days"], copy.read(spark, _LANDED_FILL)
 
 

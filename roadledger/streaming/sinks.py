@@ -13,6 +13,7 @@ from roadledger.sources.targets import Target, append_table, count_rows, overwri
 from roadledger.streaming.topics import has_started
 
 CONSOLE_ROWS = 20
+POLL_SECONDS = 60
 WITHOUT_PAUSE, CATCH_UP = "0 seconds", "catch-up"
 
 log = logging.getLogger(__name__)
@@ -23,15 +24,22 @@ def checkpointed(writer: DataStreamWriter, checkpoint: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", checkpoint)
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: str = WITHOUT_PAUSE) -> StreamingQuery:
+def run_stream(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: str = WITHOUT_PAUSE,
+    meanwhile: Callable[[], None] = lambda: None,
+) -> StreamingQuery:
     """Run a stream until it is stopped, starting a batch every `trigger` interval, such as '30 seconds'.
 
-    With the trigger `CATCH_UP` it ends once it has read what the source held at its start.
+    With the trigger `CATCH_UP` it ends once it has read what the source held at its start. While it
+    runs, `meanwhile` is called every `POLL_SECONDS`.
     """
     timing = {"availableNow": True} if trigger == CATCH_UP else {"processingTime": trigger}
     query = checkpointed(writer, checkpoint).trigger(**timing).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(POLL_SECONDS):
+            meanwhile()
     finally:
         query.stop()
     return query

@@ -326,6 +326,34 @@ def test_fuel_alerts_follow_days_that_are_landed_again(spark, tmp_path):
     assert len(list(output.glob("fill_month=2024-04-01/*.parquet"))) == 1
 
 
+def test_fuel_alerts_notice_a_file_that_is_overwritten_or_taken_away(spark, tmp_path, monkeypatch):
+    registry = [("A", "Van", 2020, None, date(2024, 1, 1))]
+    data_dir = write_tables(tmp_path / "data", vehicle_registry=registry, vehicle_models=[("Van", "Diesel", 10)])
+    output, fuel = str(tmp_path / "alerts"), tmp_path / "raw" / "fuel_transactions"
+
+    def land(day, liters):
+        fill = f"T{day},A,{liters},{100 * day},2024-01-0{day} 08:00:00"
+        write_file(fuel / f"dt=2024-01-0{day}" / "fuel.csv", ",".join(landing.FILE_SCHEMAS[landing.FUEL].names), fill)
+
+    def watch(trigger=CATCH_UP):
+        return watch_fuel(spark, str(tmp_path), data_dir, output, str(tmp_path / "checkpoint"), trigger=trigger)
+
+    land(1, 10)
+    land(2, 50)
+    assert rows_of(watch(), "kmpl") == [(2.0,)]
+    land(2, 20)
+    assert rows_of(watch(), "kmpl") == [(5.0,)]
+
+    def lose_a_file_then_end(query, timeout):
+        query.processAllAvailable()
+        is_gone = not (opening := fuel / "dt=2024-01-01" / "fuel.csv").exists()
+        opening.unlink(missing_ok=True)
+        return is_gone
+
+    monkeypatch.setattr("pyspark.sql.streaming.StreamingQuery.awaitTermination", lose_a_file_then_end)
+    assert watch("0 seconds").isEmpty()
+
+
 def test_fuel_alerts_over_several_batches_equal_the_outlier_report(spark, rough_dir, tmp_path):
     fills = pq.read_table(table_path(rough_dir, "fuel_transactions")).to_pandas()
     fills = fills.rename(columns={"fill_time": "timestamp"})
