@@ -38,6 +38,8 @@ LEARNT_BYTES = 2**15
 SCORED_BYTES = 2**18
 # With this slope, a text that just reaches a machine's margin gets a confidence of 0.98.
 CONFIDENCE_SLOPE = 4.0
+# The first UTF-8 bytes of signs, punctuation and emoji, which belong to no script in particular.
+COMMON_LEAD_BYTES = [0xC2, 0xE2, 0xF0]
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
@@ -89,9 +91,13 @@ class Family(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The trained families. It holds 256 kB per machine, for at most `MAX_LANGUAGES`."""
+    """The trained families. It holds 256 kB per machine, for at most `MAX_LANGUAGES`.
+
+    `known_bytes` marks the byte values met in training. A character's first byte roughly tells its script.
+    """
 
     families: list[Family]
+    known_bytes: np.ndarray
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "LanguageModel":
@@ -101,7 +107,8 @@ class LanguageModel(NamedTuple):
             duels = {(a, b): arrays[f"duel_{number}_{a}_{b}"] for a, b in combinations(range(len(members)), 2)}
             return Family(members, arrays[f"family_{number}"], duels)
 
-        return cls([family(*numbered) for numbered in enumerate(json.loads(arrays["languages"].item()))])
+        families = [family(*numbered) for numbered in enumerate(json.loads(arrays["languages"].item()))]
+        return cls(families, arrays.get("known_bytes", np.ones(256, bool)))
 
     def to_arrays(self) -> dict[str, np.ndarray]:
         """The model in the form that `model_files` stores."""
@@ -109,7 +116,7 @@ class LanguageModel(NamedTuple):
         for number, family in enumerate(self.families):
             arrays[f"family_{number}"] = family.machine
             arrays |= {f"duel_{number}_{a}_{b}": machine for (a, b), machine in family.duels.items()}
-        return arrays
+        return arrays | {"known_bytes": self.known_bytes}
 
     @property
     def languages(self) -> list[str]:
@@ -135,13 +142,14 @@ class LanguageModel(NamedTuple):
         text = owners(counts)
         begins = letters.bounds[text] + ranges(0 * counts, counts) * letters.sizes[text] // counts[text]
         stretches = Texts(letters.data, np.append(begins, len(letters.data)))
-        weights = sums_between((letters.data != ord(" ")) & (letters.data >> 6 != 0b10), stretches.bounds)
+        starts_letter = (letters.data != ord(" ")) & (letters.data >> 6 != 0b10)
+        weights = sums_between(starts_letter & self.known_bytes[letters.data], stretches.bounds)
         votes = np.zeros((len(column), len(self.languages) + 1))
         for part in portions(stretches.sizes + 1, SCORED_BYTES) if self.families else ():
             language, confidence = self.decide(_gram_vectors(stretches.part(part)))
             np.add.at(votes, (text[part], language), confidence * weights[part])
         names = pa.array([*self.languages, UNDETERMINED]).take(votes.argmax(axis=1))
-        scores = np.minimum(votes.max(axis=1) / np.maximum(np.bincount(text, weights), 1), 1)
+        scores = np.minimum(votes.max(axis=1) / np.maximum(sums_between(starts_letter, letters.bounds), 1), 1)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
@@ -193,14 +201,18 @@ def train_language_model(
         duels = {(a, b): duel(members[a], members[b]) for a, b in combinations(range(len(members)), 2)}
         return Family(members, fit_svm(vectors, np.where(np.isin(labels, members), 1.0, -1.0), 2**FEATURE_BITS), duels)
 
-    return LanguageModel([family(members) for members in related + apart if members])
+    known_bytes = np.zeros(256, bool)
+    known_bytes[letters.data] = known_bytes[COMMON_LEAD_BYTES] = True
+    return LanguageModel([family(members) for members in related + apart if members], known_bytes)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, from the whole `text` alone.
 
     A mixed text gets the language of most of its letters. The score is their share times the confidence in
-    them. A null text, one without a letter, and any text if the model saw no labels, is `und` and scores 0.
+    them. Letters of a script that the model never saw count for no language, so a text of only those gets the
+    model's first language and scores 0. A null text, one without a letter, and any text if the model saw no
+    labels, is `und` and scores 0.
     """
 
     @F.arrow_udf("lang_pred string, score double")

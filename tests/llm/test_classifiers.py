@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import reports
 from roadledger.llm.additive_models import fit_additive_model
 from roadledger.llm.documents import is_held_out
-from roadledger.llm.language_id import identify_languages, train_language_model
+from roadledger.llm.language_id import LanguageModel, identify_languages, train_language_model
 from roadledger.llm.quality_classifier import score_quality, train_quality_model
 from roadledger.llm.tables import read_corpus_table
 from roadledger.llm.text_features import FEATURES, text_features
@@ -35,6 +35,17 @@ def test_languages_are_told_apart_by_family_and_then_within_it(spark):
     assert by_document(odd, "score")
 
 
+def test_letters_of_an_unknown_script_count_for_no_language(spark):
+    rows = [(n, prose(n, 50, lang), lang) for lang in ("en", "fr") for n in range(30)]
+    model = LanguageModel.from_arrays(train_language_model(documents(spark, rows, "lang string")).to_arrays())
+    foreign = ["дождь шёл всё утро", "έβρεχε όλο το πρωί", "كانت السماء تمطر", "비가 내렸다", prose(0, 200, "ja")]
+    texts = [*foreign, f"{prose(1, 40)} {'дождь ' * 100}", f"«{prose(2, 40)}» — дождь 😀"]
+    *unknown, mostly_unknown, quoting = collected(identify_languages(documents(spark, enumerate(texts)), model))
+    assert all(row.score == 0 and row.lang_pred in model.languages for row in unknown)
+    assert mostly_unknown.lang_pred == quoting.lang_pred == "en"
+    assert mostly_unknown.score < 0.35 and quoting.score > 0.9
+
+
 def test_no_language_is_known_without_labels(spark):
     model = train_language_model(documents(spark, [], "lang string"))
     assert identify_languages(documents(spark, []), model).collect() == []

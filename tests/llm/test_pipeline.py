@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {n: prose(n, 80, "en" if n % 2 else "fr") for n in range(40)}
     long, footer = prose("long", 4000), prose("footer", 8)
     planted = {100: "12 34", 101: clean[1], 102: long, 103: long + " more", 104: f"{prose(104, 50)} {ITEM}"}
-    planted |= {n: f"{prose(n, 50)}\n{footer}" for n in (105, 106)}
+    planted |= {n: f"{prose(n, 50)}\n{footer}" for n in (105, 106)} | {107: prose(107, 80, "ja")}
     rows = [(n, text, "en" if n % 2 else "fr", f"source {n % 3}", len(text)) for n, text in clean.items()]
     rows += [(n, text, None, None, None) for n, text in [*planted.items(), *odd_rows()] if n != 9003]
     folder = folder_with(spark, tmp_path, rows)
@@ -36,7 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert tuple(docs.columns) == COLUMNS["documents"]
         kept = {row.doc_id: row for row in docs.collect()}
         dropped[name], held = held - set(kept), set(kept)
-    assert list(dropped.values()) == [{100, 9000, 9001, 9002}, {101}, {103}, {104}]
+    assert list(dropped.values()) == [{100, 107, 9000, 9001, 9002}, {101}, {103}, {104}]
     assert all(kept[n].text == text for n, text in clean.items())
     assert (kept[105].text, kept[106][1:]) == (planted[105], (prose(106, 50), "en", None, len(prose(106, 50))))
     assert docs.where("doc_id = 9005").count() == 1
