@@ -7,6 +7,7 @@ the suffixes before it, as the end of a document does.
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,26 @@ from roadledger.sources.scratch import materialize, materialize_counted, materia
 PLACE = [*KEY, "position"]
 BLOCK_SUFFIXES = 2**17
 BLOCKS_PER_MERGE = 256
+SMALL_TIE = 512
+
+
+class _Pass(NamedTuple):
+    """Suffixes ranked by their first `depth` symbols. Of their `total`, `ties` may still change their rank."""
+
+    suffixes: DataFrame
+    depth: int
+    total: int
+    ties: int
+    largest_tie: int
+
+    @classmethod
+    def stored(cls, suffixes: DataFrame, depth: int) -> "_Pass":
+        """Mark the suffixes that stay `tied` and those that have just `settled`, and write them to shared storage."""
+        still_tied = F.col("tied") & (F.col("size") > 1) & (F.col("length") >= depth)
+        marked = suffixes.withColumns({"tied": still_tied, "settled": F.col("tied") & ~still_tied})
+        largest = F.coalesce(F.max(F.when(F.col("tied"), F.col("size"))), F.lit(0))
+        kept, measured = materialize_measured(marked, total=F.count("*"), ties=F.count_if("tied"), largest_tie=largest)
+        return cls(kept, depth, **measured)
 
 
 def _rank_symbols(symbols: DataFrame) -> DataFrame:
@@ -36,21 +57,43 @@ def _rank_symbols(symbols: DataFrame) -> DataFrame:
     return stops.select(*PLACE, length.alias("length"), F.col("offset").alias("rank"), "size", F.lit(0).alias("agreed"))
 
 
-def _double(suffixes: DataFrame, depth: int, total: int) -> DataFrame:
+def _split_by_window(paired: DataFrame) -> DataFrame:
+    """Add each suffix's `offset` within its tie when that is ordered by `next`, and the `size` of its new tie.
+
+    Each tie is sorted in one task. Settled suffixes need no order, so they are spread whatever rank they share.
+    """
+    tie = Window.partitionBy("rank", F.when(~F.col("tied"), F.xxhash64(*PLACE))).orderBy("next")
+    offset = F.rank().over(tie) - 1
+    return paired.withColumns({"offset": offset, "size": F.count("*").over(tie) - offset})
+
+
+def _split_by_counts(paired: DataFrame, total: int) -> DataFrame:
+    """`_split_by_window` for ties of any size: only the counts of their parts are ordered, and those in chunks."""
+    parts = paired.groupBy("rank", "next").agg(F.count("*").alias("size"))
+    placed = with_offset(parts, "size", ["rank"], ["next"], F.expr(f"next DIV {math.isqrt(total) + 1}"))
+    return lookup(paired.drop("size"), placed, ["rank", "next"], "inner")
+
+
+def _double(last: _Pass, total: int) -> DataFrame:
     """From ranks by the first `depth` symbols to ranks by twice as many, for documents that still have a tie.
 
     A rank is the number of smaller suffixes, so a settled one never changes. Where a rank does change, the
     suffix and the one before it in the array have `agreed` for `depth` symbols, but not for twice as many.
+    A tie is crowded if it exceeds a block or a task's fair share. That changes its plan, never its ranks.
     """
-    document = Window.partitionBy(*KEY)
+    document, depth = Window.partitionBy(*KEY), last.depth
     following = F.when(F.col("length") > depth, F.lead("rank", depth).over(document.orderBy("position")))
     steps = {"next": F.when(F.col("tied"), following), "active": F.max("tied").over(document)}
-    paired = suffixes.withColumns(steps).where("active").fillna(-1, ["next"]).drop("active", "size")
-    classes = paired.groupBy("rank", "next").agg(F.count("*").alias("size"))
-    refined = with_offset(classes, "size", ["rank"], ["next"], F.expr(f"next DIV {math.isqrt(total) + 1}"))
+    paired = last.suffixes.withColumns(steps).where("active").fillna(-1, ["next"]).drop("active")
+
+    limit = min(max(last.ties // shuffle_tasks(paired.sparkSession), SMALL_TIE), BLOCK_SUFFIXES)
+    crowded = F.col("tied") & (F.col("size") > limit)
+    split = _split_by_window(paired.where(~crowded))
+    if last.largest_tie > limit:
+        split = split.unionByName(_split_by_counts(paired.where(crowded), total))
     offset = F.col("offset")
     changes = {"rank": F.col("rank") + offset, "agreed": F.when(offset > 0, depth).otherwise(F.col("agreed"))}
-    return lookup(paired, refined, ["rank", "next"], "inner").withColumns(changes).drop("next", "offset")
+    return split.withColumns(changes).drop("next", "offset")
 
 
 def sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -58,21 +101,12 @@ def sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 
     Equal suffixes share a `rank`. The doubling runs until no tie can be broken, however long the repeats are.
     """
-
-    def stored(suffixes: DataFrame, depth: int) -> tuple[DataFrame, dict]:
-        still_tied = F.col("tied") & (F.col("size") > 1) & (F.col("length") >= depth)
-        marked = suffixes.withColumns({"tied": still_tied, "settled": F.col("tied") & ~still_tied})
-        return materialize_measured(marked, suffixes=F.count("*"), ties=F.count_if("tied"))
-
-    depth = 1
-    first_pass, measured = stored(_rank_symbols(symbols).withColumn("tied", F.lit(True)), depth)
-    passes, total = [first_pass], measured["suffixes"]
-    while measured["ties"]:
-        doubled, measured = stored(_double(passes[-1], depth, total), 2 * depth)
-        passes.append(doubled)
-        depth *= 2
-    array = reduce(DataFrame.unionByName, passes).where("settled").select(*PLACE, "length", "rank", "agreed")
-    return array, first_pass.select(*PLACE, "rank"), total
+    first = _Pass.stored(_rank_symbols(symbols).withColumn("tied", F.lit(True)), depth=1)
+    passes = [first]
+    while (last := passes[-1]).ties:
+        passes.append(_Pass.stored(_double(last, first.total), 2 * last.depth))
+    settled = reduce(DataFrame.unionByName, (each.suffixes for each in passes)).where("settled")
+    return settled.select(*PLACE, "length", "rank", "agreed"), first.suffixes.select(*PLACE, "rank"), first.total
 
 
 def common_prefixes(entries: DataFrame, letters: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from collections import defaultdict
 from os.path import commonprefix
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadledger.llm import suffix_arrays
@@ -9,8 +10,14 @@ from roadledger.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import collected, documents, odd_rows, prose, table
 
 
-def test_copies_equal_a_comparison_with_every_earlier_suffix(spark, monkeypatch):
-    monkeypatch.setattr(suffix_arrays, "BLOCK_SUFFIXES", 16)
+def symbols_of(spark, rows):
+    symbols = table(spark, rows, "id long, digest long, position int, symbol long")
+    return symbols.withColumn("symbol", F.struct(F.xxhash64("symbol").alias("high"), F.col("symbol").alias("low")))
+
+
+@pytest.mark.parametrize("block", [16, suffix_arrays.BLOCK_SUFFIXES], ids=["crowded ties", "small ties"])
+def test_copies_equal_a_comparison_with_every_earlier_suffix(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_arrays, "BLOCK_SUFFIXES", block)
     monkeypatch.setattr(suffix_arrays, "BLOCKS_PER_MERGE", 5)
     random = Random(0)
     sequences = [random.choices(range(3), [5, 2, 1], k=random.randrange(30)) for _ in range(40)]
@@ -23,9 +30,21 @@ def test_copies_equal_a_comparison_with_every_earlier_suffix(spark, monkeypatch)
             expected.add((n, 0, place, max(len(commonprefix([suffix, other])) for other in earlier[symbol])))
         earlier[symbol].append(suffix)
 
-    symbols = table(spark, rows, "id long, digest long, position int, symbol long")
-    hashed = symbols.withColumn("symbol", F.struct(F.xxhash64("symbol").alias("high"), F.col("symbol").alias("low")))
-    assert sorted(suffix_arrays.earlier_copies(hashed).collect()) == sorted(expected)
+    assert sorted(suffix_arrays.earlier_copies(symbols_of(spark, rows)).collect()) == sorted(expected)
+
+
+def test_a_tie_with_a_third_of_all_suffixes_never_meets_in_one_task(spark, monkeypatch):
+    sorted_whole, split_by_window = [], suffix_arrays._split_by_window
+
+    def watched(paired):
+        sorted_whole.extend(row["count"] for row in paired.where("tied").groupBy("rank").count().collect())
+        return split_by_window(paired)
+
+    monkeypatch.setattr(suffix_arrays, "_split_by_window", watched)
+    rows = [(n, 0, place, symbol) for n in range(2000) for place, symbol in enumerate([-1, n % 100, 100 + n])]
+    expected = [(n, 0, 0, 1 if n < 100 else 2) for n in range(1, 2000)] + [(n, 0, 1, 1) for n in range(100, 2000)]
+    assert sorted(suffix_arrays.earlier_copies(symbols_of(spark, rows)).collect()) == sorted(expected)
+    assert max(sorted_whole) == 20
 
 
 def test_later_runs_go_and_chance_matches_stay(spark):
