@@ -46,12 +46,12 @@ def _delete_runs(text: bytes | None, runs: list[dict], min_lines: int, min_bytes
     return b"\n".join(compress(lines, stays)), len(numbers), sum(not stays[number] for number in numbers)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_bytes: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_bytes: int = 0) -> DataFrame:
     """Delete from each `text` the runs of lines that also start earlier, in it or in an earlier document.
 
     Lines end at \\n and compare without the white space around them. Blank lines are passed over, and go only
-    from inside a deleted run. A maximal run is deleted if it has `min_lines` and `min_bytes`, so a short
-    line survives a chance match, but not as part of a copied menu or passage. Runs are judged on the input.
+    from inside a deleted run. Every maximal run is deleted, however short, unless the caller asks to spare
+    those under `min_lines` or `min_bytes`. Runs are judged on the input.
 
     Adds `n_lines` and `n_removed_lines`, which do not count blank ones, and `repeated_runs`, the half-open
     spans of all maximal runs in that numbering. A whole copy is left without words; a null text stays null.

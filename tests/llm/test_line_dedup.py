@@ -47,23 +47,33 @@ def test_a_tie_with_a_third_of_all_suffixes_never_meets_in_one_task(spark, monke
     assert max(sorted_whole) == 20
 
 
-def test_later_runs_go_and_chance_matches_stay(spark):
+@pytest.mark.parametrize("options", [{}, {"min_bytes": 20}], ids=["every run", "short runs spared"])
+def test_later_runs_go_and_chance_matches_stay_only_on_request(spark, options):
     a, b, c, d = (prose(n, 10) for n in range(4))
     menu = "Home\nProducts\nAbout us\nContact"
+    short_runs = (f"Yes.\n{d}\nHome\nProducts", 1) if options else (d, 4)
     cases = [
         (f"{menu}\n{a}\nYes.\n{b}", f"{menu}\n{a}\nYes.\n{b}", 0),
         (f"{c}\n\n{menu}\nNew", f"{c}\n\nNew", 4),
-        (f"Yes.\n{d}\nHome\nProducts\n{d}", f"Yes.\n{d}\nHome\nProducts", 1),
+        (f"Yes.\n{d}\nHome\nProducts\n{d}", *short_runs),
         (f"Own\n  {a}\r\n\nYes.\nOwn end", "Own\nOwn end", 2),
         (f"{c}\n\n{menu}\nNew", "", 6),
     ]
     rows = [(n, text) for n, (text, _, _) in enumerate(cases)] + odd_rows()
-    found = collected(remove_repeated_lines(documents(spark, rows)))
+    found = collected(remove_repeated_lines(documents(spark, rows), **options))
     assert [(row.text, row.n_removed_lines) for row in found[:5]] == [case[1:] for case in cases]
     assert (found[2].n_lines, found[2].repeated_runs) == (5, [(0, 1), (2, 4), (4, 5)])
     assert sorted(map(repr, (row[:2] for row in found[5:]))) == sorted(map(repr, odd_rows()))
 
 
+def test_short_lines_stay_only_where_they_first_occur(spark):
+    bodies = [prose(n, 10) for n in range(30)]
+    texts = [f"Advertisement\n{body}\nShare this page" for body in bodies] + ["x\nOwn\nx"]
+    found = collected(remove_repeated_lines(documents(spark, enumerate(texts))))
+    expected = [(texts[0], 0), *((body, 2) for body in bodies[1:]), ("x\nOwn", 1)]
+    assert [(row.text, row.n_removed_lines) for row in found] == expected
+
+
 def test_a_run_can_be_asked_to_have_several_lines(spark):
     docs = documents(spark, [(1, "a\nb"), (2, "a\nx"), (None, "y\na\nb")])
     assert [row.text for row in collected(remove_repeated_lines(docs, 2, 1))] == ["a\nb", "a\nx", "y"]

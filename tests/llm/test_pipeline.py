@@ -47,6 +47,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert abs(sizes[0] - sizes[1]) < 0.01 * sizes[1]
 
 
+def test_a_short_footer_is_kept_once(spark, tmp_path):
+    bodies, footer = [prose(n, 10) for n in range(10)], "Share this page"
+    texts = [f"{body}\n{footer}" for body in bodies] + [footer]
+    docs = table(spark, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)], DOCUMENT_COLUMNS)
+    kept = sorted(corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path)).collect())
+    assert [row.text for row in kept] == [texts[0], *bodies[1:]]
+
+
 def test_the_mix_is_written_by_shard_and_its_stages_are_accounted_for(spark, tmp_path):
     rows = [(n, prose(n % 20, 80), "en", f"source {n % 3}", None) for n in range(22)]
     output, work_dir = str(tmp_path / "mix"), str(tmp_path / "work")
