@@ -4,6 +4,7 @@ Each source's documents are laid end to end in a seeded order, once per epoch, a
 blocks. The places in the mix go to the sources by highest Sainte-Laguë quotient, and each stretch of places is
 an output shard. So every shard, and every run of first shards, has whole-block quotas close to the weights.
 A source fills its places with the blocks of one epoch after another, each epoch in a seeded order.
+Where a target is too small to be met closely in whole blocks, the stream ends at it, in a short block.
 """
 
 import math
@@ -33,7 +34,7 @@ BLOCKS_PER_SMALLEST_TARGET = 100
 MAX_SHRUNK_BLOCKS = 2**20
 # A prime above any number of blocks, so that multiplying by it permutes them.
 SHUFFLING_PRIME = 2**61 - 1
-SOURCE_SCHEMA = "party int, source string, source_size long, target double"
+SOURCE_SCHEMA = "party int, source string, source_size long, target double, stream_size long"
 
 
 class Mix(NamedTuple):
@@ -69,6 +70,18 @@ def _block_size(targets: Sequence[Fraction], largest: int) -> int:
     return min(largest, max(fine, math.ceil(sum(targets) / MAX_SHRUNK_BLOCKS), 1))
 
 
+def _allot(targets: Sequence[Fraction], caps: Sequence[int], block_words: int) -> tuple[list[int], list[int]]:
+    """Per source, the words in its stream and the number of its blocks in the mix.
+
+    A small source's stream ends at its target and is taken whole. The others compete for whole blocks.
+    """
+    votes = [target if target >= BLOCKS_PER_SMALLEST_TARGET * block_words else Fraction(0) for target in targets]
+    streams = [cap if vote else round(target) for vote, target, cap in zip(votes, targets, caps, strict=True)]
+    blocks = [-(-words // block_words) for words in streams]
+    won = sainte_lague(round(sum(votes) / block_words), votes, blocks)
+    return streams, [seats if vote else whole for vote, seats, whole in zip(votes, won, blocks, strict=True)]
+
+
 def _quotas(spark: SparkSession, house: int, per_shard: int, votes: list[Fraction], caps: list[int]) -> DataFrame:
     """Per `shard` and `party`: its `blocks` there, those it had `before`, and the `first_slot` that it fills."""
 
@@ -85,12 +98,12 @@ def _quotas(spark: SparkSession, house: int, per_shard: int, votes: list[Fractio
     return shards.mapInArrow(apportion, "shard long, party int, blocks long, before long, first_slot long")
 
 
-def _select_blocks(quotas: DataFrame, block_words: int, max_epochs: int, seed: int) -> DataFrame:
+def _select_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The `block` of its party's stream that fills each `shard` and `slot`. A short last block stays last."""
     seats = quotas.select("*", F.explode(F.expr("sequence(before, before + blocks - 1)")).alias("turn"))
     seats, turn = seats.withColumn("epoch", F.expr(f"turn * {block_words} DIV source_size")), F.col("turn")
     low, high = (F.expr(f"((epoch + {ahead}) * source_size + {block_words - 1}) DIV {block_words}") for ahead in (0, 1))
-    high = F.least(high, F.expr(f"{max_epochs} * source_size DIV {block_words}"))
+    high = F.least(high, F.expr(f"stream_size DIV {block_words}"))
     moved = turn.cast("decimal(18, 0)") * SHUFFLING_PRIME + F.xxhash64(F.lit(seed), "source", "epoch")
     block = F.when(turn < high, low + F.pmod(moved, high - low).cast("long")).otherwise(turn)
     return seats.select("party", block.alias("block"), "shard", F.expr("first_slot + turn - before AS slot"))
@@ -100,7 +113,8 @@ def _cut_blocks(laid_out: DataFrame, block_words: int, max_epochs: int) -> DataF
     """The parts of documents that each `block` of a party's stream holds, for the epochs that can be reached."""
     last_epoch = F.least(F.floor((F.col("target") + block_words) / F.col("source_size")) + 1, F.lit(max_epochs - 1))
     copies = laid_out.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
-    copies = copies.withColumn("start", F.expr("epoch * source_size + offset"))
+    copies = copies.withColumn("start", F.expr("epoch * source_size + offset")).where("start < stream_size")
+    copies = copies.withColumn("size", F.least("size", F.expr("stream_size - start")))
     blocks = F.expr(f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})")
     edge = F.col("block") * block_words - F.col("start")
     first, end = F.greatest(edge, F.lit(0)), F.least(edge + block_words, "size")
@@ -122,7 +136,9 @@ def plan_mix(
     Sources share that total by weight, except that no target exceeds `max_epochs` times its source's size.
     A null source is one like any other. A source without weight or words, like an empty text, gives nothing.
     No word is taken more than `max_epochs` times, so an exhausted source's last block may be short. Blocks are
-    smaller than `block_words` if small sources need it. The plan depends on the seed, not on the rows' order.
+    smaller than `block_words` if small sources need it, until there are `MAX_SHRUNK_BLOCKS`. A target that still
+    has under `BLOCKS_PER_SMALLEST_TARGET` blocks is met to the nearest word by a short last block.
+    The plan depends on the seed, not on the rows' order.
     """
     if min(weights.values(), default=0) < 0:
         raise ValueError("Weights cannot be negative.")
@@ -132,18 +148,18 @@ def plan_mix(
     caps = [max_epochs * row["words"] for row in found]
     total = Fraction(share) * sum(row["words"] for row in found)
     targets = capped_shares(total, [Fraction(weights.get(row["source"], 0)) for row in found], caps)
-    described = [(party, row["source"], row["words"], float(targets[party])) for party, row in enumerate(found)]
+    block_words = _block_size(targets, block_words)
+    streams, seats = _allot(targets, caps, block_words)
+    described = [(n, row["source"], row["words"], float(targets[n]), streams[n]) for n, row in enumerate(found)]
     sources = F.broadcast(local_table(spark, described, StructType.fromDDL(SOURCE_SCHEMA)))
 
-    block_words = _block_size(targets, block_words)
-    house, block_caps = round(sum(targets) / block_words), [-(-cap // block_words) for cap in caps]
-    quotas = _quotas(spark, house, blocks_per_shard, targets, block_caps).join(sources, "party")
+    quotas = _quotas(spark, sum(seats), blocks_per_shard, targets, seats).join(sources, "party")
     sizes = sized.join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name"))
     drawn = sizes.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     chunk = hash_chunk("draw", max((row["documents"] for row in found), default=0))
     parts = _cut_blocks(with_offset(drawn, "size", ["party"], ["draw", *KEY], chunk), block_words, max_epochs)
     # The planner takes the blocks for as few as the shards that they are made from, and would broadcast them.
-    pieces = parts.join(_select_blocks(quotas, block_words, max_epochs, seed).hint("merge"), ["party", "block"])
+    pieces = parts.join(_select_blocks(quotas, block_words, seed).hint("merge"), ["party", "block"])
     return Mix(
         block_words,
         sizes.select(*KEY, "size", "source_size", "target"),

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roadledger.llm import mixing
 from roadledger.llm.apportionment import capped_shares, sainte_lague
 from roadledger.llm.mixing import mix_usage, mixed_corpus, plan_mix, repeating_weights
 from tests.llm.corpora import by_document, collected, documents, odd_rows, prose
@@ -81,6 +82,25 @@ def test_every_shard_has_its_share_of_equal_blocks(docs, mix):
         assert words(piece.text) in [own[part] for doc_id, own in originals if doc_id == piece.doc_id]
 
 
+def test_small_sources_meet_their_targets_where_blocks_cannot_shrink(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SHRUNK_BLOCKS", 16)
+    sizes = {"big": [500] * 40, "exhausted": [10], "light": [90, 90], "once": [70, 80, 90], "twice": [30, 40]}
+    targets = {"big": 20083, "exhausted": 30, "light": 7, "once": 240, "twice": 140}
+    listed = [(source, size) for source, own in sizes.items() for size in own]
+    docs = documents(spark, [(n, prose(n, size), source) for n, (source, size) in enumerate(listed)], "source string")
+    mix = plan_mix(docs, targets, block_words=100, blocks_per_shard=50)
+    taken, by_id, filled = Counter(), Counter(), Counter()
+    for piece in collected(mixed_corpus(docs, mix)):
+        assert len(words(piece.text)) == piece.taken
+        taken[piece.source] += piece.taken
+        by_id[piece.doc_id] += piece.taken
+        filled[piece.shard, piece.slot] += piece.taken
+    assert taken == {**targets, "big": 20100}
+    assert [by_id[n] for n in range(43, 48)] == [70, 80, 90, 60, 80]
+    assert sorted(size for size in filled.values() if size != 100) == [7, 30, 40, 40]
+    assert sorted(filled) == [divmod(place, 50) for place in range(len(filled))]
+
+
 def test_the_seed_decides_and_the_order_of_rows_does_not(spark, docs, mix):
     others, weights = documents(spark, ROWS[::-1], "source string").repartition(3), repeating_weights(docs, [1, 2, 3])
     same, reseeded = (plan_mix(others, weights, blocks_per_shard=100, seed=seed).pieces.collect() for seed in (0, 1))
