@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.documents import KEY, attach, keyed
 from roadledger.llm.expressions import WORD, bind, words_of
-from roadledger.llm.quantile_sketches import merge_sketches, quantiles, sketch
+from roadledger.llm.quantile_sketches import bucket_value, merge_sketches, quantiles, sketch
 from roadledger.operators.joins import broadcast_if_small, lookup
 from roadledger.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
+WIDE_TAIL = 0.05
 GROUP = ["lang", "source"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 class Rule(NamedTuple):
-    """A ratio of two counts. `least_spread` stands in for the quartiles' distance where they nearly coincide."""
+    """A ratio of two counts. For the outer fences, its quartiles count as at least `least_spread` apart."""
 
     part: str
     whole: str
@@ -101,28 +102,31 @@ def _ratio(rule: Rule) -> Column:
 
 
 def _limits(measured: DataFrame, reach: float, min_group_size: int) -> DataFrame:
-    """Per language and source, `limits`: a map from each rule to its `lower` and `upper` fence."""
+    """Per language and source, `limits`: a map from each rule to its quartiles and `inner` and `outer` margin."""
     ratios = F.create_map(*(part for name, rule in RULES.items() for part in (F.lit(name), _ratio(rule))))
     values = measured.select(*GROUP, F.explode(ratios).alias("rule", "ratio"))
     sketches = materialize(sketch(values, ["rule", *GROUP], "ratio"))
-
-    def quartiles(level: str, *keys: str) -> DataFrame:
-        found = quantiles(merge_sketches(sketches, keys), keys, {"low": 0.25, "high": 0.75})
-        return found.select(*keys, F.struct("count", "low", "high").alias(level))
-
-    levels = quartiles("own", "rule", *GROUP)
+    least_spread = F.coalesce(*(F.when(F.col("rule") == name, rule.least_spread) for name, rule in RULES.items()))
+    low, high = F.col("low"), F.col("high")
+    outer = reach * F.greatest(high - low, least_spread)
+
+    def margins(level: str, *keys: str) -> DataFrame:
+        merged = merge_sketches(sketches, keys)
+        quartiles = quantiles(merged, keys, {"low": 0.25, "high": 0.75}).withColumnRenamed("count", "documents")
+        # Junk is common enough to set the wide quantiles itself, so what lies beyond the outer fences has no say.
+        ordinary = lookup(merged, quartiles, keys, nulls_match=True)
+        ordinary = ordinary.where(bucket_value().between(low - outer, high + outer))
+        found = quantiles(ordinary, quartiles.columns, {"wide_low": WIDE_TAIL, "wide_high": 1 - WIDE_TAIL})
+        inner = reach * F.greatest(high - low, F.col("wide_high") - F.col("wide_low"))
+        described = F.struct("documents", low, high, inner.alias("inner"), outer.alias("outer"))
+        return found.select(*keys, described.alias(level))
+
+    levels = margins("own", "rule", *GROUP)
     for level, keys in (("language", ["rule", "lang"]), ("corpus", ["rule"])):
-        levels = lookup(levels, quartiles(level, *keys), keys, nulls_match=True)
-    large_enough = (F.when(F.col(level)["count"] >= min_group_size, F.col(level)) for level in ("own", "language"))
+        levels = lookup(levels, margins(level, *keys), keys, nulls_match=True)
+    large_enough = (F.when(F.col(level)["documents"] >= min_group_size, F.col(level)) for level in ("own", "language"))
     chosen = F.coalesce(*large_enough, "corpus")
-
-    def fences(rule: Rule) -> Column:
-        margin = reach * F.greatest(chosen["high"] - chosen["low"], F.lit(rule.least_spread))
-        lower = chosen["low"] - margin if rule.has_lower_limit else F.lit(0.0)
-        return F.struct(lower.alias("lower"), (chosen["high"] + margin).alias("upper"))
-
-    fence = F.coalesce(*(F.when(F.col("rule") == name, fences(rule)) for name, rule in RULES.items()))
-    return levels.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(F.struct("rule", fence))).alias("limits"))
+    return levels.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(F.struct("rule", chosen))).alias("limits"))
 
 
 def judge_quality(docs: DataFrame, reach: float = 6.0, min_group_size: int = 30) -> DataFrame:
@@ -130,7 +134,10 @@ def judge_quality(docs: DataFrame, reach: float = 6.0, min_group_size: int = 30)
 
     A text fails the base test if it has under 50 words or over half of them lie in repeated 3-word
     windows; so empty and null texts fail. It fails one of the `RULES` if its ratio lies more than `reach`
-    interquartile ranges outside the quartiles of its language and source; a value on the fence passes.
+    spreads outside the quartiles of its language and source; a value on the fence passes. The spread runs from
+    the 5th to the 95th percentile of the group's values within the outer fences, which lie `reach` interquartile
+    ranges, or least spreads, outside the quartiles. A ratio over n items may stray a further 1 / sqrt(n), as a
+    share can by chance, but nothing passes beyond the outer fences.
     The quartiles come from sketches of all documents that have words. A group with fewer than
     `min_group_size` of them takes the merged sketches of its language, or failing that of the corpus.
     A null language or source is a group like any other.
@@ -139,8 +146,10 @@ def judge_quality(docs: DataFrame, reach: float = 6.0, min_group_size: int = 30)
     limits = broadcast_if_small(_limits(measured, reach, min_group_size))
 
     def breach(name: str, rule: Rule) -> Column:
-        fence = F.col("limits")[name]
-        return F.when(~_ratio(rule).between(fence["lower"], fence["upper"]), F.lit(name))
+        limit = F.col("limits")[name]
+        margin = F.least(limit["inner"] + F.try_divide(F.lit(1), F.sqrt(rule.whole)), limit["outer"])
+        lower = limit["low"] - margin if rule.has_lower_limit else F.lit(0.0)
+        return F.when(~_ratio(rule).between(lower, limit["high"] + margin), F.lit(name))
 
     failed_rules = F.array_compact(F.array(*(breach(name, rule) for name, rule in RULES.items())))
     words = F.col("n_words")

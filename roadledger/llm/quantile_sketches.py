@@ -8,7 +8,7 @@ the rows are partitioned, and sketches of separate corpora can be stored and uni
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.002
@@ -28,10 +28,15 @@ def merge_sketches(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*groups, "bucket").agg(F.sum("count").alias("count"))
 
 
+def bucket_value() -> Column:
+    """The value that a sketch's `bucket` stands for."""
+    return F.coalesce(F.exp(F.col("bucket") * _LOG_STEP), F.lit(0.0))
+
+
 def quantiles(sketches: DataFrame, groups: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Each group's `count` and the named quantiles, to within `RELATIVE_ERROR`."""
     group = Window.partitionBy(*groups)
     reached = F.sum("count").over(group.orderBy(F.asc_nulls_first("bucket"))) / F.sum("count").over(group)
-    value = F.coalesce(F.exp(F.col("bucket") * _LOG_STEP), F.lit(0.0))
+    value = bucket_value()
     estimates = (F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items())
     return sketches.withColumn("reached", reached).groupBy(*groups).agg(F.sum("count").alias("count"), *estimates)

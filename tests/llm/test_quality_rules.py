@@ -62,10 +62,25 @@ def test_counts_and_base_test_equal_a_plain_count(judged):
 def test_limits_follow_the_source(judged):
     verdicts = {row.doc_id: row for row in judged}
     assert all(row.kept for row in judged if row.doc_id is None or row.doc_id < 200)
-    assert verdicts[200].failed_rules == ["symbols"] and not verdicts[200].kept
+    assert verdicts[200].failed_rules == ["symbols", "non_letters"] and not verdicts[200].kept
     assert verdicts[201].failed_rules == ["capitals"]
 
 
+def test_duplicate_lines_pass_only_in_a_source_that_has_them(spark):
+    def verses(seed, repeats):
+        lines = [prose((seed, line), 10) for line in range(19 - repeats)]
+        return "\n".join(lines + ["oh"] * (repeats + 1))
+
+    # Both quartiles are zero in either source, so only wider quantiles tell them apart.
+    rows = [(n, verses(n, 0), "en", "news") for n in range(60)]
+    rows += [(n, verses(n, 0 if n % 6 else 4), "en", "songs") for n in range(60, 120)]
+    rows += [(200, verses(200, 9), "en", "news"), (201, verses(201, 9), "en", "songs")]
+    rows += [(202, verses(202, 1), "en", "news")]
+    found = collected(judge_quality(documents(spark, rows, COLUMNS)))
+    assert [row.doc_id for row in found if "duplicate_lines" in row.failed_rules] == [200]
+    assert [row.doc_id for row in found if not row.kept] == [200]
+
+
 def test_small_groups_take_the_limits_of_their_language_or_the_corpus(judged):
     assert [row.kept for row in judged if row.doc_id in (202, 203, 204)] == [False, False, True]
 
