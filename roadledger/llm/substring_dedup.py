@@ -1,7 +1,8 @@
 """Exact removal of repeated substrings, by a suffix sort that is range-partitioned with sampled splitters.
 
 1. A suffix whose anchor (see `suffix_buckets`) occurs once in the corpus starts no repeat and is left out.
-2. A sample of the other suffixes gives the splitters, which deal them into buckets by their leading bytes.
+2. A sample of the other suffixes gives the splitters, which deal them into buckets by their bytes from the
+   anchor on. So buckets are not ranges of the plain suffix order, but equal windows are still neighbours.
    In a very large corpus, each bucket is then dealt once more.
 3. Each bucket is sorted by multikey quicksort and compared with the last suffix of the bucket before.
 
