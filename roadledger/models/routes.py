@@ -7,23 +7,29 @@ matched against such sets by a join, and never against each other.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import haversine_km, map_cell
 from roadledger.functions.times import seconds_between, utc_date
-from roadledger.operators.joins import lookup
-from roadledger.operators.slices import stored_if_sliced
+from roadledger.operators.joins import broadcast_if_small, lookup
+from roadledger.operators.slices import whole_and_cut
 from roadledger.periods import TRACKING_CUTOFF
 from roadledger.plans.tracks.network import LANE
-from roadledger.plans.tracks.points import is_jump, km_between, track_points
+from roadledger.plans.tracks.points import TRACK_ORDER, is_jump, km_between, track_points
 from roadledger.plans.tracks.trips import with_trip
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_table
 
 TRIP, CELL = ["vin", "start_ts"], ["cell_lat", "cell_lon"]
+POSITION = ["latitude", "longitude"]
 PIECE_KM = 0.5
+# A trip's cells are packed by square tiles of this width, so no row grows with the length of a trip.
+TILE_CELLS = 128
+
+_CORNERS = {f"{extreme.__name__}_{axis}": (extreme, axis) for extreme in (F.min, F.max) for axis in POSITION}
 
 # A lane needs this many past trips, and a cell this share of them, to be usual.
 MIN_LANE_TRIPS, USUAL_SHARE = 3, 0.25
@@ -32,14 +38,15 @@ DETOUR_KM, DETOUR_SHARE = 2.0, 0.1
 
 
 def trip_cells(points: DataFrame) -> DataFrame:
-    """The `km` that each trip drove in each map cell, and the `first` and `last` point of its steps there.
+    """The `km` that each trip drove in each map cell, and the time and position at which its last step there ended.
 
-    Steps are cut into short pieces for that. A jump stays whole and adds no distance.
+    Steps are cut into short pieces for that. A jump stays whole and adds no distance. A trip's `first` point
+    has a row of its own, without distance. That leaves only numbers to aggregate, which needs no sort.
     """
-    readings = ["latitude", "longitude", "driver_id"]
-    a, b = F.col("previous"), F.struct("event_ts", *readings)
+    a, b = F.col("previous"), F.struct("event_ts", *POSITION)
+    departs = F.col("event_ts") == F.col("trip_start")
     km = F.when(is_jump(km_between(a, b), seconds_between(a["event_ts"], "event_ts")), 0.0).otherwise(km_between(a, b))
-    steps = with_trip(stored_if_sliced(points), readings).where("event_ts > trip_start").withColumn("km", km)
+    steps = with_trip(points, POSITION).withColumn("previous", F.when(departs, b).otherwise(a)).withColumn("km", km)
 
     pieces = F.greatest(F.ceil(F.col("km") / PIECE_KM), F.lit(1))
     along = (F.col("piece") - 0.5) / pieces
@@ -47,26 +54,45 @@ def trip_cells(points: DataFrame) -> DataFrame:
     lat = a["latitude"] + along * (b["latitude"] - a["latitude"])
     lon = F.pmod(a["longitude"] + along * eastward + 180, F.lit(360)) - 180
     cell = map_cell(lat).alias("cell_lat"), map_cell(lon).alias("cell_lon")
+    first = F.when(departs, F.struct(*POSITION, "driver_id")).alias("first")
+    last = F.max("event_ts").alias("event_ts"), *(F.max_by(axis, "event_ts").alias(axis) for axis in POSITION)
     return (
         steps.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .groupBy("vin", F.col("trip_start").alias("start_ts"), *cell)
-        .agg(F.sum(F.col("km") / pieces).alias("km"), F.min(a).alias("first"), F.max(b).alias("last"))
+        .groupBy("vin", F.col("trip_start").alias("start_ts"), *cell, first)
+        .agg(F.sum(F.col("km") / pieces).alias("km"), *last)
     )
 
 
+def _tiles(points: DataFrame) -> DataFrame:
+    """The `trip_cells` as one row per trip and tile: the driven `cells`, their `km` and corners, and the end points.
+
+    An ordinary vehicle's cells are packed in the task that sorted its track. Only a hot one's are shuffled.
+    """
+    is_driven = F.col("km") > 0
+    tile = [F.floor(F.col(axis) / TILE_CELLS).alias(f"tile_of_{axis}") for axis in CELL]
+    contents = [
+        F.collect_list(F.when(is_driven, F.struct(*CELL, "km"))).alias("cells"),
+        F.sum("km").alias("km"),
+        F.min("first").alias("first"),
+        F.max(F.struct("event_ts", *POSITION)).alias("last"),
+        *(extreme(F.when(is_driven, F.col(axis))).alias(name) for name, (extreme, axis) in _CORNERS.items()),
+    ]
+    tracks = whole_and_cut(points.drop("speed_kmph"), TRACK_ORDER)
+    return reduce(DataFrame.unionByName, (trip_cells(own).groupBy(*TRIP, *tile).agg(*contents) for own in tracks))
+
+
 def _widened(cells: DataFrame) -> DataFrame:
     for axis in CELL:
         cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     return cells
 
 
-def _trips(cells: DataFrame, cutoff: date) -> DataFrame:
+def _trips(tiles: DataFrame, cutoff: date) -> DataFrame:
     """Each trip's ends and length, the `span_km` of the ground that it covered, and whether it `is_past`."""
-    driven = F.when(F.col("km") > 0, F.col("last"))
-    corners = (extreme(driven[axis]) for extreme in (F.min, F.max) for axis in ("latitude", "longitude"))
+    corners = (extreme(name) for name, (extreme, _) in _CORNERS.items())
     first, last = F.min("first"), F.max("last")
-    end_cells = (map_cell(point[axis]) for point in (first, last) for axis in ("latitude", "longitude"))
-    return cells.groupBy(*TRIP).agg(
+    end_cells = (map_cell(point[axis]) for point in (first, last) for axis in POSITION)
+    trips = tiles.groupBy(*TRIP).agg(
         last["event_ts"].alias("end_ts"),
         first["driver_id"].alias("driver_id"),
         *(cell.alias(name) for cell, name in zip(end_cells, LANE, strict=True)),
@@ -75,6 +101,7 @@ def _trips(cells: DataFrame, cutoff: date) -> DataFrame:
         F.coalesce(haversine_km(*corners), F.lit(0.0)).alias("span_km"),
         (utc_date(last["event_ts"]) < cutoff).alias("is_past"),
     )
+    return trips.where("end_ts > start_ts")
 
 
 def _with_lane(trips: DataFrame) -> DataFrame:
@@ -86,10 +113,18 @@ def _with_lane(trips: DataFrame) -> DataFrame:
     for end, own_cell in zip(("from", "to"), ends, strict=True):
         trips = lookup(trips, places.toDF(f"{end}_lat", f"{end}_lon", end), [f"{end}_lat", f"{end}_lon"])
         trips = trips.withColumn(end, F.coalesce(end, own_cell))
-    lane = F.when(F.col("from") != F.col("to"), F.sort_array(F.array("from", "to")))
+    # A cell's row and column have 16 bits each, so one number names a lane exactly.
+    a, b = (F.col(end)[CELL[0]].cast("long") * 2**16 + F.col(end)[CELL[1]] for end in ("from", "to"))
+    lane = F.when(a != b, F.least(a, b) * 2**32 + F.greatest(a, b))
     return trips.withColumn("lane", lane).drop("from", "to")
 
 
+def _driven(tiles: DataFrame, trips: DataFrame) -> DataFrame:
+    """The cells of the given trips with their lane, unpacked only after the join."""
+    lanes = trips.select(*TRIP, "lane", "past_trips")
+    return lookup(tiles.select(*TRIP, "cells"), lanes, TRIP, "inner").select(*lanes.columns, F.inline("cells"))
+
+
 def usual_routes(past_cells: DataFrame) -> DataFrame:
     """The usual cells, with their neighbours, of each known `lane` and, under a null one, of the whole fleet."""
     visits = materialize(past_cells.groupBy("lane", "past_trips", *CELL).count())
@@ -110,8 +145,8 @@ def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
     `usual_km` is the direct distance times the fleet's usual factor. A 'round_trip' only has to leave the
     known roads, and its direct distance is across the ground that it covered and back.
     """
-    cells = materialize(trip_cells(points))
-    placed = materialize(_with_lane(materialize(_trips(cells, cutoff))))
+    tiles = materialize(_tiles(points))
+    placed = materialize(_with_lane(materialize(_trips(tiles, cutoff))))
     past = placed.where("is_past AND lane IS NOT NULL")
     # Where routes of several lengths are usual, this is the longest of them.
     usual_length = F.percentile_approx("distance_km", 1 - USUAL_SHARE).alias("usual_km")
@@ -121,17 +156,21 @@ def find_detours(points: DataFrame, cutoff: date) -> DataFrame:
     trips = lookup(placed, lanes.where(F.col("past_trips") >= MIN_LANE_TRIPS), ["lane"])
     trips = materialize(trips.withColumns({"basis": basis, "lane": F.when(is_known, F.col("lane"))}))
 
-    driven = lookup(cells.where("km > 0"), trips.select(*TRIP, "lane", "past_trips", "is_past"), TRIP, "inner")
-    routes = usual_routes(driven.where(F.col("is_past") & (utc_date("start_ts") < cutoff)))
-    astray = lookup(driven.where("NOT is_past"), routes, ["lane", *CELL], "left_anti", nulls_match=True)
+    began_before, later = utc_date("start_ts") < cutoff, trips.where("NOT is_past")
+    earlier_tiles = tiles.where(began_before)
+    without_km = earlier_tiles.withColumn("cells", F.transform("cells", lambda cell: cell.dropFields("km")))
+    routes = usual_routes(_driven(without_km, trips.where("is_past")))
+    # At most one trip of a vehicle is under way at the cut-off, so the earlier tiles need no second shuffle.
+    under_way = _driven(earlier_tiles, broadcast_if_small(later.where(began_before)))
+    driven = _driven(tiles.where(~began_before), later).unionByName(under_way)
+    astray = lookup(driven, routes, ["lane", *CELL], "left_anti", nulls_match=True)
     off_route, distance = F.coalesce("km", F.lit(0.0)), F.col("distance_km")
     winding = past.agg(F.percentile_approx(F.try_divide("distance_km", "direct_km"), 0.5)).scalar()
     direct = F.when(F.col("basis") == "round_trip", 2 * F.col("span_km")).otherwise(F.col("direct_km"))
     usual_km = F.coalesce("usual_km", direct * winding, direct)
     is_overlong = _exceeds(distance - usual_km, usual_km)
     return (
-        trips.where("NOT is_past")
-        .join(astray.groupBy(*TRIP).agg(F.sum("km").alias("km")), TRIP, "left")
+        later.join(astray.groupBy(*TRIP).agg(F.sum("km").alias("km")), TRIP, "left")
         .select(
             *TRIP,
             "end_ts",

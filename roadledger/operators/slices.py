@@ -11,6 +11,7 @@ other keys, so the columns are the same at any size. It stays valid when rows ar
 columns. The operators in `sequences` work per key and slice, and mend the seams.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.ranking import resolve_conflicts
 from roadledger.session import shuffle_tasks
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_measured
 
 # A group is hot if it has more than a quarter of an average task's rows, unless it is small anyway.
 GROUPS_PER_TASK = 4
 SMALL_GROUP_ROWS = 40_000
 MEASURED_SHARE = 0.02
+# More rows get more tasks, not larger ones, so the memory of a task's sort stays the same.
+ROWS_PER_TASK = 500_000
 
 # Spark allows no more partitions than this, so the ranges of one period cannot reach into the next.
 _RANGES = 2**24
@@ -62,6 +65,18 @@ def stored_if_sliced(rows: DataFrame) -> DataFrame:
     return materialize(rows) if is_sliced(rows) else rows
 
 
+def whole_and_cut(rows: DataFrame, ordering: Ordering) -> list[DataFrame]:
+    """The rows of the whole keys and, if any may have been cut, the stored rows of those.
+
+    Apart from the cut keys, the whole ones can be grouped by key after a window without another shuffle.
+    """
+    if not is_sliced(rows):
+        return [rows]
+    stored, sizes = materialize_measured(rows, whole=F.count_if(F.isnull("slice")), cut=F.count("slice"))
+    kinds = {"whole": stored.where(F.isnull("slice")).drop("slice"), "cut": stored.where(F.isnotnull("slice"))}
+    return [_spread(own, ordering, sizes[kind]) for kind, own in kinds.items()]
+
+
 def in_slices(
     rows: DataFrame,
     ordering: Ordering,
@@ -101,6 +116,21 @@ def distinct_in_slices(
     return sliced.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
+def _tasks(rows: DataFrame, size: float) -> int | None:
+    """The number of tasks for sorting so many rows, or None if they are few enough to leave that to Spark.
+
+    Adaptive execution only merges partitions, and by their compressed size, a fraction of what a sort holds.
+    """
+    needed = math.ceil(size / ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def _spread(rows: DataFrame, ordering: Ordering, size: float) -> DataFrame:
+    """Give the shuffle that the ordering's window needs anyway enough tasks for so many rows."""
+    tasks = _tasks(rows, size)
+    return rows.repartition(tasks, *ordering.parts(rows)) if tasks else rows
+
+
 def _cut(
     rows: DataFrame, ordering: Ordering, period: Column, like: DataFrame, thin_out: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

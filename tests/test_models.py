@@ -9,11 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from roadledger.definitions import definition
-from roadledger.models import drivers, forecasts, fuel_use
+from roadledger.models import drivers, forecasts, fuel_use, routes
 from roadledger.models.routes import find_detours
 from roadledger.models.store import current_version
 from roadledger.models.tampering import score_vehicle_days
 from roadledger.models.trip_duration import trip_duration_model
+from roadledger.operators import slices
 from roadledger.plans.tracks.points import track_points
 from tests.building import at, frame, message, pings, rows_of, table
 from tests.comparing import assert_same_rows, run_sql
@@ -195,6 +196,34 @@ def test_only_a_trip_off_all_usual_routes_is_a_detour():
     ]
 
 
+def test_detours_store_no_row_per_trip_and_cell(monkeypatch):
+    stored, store = [], routes.materialize
+
+    def noted(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(routes, "materialize", noted)
+    road = [(600 * n, 1.005, 1.005 + 0.1 * n, 60) for n in range(11)]
+    fleet = [(f"V{v}", v % 2 * 10 * DAY + second, *reading) for v in range(40) for second, *reading in road]
+    judged = find_detours(track_points(pings(fleet)), date(2024, 12, 25))
+    assert rows_of(judged, "basis", "past_trips", "off_route_km") == [("lane", 20, 0)] * 20
+    # Each of the 40 trips crosses 101 cells.
+    assert sum(rows.count() for rows in stored) < 40 * 101 / 10
+
+
+@pytest.mark.parametrize("small_group", [10, 10_000], ids=["in slices", "whole"])
+def test_a_long_trip_across_the_cut_off_is_judged_in_full(monkeypatch, small_group):
+    monkeypatch.setattr(slices, "SMALL_GROUP_ROWS", small_group)
+    overnight = [("V", 9 * DAY + 600 * (n - 30), 1.005 + 0.1 * n, 1.005, 60) for n in range(61)]
+    lone_ping = ("V", 11 * DAY, 1, 1, 0)
+    judged = find_detours(track_points(pings([*overnight, lone_ping])), date(2024, 12, 25))
+    km = pytest.approx(667.1696)
+    assert rows_of(judged, "start_ts", "end_ts", "driver_id", "from_lat", "to_lat", "distance_km", "off_route_km") == [
+        (at(overnight[0][1]), at(overnight[-1][1]), "driver of V", 100, 700, km, km)
+    ]
+
+
 def test_tampering_scores_rank_combined_signals_above_single_ones():
     honest = [f"honest {n}" for n in range(30)]
     fleet = [*honest, "dark", "spoofed", "thirsty", "two speeds", "wrong clock", "everything"]
