@@ -86,7 +86,10 @@ def runs(
 
     def join_up(pieces: DataFrame, group: list[str], window: WindowSpec, link: Column) -> DataFrame:
         marked = pieces.withColumn("_linked", F.coalesce(link, F.lit(False)))
-        numbered = marked.withColumns({"_run": F.count_if(~linked).over(_so_far(window)), **steps})
+        # Grouping sorts the pieces again, so only the two at a run's ends take their structs along.
+        goes_on = F.lead(linked, default=False).over(window)
+        ends = {"first": F.when(~linked, F.col("first")), "last": F.when(~goes_on, F.col("last"))}
+        numbered = marked.withColumns({"_run": F.count_if(~linked).over(_so_far(window)), **steps, **ends})
         return numbered.groupBy(*group, "_run").agg(*totals)
 
     # Each row starts as a piece of its own. A slice's last row stays in any case, so that no run skips it.

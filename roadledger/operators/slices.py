@@ -26,7 +26,7 @@ from roadledger.sources.scratch import materialize, materialize_measured
 GROUPS_PER_TASK = 4
 SMALL_GROUP_ROWS = 40_000
 MEASURED_SHARE = 0.02
-# More rows get more tasks, not larger ones, so the memory of a task's sort stays the same.
+# More rows get more tasks, not larger ones, so the memory of a task's sort stays the same. A larger group is hot.
 ROWS_PER_TASK = 500_000
 
 # Spark allows no more partitions than this, so the ranges of one period cannot reach into the next.
@@ -135,29 +135,36 @@ def _cut(
     rows: DataFrame, ordering: Ordering, period: Column, like: DataFrame, thin_out: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     key, key_and_period = F.xxhash64(*ordering.keys), F.xxhash64(*ordering.keys, period)
-    hot_keys, hot_periods = _hot_groups(like, key, key_and_period)
+    size, hot_keys, hot_periods = _hot_groups(like, key, key_and_period)
     if not hot_keys:
-        return rows.drop("slice").select("*", F.lit(None).cast("long").alias("slice", metadata={"is_all_null": True}))
+        no_slice = F.lit(None).cast("long").alias("slice", metadata={"is_all_null": True})
+        return _spread(rows.drop("slice"), ordering, size).select("*", no_slice)
     first_range = F.coalesce(period.cast("long") * _RANGES, F.lit(_BEFORE_ALL_PERIODS))
     sliced = rows.withColumn("slice", F.when(key.isin(hot_keys), first_range))
     if not hot_periods:
-        return sliced
+        return _spread(sliced, ordering, size)
 
     # Storing the ranges fixes them: Spark would draw new bounds each time that it planned the shuffle.
     is_crowded = key_and_period.isin(hot_periods)
-    ranges = thin_out(sliced.where(is_crowded)).repartitionByRange(*ordering.columns)
+    crowd, tasks = thin_out(sliced.where(is_crowded)), _tasks(rows, size)
+    ranges = crowd.repartitionByRange(*([tasks] if tasks else []), *ordering.columns)
     numbered = materialize(ranges.withColumn("slice", F.col("slice") + F.spark_partition_id()))
-    return sliced.where(~is_crowded).unionByName(numbered)
+    return _spread(sliced.where(~is_crowded).unionByName(numbered), ordering, size)
 
 
-def _hot_groups(rows: DataFrame, key: Column, key_and_period: Column) -> tuple[list[int], list[int]]:
-    """The hashes of the hot keys and of their hot periods. Neither can outnumber the shares that make one hot.
+def _hot_groups(rows: DataFrame, key: Column, key_and_period: Column) -> tuple[float, list[int], list[int]]:
+    """The number of rows, and the hashes of the hot keys and of their hot periods.
 
-    Sizes are estimated from a part of the rows. That only steers the work; no result depends on it.
+    Neither can outnumber the shares that make one hot. Sizes are estimated from a part of the rows. That
+    only steers the work; no result depends on it.
     """
     shares = GROUPS_PER_TASK * shuffle_tasks(rows.sparkSession)
     groups = rows.sample(MEASURED_SHARE, seed=0).select(key.alias("key"), key_and_period.alias("period"))
     sizes = groups.rollup("key", "period").agg((F.count("*") / MEASURED_SHARE).alias("size"))
-    largest = sizes.where(F.col("size") > SMALL_GROUP_ROWS).orderBy(F.desc("size")).take(2 * shares + 1)
-    hot = [group for group in largest if group.key is not None and group.size > largest[0].size / shares]
-    return sorted({group.key for group in hot}), [group.period for group in hot if group.period is not None]
+    by_size = sizes.where(F.col("size") > SMALL_GROUP_ROWS).orderBy(F.desc("size"))
+    largest = by_size.take(2 * shares + 1)
+    total = largest[0].size if largest else 0
+    if len(largest) > 2 * shares and largest[-1].size > ROWS_PER_TASK:
+        largest = by_size.take(2 * math.ceil(total / ROWS_PER_TASK) + 1)
+    hot = [group for group in largest if group.key is not None and group.size > min(total / shares, ROWS_PER_TASK)]
+    return total, sorted({group.key for group in hot}), [group.period for group in hot if group.period is not None]
