@@ -7,7 +7,7 @@ from roadledger.operators import slices
 from roadledger.operators.sequences import runs
 from roadledger.plans.fuel import audits
 from roadledger.plans.fuel.reports import gps_odometer_check
-from roadledger.plans.tracks import trips
+from roadledger.plans.tracks import reports, trips
 from tests.building import at, rows_of, write_tables
 
 DAY, VEHICLES, TASK_ROWS, TRIP_KM = 86_400, 400, 500, 10.007543
@@ -65,3 +65,9 @@ def test_the_odometer_check_sorts_in_small_tasks(spark, fleet, loads):
     checked = rows_of(gps_odometer_check(spark, fleet), "tracked_intervals", "odometer_km", "gps_km")
     assert checked == [(1, 25, pytest.approx(2 * TRIP_KM))] * VEHICLES
     assert max(loads) < 2 * TASK_ROWS
+
+
+def test_hubs_are_ranked_from_small_tasks(spark, fleet, loads):
+    ranked = rows_of(reports.hub_rank(spark, fleet), "cell_lat", "arrivals", "departures", "score")
+    assert ranked == [(cell, VEHICLES, VEHICLES, pytest.approx(0.5)) for cell in (100, 109)]
+    assert max(loads) < 2 * TASK_ROWS
