@@ -71,3 +71,9 @@ def test_hubs_are_ranked_from_small_tasks(spark, fleet, loads):
     ranked = rows_of(reports.hub_rank(spark, fleet), "cell_lat", "arrivals", "departures", "score")
     assert ranked == [(cell, VEHICLES, VEHICLES, pytest.approx(0.5)) for cell in (100, 109)]
     assert max(loads) < 2 * TASK_ROWS
+
+
+def test_flows_are_counted_from_small_tasks(spark, fleet, loads):
+    flows = rows_of(reports.origin_destination_flows(spark, fleet), "from_lat", "trips", "median_seconds", "mean_km")
+    assert flows == [(cell, VEHICLES, 540, pytest.approx(TRIP_KM)) for cell in (100, 109)]
+    assert max(loads) < 2 * TASK_ROWS
