@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.models.trip_duration import trip_duration_model
 from roadledger.operators import slices
 from roadledger.operators.sequences import runs
 from roadledger.plans.fuel import audits
@@ -77,3 +78,9 @@ def test_flows_are_counted_from_small_tasks(spark, fleet, loads):
     flows = rows_of(reports.origin_destination_flows(spark, fleet), "from_lat", "trips", "median_seconds", "mean_km")
     assert flows == [(cell, VEHICLES, 540, pytest.approx(TRIP_KM)) for cell in (100, 109)]
     assert max(loads) < 2 * TASK_ROWS
+
+
+def test_trip_durations_are_learned_from_small_tasks(spark, fleet, loads):
+    predicted = rows_of(trip_duration_model(spark, fleet), "actual_seconds", "predicted_seconds")
+    assert predicted == [(540, pytest.approx(540, rel=0.01))] * VEHICLES
+    assert max(loads) < 2 * TASK_ROWS
