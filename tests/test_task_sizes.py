@@ -84,3 +84,10 @@ def test_trip_durations_are_learned_from_small_tasks(spark, fleet, loads):
     predicted = rows_of(trip_duration_model(spark, fleet), "actual_seconds", "predicted_seconds")
     assert predicted == [(540, pytest.approx(540, rel=0.01))] * VEHICLES
     assert max(loads) < 2 * TASK_ROWS
+
+
+def test_trips_are_cut_in_small_tasks(spark, fleet, loads):
+    found = rows_of(reports.trip_segments(spark, fleet), "start_ts", "end_ts", "points", "distance_km")
+    out, back = ((at(start), at(start + 540), 10, pytest.approx(TRIP_KM)) for start in (0, 10 * DAY))
+    assert found == [out] * VEHICLES + [back] * VEHICLES
+    assert max(loads) < 2 * TASK_ROWS
