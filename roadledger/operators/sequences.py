@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadledger.operators.joins import broadcast_if_small, lookup
-from roadledger.operators.slices import Ordering, is_sliced
+from roadledger.operators.slices import Ordering, is_sliced, spread_like
 
 Aggregate = Callable[[Column | str], Column]
 PairRule = Callable[[Column, Column], Column]
@@ -109,7 +109,7 @@ def runs(
         group = [*ordering.keys, "_spread"]
         across = Window.partitionBy(*group).orderBy("slice", "_piece")
         spread = F.when(~F.col("_at_start") & ~F.col("_at_end"), F.col("slice"))
-        routed = pieces.withColumns({"_spread": spread, "_piece": F.col("_run")})
+        routed = spread_like(pieces.withColumns({"_spread": spread, "_piece": F.col("_run")}), rows, group)
         neighbours = routed.withColumn("_before", F.lag("last").over(across))
         pieces = join_up(neighbours, group, across, F.col("_at_start") & adjoins)
     return pieces.where("first._belongs").select(*ordering.keys, "first", "last", *measures)

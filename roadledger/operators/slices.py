@@ -77,6 +77,12 @@ def whole_and_cut(rows: DataFrame, ordering: Ordering) -> list[DataFrame]:
     return [_spread(own, ordering, sizes[kind]) for kind, own in kinds.items()]
 
 
+def spread_like(rows: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give a shuffle by `keys` as many tasks as `sliced` got, for rows that were made from it and can be as many."""
+    tasks = _tasks(rows, sliced.schema["slice"].metadata.get("measured_rows", 0))
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def in_slices(
     rows: DataFrame,
     ordering: Ordering,
@@ -141,6 +147,7 @@ def _cut(
         return _spread(rows.drop("slice"), ordering, size).select("*", no_slice)
     first_range = F.coalesce(period.cast("long") * _RANGES, F.lit(_BEFORE_ALL_PERIODS))
     sliced = rows.withColumn("slice", F.when(key.isin(hot_keys), first_range))
+    sliced = sliced.withMetadata("slice", {"measured_rows": size})
     if not hot_periods:
         return _spread(sliced, ordering, size)
 

@@ -12,6 +12,7 @@ from roadledger.plans.tracks import reports, trips
 from tests.building import at, rows_of, write_tables
 
 DAY, VEHICLES, TASK_ROWS, TRIP_KM = 86_400, 400, 500, 10.007543
+DEPARTURES, LONG_TRIP_SECONDS = [day * DAY for day in (0, 1, 2, 10, 11, 12)], 18_000
 
 
 def task_loads(rows, ordering):
@@ -40,6 +41,20 @@ def loads(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def trip_loads(monkeypatch):
+    """How many trips each task joins up from their pieces, in every search for trips that a test makes."""
+    seen = []
+
+    def watched(*args, **kwargs):
+        found = runs(*args, **kwargs)
+        seen.extend(load for (load,) in rows_of(found.groupBy(F.spark_partition_id()).count(), "count"))
+        return found
+
+    monkeypatch.setattr(trips, "runs", watched)
+    return seen
+
+
 @pytest.fixture(scope="module")
 def fleet(tmp_path_factory):
     """Between two fills, each vehicle drives north and, ten days later, back."""
@@ -51,6 +66,18 @@ def fleet(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("fleet"), gps_pings=pings, fuel_transactions=fills)
 
 
+@pytest.fixture(scope="module")
+def shuttles(tmp_path_factory):
+    """Each vehicle goes north and back in turn, with two pings a trip. A busy one goes north once, over five hours."""
+    ends = [(n + end, start + 540 * end) for n, start in enumerate(DEPARTURES) for end in (0, 1)]
+    readings = [(f"V{v}", (1.005, 1.095)[stop % 2], at(second)) for v in range(VEHICLES) for stop, second in ends]
+    # The busy vehicle's third hour is a burst, so its trip is cut both between hours and within one.
+    seconds = sorted({*range(0, LONG_TRIP_SECONDS + 1, 30), *range(7_200, 10_800, 5)})
+    readings += [("busy", 1.005 + 0.09 * second / LONG_TRIP_SECONDS, at(second)) for second in seconds]
+    pings = [(n, "position", vin, vin, lat, 1.005, 60, time, time) for n, (vin, lat, time) in enumerate(readings)]
+    return write_tables(tmp_path_factory.mktemp("shuttles"), gps_pings=pings)
+
+
 @pytest.mark.parametrize("period", [500, 1_000_000], ids=["over many periods", "in one burst"])
 def test_keys_larger_than_a_task_are_cut_however_many_they_are(spark, settings, period):
     settings({"spark.sql.shuffle.partitions": "1"})
@@ -91,3 +118,10 @@ def test_trips_are_cut_in_small_tasks(spark, fleet, loads):
     out, back = ((at(start), at(start + 540), 10, pytest.approx(TRIP_KM)) for start in (0, 10 * DAY))
     assert found == [out] * VEHICLES + [back] * VEHICLES
     assert max(loads) < 2 * TASK_ROWS
+
+
+def test_many_short_trips_are_joined_up_in_small_tasks(spark, shuttles, trip_loads):
+    found = rows_of(reports.trip_segments(spark, shuttles), "points", "start_ts", "end_ts", "distance_km")
+    short = [(2, at(start), at(start + 540), pytest.approx(TRIP_KM)) for start in DEPARTURES for _ in range(VEHICLES)]
+    assert found == [*short, (1_201, at(0), at(LONG_TRIP_SECONDS), pytest.approx(TRIP_KM))]
+    assert max(trip_loads) < TASK_ROWS
