@@ -125,3 +125,12 @@ def test_many_short_trips_are_joined_up_in_small_tasks(spark, shuttles, trip_loa
     short = [(2, at(start), at(start + 540), pytest.approx(TRIP_KM)) for start in DEPARTURES for _ in range(VEHICLES)]
     assert found == [*short, (1_201, at(0), at(LONG_TRIP_SECONDS), pytest.approx(TRIP_KM))]
     assert max(trip_loads) < TASK_ROWS
+
+
+def test_flows_of_many_short_trips_are_counted_from_small_tasks(spark, shuttles, trip_loads):
+    flows = reports.origin_destination_flows(spark, shuttles)
+    assert rows_of(flows, "from_lat", "trips", "vehicles", "median_seconds", "mean_km") == [
+        (100, 3 * VEHICLES + 1, VEHICLES + 1, 540, pytest.approx(TRIP_KM)),
+        (109, 3 * VEHICLES, VEHICLES, 540, pytest.approx(TRIP_KM)),
+    ]
+    assert max(trip_loads) < TASK_ROWS
