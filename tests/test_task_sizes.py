@@ -127,6 +127,13 @@ def test_many_short_trips_are_joined_up_in_small_tasks(spark, shuttles, trip_loa
     assert max(trip_loads) < TASK_ROWS
 
 
+def test_hubs_of_many_short_trips_are_ranked_from_small_tasks(spark, shuttles, trip_loads):
+    ranked = rows_of(reports.hub_rank(spark, shuttles), "cell_lat", "arrivals", "departures", "score")
+    north, south = 3 * VEHICLES + 1, 3 * VEHICLES
+    assert ranked == [(100, south, north, pytest.approx(0.5)), (109, north, south, pytest.approx(0.5))]
+    assert max(trip_loads) < TASK_ROWS
+
+
 def test_flows_of_many_short_trips_are_counted_from_small_tasks(spark, shuttles, trip_loads):
     flows = reports.origin_destination_flows(spark, shuttles)
     assert rows_of(flows, "from_lat", "trips", "vehicles", "median_seconds", "mean_km") == [
