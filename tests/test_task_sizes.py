@@ -141,3 +141,9 @@ def test_flows_of_many_short_trips_are_counted_from_small_tasks(spark, shuttles,
         (109, 3 * VEHICLES, VEHICLES, 540, pytest.approx(TRIP_KM)),
     ]
     assert max(trip_loads) < TASK_ROWS
+
+
+def test_durations_of_many_short_trips_are_learned_from_small_tasks(spark, shuttles, trip_loads):
+    predicted = rows_of(trip_duration_model(spark, shuttles), "actual_seconds", "predicted_seconds")
+    assert predicted == [(540, pytest.approx(540, rel=0.01))] * 3 * VEHICLES
+    assert max(trip_loads) < TASK_ROWS
