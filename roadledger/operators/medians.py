@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.joins import broadcast_within, lookup, total_bytes
+from roadledger.operators.slices import sized_tasks, spread_by
 from roadledger.sources.scratch import materialize, materialize_measured
 
 VALUES_PER_GROUP = 200_000
@@ -24,6 +25,7 @@ def aggregate_with_median(
     value: Column,
     *aggregates: Column,
     values_per_group: int = VALUES_PER_GROUP,
+    row_count: int = 0,
 ) -> DataFrame:
     """Group rows by the keys and compute the given aggregates and the exact median of `value`.
 
@@ -31,6 +33,9 @@ def aggregate_with_median(
     `values_per_group` values therefore first get a narrow bracket around their middle. Moving the values
     outside the bracket onto its ends keeps the median and leaves few distinct values. `rows` is read at
     least twice, so materialize it if it is costly.
+
+    Where the groups grow in number with the rows and values are rarely null, give the `row_count`. The
+    smaller groups then go whole to as many tasks as it calls for.
     """
     values = rows.select(*keys, value.alias("_value")).where(F.col("_value").isNotNull())
     large = (
@@ -38,15 +43,20 @@ def aggregate_with_median(
         .agg(F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
         .where(F.col("_count") > values_per_group)
     )
-    brackets, measured = materialize_measured(large, largest=F.max("_count"), size=total_bytes(large))
-    if remaining := measured["largest"]:
+    with sized_tasks(rows, row_count):
+        brackets, measured = materialize_measured(large, largest=F.max("_count"), size=total_bytes(large))
+        if not (remaining := measured["largest"]):
+            return spread_by(rows, keys, row_count).groupBy(*keys).agg(*aggregates, F.median(value).alias(name))
         brackets = broadcast_within(brackets, measured["size"])
         while remaining > values_per_group:
             brackets = broadcast_within(materialize(_narrowed(values, brackets, keys)), measured["size"])
             remaining //= _NARROWING
-        rows = lookup(rows, brackets, keys, nulls_match=True)
-        value = F.when(value.isNotNull(), F.least(F.greatest(value, F.col("_low")), F.col("_high")))
-    return rows.groupBy(*keys).agg(*aggregates, F.median(value).alias(name))
+    rows = lookup(rows, brackets, keys, nulls_match=True)
+    median = F.median(F.when(value.isNotNull(), F.least(F.greatest(value, F.col("_low")), F.col("_high")))).alias(name)
+    if not row_count:
+        return rows.groupBy(*keys).agg(*aggregates, median)
+    smaller = spread_by(rows.where(F.isnull("_count")), keys, row_count).groupBy(*keys).agg(*aggregates, median)
+    return smaller.union(rows.where(F.isnotnull("_count")).groupBy(*keys).agg(*aggregates, median))
 
 
 def _narrowed(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,13 +13,14 @@ columns. The operators in `sequences` work per key and slice, and mend the seams
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadledger.operators.ranking import resolve_conflicts
-from roadledger.session import shuffle_tasks
+from roadledger.session import changed_settings, shuffle_tasks
 from roadledger.sources.scratch import materialize, materialize_measured
 
 # A group is hot if it has more than a quarter of an average task's rows, unless it is small anyway.
@@ -77,10 +78,40 @@ def whole_and_cut(rows: DataFrame, ordering: Ordering) -> list[DataFrame]:
     return [_spread(own, ordering, sizes[kind]) for kind, own in kinds.items()]
 
 
+def measured_rows(sliced: DataFrame) -> float:
+    """About how many rows there were when they were sliced, or 0 if they were few."""
+    return sliced.schema["slice"].metadata.get("measured_rows", 0)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Give a shuffle by `keys`, none of which may be hot, enough tasks for so many rows."""
+    tasks = _tasks(rows, size)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def spread_like(rows: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give a shuffle by `keys` as many tasks as `sliced` got, for rows that were made from it and can be as many."""
-    tasks = _tasks(rows, sliced.schema["slice"].metadata.get("measured_rows", 0))
-    return rows.repartition(tasks, *keys) if tasks else rows
+    return spread_by(rows, keys, measured_rows(sliced))
+
+
+def sized_tasks(rows: DataFrame, size: float) -> AbstractContextManager[None]:
+    """Give the scans and shuffles of a block's actions enough tasks for so many rows.
+
+    Unlike `spread_by`, this suits hot keys: Spark still aggregates before a shuffle, and splits a skewed join.
+    """
+    tasks = _tasks(rows, size)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return changed_settings(rows.sparkSession, settings if tasks else {})
+
+
+def stored_if_large(rows: DataFrame, size: float) -> DataFrame:
+    """Compute and store rows in `sized_tasks`, unless the `size` rows that they are made from fit one task."""
+    with sized_tasks(rows, size):
+        return materialize(rows) if _tasks(rows, size) else rows
 
 
 def in_slices(
@@ -133,8 +164,7 @@ def _tasks(rows: DataFrame, size: float) -> int | None:
 
 def _spread(rows: DataFrame, ordering: Ordering, size: float) -> DataFrame:
     """Give the shuffle that the ordering's window needs anyway enough tasks for so many rows."""
-    tasks = _tasks(rows, size)
-    return rows.repartition(tasks, *ordering.parts(rows)) if tasks else rows
+    return spread_by(rows, ordering.parts(rows), size)
 
 
 def _cut(
@@ -143,7 +173,7 @@ def _cut(
     key, key_and_period = F.xxhash64(*ordering.keys), F.xxhash64(*ordering.keys, period)
     size, hot_keys, hot_periods = _hot_groups(like, key, key_and_period)
     if not hot_keys:
-        no_slice = F.lit(None).cast("long").alias("slice", metadata={"is_all_null": True})
+        no_slice = F.lit(None).cast("long").alias("slice", metadata={"is_all_null": True, "measured_rows": size})
         return _spread(rows.drop("slice"), ordering, size).select("*", no_slice)
     first_range = F.coalesce(period.cast("long") * _RANGES, F.lit(_BEFORE_ALL_PERIODS))
     sliced = rows.withColumn("slice", F.when(key.isin(hot_keys), first_range))

@@ -7,7 +7,7 @@ from roadledger.functions.geo import map_cell
 from roadledger.functions.times import seconds_between
 from roadledger.operators.graphs import page_rank, shortest_distances
 from roadledger.operators.medians import aggregate_with_median
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_counted
 
 LANE = {"from_lat": "start_lat", "from_lon": "start_lon", "to_lat": "end_lat", "to_lon": "end_lon"}
 HUBS = 10
@@ -22,14 +22,16 @@ def with_lane(trips: DataFrame) -> DataFrame:
 
 def origin_destination_flows(trips: DataFrame) -> DataFrame:
     """One row per lane, with its traffic and its typical duration and distance."""
+    driven, size = materialize_counted(with_lane(trips).select(*LANE, "vin", "seconds", "distance_km"))
     flows = aggregate_with_median(
-        materialize(with_lane(trips).select(*LANE, "vin", "seconds", "distance_km")),
+        driven,
         list(LANE),
         "median_seconds",
         F.col("seconds"),
         F.count("*").alias("trips"),
         F.count_distinct("vin").alias("vehicles"),
         F.avg("distance_km").alias("mean_km"),
+        row_count=size,
     )
     return flows.select(*LANE, "trips", "vehicles", "median_seconds", "mean_km")
 

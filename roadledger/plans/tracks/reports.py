@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.slices import measured_rows, stored_if_large
 from roadledger.plans.tracks import encounters, health, network, points, simplifying, trips, working_time
 from roadledger.sources.tables import read_table
 
@@ -27,7 +28,9 @@ def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, with its times, ends and distance."""
-    return trips.trip_segments(_points(spark, data_dir))
+    track = _points(spark, data_dir)
+    # A task that feeds a wide shuffle holds all the pings that it read, so the scan needs small tasks too.
+    return stored_if_large(trips.trip_segments(track), measured_rows(track))
 
 
 def track_simplify(spark: SparkSession, data_dir: str, tolerance: float = simplifying.SIMPLIFY_DEGREES) -> DataFrame:

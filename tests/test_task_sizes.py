@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from roadledger.models.trip_duration import trip_duration_model
 from roadledger.operators import slices
+from roadledger.operators.medians import aggregate_with_median
 from roadledger.operators.sequences import runs
 from roadledger.plans.fuel import audits
 from roadledger.plans.fuel.reports import gps_odometer_check
-from roadledger.plans.tracks import reports, trips
+from roadledger.plans.tracks import network, reports, trips
+from roadledger.sources.scratch import materialize
+from roadledger.sources.tables import read_table
 from tests.building import at, rows_of, write_tables
 
 DAY, VEHICLES, TASK_ROWS, TRIP_KM = 86_400, 400, 500, 10.007543
 DEPARTURES, LONG_TRIP_SECONDS = [day * DAY for day in (0, 1, 2, 10, 11, 12)], 18_000
+RING_CELLS = 6_000
 
 
 def task_loads(rows, ordering):
@@ -22,6 +26,12 @@ def task_loads(rows, ordering):
     return [load for (load,) in rows_of(loads, "rows")]
 
 
+def result_loads(rows):
+    """How many rows each task made, also if they were stored since, in a file for each task."""
+    parts = materialize(rows.withColumns({"task": F.spark_partition_id(), "file": F.input_file_name()}))
+    return [load for (load,) in rows_of(parts.groupBy("task", "file").count(), "count")]
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     monkeypatch.setattr(slices, "ROWS_PER_TASK", TASK_ROWS)
@@ -78,6 +88,16 @@ def shuttles(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("shuttles"), gps_pings=pings)
 
 
+@pytest.fixture(scope="module")
+def ring(tmp_path_factory):
+    """A ring of cells in which each lane has a vehicle and driver of its own, who drive it again ten days later."""
+    cells = [(1.005 + 0.01 * (n // 100), 1.005 + 0.01 * (n % 100)) for n in range(RING_CELLS)]
+    ends = [(end, at(day * DAY + 540 * end)) for day in (0, 10) for end in (0, 1)]
+    readings = [(f"V{v}", cells[(v + end) % RING_CELLS], time) for v in range(RING_CELLS) for end, time in ends]
+    pings = [(n, "position", vin, vin, *cell, 60, time, time) for n, (vin, cell, time) in enumerate(readings)]
+    return write_tables(tmp_path_factory.mktemp("ring"), gps_pings=pings)
+
+
 @pytest.mark.parametrize("period", [500, 1_000_000], ids=["over many periods", "in one burst"])
 def test_keys_larger_than_a_task_are_cut_however_many_they_are(spark, settings, period):
     settings({"spark.sql.shuffle.partitions": "1"})
@@ -147,3 +167,40 @@ def test_durations_of_many_short_trips_are_learned_from_small_tasks(spark, shutt
     predicted = rows_of(trip_duration_model(spark, shuttles), "actual_seconds", "predicted_seconds")
     assert predicted == [(540, pytest.approx(540, rel=0.01))] * 3 * VEHICLES
     assert max(trip_loads) < TASK_ROWS
+
+
+def test_pings_are_read_in_as_many_tasks_as_sort_them(spark, ring, settings, monkeypatch):
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    splits = []
+
+    def watched(rows):
+        splits.append(read_table(spark, ring, "gps_pings").rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr(slices, "materialize", watched)
+    assert reports.trip_segments(spark, ring).count() == 2 * RING_CELLS
+    assert splits and min(splits) >= 4 * RING_CELLS / TASK_ROWS
+
+
+def test_many_lanes_are_summed_up_in_small_tasks(spark, ring):
+    flows = reports.origin_destination_flows(spark, ring)
+    assert rows_of(flows, "trips", "vehicles", "median_seconds") == [(2, 1, 540)] * RING_CELLS
+    assert max(result_loads(flows)) < TASK_ROWS
+
+
+def test_many_small_groups_beside_a_large_one_get_their_medians_in_small_tasks(spark):
+    number = F.col("id")
+    rows = spark.range(9_000).select(F.when(number < 6_000, number % 3_000).alias("key"), number.cast("double"))
+    found = aggregate_with_median(
+        rows, ["key"], "median", number, F.count_distinct(number).alias("values"), values_per_group=50, row_count=9_000
+    )
+    assert rows_of(found) == [(None, 3_000, 7_499.5), *((key, 2, key + 1_500) for key in range(3_000))]
+    assert max(result_loads(found)) < TASK_ROWS
+
+
+def test_sizing_tasks_leaves_the_settings_as_they_were_even_after_a_failure(spark):
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), slices.sized_tasks(spark.range(1), 100 * TASK_ROWS):
+        assert spark.conf.getAll != before
+        raise InterruptedError
+    assert spark.conf.getAll == before
