@@ -7,7 +7,8 @@ from roadledger.functions.geo import map_cell
 from roadledger.functions.times import seconds_between
 from roadledger.operators.graphs import page_rank, shortest_distances
 from roadledger.operators.medians import aggregate_with_median
-from roadledger.sources.scratch import materialize, materialize_counted
+from roadledger.operators.slices import sized_tasks, stored_if_large
+from roadledger.sources.scratch import materialize_counted
 
 LANE = {"from_lat": "start_lat", "from_lon": "start_lon", "to_lat": "end_lat", "to_lon": "end_lon"}
 HUBS = 10
@@ -36,12 +37,12 @@ def origin_destination_flows(trips: DataFrame) -> DataFrame:
     return flows.select(*LANE, "trips", "vehicles", "median_seconds", "mean_km")
 
 
-def _lanes(flows: DataFrame, *measures: str) -> DataFrame:
+def _lanes(flows: DataFrame, *measures: str) -> tuple[DataFrame, int]:
     source, target = (
         F.struct(F.col(f"{end}_lat").alias("cell_lat"), F.col(f"{end}_lon").alias("cell_lon"))
         for end in ("from", "to")
     )
-    return materialize(flows.select(source.alias("source"), target.alias("target"), *measures))
+    return materialize_counted(flows.select(source.alias("source"), target.alias("target"), *measures))
 
 
 def _traffic(lanes: DataFrame, end: str, name: str) -> DataFrame:
@@ -50,20 +51,23 @@ def _traffic(lanes: DataFrame, end: str, name: str) -> DataFrame:
 
 def hub_rank(flows: DataFrame) -> DataFrame:
     """Each cell's PageRank over the lanes weighted by trips, with its arrivals and departures."""
-    lanes = _lanes(flows, "trips")
-    return (
-        page_rank(lanes.withColumnRenamed("trips", "weight"))
-        .join(_traffic(lanes, "target", "arrivals"), "node", "left")
+    lanes, size = _lanes(flows, "trips")
+    with sized_tasks(lanes, size):
+        scores = page_rank(lanes.withColumnRenamed("trips", "weight"))
+    ranked = (
+        scores.join(_traffic(lanes, "target", "arrivals"), "node", "left")
         .join(_traffic(lanes, "source", "departures"), "node", "left")
         .fillna({"arrivals": 0, "departures": 0})
         .select("node.*", "score", "arrivals", "departures")
     )
+    return stored_if_large(ranked, size)
 
 
 def travel_time_from_hubs(flows: DataFrame, hubs: int = HUBS) -> DataFrame:
     """The quickest time over driven lanes from the cells with the most departures to all that they reach."""
-    lanes = _lanes(flows, "trips", "median_seconds")
+    lanes, size = _lanes(flows, "trips", "median_seconds")
     busiest = _traffic(lanes, "source", "departures").orderBy(F.desc("departures"), "node").limit(hubs)
-    reached = shortest_distances(lanes.withColumnRenamed("median_seconds", "weight"), busiest)
+    with sized_tasks(lanes, size):
+        reached = shortest_distances(lanes.withColumnRenamed("median_seconds", "weight"), busiest)
     # Every trip takes some time, so only the hubs are at distance 0.
     return reached.select("node.*", F.col("distance").alias("travel_seconds"), (F.col("distance") == 0).alias("is_hub"))

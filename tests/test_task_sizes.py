@@ -4,15 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.models.trip_duration import trip_duration_model
-from roadledger.operators import slices
+from roadledger.operators import graphs, slices
 from roadledger.operators.medians import aggregate_with_median
 from roadledger.operators.sequences import runs
 from roadledger.plans.fuel import audits
 from roadledger.plans.fuel.reports import gps_odometer_check
 from roadledger.plans.tracks import network, reports, trips
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import Passes, materialize
 from roadledger.sources.tables import read_table
-from tests.building import at, rows_of, write_tables
+from tests.building import at, frame, rows_of, write_tables
 
 DAY, VEHICLES, TASK_ROWS, TRIP_KM = 86_400, 400, 500, 10.007543
 DEPARTURES, LONG_TRIP_SECONDS = [day * DAY for day in (0, 1, 2, 10, 11, 12)], 18_000
@@ -65,6 +65,20 @@ def trip_loads(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def pass_loads(monkeypatch):
+    """The `result_loads` of every pass of a graph algorithm that a test runs."""
+    seen, store = [], Passes.store
+
+    def watched(passes, rows, **measures):
+        stored, measured = store(passes, rows, **measures)
+        seen.extend(result_loads(stored))
+        return stored, measured
+
+    monkeypatch.setattr(Passes, "store", watched)
+    return seen
+
+
 @pytest.fixture(scope="module")
 def fleet(tmp_path_factory):
     """Between two fills, each vehicle drives north and, ten days later, back."""
@@ -204,3 +218,22 @@ def test_sizing_tasks_leaves_the_settings_as_they_were_even_after_a_failure(spar
         assert spark.conf.getAll != before
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_many_cells_are_ranked_in_small_tasks(spark, ring, settings, pass_loads):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ranked = reports.hub_rank(spark, ring)
+    assert rows_of(ranked, "arrivals", "departures", "score") == [(2, 2, pytest.approx(1 / RING_CELLS))] * RING_CELLS
+    assert max(pass_loads) < 2 * TASK_ROWS
+    assert max(result_loads(ranked)) < 2 * TASK_ROWS
+
+
+def test_many_cells_are_reached_from_a_hub_in_small_tasks(settings, monkeypatch, pass_loads):
+    # Have the lanes shuffled, as they are in a network that is too large to broadcast.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(graphs, "broadcast_if_small", materialize)
+    spokes = range(1, RING_CELLS + 1)
+    ddl = "from_lat int, from_lon int, to_lat int, to_lon int, trips long, median_seconds double"
+    reached = network.travel_time_from_hubs(frame(ddl, [(0, 0, 0, cell, 1, 60.0 * cell) for cell in spokes]))
+    assert rows_of(reached, "cell_lon", "travel_seconds") == [(cell, 60 * cell) for cell in (0, *spokes)]
+    assert max(pass_loads) < 2 * TASK_ROWS
