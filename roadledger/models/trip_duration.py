@@ -13,10 +13,11 @@ from roadledger.functions.geo import haversine_km
 from roadledger.functions.times import DAY, seconds_between, to_epoch, utc_date
 from roadledger.models.store import current_version
 from roadledger.operators.joins import lookup
+from roadledger.operators.slices import sized_tasks, stored_if_large
 from roadledger.periods import TRACKING_CUTOFF
 from roadledger.plans.tracks.reports import trip_segments
 from roadledger.sources import files
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize_counted
 
 FEATURES = ("log_km", "log_km_squared", "clock_sin", "clock_cos")
 
@@ -67,15 +68,16 @@ def trip_duration_model(
 ) -> DataFrame:
     """Learn from the trips that end before the cut-off, save the model, and predict those that start after."""
     timed = trip_segments(spark, data_dir).withColumn("actual_seconds", seconds_between("start_ts", "end_ts"))
-    trips = materialize(with_features(timed.drop("points", "distance_km")))
+    trips, size = materialize_counted(with_features(timed.drop("points", "distance_km")))
 
     def train(path: str) -> None:
         regression, paces = fit(trips.where(utc_date("end_ts") < cutoff))
         regression.save(files.join(path, "regression"))
         paces.write.parquet(files.join(path, "paces"))
 
-    saved = current_version(spark, model_dir, train, score_only)
+    with sized_tasks(trips, size):
+        saved = current_version(spark, model_dir, train, score_only)
     regression = PipelineModel.load(files.join(saved, "regression"))
     paces = spark.read.parquet(files.join(saved, "paces"))
     predicted = predict(regression, paces, trips.where(utc_date("start_ts") >= cutoff))
-    return predicted.select("vin", "start_ts", "actual_seconds", "predicted_seconds")
+    return stored_if_large(predicted.select("vin", "start_ts", "actual_seconds", "predicted_seconds"), size)

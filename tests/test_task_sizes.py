@@ -106,8 +106,8 @@ def shuttles(tmp_path_factory):
 def ring(tmp_path_factory):
     """A ring of cells in which each lane has a vehicle and driver of its own, who drive it again ten days later."""
     cells = [(1.005 + 0.01 * (n // 100), 1.005 + 0.01 * (n % 100)) for n in range(RING_CELLS)]
-    ends = [(end, at(day * DAY + 540 * end)) for day in (0, 10) for end in (0, 1)]
-    readings = [(f"V{v}", cells[(v + end) % RING_CELLS], time) for v in range(RING_CELLS) for end, time in ends]
+    ends = [(end, day * DAY + 540 * end) for day in (0, 10) for end in (0, 1)]
+    readings = [(f"V{v}", cells[(v + end) % RING_CELLS], at(t + 14 * v)) for v in range(RING_CELLS) for end, t in ends]
     pings = [(n, "position", vin, vin, *cell, 60, time, time) for n, (vin, cell, time) in enumerate(readings)]
     return write_tables(tmp_path_factory.mktemp("ring"), gps_pings=pings)
 
@@ -237,3 +237,16 @@ def test_many_cells_are_reached_from_a_hub_in_small_tasks(settings, monkeypatch,
     reached = network.travel_time_from_hubs(frame(ddl, [(0, 0, 0, cell, 1, 60.0 * cell) for cell in spokes]))
     assert rows_of(reached, "cell_lon", "travel_seconds") == [(cell, 60 * cell) for cell in (0, *spokes)]
     assert max(pass_loads) < 2 * TASK_ROWS
+
+
+def test_the_paces_of_many_drivers_are_learned_and_applied_in_small_tasks(spark, ring, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    predicted = trip_duration_model(spark, ring, str(tmp_path))
+    (saved,) = tmp_path.glob("*/paces")
+    paces = result_loads(spark.read.parquet(str(saved)))
+    assert sum(paces) == RING_CELLS and max(paces) < TASK_ROWS
+    assert max(result_loads(predicted)) < TASK_ROWS
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 10 * RING_CELLS)
+    unsized = rows_of(trip_duration_model(spark, ring))
+    assert len(unsized) == RING_CELLS
+    assert rows_of(predicted) == [(vin, start, 540, pytest.approx(time, rel=1e-9)) for vin, start, _, time in unsized]
