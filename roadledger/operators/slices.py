@@ -12,8 +12,10 @@ columns. The operators in `sequences` work per key and slice, and mend the seams
 """
 
 import math
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,6 +36,11 @@ ROWS_PER_TASK = 500_000
 _RANGES = 2**24
 _BEFORE_ALL_PERIODS = -(2**62)
 
+# About how many rows the largest groups have, by the hashes of key and period. None stands for all of either.
+GroupSizes = Counter[tuple[int | None, int | None]]
+
+_noted_sizes: ContextVar[GroupSizes | None] = ContextVar("group sizes", default=None)
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -114,19 +121,38 @@ def stored_if_large(rows: DataFrame, size: float) -> DataFrame:
         return materialize(rows) if _tasks(rows, size) else rows
 
 
+@contextmanager
+def noting_sizes() -> Iterator[GroupSizes]:
+    """Add up the sizes of the tables that a block slices, all by the same keys, to spare measuring their union."""
+    sizes = GroupSizes()
+    token = _noted_sizes.set(sizes)
+    try:
+        yield sizes
+    finally:
+        _noted_sizes.reset(token)
+
+
+def has_bursts(rows: DataFrame, sizes: GroupSizes) -> bool:
+    """Whether rows of these sizes have a period that is hot by itself."""
+    _, _, hot_periods = _hot_groups(rows, sizes)
+    return bool(hot_periods)
+
+
 def in_slices(
     rows: DataFrame,
     ordering: Ordering,
     period: Column,
     like: DataFrame | None = None,
     thin_out: Callable[[DataFrame], DataFrame] = lambda crowd: crowd,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Cut the hot keys into slices. Rows in one place stay together, so `thin_out` must merge a flood of them.
 
     `period` is a whole number that never decreases along the order. `rows` is read several times. If that
     is costly, `like` can name cheaper rows to measure, such as those that `rows` was filtered from.
+    Known `sizes` spare the measuring, and unless they have bursts, `rows` is then read only once.
     """
-    return _cut(rows, ordering, period, like or rows, thin_out)
+    return _cut(rows, ordering, period, like or rows, thin_out, sizes)
 
 
 def distinct_in_slices(
@@ -168,10 +194,17 @@ def _spread(rows: DataFrame, ordering: Ordering, size: float) -> DataFrame:
 
 
 def _cut(
-    rows: DataFrame, ordering: Ordering, period: Column, like: DataFrame, thin_out: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    ordering: Ordering,
+    period: Column,
+    like: DataFrame,
+    thin_out: Callable[[DataFrame], DataFrame],
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     key, key_and_period = F.xxhash64(*ordering.keys), F.xxhash64(*ordering.keys, period)
-    size, hot_keys, hot_periods = _hot_groups(like, key, key_and_period)
+    if sizes is None:
+        sizes = _measure(like, key, key_and_period)
+    size, hot_keys, hot_periods = _hot_groups(rows, sizes)
     if not hot_keys:
         no_slice = F.lit(None).cast("long").alias("slice", metadata={"is_all_null": True, "measured_rows": size})
         return _spread(rows.drop("slice"), ordering, size).select("*", no_slice)
@@ -189,19 +222,27 @@ def _cut(
     return _spread(sliced.where(~is_crowded).unionByName(numbered), ordering, size)
 
 
-def _hot_groups(rows: DataFrame, key: Column, key_and_period: Column) -> tuple[float, list[int], list[int]]:
-    """The number of rows, and the hashes of the hot keys and of their hot periods.
+def _measure(rows: DataFrame, key: Column, key_and_period: Column) -> GroupSizes:
+    """The sizes of enough groups to include the hot ones, which cannot outnumber the shares that make one hot.
 
-    Neither can outnumber the shares that make one hot. Sizes are estimated from a part of the rows. That
-    only steers the work; no result depends on it.
+    Sizes are estimated from a part of the rows. That only steers the work; no result depends on it.
     """
     shares = GROUPS_PER_TASK * shuffle_tasks(rows.sparkSession)
     groups = rows.sample(MEASURED_SHARE, seed=0).select(key.alias("key"), key_and_period.alias("period"))
-    sizes = groups.rollup("key", "period").agg((F.count("*") / MEASURED_SHARE).alias("size"))
-    by_size = sizes.where(F.col("size") > SMALL_GROUP_ROWS).orderBy(F.desc("size"))
+    counted = groups.rollup("key", "period").agg((F.count("*") / MEASURED_SHARE).alias("size"))
+    by_size = counted.where(F.col("size") > SMALL_GROUP_ROWS).orderBy(F.desc("size"))
     largest = by_size.take(2 * shares + 1)
-    total = largest[0].size if largest else 0
     if len(largest) > 2 * shares and largest[-1].size > ROWS_PER_TASK:
-        largest = by_size.take(2 * math.ceil(total / ROWS_PER_TASK) + 1)
-    hot = [group for group in largest if group.key is not None and group.size > min(total / shares, ROWS_PER_TASK)]
-    return total, sorted({group.key for group in hot}), [group.period for group in hot if group.period is not None]
+        largest = by_size.take(2 * math.ceil(largest[0].size / ROWS_PER_TASK) + 1)
+    sizes = GroupSizes({(group.key, group.period): group.size for group in largest})
+    if (noted := _noted_sizes.get()) is not None:
+        noted.update(sizes)
+    return sizes
+
+
+def _hot_groups(rows: DataFrame, sizes: GroupSizes) -> tuple[float, list[int], list[int]]:
+    """The number of rows, and the hashes of the hot keys and of their hot periods."""
+    total = sizes[None, None]
+    limit = min(total / (GROUPS_PER_TASK * shuffle_tasks(rows.sparkSession)), ROWS_PER_TASK)
+    hot = [(key, period) for (key, period), size in sizes.items() if key is not None and size > limit]
+    return total, sorted({key for key, _ in hot}), [period for _, period in hot if period is not None]

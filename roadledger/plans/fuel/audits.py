@@ -9,8 +9,9 @@ from roadledger.functions.times import HOUR, seconds_between, time_slot
 from roadledger.operators.joins import lookup
 from roadledger.operators.ranking import top_per_key
 from roadledger.operators.sequences import runs
-from roadledger.operators.slices import Ordering, in_slices
+from roadledger.operators.slices import GroupSizes, Ordering, has_bursts, in_slices
 from roadledger.plans.fuel.mileage import FILL, FILL_ORDER, distinct_fills, fuel_efficiency
+from roadledger.session import changed_settings
 from roadledger.sources.scratch import materialize
 
 DOUBLE_CHARGE_SECONDS = 600
@@ -64,25 +65,29 @@ def fuel_transaction_audit(fuel: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, labelled)
 
 
-def gps_odometer_check(efficiency: DataFrame, steps: DataFrame) -> DataFrame:
+def gps_odometer_check(efficiency: DataFrame, steps: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Per vehicle, odometer against tracked distance over the intervals between fills that have any track.
 
     Steps and fills go on one time line, steps first at equal times. Each run of steps up to a fill is
-    then that fill's interval, without any range join.
+    then that fill's interval, without any range join. Given the `sizes` of the fills and pings that the inputs
+    come from, the time line need not be stored and measured, and only the row per vehicle is stored.
     """
     time, *tie_breaks = FILL_ORDER.order
     in_order = Ordering(["vin"], [time, "is_fill", *tie_breaks])
     fills = efficiency.where("vin IS NOT NULL AND fill_time IS NOT NULL").withColumn("is_fill", F.lit(True))
     driven = steps.where("is_driven").select("vin", F.col("to_ts").alias(time), "step_km")
     time_line = driven.withColumn("is_fill", F.lit(False)).unionByName(fills, allowMissingColumns=True)
+    if sizes is None or has_bursts(time_line, sizes):
+        # Cutting a burst reads the rows several times, and needs sizes by the hour, which fills do not have.
+        time_line, sizes = materialize(time_line), None
     intervals = runs(
-        in_slices(materialize(time_line), in_order, time_slot(time, HOUR)),
+        in_slices(time_line, in_order, time_slot(time, HOUR), sizes=sizes),
         in_order,
         ["distance_km"],
         continues=lambda earlier, _: ~earlier["is_fill"],
         measures={"gps_km": (F.sum, F.col("step_km"))},
     )
-    return (
+    checked = (
         intervals.where("last.distance_km > 0 AND gps_km IS NOT NULL")
         .groupBy("vin")
         .agg(
@@ -92,3 +97,6 @@ def gps_odometer_check(efficiency: DataFrame, steps: DataFrame) -> DataFrame:
         )
         .withColumn("tracked_share", F.col("gps_km") / F.col("odometer_km"))
     )
+    # If the union kept its inputs' partitions, one task would hold the sorts of both the pings and the time line.
+    with changed_settings(checked.sparkSession, {"spark.sql.unionOutputPartitioning": "false"}):
+        return materialize(checked)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.slices import noting_sizes
 from roadledger.periods import QUARTER_END, QUARTER_START
 from roadledger.plans.assignments.reports import daily_roster, feed_history
 from roadledger.plans.fleet.reports import enrich_registry
@@ -53,7 +54,9 @@ def fuel_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_odometer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each vehicle's odometer distance that its tracker saw."""
-    return audits.gps_odometer_check(fuel_efficiency(spark, data_dir), track_steps(spark, data_dir))
+    with noting_sizes() as sizes:
+        efficiency, steps = fuel_efficiency(spark, data_dir), track_steps(spark, data_dir)
+    return audits.gps_odometer_check(efficiency, steps, sizes)
 
 
 def fuel_price_outliers(spark: SparkSession, data_dir: str, markup: float = purchases.PRICE_MARKUP) -> DataFrame:

@@ -21,6 +21,11 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         # Tiny tables do not need Spark's large memory pages.
         "spark.buffer.pageSize": "1m",
+        # One plain file, which `counted_work` reads while the session runs.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
     }
     session = build_session("roadledger tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
