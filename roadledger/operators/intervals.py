driver_double_booking: join only the periods that overlap another

Symptom: The report shuffled 41 MB for a 2 MB assignment feed.
Evidence: All 79,048 periods were multiplied into time slots, so 1,072,345 rows entered the join, though only 12,543 periods overlap anything.
Fix: overlapping_pairs first sorts each driver's periods, in slices for a busy driver, and joins only those that cover a start or start inside another. That join is never broadcast, as both sides grow with the feed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 221 -> 200 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 126 -> 69 MB; at 6 GB of input CPU 466 -> 316 s, shuffle 3.25 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 84 MB; with hot keys, at 1 GB of input CPU 977 -> 1052 s, shuffle 0.64 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.09 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 72 -> 169 MB.

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import HOUR, seconds_between, time_slot
+from roadledger.functions.times import DAY, HOUR, seconds_between, time_slot
 from roadledger.operators.joins import block_join
-from roadledger.operators.sequences import with_running_max
+from roadledger.operators.sequences import with_next, with_previous, with_running_max
 from roadledger.operators.slices import Ordering, in_slices
-from roadledger.sources.scratch import materialize_measured
+from roadledger.sources.scratch import materialize, materialize_measured
 
 SCALE_GROWTH = 8
 
@@ -69,25 +69,45 @@ def overlapping_pairs(
     """Each pair of a key's intervals that overlap, once, as structs `earlier` and `later` by start.
 
     Intervals are non-empty and half-open in whole seconds, a null end never ends, and `identity` tells
-    apart those with the same key and start. Two overlap if one starts inside the other. An interval is
-    filed under slots no longer than itself, and each start looks into its own slot of every length in
-    use, so the candidates stay in proportion to the true overlaps.
+    apart those with the same key and start. Two overlap if one starts inside the other. An interval that
+    covers a start is filed under slots no longer than itself, and each covered start looks into its own
+    slot of every length in use, so the join's input and candidates stay in proportion to the true overlaps.
     """
     stored, measured = materialize_measured(intervals, last_start=F.max(start))
     # Only starts are looked up, so nothing needs filing beyond the last of them.
     last_second = F.least(F.col(end) - 1, F.lit(measured["last_start"]).cast("long"))
+    covering, covered = _covering_and_covered(stored, Ordering([key], [start, *identity, end]), last_second)
     length = last_second - F.col(start) + 1
     scale = F.pow(F.lit(SCALE_GROWTH), F.floor(F.log(float(SCALE_GROWTH), length))).cast("long")
-    scales = sorted(row[0] for row in stored.select(scale).distinct().collect())
+    scales = sorted(row[0] for row in covering.select(scale).distinct().collect())
 
     interval = F.struct(start, *identity, end)
     first_slot, last_slot = F.floor(F.col(start) / F.col("_scale")), F.floor(last_second / F.col("_scale"))
-    filed = stored.withColumn("_scale", scale).select(
+    filed = covering.withColumn("_scale", scale).select(
         key, "_scale", F.explode(F.sequence(first_slot, last_slot)).alias("_slot"), interval.alias("earlier")
     )
-    starts = stored.withColumn("_scale", F.explode(F.lit(scales).cast("array<long>"))).select(
+    starts = covered.withColumn("_scale", F.explode(F.lit(scales).cast("array<long>"))).select(
         key, "_scale", first_slot.alias("_slot"), interval.alias("later")
     )
     earlier, later = F.col("earlier"), F.col("later")
     starts_inside = (earlier < later) & (earlier[end].isNull() | (later[start] < earlier[end]))
-    return block_join(starts, filed, [key, "_scale", "_slot"]).where(starts_inside).select(key, earlier, later)
+    # Spark would judge a broadcast by the size of the stored rows, which the slots multiply.
+    candidates = block_join(starts, filed, [key, "_scale", "_slot"], may_broadcast=False)
+    return candidates.where(starts_inside).select(key, earlier, later)
+
+
+def _covering_and_covered(intervals: DataFrame, by_start: Ordering, last_second: Column) -> tuple[DataFrame, DataFrame]:
+    """The intervals inside which a later one starts, and those that start inside an earlier one.
+
+    One sort finds both: the former reach the very next start, and the latter start within the farthest reach so far.
+    """
+    start = by_start.order[0]
+    lined_up = in_slices(intervals, by_start, F.floor(F.col(start) / DAY)).withColumn("_last", last_second)
+    linked = with_previous(with_next(lined_up, by_start, [start]), by_start, ["_last"])
+    marked = with_running_max(linked, by_start, "_reached", F.col("previous._last")).select(
+        *by_start.columns,
+        (F.col("next")[start] <= F.col("_last")).alias("_covers"),
+        (F.col(start) <= F.col("_reached")).alias("_is_covered"),
+    )
+    overlapping = materialize(marked.where("_covers OR _is_covered"))
+    return overlapping.where("_covers"), overlapping.where("_is_covered")

@@ -47,17 +47,26 @@ def lookup(
 
 
 def block_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_block: int = ROWS_PER_BLOCK,
+    *,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner many-to-many join that shares the work of a crowded key among many tasks.
 
     Such a key can be small in bytes and still huge in output, which adaptive execution does not see.
     Its right rows are salted into blocks and its left rows visit every block. `right` is read twice.
     """
+
+    def joined(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        return one.join(other if may_broadcast else other.hint("merge"), on)
+
     blocks = F.ceil(F.count("*") / rows_per_block).alias("_blocks")
     crowded, crowded_keys = materialize_counted(right.groupBy(*keys).agg(blocks).where("_blocks > 1"))
     if not crowded_keys:
-        return left.join(right, list(keys))
+        return joined(left, right, list(keys))
 
     count = F.coalesce("_blocks", F.lit(1))
     tasks = shuffle_tasks(left.sparkSession)
@@ -69,4 +78,4 @@ def block_join(
 
     visitors = salted(left, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
     residents = salted(right, F.pmod(F.xxhash64(*right.columns), count))
-    return visitors.join(residents, [*keys, "_block"]).drop("_block")
+    return joined(visitors, residents, [*keys, "_block"]).drop("_block")

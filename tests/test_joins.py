@@ -6,11 +6,13 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
+from roadledger.functions.times import DAY
 from roadledger.operators.intervals import overlapping_pairs, with_version
 from roadledger.operators.joins import block_join, broadcast_if_small, lookup
 from roadledger.operators.medians import aggregate_with_median
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows, plan_of
+from tests.counting import counted_work
 
 
 def test_lookup_matches_nulls_only_on_request():
@@ -89,6 +91,31 @@ def test_overlapping_pairs_of_every_length():
     assert rows_of(found) == [(a[1], b[1]) for a, b in combinations(spans, 2) if overlap(a, b)]
 
 
+def test_intervals_that_overlap_nothing_stay_out_of_the_join(spark):
+    spans = [(key, n, 4_000 * n, 4_000 * n + 7 * 8 ** (n % 4)) for key in range(100) for n in range(20)]
+    intervals = frame("k int, id long, s long, e long", [*spans, (0, 20, 6, 7)])
+    with counted_work(spark) as work:
+        pairs = overlapping_pairs(intervals, "k", "s", "e", ["id"])
+        assert pairs.select("k", "earlier.id", "later.id").collect() == [(0, 0, 20)]
+    assert len(spans) < work["rows_shuffled"] < 2 * len(spans)
+    assert "Broadcast" not in plan_of(pairs)
+
+
+def test_overlaps_reach_across_the_slices_of_a_hot_key_among_odd_rows():
+    hot = [("hot", n, n * DAY // 2, (n + 1) * DAY // 2) for n in range(-100, 100)]
+    hot += [("hot", 200, -9 * DAY - 1, -2 * DAY), ("hot", 201, DAY - 1, DAY + 1), ("hot", 202, 45 * DAY, None)]
+    odd = [(key, *span) for key in ("odd", None) for span in [(1, 0, 9), (1, 0, 9), (1, 0, None), (None, 8, 9)]]
+    intervals = frame("k string, id long, s long, e long", hot + odd)
+    earlier, later = (intervals.select("k", F.struct("s", "id", "e").alias(name)) for name in ("earlier", "later"))
+    expected = earlier.join(later, "k").where("earlier < later AND (earlier.e IS NULL OR later.s < earlier.e)")
+    assert_same_rows(overlapping_pairs(intervals, "k", "s", "e", ["id"]), expected)
+
+
+def test_no_intervals_and_touching_ones_give_no_pairs():
+    for spans in ([], [("a", 0, 0, 5), ("a", 1, 5, None)]):
+        assert overlapping_pairs(frame("k string, id long, s long, e long", spans), "k", "s", "e", ["id"]).isEmpty()
+
+
 def test_medians_of_large_groups_stay_exact():
     draw = random.Random(4)
     groups = {
