@@ -94,9 +94,10 @@ def append_table(rows: DataFrame, target: Target, partition_by: Sequence[str] =
     target.writer(rows, partition_by).mode("append").save(target.path)
 
 
-def count_rows(rows: DataFrame) -> DataFrame:
-    """One row with the `row_count`, also for no rows."""
-    return rows.agg(F.count("*").alias("row_count"))
+def count_rows(rows: DataFrame, **conditions: Column) -> DataFrame:
+    """One row with the `row_count` and the number of rows that meet each named condition, also for no rows."""
+    meeting = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return rows.agg(F.count("*").alias("row_count"), *meeting)
 
 
 def preview(rows: DataFrame, n: int = PREVIEW_ROWS, order: Sequence[Column | str] = ()) -> None:

@@ -29,7 +29,7 @@ from roadledger.sources import files
 from roadledger.sources.changes import ChangeLog
 from roadledger.sources.scratch import cached
 from roadledger.sources.tables import table_path
-from roadledger.sources.targets import Target, preview
+from roadledger.sources.targets import Target, count_rows, preview
 from roadledger.sources.zone_files import load_zones
 from roadledger.streaming import aggregates, histories, sinks
 from roadledger.streaming.revising import RETENTION_DAYS, Memory, by_hour, first_sightings, fold_into
@@ -161,8 +161,9 @@ def archive_events(
         return rows.where(is_sound).drop("payload").withColumn("event_date", utc_date("event_ts"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        write_batch(sound(batch), target, batch_id, ["event_date"])
-        write_batch(batch.where(~is_sound), dead_letters, batch_id)
+        messages, sound_events = count_rows(batch, sound_events=is_sound).first()
+        write_batch(sound(batch), target, batch_id, ["event_date"], row_count=sound_events)
+        write_batch(batch.where(~is_sound), dead_letters, batch_id, row_count=messages - sound_events)
 
     run_stream(sinks.for_each_batch(events, route), checkpoint, trigger)
     archived = target.read(spark, sound(events).schema)

@@ -67,13 +67,16 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]
     return stream.writeStream.foreachBatch(handle_cached)
 
 
-def write_batch(rows: DataFrame, target: Target, batch_id: int, partition_by: Sequence[str] = ()) -> int:
+def write_batch(
+    rows: DataFrame, target: Target, batch_id: int, partition_by: Sequence[str] = (), row_count: int | None = None
+) -> int:
     """Append a micro-batch's rows to a table unless there are none, and report their number.
 
     In a folder each batch owns a `batch_id=` partition, which a replay replaces. A connector gets a plain
-    append, so a stop between that and the checkpoint's commit repeats the batch there.
+    append, so a stop between that and the checkpoint's commit repeats the batch there. A known `row_count`
+    spares the pass that counts the rows.
     """
-    written = count_rows(rows).first().row_count
+    written = count_rows(rows).first().row_count if row_count is None else row_count
     if not written:
         return 0
     if not target.is_folder:

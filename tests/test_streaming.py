@@ -25,6 +25,7 @@ from roadledger.streaming.topics import Source, as_messages, publish_events, rea
 from roadledger.streaming.zone_editions import edition_name
 from tests.building import at, deliver, frame, message, rows_of, table, write_file, write_tables
 from tests.comparing import assert_as_defined, plan_of
+from tests.counting import counted_work
 from tests.stopping import stopped_at
 
 JOBS = {
@@ -154,6 +155,35 @@ def test_only_batches_with_violations_are_written_and_reported(spark, feed, zone
         jobs.watch_violations(spark, Source(str(tmp_path / "topics")), checkpoint=str(tmp_path / "other"), **arguments)
 
 
+def test_the_archive_counts_a_batch_once_for_both_outputs(spark, feed, tmp_path):
+    arguments = {"target": Target(str(tmp_path / "events")), "dead_letters": Target(str(tmp_path / "dead"))}
+    deliver([gps(1, 0, 0), telemetry(2, 0, 0, vin=None)], tmp_path / "topics")
+    with counted_work(spark) as work:
+        feed(jobs.archive_events, [], **arguments)
+    # One stage decodes, two count, two write the archive and one the dead letters.
+    assert 0 < work["stages"] <= 6
+
+
+def test_the_archive_skips_an_empty_output_and_keeps_repeated_and_odd_messages(spark, feed, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "roadledger")
+    events, dead = tmp_path / "events", tmp_path / "dead"
+    arguments = {"target": Target(str(events)), "dead_letters": Target(str(dead))}
+    # These broken payloads are made up for the test.
+    broken = [(number, "gps", None, payload, at(0)) for number, payload in enumerate([None, b"", b'{"vehicle_id": '])]
+    feed(jobs.archive_events, broken, **arguments)
+    assert not events.exists()
+    feed(jobs.archive_events, [gps(3, 0, 0), gps(3, 0, 0)], **arguments)
+    feed(jobs.archive_events, [message(4, "another topic", 0)], **arguments)
+    feed(jobs.archive_events, [gps(5, 901, 0), gps(6, 0, 901), telemetry(7, 0, 0, vin=None)], **arguments)
+
+    written = [(0, 3, dead), (1, 2, events), (3, 1, events), (3, 2, dead)]
+    assert caplog.messages == [f"batch_id={batch} rows={rows} target={folder}" for batch, rows, folder in written]
+    assert sorted(folder.name for folder in dead.iterdir()) == ["batch_id=0", "batch_id=3"]
+    assert rows_of(spark.read.parquet(str(events)), "message_id", "outcome") == [(3, "on_time")] * 2 + [(5, "late")]
+    unreadable = spark.read.parquet(str(dead)).where("outcome = 'unreadable'")
+    assert rows_of(unreadable, *TABLES["topic_messages"].names) == broken
+
+
 def test_live_facts_are_folded_by_day_as_the_stream_goes_on(spark, feed, rough_dir, tmp_path):
     live, folded = tmp_path / "live", tmp_path / "folded"
     arguments = {"zones": table_path(rough_dir, "restricted_zones"), "target": Target(str(live))}
